@@ -1,0 +1,63 @@
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from resow.sources.scratch import materialize
+
+# The session setting that bounds, in bytes, the lookups that are broadcast.
+BROADCAST_SETTING = "spark.resow.broadcastBytes"
+BROADCAST_BYTES = 64 << 20
+# Keys above this share of the rows are salted; there can be at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, and its measured size in bytes."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute the table once and measure it."""
+        table = materialize(table)
+        return cls(table, table.agg(total_bytes(table)).first()[0])
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Join ``rows`` to this table, as a 'left', 'inner' or 'left_semi' join.
+
+        A small table is broadcast, so the rows stay where they are. A larger one is joined by a
+        shuffle in which the rows of each frequent key are spread over all partitions.
+        """
+        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return _salted_join(rows, self.table, on, how)
+
+
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for the memory that rows of ``table`` take in a hash table."""
+    sizes = [str(32 + 16 * len(table.columns))]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, ArrayType)):
+            sizes.append(f"coalesce(bigint(octet_length(string(`{field.name}`))), 0)")
+        if isinstance(field.dataType, ArrayType):
+            sizes.append(f"coalesce(24L * array_size(`{field.name}`), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    key = F.xxhash64(*on)
+    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(key.isin(hot_keys), partitions).otherwise(1)
+    # A row's salt is its input partition: the same when a lost task is run again, and able to
+    # part rows that are equal in every column.
+    salted = rows.withColumn("salt", F.spark_partition_id() % copies)
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -1,0 +1,53 @@
+"""Folders and small files on whichever file system Spark reads. Nothing here deletes."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def create(self) -> None:
+        system, path = self._locate("")
+        system.mkdirs(path)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it and sorted."""
+        system, path = self._locate(pattern)
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        return sorted("/".join(match.split("/")[-depth:]) for match in found)
+
+    def stamp(self, name: str) -> tuple[int, int]:
+        """The size and time of last change of a file or folder."""
+        system, path = self._locate(name)
+        changed = system.getFileStatus(path).getModificationTime()
+        return system.getContentSummary(path).getLength(), changed
+
+    def write_text(self, name: str, text: str = "") -> None:
+        system, path = self._locate(name)
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        system, path = self._locate(name)
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _locate(self, name: str):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

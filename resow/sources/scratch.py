@@ -1,0 +1,38 @@
+"""Working space on the cluster's shared storage, which outlives any executor."""
+
+import re
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_choosing = threading.Lock()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing:
+        if context.getCheckpointDir() is None:
+            shared = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="resow-"))
+        return context.getCheckpointDir()
+
+
+def new_scratch_dir(spark: SparkSession, label: str) -> str:
+    """A path in the working space that nothing has used yet."""
+    return f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into a reliable checkpoint that later steps read."""
+    scratch_dir(rows.sparkSession)
+    return rows.checkpoint()

@@ -1,0 +1,165 @@
+"""Stored tables whose seasons are replaced whole or not at all.
+
+Every write goes to a new ``version=`` folder, which readers see only once an empty marker file
+stands in it. So a job that stops halfway changes nothing, a rerun is always safe, and no folder has
+to be renamed, which object stores cannot do atomically. Nothing is ever deleted.
+"""
+
+import json
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from resow.sources.files import Folder
+from resow.sources.scratch import new_scratch_dir
+
+COMMITTED = "_COMMITTED"
+SCHEMA_FILE = "_schema.json"
+
+# CSV with a header that gives text back exactly, with its padding, quotes and line breaks.
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+}
+
+
+class NotStored(LookupError):
+    """The requested table or season has not been written."""
+
+
+class Versions:
+    """The committed writes to one table."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def committed(self) -> list[str]:
+        """The names of the visible version folders, oldest first."""
+        return [match.partition("/")[0] for match in self.folder.matches(f"version=*/{COMMITTED}")]
+
+    def next_number(self) -> int:
+        earlier = self.committed()
+        return int(earlier[-1].removeprefix("version=").partition("-")[0]) + 1 if earlier else 1
+
+    @contextmanager
+    def new(self, schema: StructType | None = None) -> Iterator[Folder]:
+        """A folder to write to, which becomes visible if the block ends without an error."""
+        version = self.folder / f"version={self.next_number():010d}-{uuid.uuid4().hex[:12]}"
+        if schema is not None:
+            version.write_text(SCHEMA_FILE, schema.json())
+        yield version
+        version.write_text(COMMITTED)
+
+    def read(self, paths: Sequence[str], csv: bool = False) -> DataFrame:
+        """The rows below the given relative paths, with the ``version`` that wrote each."""
+        if not paths:
+            raise NotStored(f"nothing is stored in {self.folder.path}")
+        newest = self.folder / max(paths).partition("/")[0]
+        schema = StructType.fromJson(json.loads(newest.read_text(SCHEMA_FILE)))
+        reader = self.folder.spark.read.schema(schema.add("version", "string"))
+        reader = reader.format("csv").options(**EXACT_CSV) if csv else reader.format("parquet")
+        rows = reader.load([(self.folder / path).path for path in paths], basePath=self.folder.path)
+        return (rows.fillna("") if csv else rows).selectExpr(*schema.names)
+
+
+class PartitionedTable:
+    """A Parquet table in which each partition holds what the latest write to it put there."""
+
+    def __init__(self, folder: Folder, *partition_by: str):
+        self.versions = Versions(folder)
+        self.partition_by = partition_by
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Sequence] = (), split_by: Sequence[str] = ()
+    ) -> None:
+        """Replace, all at once, the partitions that ``rows`` fall in.
+
+        The listed ``partitions`` are replaced even if no row falls in them. ``split_by`` divides
+        each partition into further folders that readers can skip.
+        """
+        with self.versions.new(rows.schema) as version:
+            rows.write.parquet(version.path, "append", [*self.partition_by, *split_by])
+            for values in partitions:
+                (version / self.partition_name(values)).create()
+
+    def read(self) -> DataFrame:
+        # Without any partition, the newest version still tells the schema.
+        paths = list(self.current().values()) or self.versions.committed()[-1:]
+        return self.versions.read(paths).drop("version")
+
+    def read_partition(self, *values, csv: bool = False) -> DataFrame:
+        return self.versions.read([self.path_of(*values)], csv).drop("version")
+
+    def path_of(self, *values) -> str:
+        """The relative path of one partition's files."""
+        name = self.partition_name(values)
+        path = self.current().get(name)
+        if path is None:
+            raise NotStored(f"{self.versions.folder.path} holds nothing for {name}")
+        return path
+
+    def current(self) -> dict[str, str]:
+        """For each partition's name, the relative path of its latest committed folder."""
+        committed = set(self.versions.committed())
+        pattern = self.partition_name(["*"] * len(self.partition_by))
+        found = (path.split("/", 1) for path in self.versions.folder.matches(f"version=*/{pattern}"))
+        return {name: f"{version}/{name}" for version, name in found if version in committed}
+
+    def partition_name(self, values: Sequence) -> str:
+        pairs = zip(self.partition_by, values, strict=True)
+        return "/".join(f"{column}={value}" for column, value in pairs)
+
+
+class Store:
+    """All that the jobs keep, below one root: each output by its name and season."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = Folder(spark, root)
+
+    def table(self, name: str, *partition_by: str) -> PartitionedTable:
+        return PartitionedTable(self.root / name, *partition_by)
+
+    @contextmanager
+    def publishing(
+        self, name: str, season: int, schema: StructType | None = None
+    ) -> Iterator[Folder]:
+        """A folder to fill, which replaces that season's output if the block ends well."""
+        table = self._output(name)
+        with table.versions.new(schema) as version:
+            yield version / table.partition_name([season])
+
+    def write(self, name: str, season: int, rows: DataFrame, csv: bool = False) -> None:
+        """Store one season's output. CSV has no null text: it reads back as the empty string."""
+        with self.publishing(name, season, rows.schema) as folder:
+            if csv:
+                rows.write.options(**EXACT_CSV).csv(folder.path)
+            else:
+                rows.write.parquet(folder.path)
+
+    def read(self, name: str, season: int, csv: bool = False) -> DataFrame:
+        return self._output(name).read_partition(season, csv=csv)
+
+    def folder(self, name: str, season: int) -> Folder:
+        """Where the files of that season's output are."""
+        return self.root / name / self._output(name).path_of(season)
+
+    def seasons(self, name: str) -> list[int]:
+        """The seasons for which an output is stored."""
+        return sorted(int(stored.partition("=")[2]) for stored in self._output(name).current())
+
+    def _output(self, name: str) -> PartitionedTable:
+        return self.table(name, "stored_season")
+
+
+def open_store(spark: SparkSession, root: str | None) -> Store:
+    """The store at ``root``; without one, an empty store in the session's working space."""
+    return Store(spark, root or new_scratch_dir(spark, "store"))
