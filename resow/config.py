@@ -1,5 +1,6 @@
 """The business rules that every job takes as one argument."""
 
+import tomllib
 from dataclasses import dataclass, field, replace
 
 # Stands for a missing territory or category in tables that hold no nulls.
@@ -82,6 +83,18 @@ class Settings:
         if self.lags < 2:
             raise ValueError("features compare two earlier seasons, so lags must be at least 2")
 
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """The defaults, changed by a file's top-level keys and its ``[boosting]`` table."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        try:
+            values["boosting"] = Boosting(**values.get("boosting", {}))
+            values["campaigns"] = tuple(values.get("campaigns", cls.campaigns))
+            return cls(**values)
+        except TypeError as mistake:
+            raise ValueError(f"{path}: {mistake}") from mistake
+
     @property
     def seasons(self) -> range:
         """All seasons in the books."""

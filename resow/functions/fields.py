@@ -13,16 +13,18 @@ MISSING_VALUES = ("", "null")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if a quote is never closed."""
+    """The line's fields, unquoted; null if a quote is never closed."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD))
-    return F.when(~line.contains('"'), F.split(line, ";")).when(quotes % 2 == 0, quoted_fields)
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD)), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ";")).when(quotes % 2 == 0, fields)
 
 
-def field_value(field: str) -> str:
-    """SQL for a field without its enclosing quotes and doubled inner ones; null if missing."""
-    missing = ", ".join(f"""'{value}', '"{value}"'""" for value in MISSING_VALUES)
-    return f"""
-        CASE WHEN {field} IN ({missing}) THEN NULL
-             WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-             ELSE {field} END"""
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """The fields at the given positions; null for a missing value or a position out of range."""
+    picked = F.transform(positions, lambda position: F.get(fields, position))
+    return F.transform(picked, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

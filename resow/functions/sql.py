@@ -4,7 +4,7 @@ Wide tables are declared as a mapping from column name to SQL. Spark parses such
 one call, where the Column API needs a round trip to the JVM for every operator in it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def doubles(columns: Iterable[str]) -> Column:
-    """Numeric columns as one array of doubles, with nulls kept in place."""
-    return F.expr(f"CAST({array_of(columns)} AS ARRAY<DOUBLE>)")
+def doubles(numbers: Iterable[str]) -> str:
+    """SQL for numbers as one array of doubles, with nulls kept in place."""
+    return f"CAST({array_of(f'double({number})' for number in numbers)} AS ARRAY<DOUBLE>)"
 
 
 def previous_season(value: str, within: str) -> str:
@@ -46,6 +46,8 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def scaled(column: str, low: float, high: float) -> str:
-    """SQL that maps ``low`` to 0 and ``high`` to 1; always 0 if the two are equal."""
-    return f"({column} - ({low!r}D)) / {high - low!r}D" if low < high else "0D"
+def scaled(array: str, ranges: Collection[tuple[float, float]]) -> str:
+    """SQL that maps each element's range to 0 to 1. An element whose range is one value gives 0."""
+    lows = doubles(f"{low!r}D" for low, _ in ranges)
+    spans = doubles(f"{high - low!r}D" for low, high in ranges)
+    return f"transform({array}, (x, i) -> IF({spans}[i] > 0, (x - {lows}[i]) / {spans}[i], 0D))"

@@ -11,7 +11,8 @@ from resow.config import DEFAULTS, Settings
 from resow.model.classifier import Lesson, RetentionModel
 from resow.operators.campaigns import campaign_fact
 from resow.operators.contacts import monthly_activity
-from resow.operators.datasets import FLAGS, scoring_dataset, training_dataset
+from resow.operators.datasets import scoring_dataset, training_dataset
+from resow.operators.packing import FLAGS
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
@@ -34,7 +35,7 @@ class Inputs(Protocol):
 def train(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store the run season's reduced feature table and the model fitted on the seasons before it."""
     season = settings.run_season
-    dataset = training_dataset(inputs.orders, inputs.contacts, settings)
+    dataset = materialize(training_dataset(inputs.orders, inputs.contacts, settings))
     lesson = Lesson.prepare(dataset, season, settings)
     model = lesson.fit(settings.boosting)
     # Neither output shows before both are written, so a failed run leaves the earlier pair.

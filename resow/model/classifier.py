@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from resow.config import Boosting, Settings
 from resow.model.encoding import VECTOR, Encoding
 from resow.model.selection import select_features
-from resow.operators.datasets import KEYS
-from resow.operators.features import LABEL
+from resow.operators.packing import KEYS, LABEL, packed
 from resow.sources.files import Folder
 from resow.sources.scratch import materialize
 
@@ -21,7 +20,7 @@ PROBABILITY = "stay_probability"
 # What a model without any example to learn from says about everyone.
 EVEN_CHANCE = 0.5
 # Every level of every tree is a Spark job, so tasks should be neither tiny nor short of memory.
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 12_000
 MAX_TASK_ROWS = 500_000
 
 
@@ -35,7 +34,7 @@ class RetentionModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and each row's ``stay_probability``."""
-        return with_probability(self.encoding.vectors(rows, list(keep)), self.trees)
+        return with_probability(self.encoding.vectors(rows, keep), self.trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Whether each customer will buy again (1) or not (0), and how likely that answer is."""
@@ -70,10 +69,13 @@ class Lesson:
 
     @classmethod
     def prepare(cls, dataset: DataFrame, before_season: int, settings: Settings) -> "Lesson":
-        """Select and encode features on all rows; the examples are those before a season."""
+        """Select and encode features on all rows; the examples are those before a season.
+
+        The dataset is read several times, so it should be materialized.
+        """
         selection = select_features(dataset, settings)
         reduced = materialize(selection.reduce(dataset))
-        encoding = Encoding.fit(reduced, selection.measures, selection.flags)
+        encoding = Encoding.fit(packed(reduced), selection.flags)
         rows = reduced.where(f"season < {before_season}")
         count = rows.count()
         cores = dataset.sparkSession.sparkContext.defaultParallelism

@@ -1,19 +1,31 @@
 """Turning feature rows into numbers: categories get codes, measures are scaled, flags are 0 or 1."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from resow.config import Settings
-from resow.functions.sql import named, scaled, stack
-from resow.model.selection import feature_ranges
-from resow.operators.datasets import CATEGORIES, FLAGS, KEYS, measure_names
-from resow.operators.features import LABEL
+from resow.functions.sql import doubles, named, scaled, stack
+from resow.model.selection import measure_ranges
 from resow.operators.lookup import Lookup, total_bytes
 from resow.operators.ordering import numbered
+from resow.operators.packing import (
+    CATEGORIES,
+    FLAGS,
+    KEYS,
+    LABEL,
+    MEASURES,
+    measure_array,
+    measure_names,
+    packed,
+    unpacked,
+)
 from resow.session import side_by_side
 from resow.sources.files import Folder
 from resow.sources.scratch import materialize
@@ -46,13 +58,15 @@ def split_name(settings: Settings) -> str:
 
 def model_matrix(dataset: DataFrame, settings: Settings) -> DataFrame:
     """The whole training table as a model would see it."""
-    encoding = Encoding.fit(dataset, measure_names(dataset), flags=[])
-    return encoding.with_codes(dataset).selectExpr(
+    dataset = materialize(dataset)
+    encoded = Encoding.fit(dataset, flags=[]).apply(dataset, [*KEYS, LABEL])
+    return encoded.selectExpr(
         *KEYS,
         split_name(settings),
         LABEL,
+        *(f"{name}_code AS {name}" for name in CATEGORIES),
         FLAGS,
-        *(f"{sql} AS {name}" for name, sql in encoding.numbers.items()),
+        MEASURES,
     )
 
 
@@ -61,50 +75,61 @@ class Encoding:
     """The columns, codes and scaling learned from one table, to be applied to any other."""
 
     codes: DataFrame
+    # The least and greatest value of each measure, sorted by name.
     ranges: dict[str, tuple[float, float]]
     flags: list[str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, measures: list[str], flags: list[str]) -> "Encoding":
+    def fit(cls, table: DataFrame, flags: list[str]) -> "Encoding":
+        """Learn the categories and all measures of a packed table."""
         codes, ranges = side_by_side(
-            rows.sparkSession,
-            lambda: materialize(category_codes(rows)),
-            lambda: feature_ranges(rows, measures),
+            table.sparkSession,
+            lambda: materialize(category_codes(table)),
+            lambda: measure_ranges(table),
         )
         return cls(codes, ranges, flags)
 
     @property
     def inputs(self) -> list[str]:
         """The names of the vector's elements."""
-        return [*self.numbers, *self.flags]
+        return [*CATEGORIES, *self.ranges, *self.flags]
 
-    @property
-    def numbers(self) -> dict[str, str]:
-        """SQL for each category and measure as a number, over rows ``with_codes``."""
-        coded = {name: f"coalesce({name}_code, {UNSEEN})" for name in CATEGORIES}
-        return coded | {name: scaled(name, *bounds) for name, bounds in self.ranges.items()}
+    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in ``keep``, each category as ``<name>_code``, flags and scaled measures.
 
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add ``<category>_code`` for each categorical feature."""
+        The rows may be packed or not, and may hold more measures than were learned.
+        """
+        if MEASURES not in rows.columns:
+            rows = packed(rows)
+        if measure_names(rows) != list(self.ranges):
+            rows = packed(unpacked(rows, list(self.ranges)))
         types = dict(rows.dtypes)
         for name in CATEGORIES:
             codes = self.codes.where(f"feature = '{name}'").selectExpr(
                 f"try_cast(category AS {types[name]}) AS {name}", f"code AS {name}_code"
             )
             rows = Lookup(codes, self._code_sizes.get(name, 0)).join_to(rows, [name])
-        return rows
+        return rows.select(
+            *keep,
+            *named({f"{name}_code": f"coalesce({name}_code, {UNSEEN})" for name in CATEGORIES}),
+            FLAGS,
+            measure_array(scaled(MEASURES, self.ranges.values()), list(self.ranges)),
+        )
 
-    def vectors(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and the model's input vector. Unknown flags are ignored."""
-        parts = {f"{name}_input": sql for name, sql in self.numbers.items()}
-        encoded = self.with_codes(rows).select(*keep, FLAGS, *named(parts))
-        columns = list(parts)
+        numbers = f"concat({doubles(f'{name}_code' for name in CATEGORIES)}, {MEASURES})"
+        encoded = self.apply(rows, keep)
         if self.flags:
-            columns.append("flag_inputs")
-            marker = CountVectorizerModel.from_vocabulary(self.flags, FLAGS, columns[-1], binary=True)
-            encoded = marker.transform(encoded)
-        assembler = VectorAssembler(inputCols=columns, outputCol=VECTOR)
-        return assembler.transform(encoded).select(*keep, VECTOR)
+            marker = CountVectorizerModel.from_vocabulary(self.flags, FLAGS, "marks", binary=True)
+            # With the size known, the assembler need not run a job to look at the first row.
+            sized = {"ml_attr": {"num_attrs": len(CATEGORIES) + len(self.ranges)}}
+            marked = marker.transform(encoded).select(
+                *keep, "marks", array_to_vector(F.expr(numbers)).alias("numbers", metadata=sized)
+            )
+            assembler = VectorAssembler(inputCols=["numbers", "marks"], outputCol=VECTOR)
+            return assembler.transform(marked).select(*keep, VECTOR)
+        return encoded.select(*keep, array_to_vector(F.expr(numbers)).alias(VECTOR))
 
     def save(self, folder: Folder) -> None:
         folder.write_text("columns.json", json.dumps({"ranges": self.ranges, "flags": self.flags}))

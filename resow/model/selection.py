@@ -8,15 +8,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from resow.config import Settings
 from resow.functions.sql import array_of, doubles, named, scaled, text_literal
-from resow.operators.datasets import CATEGORIES, FLAGS, KEYS
-from resow.operators.features import LABEL
+from resow.operators.packing import (
+    CATEGORIES,
+    FLAGS,
+    KEYS,
+    LABEL,
+    MEASURES,
+    measure_array,
+    measure_names,
+    unpacked,
+)
 from resow.session import side_by_side
+from resow.sources.scratch import materialize
 from resow.sources.tables import small_table
 
+# The numeric columns of a training table that are not among its measures.
+OTHER_NUMBERS = ("season", LABEL, "size_tier", "fav_month")
 # Trees keep statistics of every input in one process. More distinct flags than this mean that free
 # text was typed into a channel, so the job stops and says so rather than run out of memory.
 MAX_FLAGS = 1_000_000
@@ -44,27 +54,22 @@ class Selection:
         return [k.feature for k in self.kept if k.reason == "activity"]
 
     def reduce(self, dataset: DataFrame) -> DataFrame:
-        """A training table cut to the chosen features and its label."""
-        return dataset.selectExpr(*KEYS, LABEL, *CATEGORIES, *self.measures, FLAGS)
+        """A packed table cut to the chosen features and the label, each measure in a column."""
+        return unpacked(dataset, self.measures)
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(position, *kept) for position, kept in enumerate(self.kept)]
         return small_table(spark, rows, "position int, feature string, reason string, corr_rank int")
 
 
-def numeric_columns(dataset: DataFrame) -> list[str]:
-    return sorted(field.name for field in dataset.schema if isinstance(field.dataType, NumericType))
+def per_measure(table: DataFrame, **figures: str) -> DataFrame:
+    """One row per measure of a packed table, named in ``feature``, with figures of its ``value``.
 
-
-def per_feature(dataset: DataFrame, columns: list[str], **figures: str) -> DataFrame:
-    """One row per column, named in ``feature``, with aggregates of its ``value``.
-
-    The columns are unfolded and grouped, which compiles to one small loop for any number of them
-    and shuffles a row per column and task.
+    The measures are unfolded and summed in place, so a task shuffles one row for each.
     """
-    names = f"CAST({array_of(map(text_literal, columns))} AS ARRAY<STRING>)"
+    names = f"CAST({array_of(map(text_literal, measure_names(table)))} AS ARRAY<STRING>)"
     return (
-        dataset.select(LABEL, F.posexplode_outer(doubles(columns)).alias("place", "value"))
+        table.selectExpr("*", f"posexplode_outer({MEASURES}) AS (place, value)")
         .groupBy("place")
         .agg(*named(figures))
         .where("place IS NOT NULL")
@@ -72,32 +77,33 @@ def per_feature(dataset: DataFrame, columns: list[str], **figures: str) -> DataF
     )
 
 
-def feature_ranges(dataset: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
-    """The least and greatest value of each column; both are 0 in an empty table."""
-    found = per_feature(dataset, columns, low="min(value)", high="max(value)").collect()
-    return dict.fromkeys(columns, (0.0, 0.0)) | {name: (low, high) for name, low, high in found}
+def measure_ranges(table: DataFrame) -> dict[str, tuple[float, float]]:
+    """The least and greatest value of each measure, in their order; 0 and 0 without rows."""
+    found = per_measure(table, low="min(value)", high="max(value)").collect()
+    ranges = dict.fromkeys(measure_names(table), (0.0, 0.0))
+    return ranges | {name: (low, high) for name, low, high in found}
 
 
 def label_correlation(dataset: DataFrame) -> DataFrame:
-    """Each numeric column's Pearson correlation with the label; null if either is constant."""
+    """Each numeric feature's Pearson correlation with the label; null if either is constant."""
     # Rounding can leave a constant with a tiny variance, so constants are told by their range.
     varies = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
     pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
     correlation = f"IF({varies}, greatest(-1, least(1, coalesce({pearson}, 0))), NULL)"
-    return per_feature(dataset, numeric_columns(dataset), correlation=correlation)
+    return per_measure(_all_numbers(dataset), correlation=correlation)
 
 
 def correlation_matrix(dataset: DataFrame) -> DataFrame:
-    """The correlation of every two numeric columns that are not constant."""
-    ranges = feature_ranges(dataset, numeric_columns(dataset))
-    varying = [name for name, (low, high) in ranges.items() if low < high]
+    """The correlation of every two numeric features that are not constant."""
+    numbers = materialize(_all_numbers(dataset))
+    ranges = measure_ranges(numbers)
+    varying = sorted((name, n) for n, (name, (low, high)) in enumerate(ranges.items()) if low < high)
     pairs = []
     if varying:
         # Scaling changes no correlation, and keeps a column of small values from seeming constant.
-        vector = array_to_vector(doubles(scaled(name, *ranges[name]) for name in varying))
-        matrix = Correlation.corr(dataset.select(vector.alias("vector")), "vector").first()[0]
-        values = matrix.toArray().clip(-1, 1)
-        pairs = [(a, b, values[i, j]) for (i, a), (j, b) in combinations(enumerate(varying), 2)]
+        vector = array_to_vector(F.expr(scaled(MEASURES, ranges.values()))).alias("vector")
+        matrix = Correlation.corr(numbers.select(vector), "vector").first()[0].toArray().clip(-1, 1)
+        pairs = [(a, b, matrix[i, j]) for (a, i), (b, j) in combinations(varying, 2)]
     schema = "feature_a string, feature_b string, correlation double"
     return small_table(dataset.sparkSession, pairs, schema)
 
@@ -115,6 +121,11 @@ def select_features(dataset: DataFrame, settings: Settings) -> Selection:
     return Selection(tuple(Kept(name, reason, ranks.get(name)) for name, reason in reasons.items()))
 
 
+def _all_numbers(dataset: DataFrame) -> DataFrame:
+    numbers = f"concat({MEASURES}, {doubles(OTHER_NUMBERS)})"
+    return dataset.select(LABEL, measure_array(numbers, [*measure_names(dataset), *OTHER_NUMBERS]))
+
+
 def _most_correlated(dataset: DataFrame, settings: Settings) -> list[str]:
     # Rounding lets columns that differ only by the order of summation tie, and go by name.
     merit = F.round(F.abs("correlation") if settings.rank_by_strength else "correlation", 9)

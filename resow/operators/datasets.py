@@ -1,38 +1,37 @@
-"""The tables that the model learns from and scores.
+"""The packed tables that the model learns from and scores.
 
 A row is a customer in a season: their own features, and those of their favourite product
 (``product_``), their favourite retailer (``ret_``) and the company (``kpi_``), plus contact flags.
+No value is null: a missing number is 0 and a missing text '0'.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from itertools import groupby
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import Column, DataFrame
 
 from resow.config import UNKNOWN, Settings
 from resow.functions.sql import doubles, named
 from resow.operators import features
 from resow.operators.contacts import customer_contacts, per_flag
-from resow.operators.features import CUSTOMER, LABEL, RETAILER
+from resow.operators.features import CUSTOMER, RETAILER
+from resow.operators.grouping import sorted_aggregate
 from resow.operators.lines import current_cohort, in_seasons
 from resow.operators.lookup import Lookup
+from resow.operators.packing import (
+    CATEGORIES,
+    DESCRIPTIVE,
+    FLAGS,
+    KEYS,
+    LABEL,
+    measure_array,
+    measure_names,
+)
 from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
 from resow.session import side_by_side
 from resow.sources.scratch import materialize
 
-KEYS = ("customer_id", "season")
-FLAGS = "flags"
-CATEGORIES = (
-    "main_region",
-    "main_area",
-    "size_tier",
-    "fav_product",
-    "fav_retailer",
-    "fav_month",
-    "ret_main_region",
-    "ret_main_area",
-)
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
 # The columns of an order line that any feature reads.
 FEATURE_INPUTS = (
@@ -46,8 +45,6 @@ FEATURE_INPUTS = (
     "sales_region",
     "sales_area",
 )
-# The columns of a feature table that are not plain numbers, in the order they are shown.
-DESCRIPTIVE = ("customer_id", "retailer_id", "season", "split", LABEL, *CATEGORIES, FLAGS)
 
 
 def training_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
@@ -64,24 +61,14 @@ def scoring_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings)
     return _assemble(orders, contacts, next_season, settings).drop(LABEL)
 
 
-def measure_names(table: DataFrame) -> list[str]:
-    """A feature table's plain numeric columns, sorted by name."""
-    return sorted(set(table.columns) - set(DESCRIPTIVE))
-
-
-def packed(table: DataFrame) -> DataFrame:
-    """A feature table with its plain numbers in one array, ``features``, sorted by their names."""
-    columns = table.columns
-    descriptive = [column for column in DESCRIPTIVE if column in columns]
-    return table.select(*descriptive, doubles(measure_names(table)).alias("features"))
-
-
-def _assemble(orders: DataFrame, contacts: DataFrame, seasons: range, settings: Settings) -> DataFrame:
+def _assemble(
+    orders: DataFrame, contacts: DataFrame, seasons: range, settings: Settings
+) -> DataFrame:
     def customers_and_company() -> list:
         history = materialize(features.full_history(orders, CUSTOMER, settings))
         return side_by_side(
             orders.sparkSession,
-            lambda: features.customer_features(history, seasons, settings),
+            lambda: _customer_block(history, seasons, settings),
             lambda: Lookup.of(_company_block(history, settings)),
         )
 
@@ -93,53 +80,71 @@ def _assemble(orders: DataFrame, contacts: DataFrame, seasons: range, settings:
         lambda: Lookup.of(_product_block(orders, settings)),
     )
     # The blocks that may be too large to broadcast come first, while the rows are still narrow.
-    rows = flags.join_to(rows, KEYS)
+    rows = flags.join_one_to_one(rows, KEYS)
     rows = retailers.join_to(rows, ["fav_retailer", "season"])
     rows = products.join_to(rows, ["fav_product", "season"])
-    return _without_nulls(company.join_to(rows, ["season"]))
+    rows = company.join_to(rows, ["season"])
+
+    types = dict(rows.dtypes)
+    blanks = {name: f"'{UNKNOWN}'" if types[name] == "string" else "0" for name in CATEGORIES}
+    blanks[FLAGS] = "array()"
+    blocks = {block: measure_names(rows, block) for block in ("own", "ret", "product", "kpi")}
+    return rows.select(
+        *KEYS,
+        LABEL,
+        *named({name: f"coalesce({name}, {blank})" for name, blank in blanks.items()}),
+        _merged(blocks),
+    )
+
+
+def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> DataFrame:
+    table = features.customer_features(history, seasons, settings)
+    columns = table.columns
+    descriptive = [column for column in columns if column in DESCRIPTIVE]
+    return table.select(*descriptive, _measures("own", columns, prefix=""))
 
 
 def _flag_block(contacts: DataFrame, seasons: range, settings: Settings) -> DataFrame:
-    shifted = customer_contacts(contacts, settings).withColumn(
-        "season", *named(season=f"season + {settings.activity_lag}")
-    )
+    dated = customer_contacts(contacts, settings)
+    shifted = dated.withColumn("season", dated.season + settings.activity_lag)
     flags = per_flag(shifted.where(in_seasons(seasons)))
-    return flags.groupBy(*KEYS).agg(*named({FLAGS: "sort_array(collect_set(flag))"}))
+    return sorted_aggregate(flags, KEYS, {FLAGS: "sort_array(collect_set(flag))"})
 
 
 def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> DataFrame:
     history = features.full_history(orders, RETAILER, settings)
     table = features.trader_features(history, RETAILER, seasons, settings)
-    values = [column for column in table.columns if column not in ("retailer_id", "season")]
-    return table.selectExpr("retailer_id AS fav_retailer", "season", *_prefixed("ret_", values))
+    return table.select(
+        "season",
+        *named(fav_retailer="retailer_id", ret_main_region="main_region", ret_main_area="main_area"),
+        _measures("ret", table.columns, prefix="ret_"),
+    )
 
 
 def _product_block(orders: DataFrame, settings: Settings) -> DataFrame:
-    return product_lifecycle(orders, settings).selectExpr(
-        "product AS fav_product", "season + 1 AS season", *_prefixed("product_", PRODUCT_FEATURES)
+    return product_lifecycle(orders, settings).select(
+        *named(season="season + 1", fav_product="product"),
+        _measures("product", PRODUCT_FEATURES, prefix="product_"),
     )
 
 
 def _company_block(history: DataFrame, settings: Settings) -> DataFrame:
     kpis = company_kpis(features.history_volumes(history, settings), settings)
-    values = [column for column in kpis.columns if column != "season"]
-    return kpis.selectExpr("season + 1 AS season", *_prefixed("kpi_", values))
-
+    return kpis.select(*named(season="season + 1"), _measures("kpi", kpis.columns, prefix="kpi_"))
 
-def _prefixed(prefix: str, columns: Sequence[str]) -> list[str]:
-    return [f"{column} AS {prefix}{column}" for column in columns]
 
+def _measures(block: str, columns: Iterable[str], prefix: str) -> Column:
+    names = sorted(set(columns) - set(DESCRIPTIVE))
+    values = doubles(f"coalesce({name}, 0)" for name in names)
+    return measure_array(values, [prefix + name for name in names], block)
 
-def _without_nulls(rows: DataFrame) -> DataFrame:
-    """Fill what is missing: texts with '0', flags with none, and numbers, as doubles, with 0."""
-    types = {field.name: field.dataType for field in rows.schema}
 
-    def blank(column: str) -> str:
-        if column == FLAGS:
-            return "array()"
-        return f"'{UNKNOWN}'" if isinstance(types[column], StringType) else "0"
-
-    return rows.selectExpr(
-        *(f"coalesce({name}, {blank(name)}) AS {name}" for name in DESCRIPTIVE if name in types),
-        *(f"coalesce(double({name}), 0D) AS {name}" for name in measure_names(rows)),
-    )
+def _merged(blocks: Mapping[str, list[str]]) -> Column:
+    """Sorted arrays of measures as one sorted array. A block that found no match counts as zeros."""
+    merged = sorted((name, block) for block, names in blocks.items() for name in names)
+    runs = []
+    for block, entries in groupby(merged, key=lambda entry: entry[1]):
+        names = [name for name, _ in entries]
+        start, length = blocks[block].index(names[0]) + 1, len(names)
+        runs.append(f"coalesce(slice({block}, {start}, {length}), array_repeat(0D, {length}))")
+    return measure_array(f"concat({', '.join(runs)})", [name for name, _ in merged])

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions import lags
 from resow.functions.sql import array_of, named
+from resow.operators.grouping import sorted_aggregate
 from resow.operators.lines import having, in_seasons, purchases, sales
 from resow.operators.ordering import exact_quantiles
+from resow.operators.packing import LABEL
 from resow.operators.profiles import FAVOURITES, PLACES, season_profile
 from resow.sources.scratch import materialize
 
-LABEL = "is_active"
-
 
 class Trader(NamedTuple):
     """What differs between the features of customers and those of retailers."""
@@ -135,7 +135,7 @@ def _gather(profile: DataFrame, trader: Trader, measures: Mapping[str, str]) ->
     """One row per trader with focus-group lines; ``history`` maps each season to its measures."""
     entry = ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
     history = f"map_from_entries(collect_list(struct(season, struct({entry}))))"
-    gathered = profile.groupBy(trader.key).agg(*named(history=history, lines="sum(lines)"))
+    gathered = sorted_aggregate(profile, [trader.key], {"history": history, "lines": "sum(lines)"})
     return gathered.where("lines > 0").drop("lines")
 
 

@@ -1,0 +1,17 @@
+"""Grouping for aggregates that Spark can only compute by sorting."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from resow.functions.sql import named
+
+
+def sorted_aggregate(rows: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """The same as ``groupBy(by).agg(figures)``, but faster for texts, structs and lists.
+
+    Spark sorts on the first eight bytes of the first key and fetches whole rows to settle ties.
+    Ids mostly share those bytes, so a hash of the key is put in front.
+    """
+    groups = rows.groupBy(*named(key_hash=f"hash({', '.join(by)})"), *by)
+    return groups.agg(*named(figures)).drop("key_hash")

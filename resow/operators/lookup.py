@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructType
 
 from resow.sources.scratch import materialize
 
@@ -35,19 +35,31 @@ class Lookup:
         A small table is broadcast, so the rows stay where they are. A larger one is joined by a
         shuffle in which the rows of each frequent key are spread over all partitions.
         """
-        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         return _salted_join(rows, self.table, on, how)
 
+    def join_one_to_one(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """A left join of rows that have each key at most once, so that none needs salt."""
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, list(on), "left")
+
+    @property
+    def is_small(self) -> bool:
+        bound = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
+        return self.size <= int(bound)
+
 
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate for the memory that rows of ``table`` take in a hash table."""
     sizes = [str(32 + 16 * len(table.columns))]
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
-            sizes.append(f"coalesce(bigint(octet_length(string(`{field.name}`))), 0)")
-        if isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(24L * array_size(`{field.name}`), 0)")
+        kind, column = field.dataType, f"`{field.name}`"
+        if isinstance(kind, ArrayType):
+            kind = kind.elementType
+            words = 2 + len(kind) if isinstance(kind, StructType) else 1
+            sizes.append(f"coalesce({8 * words}L * array_size({column}), 0)")
+        if not isinstance(kind, (NumericType, BooleanType, DateType)):
+            sizes.append(f"coalesce(bigint(octet_length(string({column}))), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions.dates import days_into_season
 from resow.functions.sql import named
+from resow.operators.grouping import sorted_aggregate
 from resow.operators.lines import customer_sales, in_focus, per_entity, sales
 
 # What a line can be counted by.
@@ -78,7 +79,7 @@ def season_profile(
         for item in items:
             merged |= _item_figures(item)
         merged |= {f"greatest_{item}": f"max({item})" for item in greatest_only}
-        profile = parts.groupBy(*keys).agg(*named(merged))
+        profile = sorted_aggregate(parts, keys, merged)
     else:
         greatest = named({f"greatest_{item}": f"max({item})" for item in greatest_only})
         profile = described.groupBy(*keys).agg(*totals, *greatest)
@@ -127,14 +128,14 @@ def purchase_timing(orders: DataFrame, settings: Settings) -> DataFrame:
 
 def customer_item_lists(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per customer: their products and their retailers, sorted, with lines and quantity of each."""
-    basket = "sort_array(collect_list(struct(entity_id, lines, qty)))"
-    baskets = (
+    by = ["customer_id", "season", "entity_type"]
+    items = (
         per_entity(customer_sales(orders, settings), ["product", "retailer"])
-        .groupBy("customer_id", "season", "entity_type", "entity_id")
+        .groupBy(*by, "entity_id")
         .agg(*named(lines="count(*)", qty="sum(qty)"))
-        .groupBy("customer_id", "season", "entity_type")
-        .agg(*named(basket=basket))
     )
+    basket = "sort_array(collect_list(struct(entity_id, lines, qty)))"
+    baskets = sorted_aggregate(items, by, {"basket": basket})
     lists = {
         "item_type": "entity_type",
         "item_names": "basket.entity_id",

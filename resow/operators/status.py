@@ -32,10 +32,6 @@ STATUS_FIGURES = {
     "count_growth": "customers_growth",
     "qty_growth": "volume_growth",
 }
-CHURN_RATIOS = {
-    "churn_vs_retained": "status = 'retained'",
-    "churn_vs_others": "status <> 'churn'",
-}
 
 
 def status_rule(buys: str, bought_last_season: str, is_first: str) -> str:
@@ -115,17 +111,25 @@ def company_kpis(volumes: DataFrame, settings: Settings) -> DataFrame:
     totals = status_totals(statuses(volumes, settings.seasons)).select(
         "*", *named({f"{of}_growth": growth(of, "status") for of in ("customers", "volume")})
     )
+    entry = f"struct(status, struct({', '.join(STATUS_FIGURES.values())}))"
+    by_status = f"map_from_entries(collect_list(IF(status IS NULL, NULL, {entry})))"
     figures = {
-        f"{status}_{name}": f"max(IF(status = '{status}', {source}, NULL))"
+        f"{status}_{name}": f"by_status['{status}'].{source}"
         for status in STATUSES
         for name, source in STATUS_FIGURES.items()
     }
-    ratios = {
-        name: f"try_divide({figures['churn_count']}, sum(IF({others}, customers, NULL)))"
-        for name, others in CHURN_RATIOS.items()
-    }
-    by_season = with_blank_seasons(totals, settings.seasons).groupBy("season")
-    return by_season.agg(*named(figures | ratios))
+    buyers = "coalesce(new_count, 0) + coalesce(retained_count, 0) + coalesce(regained_count, 0)"
+    return (
+        with_blank_seasons(totals, settings.seasons)
+        .groupBy("season")
+        .agg(*named(by_status=by_status))
+        .select("season", *named(figures))
+        .selectExpr(
+            "*",
+            "churn_count / retained_count AS churn_vs_retained",
+            f"try_divide(churn_count, {buyers}) AS churn_vs_others",
+        )
+    )
 
 
 def product_group_totals(orders: DataFrame, settings: Settings) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries on the features of customers and retailers.
 
-The wide tables return their plain numbers as one array, ``features``, sorted by name. The operators
-behind them give the same tables with a named column for each number.
+The wide tables return their plain numbers as one array, ``features``, sorted by name.
+``resow.operators.packing.unpacked`` gives each of them a named column.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from resow.functions import lags
 from resow.functions.sql import named
 from resow.operators import datasets, features, lines, profiles, seasons, sketches
 from resow.operators.features import CUSTOMER, RETAILER, Trader
+from resow.operators.packing import LABEL, packed
 from resow.sources.schemas import ORDERS
 from resow.sources.scratch import materialize
 from resow.sources.tables import Tables
@@ -50,7 +51,7 @@ def next_season_panel(
 ) -> DataFrame:
     """The current customers' lags as seen from the next season, whose label is unknown."""
     panel = _panel(Tables(spark, data_dir).orders, CUSTOMER, [settings.next_season], settings)
-    return panel.drop(features.LABEL)
+    return panel.drop(LABEL)
 
 
 def retailer_lag_panel(
@@ -125,7 +126,7 @@ def customer_features(
 ) -> DataFrame:
     """The label and all features of past purchases for each customer and season."""
     history = materialize(features.full_history(Tables(spark, data_dir).orders, CUSTOMER, settings))
-    return datasets.packed(features.customer_features(history, settings.judged_seasons, settings))
+    return packed(features.customer_features(history, settings.judged_seasons, settings))
 
 
 def retailer_features(
@@ -134,7 +135,7 @@ def retailer_features(
     """All features of past sales for each retailer and season."""
     history = features.full_history(Tables(spark, data_dir).orders, RETAILER, settings)
     table = features.trader_features(history, RETAILER, settings.judged_seasons, settings)
-    return datasets.packed(table)
+    return packed(table)
 
 
 def training_dataset(
@@ -142,13 +143,13 @@ def training_dataset(
 ) -> DataFrame:
     """Customer features with those of their product, their retailer, the company and contacts."""
     tables = Tables(spark, data_dir)
-    return datasets.packed(datasets.training_dataset(tables.orders, tables.contacts, settings))
+    return datasets.training_dataset(tables.orders, tables.contacts, settings)
 
 
 def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next season's feature rows for the current customers, laid out as the training table."""
     tables = Tables(spark, data_dir)
-    return datasets.packed(datasets.scoring_dataset(tables.orders, tables.contacts, settings))
+    return datasets.scoring_dataset(tables.orders, tables.contacts, settings)
 
 
 def _panel(orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings) -> DataFrame:

@@ -15,8 +15,8 @@ from resow.config import DEFAULTS, Settings
 from resow.model import encoding, experiments, metrics, selection
 from resow.model.classifier import PROBABILITY, Lesson, RetentionModel
 from resow.operators import targeting
-from resow.operators.datasets import KEYS, packed, training_dataset
-from resow.operators.features import LABEL
+from resow.operators.datasets import training_dataset
+from resow.operators.packing import KEYS, LABEL
 from resow.session import side_by_side
 from resow.sources.scratch import materialize, scratch_dir
 from resow.sources.store import Store, open_store
@@ -41,7 +41,7 @@ def select_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Choose the model's columns, store their list under the run season, and return it."""
-    chosen = selection.select_features(_dataset(spark, data_dir, settings), settings)
+    chosen = selection.select_features(materialize(_dataset(spark, data_dir, settings)), settings)
     store = open_store(spark, store_dir)
     store.write("columns", settings.run_season, chosen.table(spark))
     return store.read("columns", settings.run_season).orderBy("position").drop("position")
@@ -51,7 +51,7 @@ def reduced_feature_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Store the training rows cut to the chosen columns as CSV, and return them as read back."""
-    dataset = _dataset(spark, data_dir, settings)
+    dataset = materialize(_dataset(spark, data_dir, settings))
     reduced = selection.select_features(dataset, settings).reduce(dataset)
     store = open_store(spark, store_dir)
     jobs.write_features(store, settings.run_season, reduced)
@@ -65,7 +65,7 @@ def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The training table with categories coded, numbers scaled and the run season held out."""
-    return packed(encoding.model_matrix(_dataset(spark, data_dir, settings), settings))
+    return encoding.model_matrix(_dataset(spark, data_dir, settings), settings)
 
 
 def train_retention_model(

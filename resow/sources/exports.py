@@ -4,12 +4,14 @@ Each header is resolved once into the positions of the fields. The lines are the
 where they lie, in one pass and without a shuffle, however large one file is.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resow.functions.dates import parse_date
-from resow.functions.fields import field_value, split_fields
-from resow.functions.sql import array_of, named
+from resow.functions.fields import pick_fields, split_fields
+from resow.functions.sql import array_of, named, text_literal
 from resow.sources.schemas import EXPORT_KINDS, ExportKind, Field
 from resow.sources.store import PartitionedTable, Store
 from resow.sources.uploads import YEAR, Exports
@@ -27,27 +29,27 @@ def check_lines(exports: Exports) -> DataFrame:
     A loaded line has its kind's columns, typed. A quarantined one has its bytes and the first
     ``reason`` that applies. The lines may be a stream.
     """
-    split = (
+    texts = {field: f"texts[{place}]" for place, field in enumerate(FIELDS)}
+    typed = {field: F.expr(text) for field, text in texts.items() if field.type != "string"}
+    return (
         exports.lines.join(_layouts(exports.headers), "upload_id")
-        .withColumn("text", _decoded())
-        .withColumn("cells", split_fields(F.col("text")))
-    )
-    cells = {f.column: f"get(cells, positions[{n}])" for n, f in enumerate(FIELDS)}
-    texts = split.select("*", *named(cells)).select(
-        *split.columns, *named({column: field_value(column) for column in cells})
-    )
-    typed = {f.column: _typed(f) for f in FIELDS if f.type != "string"}
-    return texts.withColumns({"reason": _fault(), **typed}).selectExpr(
-        "line_id",
-        "upload_id",
-        "kind",
-        "run_season",
-        """CASE WHEN length(raw_line) = 0 THEN 'empty'
-                WHEN reason IS NULL THEN 'loaded'
-                ELSE 'quarantined' END AS verdict""",
-        "reason",
-        "IF(reason IS NULL, NULL, raw_line) AS raw_line",
-        *cells,
+        .withColumn("line", _decoded())
+        .withColumn("cells", split_fields(F.col("line")))
+        .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))
+        .withColumns({field.column: _typed(field, text) for field, text in typed.items()})
+        .withColumn("reason", F.expr(_fault({field: texts[field] for field in typed})))
+        .selectExpr(
+            "line_id",
+            "upload_id",
+            "kind",
+            "run_season",
+            """CASE WHEN length(raw_line) = 0 THEN 'empty'
+                    WHEN reason IS NULL THEN 'loaded'
+                    ELSE 'quarantined' END AS verdict""",
+            "reason",
+            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
+            *(f.column if f in typed else f"{text} AS {f.column}" for f, text in texts.items()),
+        )
     )
 
 
@@ -104,32 +106,29 @@ def _of_known_kind(headers: DataFrame) -> DataFrame:
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per export: its number of fields, whether the header is whole, and where ``FIELDS`` are."""
 
-    def heading(field: Field) -> str:
-        return f"'{field.heading.replace('_', ' ')}'"
-
-    def names_each_once(kind: ExportKind) -> str:
-        wanted = array_of(map(heading, kind.fields))
-        return f"forall({wanted}, wanted -> size(filter(names, name -> name = wanted)) = 1)"
-
-    def positions(kind: ExportKind) -> str:
-        return array_of(
-            f"int(array_position(names, {heading(field)})) - 1" if field in kind.fields else "-1"
-            for field in FIELDS
+    def headings(fields_of: Callable[[ExportKind], Iterable[Field]]) -> str:
+        """SQL for the headings of some fields, with null for those that the export's kind lacks."""
+        cases = (
+            f"WHEN '{kind.name}' THEN "
+            + array_of(
+                text_literal(field.heading.replace("_", " ")) if field in kind.fields else "NULL"
+                for field in fields_of(kind)
+            )
+            for kind in KINDS
         )
+        return f"CASE kind {' '.join(cases)} END"
 
-    def by_kind(sql_of) -> str:
-        return f"CASE kind {' '.join(f'WHEN {k.name!r} THEN {sql_of(k)}' for k in KINDS)} END"
-
+    required, loaded = headings(lambda kind: kind.fields), headings(lambda kind: FIELDS)
+    named_once = f"forall({required}, heading -> size(filter(names, name -> name = heading)) = 1)"
     return (
         _of_known_kind(headers)
-        .withColumn("names", split_fields(F.col("header_line")))
-        .withColumn("names", F.expr(f"transform(names, n -> replace({field_value('n')}, '_', ' '))"))
+        .withColumn("names", split_fields(F.translate("header_line", "_", " ")))
         .select(
             *headers.columns,
             *named(
                 width="array_size(names)",
-                whole_header=f"coalesce({by_kind(names_each_once)}, false)",
-                positions=by_kind(positions),
+                whole_header=f"coalesce({named_once}, false)",
+                positions=f"transform({loaded}, heading -> int(array_position(names, heading)) - 1)",
             ),
         )
     )
@@ -146,25 +145,26 @@ def _decoded() -> Column:
     return text
 
 
-def _typed(field: Field) -> Column:
-    """The field as its type; null if it is missing or not written as that type must be."""
-    text = F.col(field.column)
+def _typed(field: Field, text: Column) -> Column:
+    """The text as the field's type; null if it is not written as that type must be."""
     if field.type == "date":
         return parse_date(text)
     return F.when(text.rlike(NUMBER_FORMS[field.type]), text.try_cast(field.type))
 
 
-def _fault() -> Column:
-    fault = F.expr(
-        """CASE WHEN NOT whole_header THEN 'bad_header'
-                WHEN text IS NULL THEN 'bad_encoding'
-                WHEN text = header_line THEN 'repeated_header'
-                WHEN cells IS NULL OR size(cells) <> width THEN 'field_count' END"""
-    )
-    unreadable = [
-        F.when(F.col(field.column).isNotNull() & _typed(field).isNull(), reason)
-        for reason, types in (("bad_number", NUMBER_FORMS), ("bad_date", ["date"]))
-        for field in FIELDS
-        if field.type in types
-    ]
-    return F.when(F.length("raw_line") > 0, F.coalesce(fault, *unreadable))
+def _fault(typed_texts: dict[Field, str]) -> str:
+    def unreadable(*types: str) -> str:
+        return " OR ".join(
+            f"{text} IS NOT NULL AND {field.column} IS NULL"
+            for field, text in typed_texts.items()
+            if field.type in types
+        )
+
+    return f"""
+        CASE WHEN length(raw_line) = 0 THEN NULL
+             WHEN NOT whole_header THEN 'bad_header'
+             WHEN line IS NULL THEN 'bad_encoding'
+             WHEN line = header_line THEN 'repeated_header'
+             WHEN cells IS NULL OR size(cells) <> width THEN 'field_count'
+             WHEN {unreadable(*NUMBER_FORMS)} THEN 'bad_number'
+             WHEN {unreadable("date")} THEN 'bad_date' END"""
