@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 
 DAY_MONTH_YEAR = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
+LAST_YEAR = 1_000_000
 
 
 def parse_date(text: Column) -> Column:
@@ -16,16 +17,19 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def season_of(date: Column | str, settings: Settings) -> Column:
-    """The season that a date falls in."""
-    return F.year(F.add_months(date, _months_before_new_year(settings)))
+def season_of(date: str, settings: Settings) -> Column:
+    """The season that the date in a column falls in."""
+    rolled_over = f"month({date}) >= {settings.season_start_month}"
+    return F.expr(f"year({date}) + IF({rolled_over}, {_years_ahead(settings)}, 0)")
 
 
-def days_into_season(date: Column | str, season: Column | str, settings: Settings) -> Column:
+def days_into_season(date: str, season: str, settings: Settings) -> Column:
     """Days from the first day of ``season`` to ``date``; negative for a date before it."""
-    new_year = F.make_date(season, F.lit(1), F.lit(1))
-    return F.datediff(date, F.add_months(new_year, -_months_before_new_year(settings)))
+    first_day = f"make_date({season} - {_years_ahead(settings)}, {settings.season_start_month}, 1)"
+    # A booked season can be any number, but the calendar ends.
+    return F.expr(f"IF(abs(bigint({season})) <= {LAST_YEAR}, datediff({date}, {first_day}), NULL)")
 
 
-def _months_before_new_year(settings: Settings) -> int:
-    return (13 - settings.season_start_month) % 12
+def _years_ahead(settings: Settings) -> int:
+    """How far a season's name lies ahead of the year it starts in."""
+    return 0 if settings.season_start_month == 1 else 1

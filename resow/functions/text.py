@@ -19,7 +19,8 @@ def list_entries(cells: Sequence[Column | str]) -> Column:
     text = F.concat_ws(ENTRY_SEPARATOR, *cells)
     for typed, meant in LIST_REPAIRS:
         text = F.replace(text, F.lit(typed), F.lit(meant))
-    return F.split(text, ENTRY_SEPARATOR)
+    # No comma is left by now, and splitting at one character needs no regular expression.
+    return F.split(F.replace(text, F.lit(ENTRY_SEPARATOR), F.lit(",")), ",")
 
 
 def is_activity(entry: Column) -> Column:

@@ -1,6 +1,8 @@
 """The three jobs of a season: train, predict and campaigns. They share nothing but the store."""
 
+import logging
 import re
+import time
 from collections.abc import Callable
 from typing import Protocol
 
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import DEFAULTS, Settings
-from resow.model.classifier import Lesson, RetentionModel
+from resow.model.classifier import RetentionModel, TrainingSet
 from resow.operators.campaigns import campaign_fact
 from resow.operators.contacts import monthly_activity
 from resow.operators.datasets import scoring_dataset, training_dataset
@@ -17,11 +19,13 @@ from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
 from resow.sources.scratch import materialize
-from resow.sources.store import Store
+from resow.sources.store import Draft, Store
 from resow.sources.tables import small_table
 
 FEATURES, MODEL, PREDICTIONS, REPORT = "features", "model", "predictions", "report"
 
+log = logging.getLogger(__name__)
+
 
 class Inputs(Protocol):
     """What the jobs read: a folder of tables, or the files uploaded for the run season."""
@@ -33,15 +37,18 @@ class Inputs(Protocol):
 
 
 def train(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Store the run season's reduced feature table and the model fitted on the seasons before it."""
+    """Store the run season's reduced feature table and a model fitted on the seasons before it."""
     season = settings.run_season
     dataset = materialize(training_dataset(inputs.orders, inputs.contacts, settings))
-    lesson = Lesson.prepare(dataset, season, settings)
-    model = lesson.fit(settings.boosting)
+    training = TrainingSet.prepare(dataset, season, settings)
+    log.info("fitting on %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
     # Neither output shows before both are written, so a failed run leaves the earlier pair.
-    with store.publishing(MODEL, season) as folder:
-        model.save(folder)
-        write_features(store, season, lesson.reduced)
+    with store.publishing(MODEL, season) as model, store.publishing(FEATURES, season) as features:
+        side_by_side(
+            store.spark,
+            lambda: training.fit(settings.boosting).save(model.folder),
+            lambda: write_features(features, training.selection.reduce(dataset)),
+        )
 
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
@@ -77,7 +84,9 @@ def run(
     """Run one action for a run season. Running it again replaces only that season's outputs."""
     if action not in ACTIONS:
         raise ValueError(f"unknown action {action!r}; choose one of {', '.join(ACTIONS)}")
+    started = time.monotonic()
     ACTIONS[action](inputs, store, settings.as_of(year(season)))
+    log.info("%s for %s took %.1f s", action, season, time.monotonic() - started)
 
 
 def year(season: int | str) -> int:
@@ -97,9 +106,9 @@ def read_model(store: Store, run_season: int) -> RetentionModel:
     return RetentionModel.load(store.folder(MODEL, run_season))
 
 
-def write_features(store: Store, run_season: int, reduced: DataFrame) -> None:
+def write_features(draft: Draft, reduced: DataFrame) -> None:
     # Flags can differ by case alone, which column names cannot, so they share one JSON list.
-    store.write(FEATURES, run_season, reduced.withColumn(FLAGS, F.to_json(FLAGS)), csv=True)
+    draft.write(reduced.withColumn(FLAGS, F.to_json(FLAGS)), csv=True)
 
 
 def read_features(store: Store, run_season: int) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Boosting, Settings
-from resow.model.encoding import VECTOR, Encoding
-from resow.model.selection import select_features
-from resow.operators.packing import KEYS, LABEL, packed
+from resow.model.encoding import VECTOR, Codes, Encoding
+from resow.model.selection import Selection, select_features
+from resow.operators.packing import KEYS, LABEL
+from resow.session import side_by_side
 from resow.sources.files import Folder
 from resow.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ PROBABILITY = "stay_probability"
 # What a model without any example to learn from says about everyone.
 EVEN_CHANCE = 0.5
 # Every level of every tree is a Spark job, so tasks should be neither tiny nor short of memory.
-MIN_TASK_ROWS = 12_000
+MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 500_000
 
 
@@ -51,39 +52,43 @@ class RetentionModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "RetentionModel":
-        reader = GBTClassificationModel.read().session(folder.spark)
-        trees = reader.load((folder / "trees").path) if folder.matches("trees") else None
-        return cls(Encoding.load(folder), trees)
+        def load_trees() -> GBTClassificationModel | None:
+            reader = GBTClassificationModel.read().session(folder.spark)
+            return reader.load((folder / "trees").path) if folder.matches("trees") else None
+
+        return cls(*side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees))
 
 
 @dataclass(frozen=True)
-class Lesson:
+class TrainingSet:
     """A training table made ready, from which any number of models can be fitted."""
 
-    # The table cut to the selected features.
-    reduced: DataFrame
+    selection: Selection
     encoding: Encoding
     # The label and input vector of the rows to learn from.
     examples: DataFrame
     example_count: int
 
     @classmethod
-    def prepare(cls, dataset: DataFrame, before_season: int, settings: Settings) -> "Lesson":
+    def prepare(
+        cls, dataset: DataFrame, before_season: int, settings: Settings, fits_at_once: int = 1
+    ) -> "TrainingSet":
         """Select and encode features on all rows; the examples are those before a season.
 
-        The dataset is read several times, so it should be materialized.
+        The dataset is read several times, so it should be materialized. ``fits_at_once`` tells how
+        many models will share the cluster.
         """
-        selection = select_features(dataset, settings)
-        reduced = materialize(selection.reduce(dataset))
-        encoding = Encoding.fit(packed(reduced), selection.flags)
-        rows = reduced.where(f"season < {before_season}")
-        count = rows.count()
-        cores = dataset.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, count // MIN_TASK_ROWS), math.ceil(count / MAX_TASK_ROWS))
+        spark = dataset.sparkSession
+        rows = dataset.where(f"season < {before_season}")
+        selection, codes, count = side_by_side(
+            spark, lambda: select_features(dataset, settings), lambda: Codes.fit(dataset), rows.count
+        )
+        encoding = Encoding(codes, selection.ranges, selection.flags)
+        tasks = _task_count(count, spark.sparkContext.defaultParallelism, fits_at_once)
         # Split points are drawn from a seeded sample, so a fixed order gives the same trees again.
-        ordered = encoding.vectors(rows, [*KEYS, LABEL]).repartition(tasks, *KEYS)
-        examples = materialize(ordered.sortWithinPartitions(*KEYS).select(LABEL, VECTOR))
-        return cls(reduced, encoding, examples, count)
+        spread = encoding.vectors(rows, [*KEYS, LABEL]).repartition(tasks, *KEYS)
+        examples = materialize(spread.sortWithinPartitions(*KEYS).select(LABEL, VECTOR))
+        return cls(selection, encoding, examples, count)
 
     def fit(self, boosting: Boosting) -> RetentionModel:
         classifier = GBTClassifier(
@@ -109,3 +114,8 @@ def with_probability(vectors: DataFrame, trees: GBTClassificationModel | None) -
         return vectors.select(*keep, F.lit(EVEN_CHANCE).alias(PROBABILITY))
     stays = vector_to_array(F.col(trees.getProbabilityCol()))[1]
     return trees.transform(vectors).select(*keep, stays.alias(PROBABILITY))
+
+
+def _task_count(examples: int, cores: int, fits_at_once: int) -> int:
+    worthwhile = math.ceil(examples / (MIN_TASK_ROWS * fits_at_once))
+    return max(1, min(cores, worthwhile), math.ceil(examples / MAX_TASK_ROWS))

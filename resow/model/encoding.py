@@ -1,20 +1,17 @@
-"""Turning feature rows into numbers: categories get codes, measures are scaled, flags are 0 or 1."""
+"""Feature rows as numbers: categories get codes, measures are scaled, and flags are 0 or 1."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Settings
-from resow.functions.sql import doubles, named, scaled, stack
-from resow.model.selection import measure_ranges
-from resow.operators.lookup import Lookup, total_bytes
-from resow.operators.ordering import numbered
+from resow.functions.sql import doubles, named, stack
+from resow.model.correlation import per_measure
 from resow.operators.packing import (
     CATEGORIES,
     FLAGS,
@@ -23,9 +20,10 @@ from resow.operators.packing import (
     MEASURES,
     measure_array,
     measure_names,
-    packed,
-    unpacked,
+    pick_measures,
 )
+from resow.scaling.lookup import Lookup, total_bytes
+from resow.scaling.ordering import numbered
 from resow.session import side_by_side
 from resow.sources.files import Folder
 from resow.sources.scratch import materialize
@@ -34,13 +32,11 @@ VECTOR = "inputs"
 # The code of a category that the encoding has never seen.
 UNSEEN = -1
 CODES_SCHEMA = "feature string, category string, code int, row_count bigint"
+CODE_COLUMNS = {name: f"{name}_code" for name in CATEGORIES}
 
 
 def category_codes(dataset: DataFrame) -> DataFrame:
-    """Number each categorical feature's values from 0, in the order of their text.
-
-    Retailers grow with the data, so the codes stay a table; a StringIndexer would collect them.
-    """
+    """Number each categorical feature's values from 0, in the order of their text."""
     counts = (
         dataset.selectExpr(stack({c: f"string({c})" for c in CATEGORIES}, "feature", "category"))
         .groupBy("feature", "category")
@@ -58,90 +54,93 @@ def split_name(settings: Settings) -> str:
 
 def model_matrix(dataset: DataFrame, settings: Settings) -> DataFrame:
     """The whole training table as a model would see it."""
-    dataset = materialize(dataset)
-    encoded = Encoding.fit(dataset, flags=[]).apply(dataset, [*KEYS, LABEL])
-    return encoded.selectExpr(
-        *KEYS,
-        split_name(settings),
-        LABEL,
-        *(f"{name}_code AS {name}" for name in CATEGORIES),
-        FLAGS,
-        MEASURES,
+    codes, extremes = side_by_side(
+        dataset.sparkSession,
+        lambda: Codes.fit(dataset),
+        lambda: per_measure(dataset, low="min(value)", high="max(value)").collect(),
     )
+    ranges = dict.fromkeys(measure_names(dataset), (0.0, 0.0))
+    ranges |= {row.feature: (row.low, row.high) for row in extremes}
+    encoded = Encoding(codes, ranges, flags=[]).apply(dataset, [*KEYS, LABEL])
+    coded = (f"{code} AS {name}" for name, code in CODE_COLUMNS.items())
+    return encoded.selectExpr(*KEYS, split_name(settings), LABEL, *coded, FLAGS, MEASURES)
+
+
+class Codes:
+    """The codes of all categories.
+
+    Retailers grow with the data, so the codes stay a table; a StringIndexer would collect them.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self._bytes = dict(table.groupBy("feature").agg(total_bytes(table)).collect())
+
+    @classmethod
+    def fit(cls, dataset: DataFrame) -> "Codes":
+        return cls(materialize(category_codes(dataset)))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the ``CODE_COLUMNS``."""
+        types = dict(rows.dtypes)
+        for name, code in CODE_COLUMNS.items():
+            codes = self.table.where(f"feature = '{name}'").selectExpr(
+                f"try_cast(category AS {types[name]}) AS {name}", f"code AS {code}"
+            )
+            rows = Lookup(codes, self._bytes.get(name, 0)).join_to(rows, [name])
+        return rows.fillna(UNSEEN, list(CODE_COLUMNS.values()))
 
 
 @dataclass(frozen=True)
 class Encoding:
     """The columns, codes and scaling learned from one table, to be applied to any other."""
 
-    codes: DataFrame
-    # The least and greatest value of each measure, sorted by name.
+    codes: Codes
+    # The least and greatest value of each measure.
     ranges: dict[str, tuple[float, float]]
     flags: list[str]
 
-    @classmethod
-    def fit(cls, table: DataFrame, flags: list[str]) -> "Encoding":
-        """Learn the categories and all measures of a packed table."""
-        codes, ranges = side_by_side(
-            table.sparkSession,
-            lambda: materialize(category_codes(table)),
-            lambda: measure_ranges(table),
-        )
-        return cls(codes, ranges, flags)
-
     @property
     def inputs(self) -> list[str]:
         """The names of the vector's elements."""
         return [*CATEGORIES, *self.ranges, *self.flags]
 
     def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep``, each category as ``<name>_code``, flags and scaled measures.
+        """The columns in ``keep``, the ``CODE_COLUMNS``, the flags and the scaled measures.
 
         The rows may be packed or not, and may hold more measures than were learned.
         """
-        if MEASURES not in rows.columns:
-            rows = packed(rows)
-        if measure_names(rows) != list(self.ranges):
-            rows = packed(unpacked(rows, list(self.ranges)))
-        types = dict(rows.dtypes)
-        for name in CATEGORIES:
-            codes = self.codes.where(f"feature = '{name}'").selectExpr(
-                f"try_cast(category AS {types[name]}) AS {name}", f"code AS {name}_code"
-            )
-            rows = Lookup(codes, self._code_sizes.get(name, 0)).join_to(rows, [name])
-        return rows.select(
-            *keep,
-            *named({f"{name}_code": f"coalesce({name}_code, {UNSEEN})" for name in CATEGORIES}),
-            FLAGS,
-            measure_array(scaled(MEASURES, self.ranges.values()), list(self.ranges)),
-        )
+        narrow = rows.select(*dict.fromkeys([*keep, *CATEGORIES]), FLAGS, self._scaled(rows))
+        return self.codes.attach(narrow).select(*keep, *CODE_COLUMNS.values(), FLAGS, MEASURES)
 
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and the model's input vector. Unknown flags are ignored."""
-        numbers = f"concat({doubles(f'{name}_code' for name in CATEGORIES)}, {MEASURES})"
         encoded = self.apply(rows, keep)
-        if self.flags:
-            marker = CountVectorizerModel.from_vocabulary(self.flags, FLAGS, "marks", binary=True)
-            # With the size known, the assembler need not run a job to look at the first row.
-            sized = {"ml_attr": {"num_attrs": len(CATEGORIES) + len(self.ranges)}}
-            marked = marker.transform(encoded).select(
-                *keep, "marks", array_to_vector(F.expr(numbers)).alias("numbers", metadata=sized)
-            )
-            assembler = VectorAssembler(inputCols=["numbers", "marks"], outputCol=VECTOR)
-            return assembler.transform(marked).select(*keep, VECTOR)
-        return encoded.select(*keep, array_to_vector(F.expr(numbers)).alias(VECTOR))
+        numbers = array_to_vector(F.expr(f"concat({doubles(CODE_COLUMNS.values())}, {MEASURES})"))
+        if not self.flags:
+            return encoded.select(*keep, numbers.alias(VECTOR))
+        marker = CountVectorizerModel.from_vocabulary(self.flags, FLAGS, "marks", binary=True)
+        # With the size known, the assembler need not run a job to look at the first row.
+        sized = {"ml_attr": {"num_attrs": len(CATEGORIES) + len(self.ranges)}}
+        marked = marker.transform(encoded.select("*", numbers.alias("numbers", metadata=sized)))
+        assembler = VectorAssembler(inputCols=["numbers", "marks"], outputCol=VECTOR)
+        return assembler.transform(marked).select(*keep, VECTOR)
 
     def save(self, folder: Folder) -> None:
         folder.write_text("columns.json", json.dumps({"ranges": self.ranges, "flags": self.flags}))
-        self.codes.write.parquet((folder / "codes").path)
+        self.codes.table.write.parquet((folder / "codes").path)
 
     @classmethod
     def load(cls, folder: Folder) -> "Encoding":
         columns = json.loads(folder.read_text("columns.json"))
         codes = folder.spark.read.schema(CODES_SCHEMA).parquet((folder / "codes").path)
         ranges = {name: tuple(bounds) for name, bounds in columns["ranges"].items()}
-        return cls(codes, ranges, columns["flags"])
-
-    @cached_property
-    def _code_sizes(self) -> dict[str, int]:
-        return dict(self.codes.groupBy("feature").agg(total_bytes(self.codes)).collect())
+        return cls(Codes(codes), ranges, columns["flags"])
+
+    def _scaled(self, rows: DataFrame) -> Column:
+        """The measures with each learned range mapped to 0 to 1; a range of one value gives 0."""
+        names = list(self.ranges)
+        lows = doubles(f"{low!r}D" for low, _ in self.ranges.values())
+        spans = doubles(f"{high - low!r}D" for low, high in self.ranges.values())
+        scale = f"(x, i) -> IF({spans}[i] > 0, (x - {lows}[i]) / {spans}[i], 0D)"
+        return measure_array(f"transform({pick_measures(rows, names)}, {scale})", names)

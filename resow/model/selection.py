@@ -1,32 +1,17 @@
-"""Correlation of the numeric features, and the choice of the model's columns by it."""
+"""Choosing the model's columns by their correlation with buying again."""
 
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from resow.config import Settings
-from resow.functions.sql import array_of, doubles, named, scaled, text_literal
-from resow.operators.packing import (
-    CATEGORIES,
-    FLAGS,
-    KEYS,
-    LABEL,
-    MEASURES,
-    measure_array,
-    measure_names,
-    unpacked,
-)
+from resow.model.correlation import feature_statistics
+from resow.operators.packing import CATEGORIES, FLAGS, KEYS, measure_names, unpacked
 from resow.session import side_by_side
-from resow.sources.scratch import materialize
 from resow.sources.tables import small_table
 
-# The numeric columns of a training table that are not among its measures.
-OTHER_NUMBERS = ("season", LABEL, "size_tier", "fav_month")
 # Trees keep statistics of every input in one process. More distinct flags than this mean that free
 # text was typed into a channel, so the job stops and says so rather than run out of memory.
 MAX_FLAGS = 1_000_000
@@ -44,68 +29,21 @@ class Selection:
     """The chosen features in a stable order: keys, categories, by correlation, then flags."""
 
     kept: tuple[Kept, ...]
-
-    @property
-    def measures(self) -> list[str]:
-        return [k.feature for k in self.kept if k.reason == "correlated" and k.feature != LABEL]
+    # The least and greatest value of each chosen measure, the most correlated first.
+    ranges: dict[str, tuple[float, float]]
 
     @property
     def flags(self) -> list[str]:
-        return [k.feature for k in self.kept if k.reason == "activity"]
+        return [kept.feature for kept in self.kept if kept.reason == "activity"]
 
     def reduce(self, dataset: DataFrame) -> DataFrame:
         """A packed table cut to the chosen features and the label, each measure in a column."""
-        return unpacked(dataset, self.measures)
+        return unpacked(dataset, list(self.ranges))
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(position, *kept) for position, kept in enumerate(self.kept)]
-        return small_table(spark, rows, "position int, feature string, reason string, corr_rank int")
-
-
-def per_measure(table: DataFrame, **figures: str) -> DataFrame:
-    """One row per measure of a packed table, named in ``feature``, with figures of its ``value``.
-
-    The measures are unfolded and summed in place, so a task shuffles one row for each.
-    """
-    names = f"CAST({array_of(map(text_literal, measure_names(table)))} AS ARRAY<STRING>)"
-    return (
-        table.selectExpr("*", f"posexplode_outer({MEASURES}) AS (place, value)")
-        .groupBy("place")
-        .agg(*named(figures))
-        .where("place IS NOT NULL")
-        .selectExpr(f"{names}[place] AS feature", *figures)
-    )
-
-
-def measure_ranges(table: DataFrame) -> dict[str, tuple[float, float]]:
-    """The least and greatest value of each measure, in their order; 0 and 0 without rows."""
-    found = per_measure(table, low="min(value)", high="max(value)").collect()
-    ranges = dict.fromkeys(measure_names(table), (0.0, 0.0))
-    return ranges | {name: (low, high) for name, low, high in found}
-
-
-def label_correlation(dataset: DataFrame) -> DataFrame:
-    """Each numeric feature's Pearson correlation with the label; null if either is constant."""
-    # Rounding can leave a constant with a tiny variance, so constants are told by their range.
-    varies = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
-    pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
-    correlation = f"IF({varies}, greatest(-1, least(1, coalesce({pearson}, 0))), NULL)"
-    return per_measure(_all_numbers(dataset), correlation=correlation)
-
-
-def correlation_matrix(dataset: DataFrame) -> DataFrame:
-    """The correlation of every two numeric features that are not constant."""
-    numbers = materialize(_all_numbers(dataset))
-    ranges = measure_ranges(numbers)
-    varying = sorted((name, n) for n, (name, (low, high)) in enumerate(ranges.items()) if low < high)
-    pairs = []
-    if varying:
-        # Scaling changes no correlation, and keeps a column of small values from seeming constant.
-        vector = array_to_vector(F.expr(scaled(MEASURES, ranges.values()))).alias("vector")
-        matrix = Correlation.corr(numbers.select(vector), "vector").first()[0].toArray().clip(-1, 1)
-        pairs = [(a, b, matrix[i, j]) for (a, i), (b, j) in combinations(varying, 2)]
-    schema = "feature_a string, feature_b string, correlation double"
-    return small_table(dataset.sparkSession, pairs, schema)
+        schema = "position int, feature string, reason string, corr_rank int"
+        return small_table(spark, rows, schema)
 
 
 def select_features(dataset: DataFrame, settings: Settings) -> Selection:
@@ -113,28 +51,26 @@ def select_features(dataset: DataFrame, settings: Settings) -> Selection:
     best, flags = side_by_side(
         dataset.sparkSession, lambda: _most_correlated(dataset, settings), lambda: _flags(dataset)
     )
-    ranks = {feature: rank for rank, feature in enumerate(best, start=1)}
-    reasons = {}
-    for reason, features in dict(key=KEYS, category=CATEGORIES, correlated=best, activity=flags).items():
+    ranks = {row.feature: rank for rank, row in enumerate(best, start=1)}
+    by_reason = {"key": KEYS, "category": CATEGORIES, "correlated": ranks, "activity": flags}
+    kept = {}
+    for reason, features in by_reason.items():
         for feature in features:
-            reasons.setdefault(feature, reason)
-    return Selection(tuple(Kept(name, reason, ranks.get(name)) for name, reason in reasons.items()))
-
-
-def _all_numbers(dataset: DataFrame) -> DataFrame:
-    numbers = f"concat({MEASURES}, {doubles(OTHER_NUMBERS)})"
-    return dataset.select(LABEL, measure_array(numbers, [*measure_names(dataset), *OTHER_NUMBERS]))
+            kept.setdefault(feature, Kept(feature, reason, ranks.get(feature)))
+    measures = set(measure_names(dataset))
+    ranges = {row.feature: (row.low, row.high) for row in best if row.feature in measures}
+    return Selection(tuple(kept.values()), ranges)
 
 
-def _most_correlated(dataset: DataFrame, settings: Settings) -> list[str]:
+def _most_correlated(dataset: DataFrame, settings: Settings) -> list[Row]:
     # Rounding lets columns that differ only by the order of summation tie, and go by name.
     merit = F.round(F.abs("correlation") if settings.rank_by_strength else "correlation", 9)
-    ranked = label_correlation(dataset).dropna().orderBy(merit.desc(), "feature")
-    return [row.feature for row in ranked.take(settings.correlated_features)]
+    ranked = feature_statistics(dataset).dropna().orderBy(merit.desc(), "feature")
+    return ranked.take(settings.correlated_features)
 
 
 def _flags(dataset: DataFrame) -> list[str]:
     found = dataset.select(F.explode(FLAGS)).distinct().take(MAX_FLAGS + 1)
     if len(found) > MAX_FLAGS:
-        raise ValueError(f"the contacts name over {MAX_FLAGS} distinct activities; clean them first")
+        raise ValueError(f"the contacts name over {MAX_FLAGS} distinct activities; clean them up")
     return sorted(flag for (flag,) in found)

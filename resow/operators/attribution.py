@@ -9,9 +9,9 @@ from resow.functions.text import activity_tokens
 from resow.operators.campaigns import campaign_columns, campaign_contacts
 from resow.operators.contacts import customer_contacts, per_token
 from resow.operators.lines import customer_sales, having, in_seasons
-from resow.operators.lookup import Lookup
 from resow.operators.seasons import with_blank_seasons
 from resow.operators.status import customer_volumes, life_seasons, statuses
+from resow.scaling.lookup import Lookup
 from resow.sources.schemas import CHANNELS
 
 CUSTOMER_SEASON = ["customer_id", "season"]

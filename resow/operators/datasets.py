@@ -9,15 +9,14 @@ from collections.abc import Iterable, Mapping
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from resow.config import UNKNOWN, Settings
 from resow.functions.sql import doubles, named
 from resow.operators import features
 from resow.operators.contacts import customer_contacts, per_flag
 from resow.operators.features import CUSTOMER, RETAILER
-from resow.operators.grouping import sorted_aggregate
 from resow.operators.lines import current_cohort, in_seasons
-from resow.operators.lookup import Lookup
 from resow.operators.packing import (
     CATEGORIES,
     DESCRIPTIVE,
@@ -29,6 +28,7 @@ from resow.operators.packing import (
 )
 from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
+from resow.scaling.lookup import Lookup
 from resow.session import side_by_side
 from resow.sources.scratch import materialize
 
@@ -64,26 +64,30 @@ def scoring_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings)
 def _assemble(
     orders: DataFrame, contacts: DataFrame, seasons: range, settings: Settings
 ) -> DataFrame:
-    def customers_and_company() -> list:
-        history = materialize(features.full_history(orders, CUSTOMER, settings))
+    spark = orders.sparkSession
+
+    def customers_and_company() -> list[DataFrame]:
+        flags = _flag_history(contacts, seasons, settings)
+        # Both sides come out of a grouping by customer, so the join needs no shuffle of its own.
+        history = features.full_history(orders, CUSTOMER, settings)
+        history = materialize(history.join(flags, "customer_id", "left"))
         return side_by_side(
-            orders.sparkSession,
+            spark,
             lambda: _customer_block(history, seasons, settings),
-            lambda: Lookup.of(_company_block(history, settings)),
+            lambda: materialize(_company_block(history, settings)),
         )
 
-    (rows, company), flags, retailers, products = side_by_side(
-        orders.sparkSession,
+    (rows, company), retailers, products = side_by_side(
+        spark,
         customers_and_company,
-        lambda: Lookup.of(_flag_block(contacts, seasons, settings)),
         lambda: Lookup.of(_retailer_block(orders, seasons, settings)),
         lambda: Lookup.of(_product_block(orders, settings)),
     )
-    # The blocks that may be too large to broadcast come first, while the rows are still narrow.
-    rows = flags.join_one_to_one(rows, KEYS)
+    # Retailers are the likeliest to need a shuffle, so they come while the rows are narrowest.
     rows = retailers.join_to(rows, ["fav_retailer", "season"])
     rows = products.join_to(rows, ["fav_product", "season"])
-    rows = company.join_to(rows, ["season"])
+    # The company has one row for each season of the books.
+    rows = rows.join(F.broadcast(company), "season", "left")
 
     types = dict(rows.dtypes)
     blanks = {name: f"'{UNKNOWN}'" if types[name] == "string" else "0" for name in CATEGORIES}
@@ -97,18 +101,21 @@ def _assemble(
     )
 
 
-def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> DataFrame:
-    table = features.customer_features(history, seasons, settings)
-    columns = table.columns
-    descriptive = [column for column in columns if column in DESCRIPTIVE]
-    return table.select(*descriptive, _measures("own", columns, prefix=""))
-
-
-def _flag_block(contacts: DataFrame, seasons: range, settings: Settings) -> DataFrame:
+def _flag_history(contacts: DataFrame, seasons: range, settings: Settings) -> DataFrame:
+    """One row per contacted customer; ``flags`` maps each of the seasons to its sorted flags."""
     dated = customer_contacts(contacts, settings)
     shifted = dated.withColumn("season", dated.season + settings.activity_lag)
+    entries = (f"{s}, sort_array(collect_set(IF(season = {s}, flag, NULL)))" for s in seasons)
+    by_season = f"CAST(map({', '.join(entries)}) AS MAP<INT, ARRAY<STRING>>)"
     flags = per_flag(shifted.where(in_seasons(seasons)))
-    return sorted_aggregate(flags, KEYS, {FLAGS: "sort_array(collect_set(flag))"})
+    return flags.groupBy("customer_id").agg(*named({FLAGS: by_season}))
+
+
+def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> DataFrame:
+    table = features.customer_features(history, seasons, settings)
+    descriptive = [column for column in table.columns if column in DESCRIPTIVE and column != FLAGS]
+    own = _measures("own", table.columns, prefix="")
+    return table.select(*descriptive, *named({FLAGS: f"{FLAGS}[season]"}), own)
 
 
 def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> DataFrame:

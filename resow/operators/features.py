@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions import lags
 from resow.functions.sql import array_of, named
-from resow.operators.grouping import sorted_aggregate
 from resow.operators.lines import having, in_seasons, purchases, sales
-from resow.operators.ordering import exact_quantiles
 from resow.operators.packing import LABEL
-from resow.operators.profiles import FAVOURITES, PLACES, season_profile
+from resow.operators.profiles import FAVOURITES, PLACES, described_lines, season_profile
+from resow.scaling.grouping import sorted_aggregate, summarize_by
+from resow.scaling.ordering import exact_quantiles
 from resow.sources.scratch import materialize
 
 
@@ -33,38 +33,62 @@ class Trader(NamedTuple):
     presence_lag: int
     # Whether there are rows only after an active season, each labelled with buying again.
     labelled: bool
+    # Whether most traders have so few lines that they are best summarized in a single shuffle.
+    mostly_small: bool
 
     @property
     def counts(self) -> list[str]:
         return [f"{item}s" for item in self.counted]
 
 
-CUSTOMER = Trader("customer_id", ("product", "retailer"), FAVOURITES, presence_lag=2, labelled=True)
-RETAILER = Trader("retailer_id", ("product", "customer"), (), presence_lag=3, labelled=False)
+CUSTOMER = Trader(
+    "customer_id",
+    counted=("product", "retailer"),
+    favourites=FAVOURITES,
+    presence_lag=2,
+    labelled=True,
+    mostly_small=True,
+)
+RETAILER = Trader(
+    "retailer_id",
+    counted=("product", "customer"),
+    favourites=(),
+    presence_lag=3,
+    labelled=False,
+    mostly_small=False,
+)
+
+
+def volume_history(orders: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
+    """Each trader's lines and quantity by season, summed before the only shuffle."""
+    entries = (
+        f"{s}, struct(count_if(season = {s}) AS lines, sum(IF(season = {s}, qty, NULL)) AS qty)"
+        for s in settings.seasons
+    )
+    lines = _lines_of(sales(orders, settings), trader, settings)
+    return lines.groupBy(trader.key).agg(*named(history=f"map({', '.join(entries)})"))
 
 
-def sales_history(
-    orders: DataFrame, trader: Trader, settings: Settings, counted: Sequence[str] = ()
-) -> DataFrame:
-    """Each trader's lines, quantity and distinct ``counted`` items by season."""
-    lines = sales(orders, settings).where(having(trader.key) & in_seasons(settings.seasons))
-    measures = ["lines", "qty", *(f"{item}s" for item in counted)]
-    profile = season_profile(lines, [trader.key], settings, counted)
-    return _gather(profile, trader, {measure: measure for measure in measures})
+def sales_history(orders: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
+    """Each trader's lines, quantity and distinct counts by season."""
+    lines = _lines_of(sales(orders, settings), trader, settings)
+    measures = {name: name for name in ["lines", "qty", *trader.counts]}
+    return _history(lines, trader, measures, settings, trader.counted)
 
 
 def full_history(
     orders: DataFrame, trader: Trader, settings: Settings, with_traits: bool = True
 ) -> DataFrame:
     """Each trader's sales by season, with other product groups and the traits of each season."""
-    lines = orders.where("qty > 0").where(having(trader.key) & in_seasons(settings.seasons))
+    lines = _lines_of(orders.where("qty > 0"), trader, settings)
     measures = {name: name for name in ["lines", "qty", "other_lines", "other_qty", *trader.counts]}
-    items, places = trader.counted, ()
-    if with_traits:
-        measures |= _traits(trader, settings)
-        items = tuple(dict.fromkeys(items + trader.favourites))
-        items, places = (items + PLACES, ()) if settings.territory_by_frequency else (items, PLACES)
-    return _gather(season_profile(lines, [trader.key], settings, items, places), trader, measures)
+    if not with_traits:
+        return _history(lines, trader, measures, settings, trader.counted)
+    measures |= _traits(trader, settings)
+    items = tuple(dict.fromkeys(trader.counted + trader.favourites))
+    if settings.territory_by_frequency:
+        return _history(lines, trader, measures, settings, items + PLACES)
+    return _history(lines, trader, measures, settings, items, greatest_only=PLACES)
 
 
 def lag_panel(
@@ -126,16 +150,33 @@ def customer_features(history: DataFrame, seasons: Sequence[int], settings: Sett
 
 
 def history_volumes(history: DataFrame, settings: Settings) -> DataFrame:
-    """A history as season volumes, from which statuses follow without reading the lines again."""
+    """A customer history as season volumes, from which statuses follow without the lines."""
     volumes = array_of(f"history[{season}].qty" for season in settings.seasons)
-    return history.withColumn("volumes", F.expr(volumes)).drop("history")
+    return history.select(CUSTOMER.key, *named(volumes=volumes))
+
+
+def _lines_of(lines: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
+    return lines.where(having(trader.key) & in_seasons(settings.seasons))
 
 
-def _gather(profile: DataFrame, trader: Trader, measures: Mapping[str, str]) -> DataFrame:
+def _history(
+    lines: DataFrame,
+    trader: Trader,
+    measures: Mapping[str, str],
+    settings: Settings,
+    items: Sequence[str],
+    greatest_only: Sequence[str] = (),
+) -> DataFrame:
     """One row per trader with focus-group lines; ``history`` maps each season to its measures."""
     entry = ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
     history = f"map_from_entries(collect_list(struct(season, struct({entry}))))"
-    gathered = sorted_aggregate(profile, [trader.key], {"history": history, "lines": "sum(lines)"})
+
+    def gather(rows: DataFrame) -> DataFrame:
+        profile = season_profile(rows, [trader.key], items, greatest_only)
+        return sorted_aggregate(profile, [trader.key], {"history": history, "lines": "sum(lines)"})
+
+    lines = described_lines(lines, [trader.key], settings)
+    gathered = summarize_by(lines, trader.key, gather) if trader.mostly_small else gather(lines)
     return gathered.where("lines > 0").drop("lines")
 
 
@@ -152,7 +193,7 @@ def _lagged(
     if trader.labelled:
         rows = rows.where("history[season - 1].lines > 0")
         entries[LABEL] = "IF(history[season].lines > 0, 1, 0)"
-    rows = rows.select(trader.key, "season", *named(entries))
+    rows = rows.select("*", *named(entries)).drop("history")
     return rows.select("*", *named(lags.lag_values(measures, settings)))
 
 

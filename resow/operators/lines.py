@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.functions.sql import stack
-from resow.operators.lookup import Lookup
+from resow.scaling.lookup import Lookup
 
 ENTITY_COLUMNS = {"customer": "customer_id", "retailer": "retailer_id", "product": "product"}
 

@@ -53,3 +53,13 @@ def unpacked(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     wanted = places if names is None else names
     others = [column for column in table.columns if column != MEASURES]
     return table.selectExpr(*others, *(f"{MEASURES}[{places[name]}] AS {name}" for name in wanted))
+
+
+def pick_measures(table: DataFrame, names: Sequence[str]) -> str:
+    """SQL for the named measures as an array in that order, whether the table is packed or not."""
+    if MEASURES not in table.columns:
+        return doubles(names)
+    present = measure_names(table)
+    if present == list(names):
+        return MEASURES
+    return doubles(f"{MEASURES}[{present.index(name)}]" for name in names)

@@ -1,20 +1,18 @@
-"""Products over the seasons: life cycle, reach, regions, and what replaces them."""
+"""Products over the seasons: life cycle, reach and leading regions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.functions.sql import named
 from resow.operators.lines import having, in_seasons, purchases, sales
-from resow.operators.lookup import Lookup
-from resow.operators.profiles import season_profile
+from resow.operators.profiles import described_lines, season_profile
 from resow.operators.seasons import on_season_grid, season_volumes
+from resow.scaling.grouping import summarize_by
 from resow.sources.scratch import materialize
 
 # Whom a product can reach, and the column that tells them apart.
 AUDIENCES = {"customers": "customer_id", "retailers": "retailer_id", "outlets": "outlet_id"}
-# A customer's products are compared in blocks of about this many, each block in its own task.
-PRODUCTS_PER_BLOCK = 128
 
 
 def product_sales(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -121,14 +119,21 @@ def season_top_region(orders: DataFrame, settings: Settings) -> DataFrame:
 
 def churn_by_product_phase(orders: DataFrame, settings: Settings) -> DataFrame:
     """Churn by the age and phase that the customer's most bought product had last season."""
-    profile = season_profile(purchases(orders, settings), ["customer_id"], settings, ["product"])
-    next_purchase = F.lead("season").over(Window.partitionBy("customer_id").orderBy("season"))
+
+    def main_products(lines: DataFrame) -> DataFrame:
+        next_purchase = "lead(season) OVER (PARTITION BY customer_id ORDER BY season)"
+        return season_profile(lines, ["customer_id"], ["product"]).select(
+            "season",
+            *named(product="top_product", churned=f"{next_purchase} IS DISTINCT FROM season + 1"),
+        )
+
+    bought = described_lines(purchases(orders, settings), ["customer_id"], settings)
     # Counting per product first leaves one row per key for the join, however popular a product is.
     by_product = (
-        profile.select("season", F.col("top_product").alias("product"), next_purchase.alias("next"))
+        summarize_by(bought, "customer_id", main_products)
         .where(f"season < {settings.run_season}")
         .groupBy("product", "season")
-        .agg(*named(customers="count(*)", churned="count_if(next IS DISTINCT FROM season + 1)"))
+        .agg(*named(customers="count(*)", churned="count_if(churned)"))
     )
     return (
         by_product.join(product_lifecycle(orders, settings), ["product", "season"])
@@ -138,31 +143,6 @@ def churn_by_product_phase(orders: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def product_succession(orders: DataFrame, settings: Settings) -> DataFrame:
-    """Each product's successor, and the last product that its line of successors leads to.
-
-    A customer moves from A to B by buying A in one season, and B but not A in the next. A's
-    successor is the product of a later launch to which the most customers move.
-    """
-    holdings = materialize(
-        purchases(orders, settings)
-        .where(having("product"))
-        .groupBy("customer_id", "product")
-        .agg(*named(seasons="collect_set(season)"))
-    )
-    launches = Lookup.of(holdings.groupBy("product").agg(*named(launch="min(array_min(seasons))")))
-    best = "min(struct(-movers, successor, movers))"
-    successors = (
-        _moves(launches.join_to(holdings, ["product"]))
-        .groupBy("product", "successor")
-        .agg(*named(movers="count(*)"))
-        .groupBy("product")
-        .agg(*named(successor=f"{best}.successor", movers=f"{best}.movers"))
-    )
-    links = launches.table.join(successors, "product", "left").fillna({"movers": 0})
-    return _follow_successors(materialize(links), longest_line=len(settings.seasons) - 1)
-
-
 def _region_counts(orders: DataFrame, settings: Settings) -> DataFrame:
     lines = product_sales(orders, settings)
     return lines.groupBy("product", "season", "sales_region").agg(*named(lines="count(*)"))
@@ -171,41 +151,3 @@ def _region_counts(orders: DataFrame, settings: Settings) -> DataFrame:
 def _leading_region(count: str) -> str:
     """SQL for the known region with the greatest count, the lowest on a tie, and that count."""
     return f"min(IF(sales_region IS NULL, NULL, struct(-{count}, sales_region, {count})))"
-
-
-def _moves(holdings: DataFrame) -> DataFrame:
-    """One row per customer, product that they gave up, and newer product bought in its place."""
-    blocks = f"int(ceil(count(*) OVER (PARTITION BY customer_id) / {PRODUCTS_PER_BLOCK}))"
-    holdings = holdings.selectExpr("*", f"{blocks} AS blocks")
-    given_up = holdings.selectExpr(
-        "customer_id",
-        "pmod(hash(product), blocks) AS block",
-        "product",
-        "launch",
-        "array_except(transform(seasons, season -> season + 1), seasons) AS given_up_in",
-    )
-    bought = holdings.selectExpr(
-        "customer_id",
-        "explode(sequence(0, blocks - 1)) AS block",
-        "product AS successor",
-        "launch AS successor_launch",
-        "seasons AS bought_in",
-    )
-    return given_up.join(bought, ["customer_id", "block"]).where(
-        "successor_launch > launch AND arrays_overlap(given_up_in, bought_in)"
-    )
-
-
-def _follow_successors(links: DataFrame, longest_line: int) -> DataFrame:
-    """Add ``final_product`` and ``hops``. Each join doubles the distance that has been followed."""
-    ends = links.selectExpr(
-        "*", "coalesce(successor, product) AS final_product", "int(successor IS NOT NULL) AS hops"
-    )
-    for _ in range(max(longest_line - 1, 0).bit_length()):
-        onward = ends.selectExpr(
-            "product AS final_product", "final_product AS further", "hops AS further_hops"
-        )
-        ends = ends.join(onward, "final_product").selectExpr(
-            *links.columns, "further AS final_product", "hops + further_hops AS hops"
-        )
-    return ends

@@ -4,15 +4,15 @@ The reports here add 1 to the season, so that a row describes the season before
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.functions.dates import days_into_season
-from resow.functions.sql import named
-from resow.operators.grouping import sorted_aggregate
+from resow.functions.sql import array_of, named
 from resow.operators.lines import customer_sales, in_focus, per_entity, sales
+from resow.scaling.grouping import sorted_aggregate, summarize_by
 
 # What a line can be counted by.
 ITEMS = {
@@ -26,27 +26,49 @@ ITEMS = {
 FAVOURITES = ("product", "retailer", "month")
 PLACES = ("region", "area")
 TRADERS = ("customer", "retailer")
+ENTITY = ("entity_type", "entity_id")
+
+
+class Total(NamedTuple):
+    of_lines: str
+    # The aggregate that merges the totals of several parts.
+    merge: str = "sum"
+
 
-# The totals of a group of lines: how each is taken from lines, and how parts of it are merged.
 TOTALS = {
-    "lines": ("count(qty)", "sum"),
-    "qty": ("sum(qty)", "sum"),
-    "other_lines": ("count(other_qty)", "sum"),
-    "other_qty": ("sum(other_qty)", "sum"),
-    "dated_lines": ("count(days)", "sum"),
-    "total_days": ("sum(days)", "sum"),
-    "max_days": ("max(days)", "max"),
+    "lines": Total("count(qty)"),
+    "qty": Total("sum(qty)"),
+    "other_lines": Total("count(other_qty)"),
+    "other_qty": Total("sum(other_qty)"),
+    "dated_lines": Total("count(days)"),
+    "total_days": Total("sum(days)"),
+    "max_days": Total("max(days)", merge="max"),
 }
 
 
+def described_lines(lines: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    """Lines of positive quantity cut to their group, season, ``ITEMS`` and measures.
+
+    A line outside the focus group has only ``other_qty``.
+    """
+    days = days_into_season("order_date", "season", settings)
+    of_focus_lines = ITEMS | {"qty": "qty", "days": "days"}
+    return lines.withColumns({"focus": in_focus(settings), "days": days}).select(
+        *by,
+        "season",
+        "focus",
+        *named({name: f"IF(focus, {sql}, NULL)" for name, sql in of_focus_lines.items()}),
+        *named(other_qty="IF(focus, NULL, qty)"),
+    )
+
+
 def season_profile(
-    lines: DataFrame,
+    described: DataFrame,
     by: Sequence[str],
-    settings: Settings,
-    items: Sequence[str] = (),
+    items: Sequence[str],
     greatest_only: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group and season, from one pass over lines of positive quantity.
+    """One row per group and season, from one pass over described lines.
 
     It has the ``TOTALS`` and ``mean_days``; lines outside the focus group count only towards the
     ``other_`` totals. For each of ``items``, say product, it also has:
@@ -60,44 +82,22 @@ def season_profile(
     Select the columns you need; Spark does not compute the others.
     """
     keys = [*by, "season"]
-    described = lines.withColumns(
-        {"focus": in_focus(settings), "days": days_into_season("order_date", "season", settings)}
-    ).select(
-        *keys,
-        *named({name: f"IF(focus, {sql}, NULL)" for name, sql in ITEMS.items()}),
-        *named(qty="IF(focus, qty, NULL)", days="IF(focus, days, NULL)"),
-        *named(other_qty="IF(focus, NULL, qty)"),
+    splits = [[item] for item in items]
+    if greatest_only:
+        splits.insert(0, list(greatest_only))
+    parts = (
+        _once_per_split(described, splits)
+        .groupBy(*keys, "split", *items, *greatest_only)
+        .agg(*named({name: total.of_lines for name, total in TOTALS.items()}))
     )
-    totals = named({name: from_lines for name, (from_lines, _) in TOTALS.items()})
-    if items:
-        splits = [[item] for item in items] + ([greatest_only] if greatest_only else [])
-        parts = described.groupingSets(
-            [[*keys, *split] for split in splits], *keys, *items, *greatest_only
-        ).agg(*totals, *named(first_split=f"grouping({items[0]}) = 0"))
-        # Every split covers all lines, so the totals are merged from just one of them.
-        merged = {name: f"{how}(IF(first_split, {name}, NULL))" for name, (_, how) in TOTALS.items()}
-        for item in items:
-            merged |= _item_figures(item)
-        merged |= {f"greatest_{item}": f"max({item})" for item in greatest_only}
-        profile = sorted_aggregate(parts, keys, merged)
-    else:
-        greatest = named({f"greatest_{item}": f"max({item})" for item in greatest_only})
-        profile = described.groupBy(*keys).agg(*totals, *greatest)
+    figures = {name: f"{t.merge}(IF(split = 0, {name}, NULL))" for name, t in TOTALS.items()}
+    figures |= {f"greatest_{item}": f"max({item})" for item in (*items, *greatest_only)}
+    for item in items:
+        figures |= _item_figures(item)
+    profile = sorted_aggregate(parts, keys, figures)
     return profile.selectExpr("*", "try_divide(total_days, dated_lines) AS mean_days")
 
 
-def _item_figures(item: str) -> dict[str, str]:
-    top = f"max(IF({item} IS NULL, NULL, struct(qty, {item})))"
-    modal = f"min(IF({item} IS NULL, NULL, struct(-lines, {item})))"
-    return {
-        f"{item}s": f"count({item})",
-        f"greatest_{item}": f"max({item})",
-        f"top_{item}": f"{top}.{item}",
-        f"top_{item}_qty": f"max(IF({item} IS NULL, NULL, qty))",
-        f"modal_{item}": f"{modal}.{item}",
-    }
-
-
 def customer_favourites(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per customer: the last-sorting (``fav_``) and most bought (``top_``) item of each kind."""
     figures = {}
@@ -106,43 +106,78 @@ def customer_favourites(orders: DataFrame, settings: Settings) -> DataFrame:
         figures[f"fav_{item}_qty"] = f"top_{item}_qty"
         figures[f"top_{item}"] = f"top_{item}"
     by = ["customer_id"]
-    profile = season_profile(customer_sales(orders, settings), by, settings, FAVOURITES)
+    lines = described_lines(customer_sales(orders, settings), by, settings)
+    profile = summarize_by(lines, "customer_id", lambda rows: season_profile(rows, by, FAVOURITES))
     return _for_next_season(profile, by, figures)
 
 
 def main_territory(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per trader: the last-sorting (``main_``) and most frequent (``modal_``) region and area."""
-    by = ["entity_type", "entity_id"]
-    profile = season_profile(per_entity(sales(orders, settings), TRADERS), by, settings, PLACES)
+    lines = described_lines(per_entity(sales(orders, settings), TRADERS), ENTITY, settings)
+    profile = season_profile(lines, ENTITY, PLACES)
     main = {f"main_{place}": f"greatest_{place}" for place in PLACES}
     modal = {f"modal_{place}": f"modal_{place}" for place in PLACES}
-    return _for_next_season(profile, by, main | modal)
+    return _for_next_season(profile, ENTITY, main | modal)
 
 
 def purchase_timing(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per trader: the mean and the latest order date, in days from the start of the season."""
-    by = ["entity_type", "entity_id"]
-    profile = season_profile(per_entity(sales(orders, settings), TRADERS), by, settings)
-    return _for_next_season(profile, by, {"mean_days": "mean_days", "max_days": "max_days"})
+    days = days_into_season("order_date", "season", settings)
+    timing = (
+        per_entity(sales(orders, settings).withColumn("days", days), TRADERS)
+        .groupBy(*ENTITY, "season")
+        .agg(*named(mean_days="avg(days)", max_days="max(days)"))
+    )
+    return _for_next_season(timing, ENTITY, {"mean_days": "mean_days", "max_days": "max_days"})
 
 
 def customer_item_lists(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per customer: their products and their retailers, sorted, with lines and quantity of each."""
     by = ["customer_id", "season", "entity_type"]
-    items = (
-        per_entity(customer_sales(orders, settings), ["product", "retailer"])
-        .groupBy(*by, "entity_id")
-        .agg(*named(lines="count(*)", qty="sum(qty)"))
-    )
-    basket = "sort_array(collect_list(struct(entity_id, lines, qty)))"
-    baskets = sorted_aggregate(items, by, {"basket": basket})
+
+    def baskets(lines: DataFrame) -> DataFrame:
+        items = (
+            per_entity(lines, ["product", "retailer"])
+            .groupBy(*by, "entity_id")
+            .agg(*named(lines="count(*)", qty="sum(qty)"))
+        )
+        basket = "sort_array(collect_list(struct(entity_id, lines, qty)))"
+        return sorted_aggregate(items, by, {"basket": basket})
+
     lists = {
         "item_type": "entity_type",
         "item_names": "basket.entity_id",
         "line_counts": "basket.lines",
         "quantities": "basket.qty",
     }
-    return _for_next_season(baskets, ["customer_id"], lists)
+    listed = summarize_by(customer_sales(orders, settings), "customer_id", baskets)
+    return _for_next_season(listed, ["customer_id"], lists)
+
+
+def _once_per_split(lines: DataFrame, splits: Sequence[Sequence[str]]) -> DataFrame:
+    """A numbered copy of each line for every split, in which the other splits' items are null.
+
+    Grouping sets would do the same, but Spark forgets how their input was partitioned.
+    """
+    numbers = array_of(map(str, range(len(splits))))
+    split_of = {item: number for number, split in enumerate(splits) for item in split}
+    return lines.selectExpr("*", f"explode(IF(focus, {numbers}, array(0))) AS split").select(
+        "split",
+        *(column for column in lines.columns if column not in split_of),
+        *named({item: f"IF(split = {number}, {item}, NULL)" for item, number in split_of.items()}),
+    )
+
+
+def _item_figures(item: str) -> dict[str, str]:
+    def if_known(sql: str) -> str:
+        return f"IF({item} IS NULL, NULL, {sql})"
+
+    return {
+        f"{item}s": f"count({item})",
+        f"top_{item}": f"max({if_known(f'struct(qty, {item})')}).{item}",
+        f"top_{item}_qty": f"max({if_known('qty')})",
+        f"modal_{item}": f"min({if_known(f'struct(-lines, {item})')}).{item}",
+    }
 
 
 def _for_next_season(rows: DataFrame, by: Sequence[str], figures: Mapping[str, str]) -> DataFrame:

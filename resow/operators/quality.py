@@ -9,6 +9,7 @@ from resow.config import Settings
 from resow.functions.dates import parse_date, season_of
 from resow.functions.sql import named, stack
 from resow.operators.lines import having
+from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import TERRITORY
 
 
@@ -43,12 +44,11 @@ def _audit(
 
     A row is shuffled as its SHA-256 digest and one bit per check, however long its texts are.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
     failures = sum(F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(checks.values()))
     distinct_rows = (
         rows.withColumn("day", parse_date(F.col(date)))
-        .join(spellings, F.expr("state_name = spelling"), "left")
-        .groupBy(digest.alias("digest"), failures.alias("failures"))
+        .join(broadcast_if_small(spellings), F.expr("state_name = spelling"), "left")
+        .groupBy(_digest(rows).alias("digest"), failures.alias("failures"))
         .agg(*named(copies="count(*)"))
     )
     failed = {name: f"copies * getbit(failures, {bit})" for bit, name in enumerate(checks)}
@@ -59,3 +59,10 @@ def _audit(
         stack({name: name for name in failed}, "check_name", "failed_rows"),
         "total AS total_rows",
     )
+
+
+def _digest(rows: DataFrame) -> Column:
+    """Equal for equal rows. Each value follows its length, so no two rows give the same text."""
+    texts = (f"string({column})" for column in rows.columns)
+    framed = (f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(framed)}), 256))")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions.sql import array_of, named, stack
 from resow.operators.lines import having, purchases
-from resow.operators.lookup import Lookup
 from resow.operators.seasons import season_volumes, with_blank_seasons
 from resow.operators.status import LAPSED, STATUSES, life_seasons, statuses
+from resow.scaling.lookup import Lookup
 from resow.sources.scratch import materialize
 
 

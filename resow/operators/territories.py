@@ -7,6 +7,8 @@ from resow.config import Settings
 from resow.functions.sql import named
 from resow.functions.text import strip_padding
 from resow.operators.lines import having, in_seasons, placed_orders
+from resow.scaling.grouping import sorted_aggregate
+from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import TERRITORY
 
 # Structs compare field by field with nulls lowest: the latest date, then the greatest territory.
@@ -16,7 +18,7 @@ LATEST_PLACE = f"max(struct(order_date, {', '.join(TERRITORY)}))"
 def with_canonical_states(rows: DataFrame, spellings: DataFrame) -> DataFrame:
     """Replace each known spelling in ``state_name``; others pass unchanged."""
     return (
-        rows.join(spellings, F.expr("state_name = spelling"), "left")
+        rows.join(broadcast_if_small(spellings), F.expr("state_name = spelling"), "left")
         .withColumn("state_name", F.coalesce("canonical_state", "state_name"))
         .drop("spelling", "canonical_state")
     )
@@ -30,7 +32,7 @@ def campaign_lines(orders: DataFrame, spellings: DataFrame, settings: Settings)
 
 def latest_territory(lines: DataFrame) -> DataFrame:
     """The date and territory of each customer's latest line. The lines may be a stream."""
-    latest = lines.groupBy("customer_id").agg(*named(latest=LATEST_PLACE))
+    latest = sorted_aggregate(lines, ["customer_id"], {"latest": LATEST_PLACE})
     return latest.select("customer_id", "latest.*")
 
 

@@ -153,11 +153,11 @@ def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def _panel(orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings) -> DataFrame:
-    history = features.sales_history(orders, trader, settings, trader.counted)
+    history = features.sales_history(orders, trader, settings)
     return features.lag_panel(history, trader, anchors, settings)
 
 
 def _from_sales_lags(orders: DataFrame, family: dict[str, str], settings: Settings) -> DataFrame:
-    history = features.sales_history(orders, CUSTOMER, settings)
+    history = features.volume_history(orders, CUSTOMER, settings)
     panel = features.lag_panel(history, CUSTOMER, settings.judged_seasons, settings)
     return panel.select("customer_id", "season", *named(family))

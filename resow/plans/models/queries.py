@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
-from resow.model import encoding, experiments, metrics, selection
-from resow.model.classifier import PROBABILITY, Lesson, RetentionModel
+from resow.model import correlation, encoding, experiments, metrics, selection
+from resow.model.classifier import PROBABILITY, RetentionModel, TrainingSet
 from resow.operators import targeting
 from resow.operators.datasets import training_dataset
 from resow.operators.packing import KEYS, LABEL
@@ -27,21 +27,22 @@ def label_correlation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The correlation of every numeric training feature with buying again."""
-    return selection.label_correlation(_dataset(spark, data_dir, settings))
+    statistics = correlation.feature_statistics(_dataset(spark, data_dir, settings))
+    return statistics.select("feature", "correlation")
 
 
 def feature_correlation_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The correlation of every two numeric training features, to spot redundant ones."""
-    return selection.correlation_matrix(_dataset(spark, data_dir, settings))
+    return correlation.correlation_matrix(_dataset(spark, data_dir, settings))
 
 
 def select_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Choose the model's columns, store their list under the run season, and return it."""
-    chosen = selection.select_features(materialize(_dataset(spark, data_dir, settings)), settings)
+    chosen = selection.select_features(_dataset(spark, data_dir, settings), settings)
     store = open_store(spark, store_dir)
     store.write("columns", settings.run_season, chosen.table(spark))
     return store.read("columns", settings.run_season).orderBy("position").drop("position")
@@ -54,7 +55,8 @@ def reduced_feature_table(
     dataset = materialize(_dataset(spark, data_dir, settings))
     reduced = selection.select_features(dataset, settings).reduce(dataset)
     store = open_store(spark, store_dir)
-    jobs.write_features(store, settings.run_season, reduced)
+    with store.publishing(jobs.FEATURES, settings.run_season) as draft:
+        jobs.write_features(draft, reduced)
     return jobs.read_features(store, settings.run_season)
 
 
@@ -149,13 +151,14 @@ def season_model_store(
     dataset = materialize(_dataset(spark, data_dir, settings))
     rows = dataset.where(f"season = {settings.run_season}")
     store = open_store(spark, store_dir)
+    seasons = [settings.run_season - 1, settings.run_season]
 
     def fit_and_save(season: int) -> DataFrame:
-        lesson = Lesson.prepare(dataset.where(f"season <= {season}"), season, settings)
-        model = lesson.fit(settings.boosting)
+        known = dataset.where(f"season <= {season}")
+        model = TrainingSet.prepare(known, season, settings, len(seasons)).fit(settings.boosting)
         scores = materialize(model.score(rows, ["customer_id", LABEL]))
-        with store.publishing(jobs.MODEL, season) as folder:
-            model.save(folder)
+        with store.publishing(jobs.MODEL, season) as draft:
+            model.save(draft.folder)
         return scores.withColumnRenamed(PROBABILITY, "fitted_probability")
 
     def with_reloaded(season: int, fitted: DataFrame) -> DataFrame:
@@ -163,7 +166,6 @@ def season_model_store(
         reloaded = scores.withColumnRenamed(PROBABILITY, "reloaded_probability")
         return fitted.join(reloaded, "customer_id").selectExpr(f"{season} AS run_season", "*")
 
-    seasons = [settings.run_season - 1, settings.run_season]
     fitted = side_by_side(spark, *(partial(fit_and_save, season) for season in seasons))
     return reduce(DataFrame.unionByName, map(with_reloaded, seasons, fitted))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from resow.config import DEFAULTS, Settings
-from resow.operators import products, sketches
+from resow.operators import products, sketches, succession
 from resow.sources.tables import Tables
 
 
@@ -51,4 +51,4 @@ def product_succession(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which newer product takes over each product's buyers, and where that line ends."""
-    return products.product_succession(Tables(spark, data_dir).orders, settings)
+    return succession.product_succession(Tables(spark, data_dir).orders, settings)

@@ -15,6 +15,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature table takes more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With one session per application, executors need not ask it for classes as they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,7 +28,8 @@ def start_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("resow").config(map=SESSION_OPTIONS | dict(options or {}))
+    builder = SparkSession.builder.appName("resow")
+    builder.config(map=SESSION_OPTIONS | dict(options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

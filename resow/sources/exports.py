@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from resow.functions.dates import parse_date
 from resow.functions.fields import pick_fields, split_fields
 from resow.functions.sql import array_of, named, text_literal
+from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import EXPORT_KINDS, ExportKind, Field
 from resow.sources.store import PartitionedTable, Store
 from resow.sources.uploads import YEAR, Exports
@@ -32,7 +33,7 @@ def check_lines(exports: Exports) -> DataFrame:
     texts = {field: f"texts[{place}]" for place, field in enumerate(FIELDS)}
     typed = {field: F.expr(text) for field, text in texts.items() if field.type != "string"}
     return (
-        exports.lines.join(_layouts(exports.headers), "upload_id")
+        exports.lines.join(broadcast_if_small(_layouts(exports.headers)), "upload_id")
         .withColumn("line", _decoded())
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))

@@ -1,9 +1,16 @@
-"""Folders and small files on whichever file system Spark reads. Nothing here deletes."""
+"""Folders and small files on whichever file system Spark reads. Nothing here deletes.
+
+PySpark has no API for this, so this module alone reaches into the JVM for Hadoop's file system.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A path on a local disk, HDFS or an object store."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -11,29 +18,26 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
     def create(self) -> None:
-        system, path = self._locate("")
+        system, path = _locate(self.spark, self.path)
         system.mkdirs(path)
 
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
-        system, path = self._locate(pattern)
+        system, path = _locate(self.spark, f"{self.path}/{pattern}")
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
     def stamp(self, name: str) -> tuple[int, int]:
         """The size and time of last change of a file or folder."""
-        system, path = self._locate(name)
+        system, path = _locate(self.spark, f"{self.path}/{name}")
         changed = system.getFileStatus(path).getModificationTime()
         return system.getContentSummary(path).getLength(), changed
 
     def write_text(self, name: str, text: str = "") -> None:
-        system, path = self._locate(name)
+        """Write a new small file; it is an error if it exists."""
+        system, path = _locate(self.spark, f"{self.path}/{name}")
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -41,13 +45,20 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
-        system, path = self._locate(name)
+        system, path = _locate(self.spark, f"{self.path}/{name}")
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _locate(self, name: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    system, path = _locate(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

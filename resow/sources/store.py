@@ -8,7 +8,8 @@ to be renamed, which object stores cannot do atomically. Nothing is ever deleted
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,6 +36,23 @@ class NotStored(LookupError):
     """The requested table or season has not been written."""
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A version that is being written, and the folder in it that its files go to."""
+
+    version: Folder
+    folder: Folder
+
+    def write(self, rows: DataFrame, csv: bool = False, partition_by: Sequence[str] = ()) -> None:
+        """Write rows with their schema. CSV has no null text: it reads back as the empty string."""
+        self.version.write_text(SCHEMA_FILE, rows.schema.json())
+        writer = rows.write.mode("append").partitionBy(*partition_by)
+        if csv:
+            writer.options(**EXACT_CSV).csv(self.folder.path)
+        else:
+            writer.parquet(self.folder.path)
+
+
 class Versions:
     """The committed writes to one table."""
 
@@ -50,12 +68,10 @@ class Versions:
         return int(earlier[-1].removeprefix("version=").partition("-")[0]) + 1 if earlier else 1
 
     @contextmanager
-    def new(self, schema: StructType | None = None) -> Iterator[Folder]:
-        """A folder to write to, which becomes visible if the block ends without an error."""
+    def new(self, partition: str | None = None) -> Iterator[Draft]:
+        """A version, or one partition of it, to fill. It shows if the block ends without error."""
         version = self.folder / f"version={self.next_number():010d}-{uuid.uuid4().hex[:12]}"
-        if schema is not None:
-            version.write_text(SCHEMA_FILE, schema.json())
-        yield version
+        yield Draft(version, version / partition if partition else version)
         version.write_text(COMMITTED)
 
     def read(self, paths: Sequence[str], csv: bool = False) -> DataFrame:
@@ -85,10 +101,10 @@ class PartitionedTable:
         The listed ``partitions`` are replaced even if no row falls in them. ``split_by`` divides
         each partition into further folders that readers can skip.
         """
-        with self.versions.new(rows.schema) as version:
-            rows.write.parquet(version.path, "append", [*self.partition_by, *split_by])
+        with self.versions.new() as draft:
+            draft.write(rows, partition_by=[*self.partition_by, *split_by])
             for values in partitions:
-                (version / self.partition_name(values)).create()
+                (draft.folder / self.partition_name(values)).create()
 
     def read(self) -> DataFrame:
         # Without any partition, the newest version still tells the schema.
@@ -128,22 +144,15 @@ class Store:
     def table(self, name: str, *partition_by: str) -> PartitionedTable:
         return PartitionedTable(self.root / name, *partition_by)
 
-    @contextmanager
-    def publishing(
-        self, name: str, season: int, schema: StructType | None = None
-    ) -> Iterator[Folder]:
-        """A folder to fill, which replaces that season's output if the block ends well."""
+    def publishing(self, name: str, season: int) -> AbstractContextManager[Draft]:
+        """A draft to fill, which replaces that season's output if the block ends well."""
         table = self._output(name)
-        with table.versions.new(schema) as version:
-            yield version / table.partition_name([season])
+        return table.versions.new(table.partition_name([season]))
 
     def write(self, name: str, season: int, rows: DataFrame, csv: bool = False) -> None:
-        """Store one season's output. CSV has no null text: it reads back as the empty string."""
-        with self.publishing(name, season, rows.schema) as folder:
-            if csv:
-                rows.write.options(**EXACT_CSV).csv(folder.path)
-            else:
-                rows.write.parquet(folder.path)
+        """Replace one season's output."""
+        with self.publishing(name, season) as draft:
+            draft.write(rows, csv)
 
     def read(self, name: str, season: int, csv: bool = False) -> DataFrame:
         return self._output(name).read_partition(season, csv=csv)

@@ -14,11 +14,7 @@ from resow.sources.schemas import TABLE_SCHEMAS
 
 
 class Tables:
-    """Reads the tables of a folder. ``orders`` and ``contacts`` come with their dates parsed.
-
-    The market sheet, state spellings and uploads are kept by hand and stay small. They are joined
-    without a hint, so Spark broadcasts them only after checking the size of their files.
-    """
+    """Reads the tables of a folder. ``orders`` and ``contacts`` come with their dates parsed."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

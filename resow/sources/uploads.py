@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import ExportKind
 from resow.sources.store import PartitionedTable, Store
 from resow.sources.tables import small_table
@@ -79,7 +80,7 @@ def store_exports(store: Store, exports: Exports) -> None:
 
     A file is one row with its header, followed by a row for each line.
     """
-    lines = exports.lines.join(exports.headers.drop("header_line"), "upload_id")
+    lines = exports.lines.join(broadcast_if_small(exports.headers.drop("header_line")), "upload_id")
     files = lines.unionByName(exports.headers, allowMissingColumns=True)
     _inputs(store).replace(files)
 
