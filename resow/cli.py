@@ -1,36 +1,52 @@
-"""The command line: upload a season's files, run its jobs, and fetch what they stored."""
+"""Upload a season's files, run its jobs, fetch what they stored, or run a single query."""
 
 import argparse
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
-from resow.config import DEFAULTS, Settings
+from resow.config import Settings
+from resow.plans import catalog
 from resow.session import start_session
 from resow.sources.inbox import UPLOAD_KINDS, UploadedTables, upload_file
 from resow.sources.store import EXACT_CSV, NotStored, Store
 from resow.sources.tables import Tables
 
+SHOWN_ROWS = 100
+WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A refused request is reported in one line, with exit status 1."""
     arguments = _parser().parse_args(argv)
-    store = Store(spark or start_session(arguments.master), arguments.store)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("resow").setLevel(logging.INFO)
     try:
-        arguments.command(arguments, store)
-    except (NotStored, ValueError) as refusal:
-        print(f"resow: {refusal}", file=sys.stderr)
-        return 1
+        arguments.command(arguments)
+    except (NotStored, ValueError, FileNotFoundError) as refusal:
+        return _refuse(refusal)
+    except AnalysisException as error:
+        if error.getCondition() not in WRONG_PATHS:
+            raise
+        return _refuse(error)
     return 0
 
 
-def _upload(arguments: argparse.Namespace, store: Store) -> None:
-    _show(upload_file(store, arguments.kind, arguments.season, arguments.file))
+def _refuse(reason: Exception) -> int:
+    print(f"resow: {reason}", file=sys.stderr)
+    return 1
+
 
+def _upload(arguments: argparse.Namespace) -> None:
+    _deliver(upload_file(_store(arguments), arguments.kind, arguments.season, arguments.file))
 
-def _run(arguments: argparse.Namespace, store: Store) -> None:
-    settings = Settings.from_toml(arguments.settings) if arguments.settings else DEFAULTS
+
+def _run_job(arguments: argparse.Namespace) -> None:
+    settings, store = _settings(arguments), _store(arguments)
     if arguments.tables:
         inputs = Tables(store.spark, arguments.tables)
     else:
@@ -38,47 +54,91 @@ def _run(arguments: argparse.Namespace, store: Store) -> None:
     jobs.run(arguments.action, arguments.season, inputs, store, settings)
 
 
-def _fetch(arguments: argparse.Namespace, store: Store) -> None:
-    rows = jobs.TABLE_READERS[arguments.output](store, arguments.season)
+def _fetch(arguments: argparse.Namespace) -> None:
+    read = jobs.TABLE_READERS[arguments.output]
+    _deliver(read(_store(arguments), arguments.season), csv_dir=arguments.to)
+
+
+def _list_outputs(arguments: argparse.Namespace) -> None:
+    _deliver(jobs.list_outputs(_store(arguments)))
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    width = max(map(len, catalog.QUERIES))
+    for name in catalog.QUERIES:
+        print(f"{name:{width}}  {catalog.purpose(name)}")
+
+
+def _run_query(arguments: argparse.Namespace) -> None:
+    offered = {"settings": _settings(arguments), "store_dir": arguments.store}
+    options = {key: value for key, value in offered.items() if catalog.takes(arguments.name, key)}
+    rows = catalog.QUERIES[arguments.name](_spark(arguments), arguments.tables, **options)
     if arguments.to:
-        rows.write.options(**EXACT_CSV).csv(arguments.to)
+        rows.write.parquet(arguments.to)
     else:
-        _show(rows)
+        _deliver(rows)
+
+
+def _spark(arguments: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or start_session(arguments.master)
+
 
+def _store(arguments: argparse.Namespace) -> Store:
+    return Store(_spark(arguments), arguments.store)
 
-def _list(_: argparse.Namespace, store: Store) -> None:
-    _show(jobs.list_outputs(store))
 
+def _settings(arguments: argparse.Namespace) -> Settings:
+    chosen = {"run_season": arguments.season} if arguments.season is not None else {}
+    if arguments.settings:
+        return Settings.from_toml(arguments.settings, **chosen)
+    return Settings(**chosen)
 
-def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=False)
+
+def _deliver(rows: DataFrame, csv_dir: str | None = None) -> None:
+    if csv_dir:
+        rows.write.options(**EXACT_CSV).csv(csv_dir)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="resow", description=__doc__)
     commands = parser.add_subparsers(dest="action", required=True)
-
-    def add(name: str, command, purpose: str, seasonal: bool = True) -> argparse.ArgumentParser:
+    shared = {
+        "store": {"help": "the folder that keeps uploads, models and results"},
+        "season": {"help": "the season, named by the year it ends in", "type": jobs.year},
+        "tables": {"help": "a folder of Parquet input tables"},
+        "settings": {"help": "a TOML file of settings that differ from the defaults"},
+        "to": {"help": "a folder that does not exist yet, to receive all rows"},
+        "master": {"help": "the Spark master, unless spark-submit sets it"},
+    }
+
+    def add(
+        name: str, command: Callable, purpose: str, needs: Sequence[str], takes: Sequence[str]
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command)
-        options.add_argument("--store", required=True, help="the folder that keeps all results")
-        options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        if seasonal:
-            options.add_argument("--season", required=True, type=jobs.year)
+        for option in (*needs, *takes):
+            options.add_argument(f"--{option}", required=option in needs, **shared[option])
         return options
 
-    upload = add("upload", _upload, "Store and load a file, replacing the run season's earlier one.")
+    seasonal = ["store", "season"]
+    purpose = "Store and load a file, replacing the run season's earlier one."
+    upload = add("upload", _upload, purpose, seasonal, ["master"])
     upload.add_argument("kind", choices=UPLOAD_KINDS)
     upload.add_argument("file", help="a semicolon-separated .csv file")
 
     for action, job in jobs.ACTIONS.items():
-        run = add(action, _run, job.__doc__)
-        run.add_argument("--tables", help="read this folder of tables, not the uploaded files")
-        run.add_argument("--settings", help="a TOML file of settings that differ from the defaults")
+        add(action, _run_job, job.__doc__, seasonal, ["tables", "settings", "master"])
 
-    fetch = add("fetch", _fetch, "Show the start of a stored output, or copy all of it as CSV.")
+    purpose = "Show the start of a stored output, or copy all of it as CSV."
+    fetch = add("fetch", _fetch, purpose, seasonal, ["to", "master"])
     fetch.add_argument("output", choices=[jobs.PREDICTIONS, jobs.REPORT])
-    fetch.add_argument("--to", help="a folder that does not exist yet")
 
-    add("list", _list, "List the stored outputs.", seasonal=False)
+    add("list", _list_outputs, "List the stored outputs.", ["store"], ["master"])
+    add("queries", _list_queries, "List the ready-made queries.", [], [])
+
+    purpose = "Show the start of a query's result, or write all of it as Parquet."
+    query = add("query", _run_query, purpose, ["tables"], [*seasonal, "settings", "to", "master"])
+    query.add_argument("name", choices=catalog.QUERIES, metavar="NAME")
     return parser

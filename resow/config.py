@@ -80,14 +80,16 @@ class Settings:
             )
         if not 1 <= self.season_start_month <= 12:
             raise ValueError(f"{self.season_start_month} is not a month")
+        if not self.campaigns:
+            raise ValueError("the report needs at least one campaign")
         if self.lags < 2:
             raise ValueError("features compare two earlier seasons, so lags must be at least 2")
 
     @classmethod
-    def from_toml(cls, path: str) -> "Settings":
+    def from_toml(cls, path: str, **overrides) -> "Settings":
         """The defaults, changed by a file's top-level keys and its ``[boosting]`` table."""
         with open(path, "rb") as file:
-            values = tomllib.load(file)
+            values = tomllib.load(file) | overrides
         try:
             values["boosting"] = Boosting(**values.get("boosting", {}))
             values["campaigns"] = tuple(values.get("campaigns", cls.campaigns))

@@ -41,7 +41,7 @@ def train(inputs: Inputs, store: Store, settings: Settings) -> None:
     season = settings.run_season
     dataset = materialize(training_dataset(inputs.orders, inputs.contacts, settings))
     training = TrainingSet.prepare(dataset, season, settings)
-    log.info("fitting on %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
+    log.info("fitting %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
     # Neither output shows before both are written, so a failed run leaves the earlier pair.
     with store.publishing(MODEL, season) as model, store.publishing(FEATURES, season) as features:
         side_by_side(

@@ -81,7 +81,10 @@ class TrainingSet:
         spark = dataset.sparkSession
         rows = dataset.where(f"season < {before_season}")
         selection, codes, count = side_by_side(
-            spark, lambda: select_features(dataset, settings), lambda: Codes.fit(dataset), rows.count
+            spark,
+            lambda: select_features(dataset, settings),
+            lambda: Codes.fit(dataset),
+            rows.count,
         )
         encoding = Encoding(codes, selection.ranges, selection.flags)
         tasks = _task_count(count, spark.sparkContext.defaultParallelism, fits_at_once)

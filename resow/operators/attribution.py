@@ -31,7 +31,8 @@ def contact_order_sequence(orders: DataFrame, contacts: DataFrame, settings: Set
         .agg(*named(calendar="collect_list(struct(activity_date, contacts))"))
     )
     sold = customer_sales(orders, settings).select(*CUSTOMER_SEASON, "product", "qty", "order_date")
-    days = calendars.join_to(sold, CUSTOMER_SEASON).selectExpr(*sold.columns, "inline_outer(calendar)")
+    with_calendar = calendars.join_to(sold, CUSTOMER_SEASON)
+    days = with_calendar.selectExpr(*sold.columns, "inline_outer(calendar)")
     return _repeated(days, "coalesce(contacts, 1)").selectExpr(
         *sold.columns, "activity_date", "int(activity_date >= order_date) AS after_order"
     )
@@ -112,11 +113,14 @@ def follow_ups(days: DataFrame) -> DataFrame:
     return followed.where("contacts > 0 AND lines > 0").drop("contacts")
 
 
-def campaign_retention_lift(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
+def campaign_retention_lift(
+    orders: DataFrame, contacts: DataFrame, settings: Settings
+) -> DataFrame:
     """Per season and campaign, how often reached and unreached buyers of last season stayed."""
-    buyers = statuses(customer_volumes(orders, settings), settings.seasons).where("previous_qty > 0")
+    judged = statuses(customer_volumes(orders, settings), settings.seasons)
     contacted = campaign_contacts(customer_contacts(contacts, settings), CUSTOMER_SEASON, settings)
-    rows = with_blank_seasons(buyers.join(contacted, CUSTOMER_SEASON, "left"), settings.judged_seasons)
+    buyers = judged.where("previous_qty > 0").join(contacted, CUSTOMER_SEASON, "left")
+    rows = with_blank_seasons(buyers, settings.judged_seasons)
     met = {c: f"coalesce(`{column}`, 0) > 0" for c, column in campaign_columns(settings).items()}
     return (
         rows.selectExpr("season", "qty > 0 AS stayed", stack(met, "campaign", "met"))

@@ -1,5 +1,7 @@
 """The campaign fact table: status, sales and campaign contacts per customer, season and place."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ FACT_KEY = ("customer_id", "season", *TERRITORY)
 
 def campaign_columns(settings: Settings) -> dict[str, str]:
     """Each campaign's token and the name of the column that counts its contacts."""
-    return {campaign: campaign.lower() for campaign in settings.campaigns}
+    columns = {token: re.sub("[^a-z0-9]", "_", token.lower()) for token in settings.campaigns}
+    if len(set(columns.values())) < len(columns):
+        raise ValueError(f"campaigns must differ by more than case and punctuation: {columns}")
+    return columns
 
 
 def campaign_status(lines: DataFrame, settings: Settings) -> DataFrame:

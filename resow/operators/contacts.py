@@ -76,10 +76,8 @@ def contact_entry_counts(contacts: DataFrame) -> DataFrame:
         contacts.unpivot([], [*CHANNELS, "other_notes"], "source_column", "cell")
         .where(having("cell"))
         .selectExpr("source_column", "split(cell, ';') AS pieces")
-        .selectExpr("source_column", "pieces", "size(pieces) AS typed")
-        .selectExpr(
-            "source_column", "typed", "posexplode(pieces || array_distinct(pieces)) AS (place, entry)"
-        )
+        .selectExpr("*", "size(pieces) AS typed", "pieces || array_distinct(pieces) AS listed")
+        .selectExpr("source_column", "typed", "posexplode(listed) AS (place, entry)")
         .groupBy("source_column", "entry")
         .agg(*named(occurrences="count_if(place < typed)", contacts="count_if(place >= typed)"))
     )

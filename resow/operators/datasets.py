@@ -123,7 +123,8 @@ def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> Da
     table = features.trader_features(history, RETAILER, seasons, settings)
     return table.select(
         "season",
-        *named(fav_retailer="retailer_id", ret_main_region="main_region", ret_main_area="main_area"),
+        *named(fav_retailer="retailer_id"),
+        *named(ret_main_region="main_region", ret_main_area="main_area"),
         _measures("ret", table.columns, prefix="ret_"),
     )
 
@@ -147,7 +148,10 @@ def _measures(block: str, columns: Iterable[str], prefix: str) -> Column:
 
 
 def _merged(blocks: Mapping[str, list[str]]) -> Column:
-    """Sorted arrays of measures as one sorted array. A block that found no match counts as zeros."""
+    """Arrays of measures, each sorted by name, as one such array.
+
+    It is pieced together from slices of the blocks. A block that found no match counts as zeros.
+    """
     merged = sorted((name, block) for block, names in blocks.items() for name in names)
     runs = []
     for block, entries in groupby(merged, key=lambda entry: entry[1]):

@@ -18,7 +18,7 @@ from resow.operators.lines import having, in_seasons, purchases, sales
 from resow.operators.packing import LABEL
 from resow.operators.profiles import FAVOURITES, PLACES, described_lines, season_profile
 from resow.scaling.grouping import sorted_aggregate, summarize_by
-from resow.scaling.ordering import exact_quantiles
+from resow.scaling.quantiles import exact_quantiles
 from resow.sources.scratch import materialize
 
 

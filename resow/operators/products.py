@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions.sql import named
 from resow.operators.lines import having, in_seasons, purchases, sales
-from resow.operators.profiles import described_lines, season_profile
+from resow.operators.profiles import ITEMS, described_lines, season_profile
 from resow.operators.seasons import on_season_grid, season_volumes
 from resow.scaling.grouping import summarize_by
 from resow.sources.scratch import materialize
@@ -72,44 +72,38 @@ def product_reach(orders: DataFrame, settings: Settings) -> DataFrame:
     return on_season_grid(reach, "product").fillna(0)
 
 
-def product_top_region(orders: DataFrame, settings: Settings) -> DataFrame:
-    """The region with most lines of each product, in every season and over all of them."""
-    counts = materialize(_region_counts(orders, settings))
-    by_season = counts.groupBy("product", "season").agg(*named(top=_leading_region("lines")))
+def product_top_place(orders: DataFrame, place: str, settings: Settings) -> DataFrame:
+    """The 'region' or 'area' with most lines of each product, in every season and overall."""
+    counts = materialize(_lines_by_place(orders, place, settings))
+    by_season = counts.groupBy("product", "season").agg(*named(top=_leader("lines")))
     overall = (
-        counts.groupBy("product", "sales_region")
+        counts.groupBy("product", "place")
         .agg(*named(lines="sum(lines)"))
         .groupBy("product")
-        .agg(*named(overall=_leading_region("lines")))
-    )
-    return (
-        on_season_grid(by_season, "product")
-        .join(overall, "product")
-        .select(
-            "product",
-            "season",
-            *named(
-                top_region="coalesce(top.sales_region, '')",
-                top_lines="coalesce(top.lines, 0)",
-                overall_region="coalesce(overall.sales_region, '')",
-            ),
-        )
+        .agg(*named(overall=_leader("lines")))
     )
+    figures = {
+        f"top_{place}": "coalesce(top.place, '')",
+        "top_lines": "coalesce(top.lines, 0)",
+        f"overall_{place}": "coalesce(overall.place, '')",
+    }
+    grid = on_season_grid(by_season, "product")
+    return grid.join(overall, "product").select("product", "season", *named(figures))
 
 
 def season_top_region(orders: DataFrame, settings: Settings) -> DataFrame:
     """Per season, the region that leads for the most products."""
     return (
-        _region_counts(orders, settings)
-        .where(having("sales_region"))
+        _lines_by_place(orders, "region", settings)
+        .where(having("place"))
         .groupBy("product", "season")
-        .agg(*named(sales_region=f"{_leading_region('lines')}.sales_region"))
-        .groupBy("season", "sales_region")
+        .agg(*named(place=f"{_leader('lines')}.place"))
+        .groupBy("season", "place")
         .agg(*named(products="count(*)"))
         .groupBy("season")
         .agg(
             *named(
-                top_region=f"{_leading_region('products')}.sales_region",
+                top_region=f"{_leader('products')}.place",
                 products_won="max(products)",
                 products_sold="sum(products)",
             )
@@ -143,11 +137,11 @@ def churn_by_product_phase(orders: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _region_counts(orders: DataFrame, settings: Settings) -> DataFrame:
-    lines = product_sales(orders, settings)
-    return lines.groupBy("product", "season", "sales_region").agg(*named(lines="count(*)"))
+def _lines_by_place(orders: DataFrame, place: str, settings: Settings) -> DataFrame:
+    keys = ["product", "season", F.col(ITEMS[place]).alias("place")]
+    return product_sales(orders, settings).groupBy(*keys).agg(*named(lines="count(*)"))
 
 
-def _leading_region(count: str) -> str:
-    """SQL for the known region with the greatest count, the lowest on a tie, and that count."""
-    return f"min(IF(sales_region IS NULL, NULL, struct(-{count}, sales_region, {count})))"
+def _leader(count: str) -> str:
+    """SQL for the known place with the greatest count, the lowest on a tie, and that count."""
+    return f"min(IF(place IS NULL, NULL, struct(-{count}, place, {count})))"

@@ -44,25 +44,20 @@ def _audit(
 
     A row is shuffled as its SHA-256 digest and one bit per check, however long its texts are.
     """
-    failures = sum(F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(checks.values()))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(checks.values()))
     distinct_rows = (
         rows.withColumn("day", parse_date(F.col(date)))
         .join(broadcast_if_small(spellings), F.expr("state_name = spelling"), "left")
-        .groupBy(_digest(rows).alias("digest"), failures.alias("failures"))
+        .groupBy(digest.alias("digest"), sum(bits).alias("failures"))
         .agg(*named(copies="count(*)"))
     )
     failed = {name: f"copies * getbit(failures, {bit})" for bit, name in enumerate(checks)}
     failed["repeated"] = "copies - 1"
-    sums = {name: f"coalesce(sum({sql}), 0)" for name, sql in (failed | {"total": "copies"}).items()}
+    counted = failed | {"total_rows": "copies"}
+    sums = {name: f"coalesce(sum({sql}), 0)" for name, sql in counted.items()}
     return distinct_rows.agg(*named(sums)).selectExpr(
         f"'{table}' AS source_table",
         stack({name: name for name in failed}, "check_name", "failed_rows"),
-        "total AS total_rows",
+        "total_rows",
     )
-
-
-def _digest(rows: DataFrame) -> Column:
-    """Equal for equal rows. Each value follows its length, so no two rows give the same text."""
-    texts = (f"string({column})" for column in rows.columns)
-    framed = (f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(framed)}), 256))")

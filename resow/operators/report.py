@@ -4,7 +4,7 @@ The fact table is summed once, to season, region, area and status. All else is d
 totals, whose size does not depend on the number of customers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,10 @@ from resow.config import EVERY, Settings
 from resow.functions.sql import growth, named, previous_season, stack
 from resow.operators.campaigns import FACT_STATUSES, campaign_columns
 
-COUNTS = ("clients", *FACT_STATUSES)
+# The counts of farms in the report, and how each is summed from the fact totals.
+COUNTS = {"clients": "sum(clients)"} | {
+    status: f"sum(IF(status = '{status}', farms, 0))" for status in FACT_STATUSES
+}
 # A churned customer does not count as reached, whatever they were offered.
 REACHED_STATUSES = ("new", "not_client", "regained", "retained")
 LEVELS = {
@@ -35,12 +38,20 @@ def fact_totals(fact: DataFrame, settings: Settings) -> DataFrame:
 
 def territory_rollup(totals: DataFrame, settings: Settings) -> DataFrame:
     """Season totals by region, by area, and by area within region."""
-    sums = {"qty": "sum(qty)", "clients": "sum(clients)"}
-    sums |= {status: f"sum(IF(status = '{status}', farms, 0))" for status in FACT_STATUSES}
+    sums = {"qty": "sum(qty)"} | COUNTS
     sums |= {column: f"sum(`{column}_contacts`)" for column in campaign_columns(settings).values()}
     return _at_levels(totals, list(LEVELS), sums)
 
 
+def territory_activity(activity_counts: DataFrame) -> DataFrame:
+    """Contacts and contacted farms for every activity, at the three levels of the rollup."""
+    by_area = activity_counts.groupBy("season", "token", "sales_region", "sales_area").agg(
+        *named(contacts="sum(contacts)", farms="count(*)")
+    )
+    sums = {"contacts": "sum(contacts)", "farms": "sum(farms)"}
+    return _at_levels(by_area, list(LEVELS), sums, by=["season", "token"])
+
+
 def territory_kpis(rollup: DataFrame, market_size: DataFrame, settings: Settings) -> DataFrame:
     """Penetration, status shares, churn rate and growth of each region and area.
 
@@ -54,8 +65,9 @@ def territory_kpis(rollup: DataFrame, market_size: DataFrame, settings: Settings
         .groupBy("level", "territory")
         .agg(*named(total_farms="sum(total_farms)"))
     )
+    territory = "IF(level = 'region', sales_region, sales_area) AS territory"
     territories = rollup.where("level <> 'region_area'").selectExpr(
-        "level", "IF(level = 'region', sales_region, sales_area) AS territory", "season", "qty", *COUNTS
+        "level", territory, "season", "qty", *COUNTS
     )
     return (
         territories.join(farms, ["level", "territory"], "left")
@@ -70,10 +82,8 @@ def quantity_by_status(totals: DataFrame) -> DataFrame:
 
 def overall_status_series(totals: DataFrame, settings: Settings) -> DataFrame:
     """The company's clients and farms of each status per season, one row for each figure."""
-    sums = {"clients": "sum(clients)"}
-    sums |= {status: f"sum(IF(status = '{status}', farms, 0))" for status in FACT_STATUSES}
-    overall = totals.where(_has_base_season(settings)).groupBy("season").agg(*named(sums))
-    return overall.selectExpr("season", stack(dict(zip(COUNTS, COUNTS)), "series", "farms"))
+    overall = totals.where(_has_base_season(settings)).groupBy("season").agg(*named(COUNTS))
+    return overall.selectExpr("season", stack({name: name for name in COUNTS}, "series", "farms"))
 
 
 def campaign_reach(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -101,9 +111,9 @@ def campaign_reach_by_status(totals: DataFrame, settings: Settings) -> DataFrame
 def campaign_report(
     totals: DataFrame, market_size: DataFrame, monthly: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Every point of every series, as ``report``, territory, ``series``, ``period`` and ``value``."""
+    """Every point of every series, as report, territory, series, period and value."""
 
-    def long(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    def long(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
         return rows.selectExpr("*", stack({m: f"double({m})" for m in measures}, "series", "value"))
 
     rollup = territory_rollup(totals, settings)
@@ -157,19 +167,24 @@ def _points(
     )
 
 
-def _at_levels(totals: DataFrame, levels: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+def _at_levels(
+    totals: DataFrame,
+    levels: Sequence[str],
+    sums: Mapping[str, str],
+    by: Sequence[str] = ("season",),
+) -> DataFrame:
     level = """CASE WHEN grouping(sales_area) = 1 THEN 'region'
                     WHEN grouping(sales_region) = 1 THEN 'area'
                     ELSE 'region_area' END"""
-    sets = [["season", *LEVELS[name]] for name in levels]
+    sets = [[*by, *LEVELS[name]] for name in levels]
     return (
-        totals.groupingSets(sets, "season", "sales_region", "sales_area")
+        totals.groupingSets(sets, *by, "sales_region", "sales_area")
         .agg(*named(sums, level=level))
         .selectExpr(
             "level",
             f"coalesce(sales_region, '{EVERY}') AS sales_region",
             f"coalesce(sales_area, '{EVERY}') AS sales_area",
-            "season",
+            *by,
             *(f"`{name}`" for name in sums),
         )
     )

@@ -112,8 +112,9 @@ def retailer_retention(orders: DataFrame, settings: Settings) -> DataFrame:
     )
     buys = array_of(f"count(volumes[{n}]) > 0" for n in range(len(seasons)))
     anywhere = Lookup.of(accounts.groupBy("customer_id").agg(*named(buys=buys)))
+    known_accounts = anywhere.join_to(accounts.where(having("retailer_id")), ["customer_id"])
     return (
-        life_seasons(anywhere.join_to(accounts.where(having("retailer_id")), ["customer_id"]), seasons)
+        life_seasons(known_accounts, seasons)
         .where("previous_qty > 0")
         .groupBy("retailer_id", "season")
         .agg(

@@ -89,7 +89,7 @@ def farms_by_area(market: DataFrame) -> DataFrame:
 
 
 def market_size(market: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
-    """Farms per sales area known from the orders, with its latest region and that region's farms."""
+    """Farms per sales area known from the orders, with its latest region and the farms there."""
     regions = (
         placed_orders(orders, settings)
         .where(having(*TERRITORY) & in_seasons(settings.judged_seasons))

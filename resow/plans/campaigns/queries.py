@@ -61,6 +61,13 @@ def territory_rollup(
     return report.territory_rollup(_totals(Tables(spark, data_dir), settings), settings)
 
 
+def territory_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Field effort per territory and season for every activity, not only the campaigns."""
+    return report.territory_activity(activity_counts(spark, data_dir, settings))
+
+
 def territory_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Market penetration, status shares, churn rate and growth of every region and area."""
     rollup = territory_rollup(spark, data_dir, settings)

@@ -27,7 +27,8 @@ def season_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quantity and lines of every customer, retailer and product, one column per season."""
     sold = lines.sales(Tables(spark, data_dir).orders, settings)
-    entities = lines.per_entity(sold.where(lines.in_seasons(settings.seasons)), lines.ENTITY_COLUMNS)
+    in_books = sold.where(lines.in_seasons(settings.seasons))
+    entities = lines.per_entity(in_books, list(lines.ENTITY_COLUMNS))
     return seasons.season_matrix(entities, ["entity_type", "entity_id"], settings.seasons)
 
 
@@ -152,7 +153,9 @@ def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return datasets.scoring_dataset(tables.orders, tables.contacts, settings)
 
 
-def _panel(orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings) -> DataFrame:
+def _panel(
+    orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings
+) -> DataFrame:
     history = features.sales_history(orders, trader, settings)
     return features.lag_panel(history, trader, anchors, settings)
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
-from resow.model import correlation, encoding, experiments, metrics, selection
+from resow.model import correlation, encoding, experiments, metrics, monitoring, selection
 from resow.model.classifier import PROBABILITY, RetentionModel, TrainingSet
 from resow.operators import targeting
-from resow.operators.datasets import training_dataset
+from resow.operators.datasets import scoring_dataset, training_dataset
 from resow.operators.packing import KEYS, LABEL
 from resow.session import side_by_side
 from resow.sources.scratch import materialize, scratch_dir
@@ -106,7 +106,7 @@ def holdout_lift(
     """How many of the held-out season's churners each tenth of predicted risk would catch."""
     model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
     held_out = rows.where(f"season = {settings.run_season}")
-    return metrics.lift_by_decile(model.score(held_out, ["customer_id", LABEL]))
+    return metrics.lift_by_decile(model.score(held_out, [*KEYS, LABEL]))
 
 
 def boosting_loss_curve(
@@ -186,6 +186,25 @@ def volume_at_risk(
     return targeting.volume_at_risk(Tables(spark, data_dir).orders, predictions, settings)
 
 
+def early_orders_by_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Whether the first orders of the next season bear out the predicted risks."""
+    predictions = predict_next_season(spark, data_dir, settings, store_dir)
+    return monitoring.early_orders_by_risk(Tables(spark, data_dir).orders, predictions, settings)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far each feature of the rows to be scored has moved from the training rows."""
+    tables = Tables(spark, data_dir)
+    training, scoring = side_by_side(
+        spark,
+        lambda: training_dataset(tables.orders, tables.contacts, settings),
+        lambda: scoring_dataset(tables.orders, tables.contacts, settings),
+    )
+    return monitoring.feature_drift(training, scoring, settings)
+
+
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     tables = Tables(spark, data_dir)
     return training_dataset(tables.orders, tables.contacts, settings)

@@ -30,7 +30,14 @@ def product_top_region(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The region where each product is ordered most often, per season and overall."""
-    return products.product_top_region(Tables(spark, data_dir).orders, settings)
+    return products.product_top_place(Tables(spark, data_dir).orders, "region", settings)
+
+
+def product_top_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The sales area where each product is ordered most often, per season and overall."""
+    return products.product_top_place(Tables(spark, data_dir).orders, "area", settings)
 
 
 def season_top_region(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
+from resow.session import side_by_side
 from resow.sources.scratch import new_scratch_dir
 from resow.sources.store import Store, open_store
 from resow.sources.tables import Tables
@@ -21,8 +22,12 @@ def run_season_jobs(
     Each action starts afresh from the two folders, as it would in a process of its own.
     """
     root = store_dir or new_scratch_dir(spark, "store")
-    for action in ("train", "predict", "campaigns"):
+
+    def run(action: str) -> None:
         jobs.run(action, settings.run_season, Tables(spark, data_dir), Store(spark, root), settings)
+
+    run("train")
+    side_by_side(spark, lambda: run("predict"), lambda: run("campaigns"))
     return jobs.list_outputs(Store(spark, root))
 
 

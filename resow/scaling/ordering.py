@@ -1,6 +1,5 @@
-"""Exact ranks, running totals and quantiles that never sort a whole group in one task."""
+"""Exact ranks and running totals that never sort a whole group in one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,11 +7,6 @@ from pyspark.sql import functions as F
 
 from resow.sources.scratch import materialize
 
-# Histogram cells per factor of e in the first pass, which bounds its cells over all doubles.
-CELLS_PER_LOG = 256
-# The cells into which a later pass divides one cell.
-CELLS_PER_ZOOM = 4096
-
 
 def running_totals(
     rows: DataFrame,
@@ -31,7 +25,8 @@ def running_totals(
         rows.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id())
     )
     piece = [*within, "slice"]
-    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*within).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy(*piece).agg(
         *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in totals.items())
     )
@@ -49,43 +44,3 @@ def numbered(
 ) -> DataFrame:
     """Add each row's position in its group, from 1."""
     return running_totals(rows, within, order, {name: F.lit(1)})
-
-
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
-    """The linearly interpolated quantiles of a column of finite numbers; None if it has none.
-
-    Nothing is sorted. A histogram of bounded size tells the cell in which each wanted position
-    lies, and a cell is divided again until all its values are equal. For whole quantities the
-    first histogram is nearly always enough.
-    """
-    value = F.col("value")
-    values = rows.select(F.col(column).cast("double").alias("value")).where(value.isNotNull())
-    cells = _histogram(values, F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG)
-    count = sum(size for _, _, size in cells)
-    if count == 0:
-        return [None] * len(shares)
-    places = [share * (count - 1) for share in shares]
-    at = _values_at(values, cells, {end(p) for p in places for end in (math.floor, math.ceil)})
-    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in places]
-
-
-def _histogram(values: DataFrame, scale: Column) -> list[tuple[float, float, int]]:
-    """The least value, greatest value and count in each whole step of a rising scale."""
-    cells = values.groupBy(F.floor(scale).alias("cell"))
-    return sorted(cells.agg(F.min("value"), F.max("value"), F.count("*")).drop("cell").collect())
-
-
-def _values_at(values: DataFrame, cells: list, positions: set[int], start: int = 0) -> dict:
-    """The values at sorted ``positions``, given the cells that follow ``start`` smaller values."""
-    found = {}
-    for low, high, size in cells:
-        inside = {position for position in positions if start <= position < start + size}
-        if low == high:
-            found |= dict.fromkeys(inside, low)
-        elif inside:
-            value = F.col("value")
-            scale = (value - low) / (high - low) * CELLS_PER_ZOOM
-            finer = _histogram(values.where(value.between(low, high)), scale)
-            found |= _values_at(values, finer, inside, start)
-        start += size
-    return found

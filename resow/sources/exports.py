@@ -4,7 +4,7 @@ Each header is resolved once into the positions of the fields. The lines are the
 where they lie, in one pass and without a shuffle, however large one file is.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def check_lines(exports: Exports) -> DataFrame:
     typed = {field: F.expr(text) for field, text in texts.items() if field.type != "string"}
     return (
         exports.lines.join(broadcast_if_small(_layouts(exports.headers)), "upload_id")
-        .withColumn("line", _decoded())
+        .withColumn("line", F.expr(_by_kind({kind: _decoded(kind) for kind in KINDS})))
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))
         .withColumns({field.column: _typed(field, text) for field, text in typed.items()})
@@ -106,44 +106,36 @@ def _of_known_kind(headers: DataFrame) -> DataFrame:
 
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per export: its number of fields, whether the header is whole, and where ``FIELDS`` are."""
+    required = _by_kind({kind: _headings(kind, kind.fields) for kind in KINDS})
+    loaded = _by_kind({kind: _headings(kind, FIELDS) for kind in KINDS})
+    named_once = f"forall({required}, heading -> size(filter(names, name -> name = heading)) = 1)"
+    layout = named(
+        width="array_size(names)",
+        whole_header=f"coalesce({named_once}, false)",
+        positions=f"transform({loaded}, heading -> int(array_position(names, heading)) - 1)",
+    )
+    names = split_fields(F.translate("header_line", "_", " "))
+    return _of_known_kind(headers).withColumn("names", names).select(*headers.columns, *layout)
 
-    def headings(fields_of: Callable[[ExportKind], Iterable[Field]]) -> str:
-        """SQL for the headings of some fields, with null for those that the export's kind lacks."""
-        cases = (
-            f"WHEN '{kind.name}' THEN "
-            + array_of(
-                text_literal(field.heading.replace("_", " ")) if field in kind.fields else "NULL"
-                for field in fields_of(kind)
-            )
-            for kind in KINDS
-        )
-        return f"CASE kind {' '.join(cases)} END"
 
-    required, loaded = headings(lambda kind: kind.fields), headings(lambda kind: FIELDS)
-    named_once = f"forall({required}, heading -> size(filter(names, name -> name = heading)) = 1)"
-    return (
-        _of_known_kind(headers)
-        .withColumn("names", split_fields(F.translate("header_line", "_", " ")))
-        .select(
-            *headers.columns,
-            *named(
-                width="array_size(names)",
-                whole_header=f"coalesce({named_once}, false)",
-                positions=f"transform({loaded}, heading -> int(array_position(names, heading)) - 1)",
-            ),
-        )
+def _headings(kind: ExportKind, fields: Iterable[Field]) -> str:
+    """SQL for the headings of some fields, with null for those that the kind lacks."""
+    return array_of(
+        text_literal(field.heading.replace("_", " ")) if field in kind.fields else "NULL"
+        for field in fields
     )
 
 
-def _decoded() -> Column:
-    """The line as text; null if its bytes are not valid in its kind's encoding."""
-    raw = F.col("raw_line")
-    text = F.lit(None)
-    for kind in KINDS:
-        is_utf8 = kind.encoding == "UTF-8"
-        decoded = F.try_validate_utf8(raw.cast("string")) if is_utf8 else F.decode(raw, kind.encoding)
-        text = F.when(F.col("kind") == kind.name, decoded).otherwise(text)
-    return text
+def _decoded(kind: ExportKind) -> str:
+    """SQL for the line as text; null if its bytes are not valid in the kind's encoding."""
+    if kind.encoding == "UTF-8":
+        return "try_validate_utf8(string(raw_line))"
+    return f"decode(raw_line, '{kind.encoding}')"
+
+
+def _by_kind(values: Mapping[ExportKind, str]) -> str:
+    cases = (f"WHEN '{kind.name}' THEN {sql}" for kind, sql in values.items())
+    return f"CASE kind {' '.join(cases)} END"
 
 
 def _typed(field: Field, text: Column) -> Column:

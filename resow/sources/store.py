@@ -126,7 +126,8 @@ class PartitionedTable:
         """For each partition's name, the relative path of its latest committed folder."""
         committed = set(self.versions.committed())
         pattern = self.partition_name(["*"] * len(self.partition_by))
-        found = (path.split("/", 1) for path in self.versions.folder.matches(f"version=*/{pattern}"))
+        paths = self.versions.folder.matches(f"version=*/{pattern}")
+        found = (path.split("/", 1) for path in paths)
         return {name: f"{version}/{name}" for version, name in found if version in committed}
 
     def partition_name(self, values: Sequence) -> str:

@@ -13,7 +13,7 @@ TOTALS, LEDGER = "customer_totals", "customer_ledger"
 def load_totals(
     store: Store, orders: DataFrame, settings: Settings, load_no: int, season: int | None = None
 ) -> DataFrame:
-    """Replace the customer totals of one season, or of all in ``orders``; return the whole table."""
+    """Replace the customer totals of one season, or of all in ``orders``; return the table."""
     table = store.table(TOTALS, "season")
     totals = customer_season_totals(orders, settings).withColumn("load_no", F.lit(load_no))
     if season is None:

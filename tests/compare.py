@@ -1,6 +1,8 @@
 """Running SQL on DuckDB, and comparing two tables whatever the order of their rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,16 @@ def by_key(table: DataFrame | list[dict], *key: str) -> dict:
     return keyed
 
 
+def column_by_key(table: DataFrame | list[dict], column: str, *key: str) -> dict:
+    return {value: row[column] for value, row in by_key(table, *key).items()}
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal columns and rows, with floating-point numbers equal to nine digits."""
     actual, expected = (
