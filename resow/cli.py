@@ -12,9 +12,13 @@ from resow import jobs
 from resow.config import Settings
 from resow.plans import catalog
 from resow.session import start_session
+from resow.sources.exact_csv import csv_writer
+from resow.sources.exports import checked_lines, readable_quarantine
 from resow.sources.inbox import UPLOAD_KINDS, UploadedTables, upload_file
-from resow.sources.store import EXACT_CSV, NotStored, Store
+from resow.sources.schemas import EXPORT_KINDS
+from resow.sources.store import NotStored, Store
 from resow.sources.tables import Tables
+from resow.upkeep import update_ledger
 
 SHOWN_ROWS = 100
 WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
@@ -45,13 +49,19 @@ def _upload(arguments: argparse.Namespace) -> None:
     _deliver(upload_file(_store(arguments), arguments.kind, arguments.season, arguments.file))
 
 
+def _show_quarantine(arguments: argparse.Namespace) -> None:
+    checked = checked_lines(_store(arguments), EXPORT_KINDS[arguments.kind], arguments.season)
+    _deliver(readable_quarantine(checked), csv_dir=arguments.to)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     settings, store = _settings(arguments), _store(arguments)
-    if arguments.tables:
-        inputs = Tables(store.spark, arguments.tables)
-    else:
-        inputs = UploadedTables(store, arguments.season)
-    jobs.run(arguments.action, arguments.season, inputs, store, settings)
+    jobs.run(arguments.action, arguments.season, _inputs(arguments, store), store, settings)
+
+
+def _update_ledger(arguments: argparse.Namespace) -> None:
+    settings, store = _settings(arguments), _store(arguments)
+    _deliver(update_ledger(store, _inputs(arguments, store).orders, settings), csv_dir=arguments.to)
 
 
 def _fetch(arguments: argparse.Namespace) -> None:
@@ -87,6 +97,12 @@ def _store(arguments: argparse.Namespace) -> Store:
     return Store(_spark(arguments), arguments.store)
 
 
+def _inputs(arguments: argparse.Namespace, store: Store) -> jobs.Inputs:
+    if arguments.tables:
+        return Tables(store.spark, arguments.tables)
+    return UploadedTables(store, arguments.season)
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     chosen = {"run_season": arguments.season} if arguments.season is not None else {}
     if arguments.settings:
@@ -96,7 +112,7 @@ def _settings(arguments: argparse.Namespace) -> Settings:
 
 def _deliver(rows: DataFrame, csv_dir: str | None = None) -> None:
     if csv_dir:
-        rows.write.options(**EXACT_CSV).csv(csv_dir)
+        csv_writer(rows).save(csv_dir)
     else:
         rows.show(SHOWN_ROWS, truncate=False)
 
@@ -128,12 +144,19 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("kind", choices=UPLOAD_KINDS)
     upload.add_argument("file", help="a semicolon-separated .csv file")
 
+    purpose = "Show the lines of an uploaded export that could not be loaded, or copy them as CSV."
+    quarantine = add("quarantine", _show_quarantine, purpose, seasonal, ["to", "master"])
+    quarantine.add_argument("kind", choices=EXPORT_KINDS)
+
     for action, job in jobs.ACTIONS.items():
         add(action, _run_job, job.__doc__, seasonal, ["tables", "settings", "master"])
 
+    purpose = "Bring the customer ledger up to the season, and show it or copy it as CSV."
+    add("ledger", _update_ledger, purpose, seasonal, ["tables", "settings", "to", "master"])
+
     purpose = "Show the start of a stored output, or copy all of it as CSV."
     fetch = add("fetch", _fetch, purpose, seasonal, ["to", "master"])
-    fetch.add_argument("output", choices=[jobs.PREDICTIONS, jobs.REPORT])
+    fetch.add_argument("output", choices=jobs.TABLE_READERS)
 
     add("list", _list_outputs, "List the stored outputs.", ["store"], ["master"])
     add("queries", _list_queries, "List the ready-made queries.", [], [])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # Everything up to the next semicolon outside quotes. Possessive, so it never backtracks.
 FIELD = r'\G((?:[^;"]++|"[^"]*+")*+);'
-MISSING_VALUES = ("", "null")
+# Like an empty field, this stands for a missing value.
+MISSING = "null"
 
 
 def split_fields(line: Column) -> Column:
@@ -20,9 +21,16 @@ def split_fields(line: Column) -> Column:
 
 
 def pick_fields(fields: Column, positions: Column) -> Column:
-    """The fields at the given positions; null for a missing value or a position out of range."""
-    picked = F.transform(positions, lambda position: F.get(fields, position))
-    return F.transform(picked, lambda field: F.when(~field.isin(*MISSING_VALUES), field))
+    """The fields at the given positions; null for a missing value or a position out of range.
+
+    This is one loop because an expression per field makes more code than the JVM will compile.
+    """
+
+    def pick(position: Column) -> Column:
+        field = F.get(fields, position)
+        return F.when((field != "") & (field != MISSING), field)
+
+    return F.transform(positions, pick)
 
 
 def _unquote(field: Column) -> Column:

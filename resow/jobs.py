@@ -7,19 +7,17 @@ from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from resow.config import DEFAULTS, Settings
 from resow.model.classifier import RetentionModel, TrainingSet
 from resow.operators.campaigns import campaign_fact
 from resow.operators.contacts import monthly_activity
 from resow.operators.datasets import scoring_dataset, training_dataset
-from resow.operators.packing import FLAGS
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
 from resow.sources.scratch import materialize
-from resow.sources.store import Draft, Store
+from resow.sources.store import Store
 from resow.sources.tables import small_table
 
 FEATURES, MODEL, PREDICTIONS, REPORT = "features", "model", "predictions", "report"
@@ -47,7 +45,7 @@ def train(inputs: Inputs, store: Store, settings: Settings) -> None:
         side_by_side(
             store.spark,
             lambda: training.fit(settings.boosting).save(model.folder),
-            lambda: write_features(features, training.selection.reduce(dataset)),
+            lambda: features.write(training.selection.reduce(dataset), partition_by=["season"]),
         )
 
 
@@ -106,14 +104,9 @@ def read_model(store: Store, run_season: int) -> RetentionModel:
     return RetentionModel.load(store.folder(MODEL, run_season))
 
 
-def write_features(draft: Draft, reduced: DataFrame) -> None:
-    # Flags can differ by case alone, which column names cannot, so they share one JSON list.
-    draft.write(reduced.withColumn(FLAGS, F.to_json(FLAGS)), csv=True)
-
-
 def read_features(store: Store, run_season: int) -> DataFrame:
-    rows = store.read(FEATURES, run_season, csv=True)
-    return rows.withColumn(FLAGS, F.from_json(FLAGS, "array<string>"))
+    """The rows of all seasons, cut to the columns of the run season's model."""
+    return store.read(FEATURES, run_season)
 
 
 def read_predictions(store: Store, season: int) -> DataFrame:

@@ -55,9 +55,8 @@ def reduced_feature_table(
     dataset = materialize(_dataset(spark, data_dir, settings))
     reduced = selection.select_features(dataset, settings).reduce(dataset)
     store = open_store(spark, store_dir)
-    with store.publishing(jobs.FEATURES, settings.run_season) as draft:
-        jobs.write_features(draft, reduced)
-    return jobs.read_features(store, settings.run_season)
+    store.write("feature_sheet", settings.run_season, reduced, csv=True)
+    return store.read("feature_sheet", settings.run_season, csv=True)
 
 
 def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,0 +1,37 @@
+"""CSV with a header that gives text back exactly, with its padding, quotes and line breaks.
+
+A list is written as JSON in one cell. CSV has no null text, so that comes back as the empty string.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+}
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    flat = rows.withColumns({name: F.to_json(name) for name in _lists(rows.schema)})
+    return flat.write.format("csv").options(**OPTIONS)
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, **options) -> DataFrame:
+    """The rows that ``csv_writer`` wrote, given their schema."""
+    lists = _lists(schema)
+    flat = StructType([StructField(f.name, StringType()) if f.name in lists else f for f in schema])
+    rows = spark.read.options(**OPTIONS, **options).csv(list(paths), flat).fillna("")
+    return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
+
+
+def _lists(schema: StructType) -> dict[str, ArrayType]:
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}

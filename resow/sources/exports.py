@@ -20,6 +20,7 @@ from resow.sources.uploads import YEAR, Exports
 KINDS = tuple(EXPORT_KINDS.values())
 # The loaded fields of all kinds. Those that a kind lacks are null on its lines.
 FIELDS = tuple(dict.fromkeys(field for kind in KINDS for field in kind.fields if field.kept))
+TYPED_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 # How a number of each type must be written.
 NUMBER_FORMS = {"int": YEAR, "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
 
@@ -30,26 +31,26 @@ def check_lines(exports: Exports) -> DataFrame:
     A loaded line has its kind's columns, typed. A quarantined one has its bytes and the first
     ``reason`` that applies. The lines may be a stream.
     """
-    texts = {field: f"texts[{place}]" for place, field in enumerate(FIELDS)}
-    typed = {field: F.expr(text) for field, text in texts.items() if field.type != "string"}
+    texts = {field.column: f"texts[{place}]" for place, field in enumerate(FIELDS)}
+    verdict = """CASE WHEN length(raw_line) = 0 THEN 'empty'
+                      WHEN reason IS NULL THEN 'loaded'
+                      ELSE 'quarantined' END"""
+    values = {f.column: _value_of(f) if f in TYPED_FIELDS else f.column for f in FIELDS}
     return (
         exports.lines.join(broadcast_if_small(_layouts(exports.headers)), "upload_id")
-        .withColumn("line", F.expr(_by_kind({kind: _decoded(kind) for kind in KINDS})))
+        .withColumn("line", F.expr(_line_text()))
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))
-        .withColumns({field.column: _typed(field, text) for field, text in typed.items()})
-        .withColumn("reason", F.expr(_fault({field: texts[field] for field in typed})))
-        .selectExpr(
+        .select("*", *named(texts))
+        .withColumns({_value_of(field): _typed(field) for field in TYPED_FIELDS})
+        .withColumn("reason", F.expr(_first_fault()))
+        .select(
             "line_id",
             "upload_id",
             "kind",
             "run_season",
-            """CASE WHEN length(raw_line) = 0 THEN 'empty'
-                    WHEN reason IS NULL THEN 'loaded'
-                    ELSE 'quarantined' END AS verdict""",
-            "reason",
-            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
-            *(f.column if f in typed else f"{text} AS {f.column}" for f, text in texts.items()),
+            *named(verdict=verdict, reason="reason", raw_line="IF(reason IS NULL, NULL, raw_line)"),
+            *named(values),
         )
     )
 
@@ -83,6 +84,12 @@ def quarantined_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def readable_quarantine(checked: DataFrame) -> DataFrame:
+    """The quarantined lines as text, with a replacement character for each invalid byte."""
+    line = f"coalesce({_line_text()}, make_valid_utf8(string(raw_line)))"
+    return quarantined_lines(checked).select("line_id", "reason", *named(line=line))
+
+
 def verdict_counts(headers: DataFrame, checked: DataFrame) -> DataFrame:
     """For each export, how many of its lines were loaded, quarantined and empty."""
     counts = checked.groupBy("upload_id").agg(
@@ -126,11 +133,15 @@ def _headings(kind: ExportKind, fields: Iterable[Field]) -> str:
     )
 
 
-def _decoded(kind: ExportKind) -> str:
-    """SQL for the line as text; null if its bytes are not valid in the kind's encoding."""
-    if kind.encoding == "UTF-8":
-        return "try_validate_utf8(string(raw_line))"
-    return f"decode(raw_line, '{kind.encoding}')"
+def _line_text() -> str:
+    """SQL for the line as text; null if its bytes are not valid in its kind's encoding."""
+
+    def decoded(encoding: str) -> str:
+        if encoding == "UTF-8":
+            return "try_validate_utf8(string(raw_line))"
+        return f"decode(raw_line, '{encoding}')"
+
+    return _by_kind({kind: decoded(kind.encoding) for kind in KINDS})
 
 
 def _by_kind(values: Mapping[ExportKind, str]) -> str:
@@ -138,18 +149,24 @@ def _by_kind(values: Mapping[ExportKind, str]) -> str:
     return f"CASE kind {' '.join(cases)} END"
 
 
-def _typed(field: Field, text: Column) -> Column:
-    """The text as the field's type; null if it is not written as that type must be."""
+def _value_of(field: Field) -> str:
+    """The name of the column that holds a field's typed value beside its text."""
+    return f"{field.column}_value"
+
+
+def _typed(field: Field) -> Column:
+    """The field's text as its type; null if it is not written as that type must be."""
+    text = F.col(field.column)
     if field.type == "date":
         return parse_date(text)
     return F.when(text.rlike(NUMBER_FORMS[field.type]), text.try_cast(field.type))
 
 
-def _fault(typed_texts: dict[Field, str]) -> str:
+def _first_fault() -> str:
     def unreadable(*types: str) -> str:
         return " OR ".join(
-            f"{text} IS NOT NULL AND {field.column} IS NULL"
-            for field, text in typed_texts.items()
+            f"{field.column} IS NOT NULL AND {_value_of(field)} IS NULL"
+            for field in TYPED_FIELDS
             if field.type in types
         )
 

@@ -14,23 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from resow.sources.exact_csv import csv_writer, read_csv
 from resow.sources.files import Folder
 from resow.sources.scratch import new_scratch_dir
 
 COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
 
-# CSV with a header that gives text back exactly, with its padding, quotes and line breaks.
-EXACT_CSV = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-}
-
 
 class NotStored(LookupError):
     """The requested table or season has not been written."""
@@ -44,13 +34,10 @@ class Draft:
     folder: Folder
 
     def write(self, rows: DataFrame, csv: bool = False, partition_by: Sequence[str] = ()) -> None:
-        """Write rows with their schema. CSV has no null text: it reads back as the empty string."""
+        """Write rows, as Parquet or CSV, together with their schema."""
         self.version.write_text(SCHEMA_FILE, rows.schema.json())
-        writer = rows.write.mode("append").partitionBy(*partition_by)
-        if csv:
-            writer.options(**EXACT_CSV).csv(self.folder.path)
-        else:
-            writer.parquet(self.folder.path)
+        writer = csv_writer(rows) if csv else rows.write.format("parquet")
+        writer.mode("append").partitionBy(*partition_by).save(self.folder.path)
 
 
 class Versions:
@@ -80,10 +67,14 @@ class Versions:
             raise NotStored(f"nothing is stored in {self.folder.path}")
         newest = self.folder / max(paths).partition("/")[0]
         schema = StructType.fromJson(json.loads(newest.read_text(SCHEMA_FILE)))
-        reader = self.folder.spark.read.schema(schema.add("version", "string"))
-        reader = reader.format("csv").options(**EXACT_CSV) if csv else reader.format("parquet")
-        rows = reader.load([(self.folder / path).path for path in paths], basePath=self.folder.path)
-        return (rows.fillna("") if csv else rows).selectExpr(*schema.names)
+        schema.add("version", "string")
+        spark, root = self.folder.spark, self.folder.path
+        folders = [(self.folder / path).path for path in paths]
+        if csv:
+            rows = read_csv(spark, folders, schema, basePath=root)
+        else:
+            rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return rows.selectExpr(*schema.names)
 
 
 class PartitionedTable:

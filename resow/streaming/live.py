@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from resow.config import Settings
 from resow.functions.sql import named
 from resow.operators import attribution, territories
+from resow.operators.attribution import CUSTOMER_SEASON
 from resow.operators.contacts import customer_contacts, per_token
 from resow.operators.lines import customer_sales, having, in_focus, placed_orders
 from resow.operators.status import customer_volumes, statuses
@@ -71,18 +72,22 @@ def market_penetration(
     """The exact buyers per season and sales area, and their share of its farms.
 
     Buyers are remembered one by one, not as a set per area, so a large area's state is spread out.
+    They are grouped rather than deduplicated, because only a grouping merges a farm's repeated
+    lines before the shuffle. Each batch stores how many buyers it was the first to see.
     """
     key = ["season", "sales_area"]
+    # In a stream this is the time of the batch, which Spark keeps when it replays the batch.
+    sold = customer_sales(orders, settings).withColumn("batch", F.current_timestamp())
     buyers = (
-        customer_sales(orders, settings)
-        .where(having("sales_area"))
-        .select(*key, "customer_id")
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(*named(buyers="count(*)"))
+        sold.where(having("sales_area"))
+        .groupBy(*key, "customer_id")
+        .agg(*named(first_batch="min(batch)", last_batch="max(batch)"))
     )
+    arrivals = KeyedTable(folder / "arrivals", [*key, "first_batch"])
 
-    def against_market(areas: DataFrame) -> DataFrame:
+    def against_market(seen: DataFrame) -> DataFrame:
+        arrivals.upsert(seen.where("first_batch = last_batch").groupBy(*arrivals.key).count())
+        areas = arrivals.read_changed(key).groupBy(*key).agg(*named(buyers="sum(count)"))
         return areas.join(territories.farms_by_area(market), "sales_area", "left").selectExpr(
             *key, "buyers", "total_farms", "try_divide(buyers, total_farms) AS penetration"
         )
@@ -98,11 +103,11 @@ def contact_follow_up(
     A join of the two streams would pair every contact with every later line. Here both are summed
     into a stored calendar per customer, and the seasons that a batch touched are matched again.
     """
-    calendar = KeyedTable(folder / "calendar", [*attribution.CUSTOMER_SEASON, "day"])
+    calendar = KeyedTable(folder / "calendar", [*CUSTOMER_SEASON, "day"], partition_by=["season"])
 
     def matched(days: DataFrame) -> DataFrame:
         calendar.upsert(days)
-        return attribution.follow_ups(calendar.read_changed(attribution.CUSTOMER_SEASON))
+        return attribution.follow_ups(calendar.read_changed(CUSTOMER_SEASON))
 
     days = attribution.customer_days(orders, contacts, settings)
     return LiveTable(days, folder, ["customer_id", "activity_date"], matched)

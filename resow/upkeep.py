@@ -36,3 +36,11 @@ def close_season(store: Store, orders: DataFrame, settings: Settings) -> DataFra
     season = settings.run_season
     store.write(LEDGER, season, roll_ledger(store.read(LEDGER, season - 1), orders, settings))
     return store.read(LEDGER, season)
+
+
+def update_ledger(store: Store, orders: DataFrame, settings: Settings) -> DataFrame:
+    """The ledger as of the run season: merged if last season's is stored, or else built anew."""
+    if settings.run_season - 1 in store.seasons(LEDGER):
+        return close_season(store, orders, settings)
+    open_ledger(store, orders, settings)
+    return store.read(LEDGER, settings.run_season)

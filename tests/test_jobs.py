@@ -66,7 +66,9 @@ def test_from_uploaded_files_to_fetched_results(spark, tables, tmp_path, capsys)
     contacts = [contact("NE1", "1.2.2016", visit="Farm Visit; Prüfung")]
     for kind, rows in ((ORDERS, orders), (CONTACTS, contacts)):
         lines = [header_line(kind.fields), *(export_line(row, kind.fields) for row in rows)]
-        (tmp_path / f"{kind.name}.csv").write_text("\n".join(lines), kind.encoding)
+        # The last line is made up to be unreadable.
+        content = "\n".join(lines).encode(kind.encoding) + b"\nGr\xfcn"
+        (tmp_path / f"{kind.name}.csv").write_bytes(content)
     (tmp_path / "market_size.csv").write_text("N1;10\n")
     (tmp_path / "settings.toml").write_text("[boosting]\ntrees = 2\n")
 
@@ -78,13 +80,19 @@ def test_from_uploaded_files_to_fetched_results(spark, tables, tmp_path, capsys)
     for action in jobs.ACTIONS:
         assert resow(action, "--settings", tmp_path / "settings.toml") == 0
 
-    def fetched(output: str, season: int) -> list[dict]:
-        assert resow("fetch", output, "--to", tmp_path / output, season=season) == 0
-        parts = (part.read_text().splitlines() for part in (tmp_path / output).glob("*.csv"))
+    def copied(*command: str, season: int = 2016) -> list[dict]:
+        target = tmp_path / f"{command[-1]}-{season}"
+        assert resow(*command, "--to", target, season=season) == 0
+        parts = (part.read_text().splitlines() for part in target.glob("*.csv"))
         return [row for part in parts for row in csv.DictReader(part)]
 
-    assert sorted(row["customer_id"] for row in fetched("predictions", 2017)) == ["NE1", "NE2"]
-    report = fetched("report", 2016)
+    (bad,) = copied("quarantine", "transactions")
+    assert (bad["reason"], bad["line"]) == ("bad_encoding", "Gr\ufffdn")
+    assert len(copied("fetch", "features")) == 7
+    assert sorted(row["status"] for row in copied("ledger")) == ["churn", "retained", "retained"]
+    predictions = copied("fetch", "predictions", season=2017)
+    assert sorted(row["customer_id"] for row in predictions) == ["NE1", "NE2"]
+    report = copied("fetch", "report")
     shares = {row["period"]: row["value"] for row in report if row["series"] == "penetration"}
     assert shares == {"2015": "0.3", "2016": "0.2"}
 

@@ -43,10 +43,10 @@ def test_a_job_stopped_after_writing_stays_invisible(spark, store):
     assert store.read("numbers", 2019).count() == 2
 
 
-def test_csv_gives_text_and_numbers_back_exactly(spark, store):
+def test_csv_gives_text_numbers_and_lists_back_exactly(spark, store):
     texts = ["007", " padded ", "", "null", 'a,"b"', "two\nlines", "cr\r\nlf", "\\", "#1", "Ö🌽"]
-    rows = [(text, 0.1 * n + 1e-300, text) for n, text in enumerate(texts)]
-    table = small_table(spark, rows, "first string, qty double, last string")
+    rows = [(text, 0.1 * n + 1e-300, texts[:n], text) for n, text in enumerate(texts)]
+    table = small_table(spark, rows, "first string, qty double, flags array<string>, last string")
     store.write("texts", 2019, table, csv=True)
     assert sorted(store.read("texts", 2019, csv=True).collect()) == sorted(rows)
 
