@@ -12,44 +12,70 @@ from resow.sources.tables import Tables
 def market_size_by_territory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The cleaned market sheet: farms per known sales area and per region."""
+    """The cleaned market sheet: farms per known sales area and per region.
+
+    Names are unpadded and repeated areas added up. An area that no order names is dropped, and one
+    that changed region belongs to that of its latest order.
+    """
     tables = Tables(spark, data_dir)
     return territories.market_size(tables.market, tables.orders, settings)
 
 
 def territory_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Quantity per customer, season and territory, with state spellings unified."""
+    """Quantity per customer, season and territory, with state spellings unified.
+
+    Cancelled lines count with 0. Returns, and lines with an incomplete territory, are left out.
+    """
     return territories.territory_sales(_lines(Tables(spark, data_dir), settings), settings)
 
 
 def latest_territory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One current region, sales area and state per customer, from their latest order."""
+    """One current region, sales area and state per customer, from their latest order.
+
+    All values come from one line. An invalid date counts as earliest, and a tie goes to the
+    territory that sorts last.
+    """
     return territories.latest_territory(_lines(Tables(spark, data_dir), settings))
 
 
 def territory_mismatch(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The volume that the report leaves out because it was ordered in an earlier territory."""
+    """The volume that the report leaves out because it was ordered in an earlier territory.
+
+    One row per season and sales area, in which the reported and omitted quantities add up to the
+    total.
+    """
     return territories.territory_mismatch(_lines(Tables(spark, data_dir), settings), settings)
 
 
 def campaign_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Customer status in the latest territory, with the quantity sold there."""
+    """Customer status in the latest territory, with the quantity sold there.
+
+    Unlike in ``customer_status``, a cancelled line keeps a customer active. An unknown part of the
+    territory is '0'.
+    """
     return campaigns.campaign_status(_lines(Tables(spark, data_dir), settings), settings)
 
 
 def activity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """CRM contacts per activity for each customer, season and territory."""
+    """CRM contacts per activity for each customer, season and territory.
+
+    The territory is where the contact was logged, with '0' for an unknown part.
+    """
     tables = Tables(spark, data_dir)
     placed = campaigns.placed_contacts(tables.contacts, tables.spellings, settings)
     return campaigns.activity_counts(placed)
 
 
 def campaign_fact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Status, quantity and campaign contacts per customer, season and territory."""
+    """Status, quantity and campaign contacts per customer, season and territory.
+
+    A farm that was contacted where it has no status is 'not_client' there. All figures of the
+    campaign report but the monthly ones are sums of this table.
+    """
     tables = Tables(spark, data_dir)
     return campaigns.campaign_fact(tables.orders, tables.contacts, tables.spellings, settings)
 
@@ -57,7 +83,11 @@ def campaign_fact(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def territory_rollup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Season totals by region, by area and by area within region."""
+    """Season totals by region, by area and by area within region.
+
+    A territory column that a level does not use holds '*'. The three levels add up to the same
+    totals.
+    """
     return report.territory_rollup(_totals(Tables(spark, data_dir), settings), settings)
 
 
@@ -69,7 +99,11 @@ def territory_activity(
 
 
 def territory_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Market penetration, status shares, churn rate and growth of every region and area."""
+    """Market penetration, status shares, churn rate and growth of every region and area.
+
+    Growth and churn compare a territory with itself one season earlier. A ratio is null if its
+    divisor is 0 or unknown.
+    """
     rollup = territory_rollup(spark, data_dir, settings)
     farms = market_size_by_territory(spark, data_dir, settings)
     return report.territory_kpis(rollup, farms, settings)
@@ -90,7 +124,10 @@ def overall_status_series(
 
 
 def campaign_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many farms each campaign reached per season, by region and by area within region."""
+    """How many farms each campaign reached per season, by region and by area within region.
+
+    A farm is reached by at least one contact of the campaign, unless it churned in that season.
+    """
     return report.campaign_reach(_totals(Tables(spark, data_dir), settings), settings)
 
 
@@ -104,7 +141,11 @@ def campaign_reach_by_status(
 def campaign_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Run the campaign job, and return every series of the report that it stored."""
+    """Run the campaign job, and return every series of the report that it stored.
+
+    One row per point. ``report`` names the chart and ``series`` its line; ``period`` is the season,
+    or the month in the monthly chart.
+    """
     store = open_store(spark, store_dir)
     jobs.campaigns(Tables(spark, data_dir), store, settings)
     return jobs.read_report(store, settings.run_season)

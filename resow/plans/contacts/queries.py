@@ -8,33 +8,50 @@ from resow.sources.tables import Tables
 
 
 def activity_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which activity reached which customer through which channel in each season."""
+    """Which activity reached which customer through which channel in each season.
+
+    The hand-typed lists are repaired and split into tokens, and placeholders are dropped. A flag is
+    the channel and token, as the model sees them.
+    """
     return contacts.activity_flags(Tables(spark, data_dir).contacts, settings)
 
 
 def monthly_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How each activity is spread over the calendar months of the run season."""
+    """How each activity is spread over the calendar months of the run season.
+
+    A contact counts once for an activity, in however many channels it names it.
+    """
     return contacts.monthly_activity(Tables(spark, data_dir).contacts, settings)
 
 
 def contacts_by_party_type(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Field effort per month, split between farms and retailers."""
+    """Field effort per month, split between farms and retailers.
+
+    The start of the party's id tells the two apart. Contacts without a valid date are left out.
+    """
     return contacts.contacts_by_party_type(Tables(spark, data_dir).contacts, settings)
 
 
 def contact_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw entries that staff type into the CRM, to find typos and placeholders."""
+    """The raw entries that staff type into the CRM, to find typos and placeholders.
+
+    Cells are split at every semicolon, and nothing is trimmed or repaired.
+    """
     return contacts.contact_entry_counts(Tables(spark, data_dir).contacts)
 
 
 def contact_order_sequence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each sale with the customer's contacts of that season, before or after it."""
+    """Each sale with the customer's contacts of that season, before or after it.
+
+    ``after_order`` is 1 for a contact on or after the order date. A sale without a contact has one
+    row, in which that is null.
+    """
     tables = Tables(spark, data_dir)
     return attribution.contact_order_sequence(tables.orders, tables.contacts, settings)
 
@@ -42,7 +59,11 @@ def contact_order_sequence(
 def last_contact_before_order(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The latest contact before each customer's first order of a season."""
+    """The latest contact before each customer's first order of a season.
+
+    A contact on the day of the order counts, and so does one of an earlier season. ``tokens`` lists
+    all that was done on that day.
+    """
     tables = Tables(spark, data_dir)
     return attribution.last_contact_before_order(tables.orders, tables.contacts, settings)
 
@@ -50,7 +71,11 @@ def last_contact_before_order(
 def campaign_retention_lift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How often customers bought again with and without each campaign."""
+    """How often customers bought again with and without each campaign.
+
+    Lift is the share of stayers among last season's buyers who were reached, over that among the
+    rest. Staff choose whom to reach, so it shows no cause.
+    """
     tables = Tables(spark, data_dir)
     return attribution.campaign_retention_lift(tables.orders, tables.contacts, settings)
 
@@ -58,6 +83,9 @@ def campaign_retention_lift(
 def prospect_conversion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per activity and season, how many contacted prospects became customers."""
+    """Per activity and season, how many contacted prospects became customers.
+
+    A prospect is a contacted farm with no purchase in an earlier season.
+    """
     tables = Tables(spark, data_dir)
     return attribution.prospect_conversion(tables.orders, tables.contacts, settings)

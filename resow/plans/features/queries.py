@@ -25,7 +25,10 @@ def season_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Quantity and lines of every customer, retailer and product, one column per season."""
+    """Quantity and lines of every customer, retailer and product, one column per season.
+
+    A season without sales holds 0.
+    """
     sold = lines.sales(Tables(spark, data_dir).orders, settings)
     in_books = sold.where(lines.in_seasons(settings.seasons))
     entities = lines.per_entity(in_books, list(lines.ENTITY_COLUMNS))
@@ -35,7 +38,11 @@ def season_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def current_cohort_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The whole order history, unchanged, of the customers seen in the run season."""
+    """The whole order history, unchanged, of the customers seen in the run season.
+
+    Any line makes a customer current, whatever its product group or quantity. Scoring starts from
+    these lines.
+    """
     raw_orders = Tables(spark, data_dir).read("order_lines").select(*ORDERS.columns)
     return lines.current_cohort(raw_orders, settings)
 
@@ -43,7 +50,11 @@ def current_cohort_lines(
 def customer_lag_panel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whether each buyer of last season bought again, and their earlier seasons as lags."""
+    """Whether each buyer of last season bought again, and their earlier seasons as lags.
+
+    Lag K is the season K before the row's own: 0 if the customer was idle, and null if it lies
+    before the books. Only ``is_active`` looks at the row's own season.
+    """
     return _panel(Tables(spark, data_dir).orders, CUSTOMER, settings.judged_seasons, settings)
 
 
@@ -58,21 +69,33 @@ def next_season_panel(
 def retailer_lag_panel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each retailer's earlier seasons as lags, for idle seasons too."""
+    """Each retailer's earlier seasons as lags, for idle seasons too.
+
+    Every retailer with a sale in the books has a row for every season but the first. Lines without
+    a customer count as well.
+    """
     return _panel(Tables(spark, data_dir).orders, RETAILER, settings.judged_seasons, settings)
 
 
 def customer_lag_trends(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How each customer's buying moved between their earlier seasons."""
+    """How each customer's buying moved between their earlier seasons.
+
+    A difference is the older lag minus the newer, a peak share is a lag over the greatest of them,
+    and a ratio is last season over the one before.
+    """
     return _from_sales_lags(Tables(spark, data_dir).orders, lags.trends(settings), settings)
 
 
 def customer_streaks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each customer's runs of active seasons, arrivals and lapses."""
+    """Each customer's runs of active seasons, arrivals and lapses.
+
+    The current streak ends in the previous season. The presence streak ends a season before that,
+    and like the arrivals it leaves out the oldest lag.
+    """
     streaks = lags.streaks(CUSTOMER.presence_lag, settings)
     return _from_sales_lags(Tables(spark, data_dir).orders, streaks, settings)
 
@@ -80,7 +103,11 @@ def customer_streaks(
 def customer_history_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Totals, means and maxima of each customer's earlier seasons."""
+    """Totals, means and maxima of each customer's earlier seasons.
+
+    Idle seasons count as 0 in the means. ``other_volume`` is what the customer bought of other
+    product groups, and is null unless they did so last season.
+    """
     orders = Tables(spark, data_dir).orders
     history = features.full_history(orders, CUSTOMER, settings, with_traits=False)
     return features.history_summary(history, CUSTOMER, settings)
@@ -89,43 +116,70 @@ def customer_history_summary(
 def customer_favourites(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each customer's favourite product, retailer and order month of the previous season."""
+    """Each customer's favourite product, retailer and order month of the previous season.
+
+    ``top_`` is the item bought most. ``fav_`` is the one that sorts last, which the model uses by
+    default, and ``fav_..._qty`` is the quantity of the top item.
+    """
     return profiles.customer_favourites(Tables(spark, data_dir).orders, settings)
 
 
 def customer_item_lists(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each customer's products and retailers of the previous season, as lists."""
+    """Each customer's products and retailers of the previous season, as lists.
+
+    The names are sorted, and the lists of line counts and quantities follow their order.
+    """
     return profiles.customer_item_lists(Tables(spark, data_dir).orders, settings)
 
 
 def main_territory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The region and area that stood for each customer and retailer in the previous season."""
+    """The region and area that stood for each customer and retailer in the previous season.
+
+    ``modal_`` is the one on most lines. ``main_`` is the one that sorts last, which the model uses
+    by default.
+    """
     return profiles.main_territory(Tables(spark, data_dir).orders, settings)
 
 
 def purchase_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How early or late each customer and retailer ordered in the previous season."""
+    """How early or late each customer and retailer ordered in the previous season.
+
+    Days are counted from the start of the season that a line is booked to, so an early order has
+    negative days.
+    """
     return profiles.purchase_timing(Tables(spark, data_dir).orders, settings)
 
 
 def size_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Customers as small, medium or big by exact quartiles of last season's quantity."""
+    """Customers as small, medium or big by exact quartiles of last season's quantity.
+
+    The quartiles pool all seasons. The tier is 0 below the lower, 1 between them, 3 above the
+    upper, and null on either.
+    """
     return features.size_tiers(Tables(spark, data_dir).orders, settings)
 
 
 def approx_size_quartiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimated quartiles of customer size, per season and pooled."""
+    """Estimated quartiles of customer size, per season and pooled.
+
+    A size is one customer's quantity in one season. An estimate's rank is off by at most a
+    ten-thousandth of the values.
+    """
     return sketches.approx_size_quartiles(Tables(spark, data_dir).orders, settings)
 
 
 def customer_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The label and all features of past purchases for each customer and season."""
+    """The label and all features of past purchases for each customer and season.
+
+    It combines the lags, trends, summary, streaks, favourites, territory, timing and size tier of
+    each buyer of the previous season. Nulls stay null.
+    """
     history = materialize(features.full_history(Tables(spark, data_dir).orders, CUSTOMER, settings))
     return packed(features.customer_features(history, settings.judged_seasons, settings))
 
@@ -133,7 +187,11 @@ def customer_features(
 def retailer_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All features of past sales for each retailer and season."""
+    """All features of past sales for each retailer and season.
+
+    These are the customer features without label, favourites and size tier, counting customers in
+    place of retailers.
+    """
     history = features.full_history(Tables(spark, data_dir).orders, RETAILER, settings)
     table = features.trader_features(history, RETAILER, settings.judged_seasons, settings)
     return packed(table)
@@ -142,13 +200,21 @@ def retailer_features(
 def training_dataset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Customer features with those of their product, their retailer, the company and contacts."""
+    """Customer features with those of their product, their retailer, the company and contacts.
+
+    Product and company are described as of the previous season, and contact flags as of the row's
+    own. A missing number is 0 and a missing text '0'.
+    """
     tables = Tables(spark, data_dir)
     return datasets.training_dataset(tables.orders, tables.contacts, settings)
 
 
 def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Next season's feature rows for the current customers, laid out as the training table."""
+    """Next season's feature rows for the current customers, laid out as the training table.
+
+    By default all features, those of products, retailers and the company too, come from the lines
+    of the customers seen in the run season.
+    """
     tables = Tables(spark, data_dir)
     return datasets.scoring_dataset(tables.orders, tables.contacts, settings)
 

@@ -13,7 +13,11 @@ from resow.sources.tables import Tables
 
 
 def store_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the accepted uploads; report each upload's outcome and its lines in the store."""
+    """Store the accepted uploads; report each upload's outcome and its lines in the store.
+
+    An upload without a .csv file or a four-digit season is refused. Of the others, the latest of
+    each kind and run season is kept byte for byte, and the earlier ones count as replaced.
+    """
     tables = Tables(spark, data_dir)
     store = open_store(spark, store_dir)
     uploads.store_exports(store, _accepted(tables))
@@ -28,21 +32,33 @@ def store_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def load_order_exports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the accepted order exports into a typed table by run season, and return it."""
+    """Load the accepted order exports into a typed table by run season, and return it.
+
+    Exports are semicolon-separated UTF-8, and fields are found by their heading. Faulty lines go to
+    the quarantine; repeated lines stay.
+    """
     return _load(Tables(spark, data_dir), ORDERS, store_dir)
 
 
 def load_contact_exports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the accepted CRM exports into a typed table by run season, and return it."""
+    """Load the accepted CRM exports into a typed table by run season, and return it.
+
+    Exports are semicolon-separated Latin-1, and fields are found by their heading. The lists of
+    activities are loaded as typed, without cleaning.
+    """
     return _load(Tables(spark, data_dir), CONTACTS, store_dir)
 
 
 def quarantined_export_lines(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load all accepted exports, and list the lines that went to the quarantine and why."""
+    """Load all accepted exports, and list the lines that went to the quarantine and why.
+
+    The reason is the first of bad_header, bad_encoding, repeated_header, field_count, bad_number
+    and bad_date. A missing value is no fault.
+    """
     checked = exports.load_exports(open_store(spark, store_dir), _accepted(Tables(spark, data_dir)))
     return exports.quarantined_lines(checked).select("line_id", "upload_id", "kind", "reason")
 
@@ -50,7 +66,11 @@ def quarantined_export_lines(
 def uploaded_status_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Customers and volume by status as told by each run season's order export."""
+    """Customers and volume by status as told by each run season's order export.
+
+    Every export holds the whole history up to its day, so comparing two run seasons shows how the
+    newer one restates the past.
+    """
     totals = export_totals(load_order_exports(spark, data_dir, store_dir), settings)
     return totals.select("run_season", "season", "status", "customers", "volume")
 
@@ -58,7 +78,11 @@ def uploaded_status_counts(
 def input_quality_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many order lines and contacts the jobs would drop or misplace, by cause."""
+    """How many order lines and contacts the jobs would drop or misplace, by cause.
+
+    One row per table and check, to be read before a season's jobs are run. A row of input may fail
+    several checks.
+    """
     tables = Tables(spark, data_dir)
     raw_orders, raw_contacts = tables.read("order_lines"), tables.read("crm_contacts")
     return audit_inputs(raw_orders, raw_contacts, tables.spellings, settings)

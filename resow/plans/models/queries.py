@@ -26,7 +26,10 @@ from resow.sources.tables import Tables
 def label_correlation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The correlation of every numeric training feature with buying again."""
+    """The correlation of every numeric training feature with buying again.
+
+    It is Pearson's, over all seasons, and null for a constant feature.
+    """
     statistics = correlation.feature_statistics(_dataset(spark, data_dir, settings))
     return statistics.select("feature", "correlation")
 
@@ -41,7 +44,11 @@ def feature_correlation_matrix(
 def select_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Choose the model's columns, store their list under the run season, and return it."""
+    """Choose the model's columns, store their list under the run season, and return it.
+
+    Kept are the keys, the categories, the features most correlated with buying again, and every
+    contact flag.
+    """
     chosen = selection.select_features(_dataset(spark, data_dir, settings), settings)
     store = open_store(spark, store_dir)
     store.write("columns", settings.run_season, chosen.table(spark))
@@ -51,7 +58,11 @@ def select_features(
 def reduced_feature_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the training rows cut to the chosen columns as CSV, and return them as read back."""
+    """Store the training rows cut to the chosen columns as CSV, and return them as read back.
+
+    The header shows which columns scoring needs. Flags can differ by case alone, which column names
+    cannot, so they share one list.
+    """
     dataset = materialize(_dataset(spark, data_dir, settings))
     reduced = selection.select_features(dataset, settings).reduce(dataset)
     store = open_store(spark, store_dir)
@@ -60,19 +71,28 @@ def reduced_feature_table(
 
 
 def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The number that the model sees for each value of each categorical feature."""
+    """The number that the model sees for each value of each categorical feature.
+
+    Values are numbered from 0 in the order of their text, so month 10 comes before month 2.
+    """
     return encoding.category_codes(_dataset(spark, data_dir, settings))
 
 
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The training table with categories coded, numbers scaled and the run season held out."""
+    """The training table with categories coded, numbers scaled and the run season held out.
+
+    Each number is scaled to the range 0 to 1 over all rows, and a constant one is 0.
+    """
     return encoding.model_matrix(_dataset(spark, data_dir, settings), settings)
 
 
 def train_retention_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Run the training job, and score its stored feature table with the reloaded model."""
+    """Run the training job, and score its stored feature table with the reloaded model.
+
+    The trees learn from the seasons before the run season, whose own rows are marked 'holdout'.
+    """
     tables = Tables(spark, data_dir)
     jobs.train(tables, _model_store(tables, settings, store_dir), settings)
     model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
@@ -83,7 +103,11 @@ def train_retention_model(
 def predict_next_season(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Run the prediction job, and return what it stored: who will buy again next season."""
+    """Run the prediction job, and return what it stored: who will buy again next season.
+
+    ``prediction`` is 1 for a customer who stays. ``probability`` is that of the predicted answer,
+    so it is never below a half.
+    """
     tables = Tables(spark, data_dir)
     store = _model_store(tables, settings, store_dir)
     jobs.predict(tables, store, settings)
@@ -93,7 +117,11 @@ def predict_next_season(
 def holdout_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """How well the model does on the held-out season, overall and per region."""
+    """How well the model does on the held-out season, overall and per region.
+
+    Each row has the right and wrong predictions of both kinds, the exact AUC and the log loss; the
+    region '*' is all of them.
+    """
     model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
     held_out = rows.where(f"season = {settings.run_season}")
     return metrics.quality_by_region(model.score(held_out, ["main_region", LABEL]))
@@ -102,7 +130,11 @@ def holdout_metrics(
 def holdout_lift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """How many of the held-out season's churners each tenth of predicted risk would catch."""
+    """How many of the held-out season's churners each tenth of predicted risk would catch.
+
+    Decile 1 is the riskiest. ``lift`` is its churn rate over that of all, and ``captured`` the
+    share of all churners up to it.
+    """
     model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
     held_out = rows.where(f"season = {settings.run_season}")
     return metrics.lift_by_decile(model.score(held_out, [*KEYS, LABEL]))
@@ -119,7 +151,10 @@ def boosting_loss_curve(
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Which features and families of features drive the model."""
+    """Which features and families of features drive the model.
+
+    Importance is a feature's share of all that the trees' splits gain.
+    """
     tables = Tables(spark, data_dir)
     store = _model_store(tables, settings, store_dir)
     return metrics.feature_importance(jobs.trained_model(tables, store, settings))
@@ -128,7 +163,11 @@ def feature_importance(
 def rolling_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Retrain as of each season that has two labelled ones before it, and test on that season."""
+    """Retrain as of each season that has two labelled ones before it, and test on that season.
+
+    Features are chosen anew each time from the earlier seasons. The baseline gives everyone the
+    share of stayers in those.
+    """
     test_seasons = settings.judged_seasons[2:]
     return experiments.rolling_backtest(_dataset(spark, data_dir, settings), test_seasons, settings)
 
@@ -172,7 +211,10 @@ def season_model_store(
 def churn_call_list(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Each sales area's current customers by the volume they are expected to take away."""
+    """Each sales area's current customers by the volume they are expected to take away.
+
+    The expected loss is the run season's quantity times the predicted probability of churn.
+    """
     predictions = predict_next_season(spark, data_dir, settings, store_dir)
     return targeting.churn_call_list(Tables(spark, data_dir).orders, predictions, settings)
 
@@ -180,7 +222,11 @@ def churn_call_list(
 def volume_at_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """The customers and volume that each retailer is expected to lose next season."""
+    """The customers and volume that each retailer is expected to lose next season.
+
+    A customer's risk is the same at all their retailers, and is weighed by what they bought from
+    each in the run season.
+    """
     predictions = predict_next_season(spark, data_dir, settings, store_dir)
     return targeting.volume_at_risk(Tables(spark, data_dir).orders, predictions, settings)
 

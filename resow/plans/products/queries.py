@@ -10,26 +10,40 @@ from resow.sources.tables import Tables
 def product_lifecycle(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every product's age, peak, phase and share of volume in each season."""
+    """Every product's age, peak, phase and share of volume in each season.
+
+    ``phase`` tells whether it holds its recent level and ``vs_top_phase`` whether it is near its
+    best season so far: 1 if so, otherwise -1.
+    """
     return products.product_lifecycle(Tables(spark, data_dir).orders, settings)
 
 
 def product_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many distinct customers, retailers and outlets each product reached per season."""
+    """How many distinct customers, retailers and outlets each product reached per season.
+
+    Every product has a row for every season that occurs, with 0 where it was not sold.
+    """
     return products.product_reach(Tables(spark, data_dir).orders, settings)
 
 
 def approx_product_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimated reach of each product, per season and over all seasons."""
+    """Estimated reach of each product, per season and over all seasons.
+
+    The standard error is below 1%. Under the scope 'all', a buyer of several seasons counts once.
+    """
     return sketches.approx_product_reach(Tables(spark, data_dir).orders, settings)
 
 
 def product_top_region(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The region where each product is ordered most often, per season and overall."""
+    """The region where each product is ordered most often, per season and overall.
+
+    Lines decide, not quantities, and a tie goes to the first name. A season without sales has the
+    empty string.
+    """
     return products.product_top_place(Tables(spark, data_dir).orders, "region", settings)
 
 
@@ -50,12 +64,20 @@ def season_top_region(
 def churn_by_product_phase(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whether customers leave more often when their main product is old or in decline."""
+    """Whether customers leave more often when their main product is old or in decline.
+
+    One row per season, age and phases of the product that each customer bought most of in the
+    season before.
+    """
     return products.churn_by_product_phase(Tables(spark, data_dir).orders, settings)
 
 
 def product_succession(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which newer product takes over each product's buyers, and where that line ends."""
+    """Which newer product takes over each product's buyers, and where that line ends.
+
+    The successor is the later-launched product that most customers bought in the season they gave
+    this one up; ``hops`` counts the steps to the last successor.
+    """
     return succession.product_succession(Tables(spark, data_dir).orders, settings)

@@ -8,7 +8,11 @@ from resow.sources.tables import Tables
 
 
 def customer_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every customer in every season as new, retained, regained or churned."""
+    """Every customer in every season as new, retained, regained or churned.
+
+    There is a row when the customer bought in the season or the one before, with the quantity of
+    both. The first season of the books has none, as it cannot tell who is new.
+    """
     return status.statuses(_volumes(spark, data_dir, settings), settings.seasons)
 
 
@@ -18,14 +22,22 @@ def status_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def company_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The company's retention figures per season, with their growth and the churn ratios."""
+    """The company's retention figures per season, with their growth and the churn ratios.
+
+    Each status has its customers and the sum, mean, most and least of their volume; all are null if
+    nobody has it. Churn is weighed by the previous season's volume.
+    """
     return status.company_kpis(_volumes(spark, data_dir, settings), settings)
 
 
 def product_group_status_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Customers and volume by status for every product group."""
+    """Customers and volume by status for every product group.
+
+    Each group is judged on its own purchases, so a customer can be retained in one and lost in
+    another.
+    """
     totals = status.product_group_totals(Tables(spark, data_dir).orders, settings)
     return totals.select("product_group", "season", "status", "customers", "volume")
 
@@ -33,47 +45,74 @@ def product_group_status_counts(
 def cohort_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The retention triangle: how many of each starting season's customers buy in later ones."""
+    """The retention triangle: how many of each starting season's customers buy in later ones.
+
+    ``active`` counts those who buy in the season, and ``unbroken`` those who have not missed one
+    since they began.
+    """
     return retention.cohort_retention(_volumes(spark, data_dir, settings), settings)
 
 
 def volume_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each season's change in volume, by new, regained, growing, shrinking and lost customers."""
+    """Each season's change in volume, by new, regained, growing, shrinking and lost customers.
+
+    The previous volume, plus new, regained and expansion, minus contraction and churn, is the
+    season's volume.
+    """
     return retention.volume_bridge(_volumes(spark, data_dir, settings), settings)
 
 
 def status_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How customers move between the statuses from one season to the next."""
+    """How customers move between the statuses from one season to the next.
+
+    A customer who stays away after churning is 'lapsed'. The shares of a season and ``from_status``
+    add up to 1.
+    """
     return retention.status_transitions(_volumes(spark, data_dir, settings), settings)
 
 
 def customer_base_projection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The customers expected in each status over the next ten seasons."""
+    """The customers expected in each status over the next ten seasons.
+
+    Customers keep moving at the rates observed so far, and as many new ones come each season as in
+    the run season.
+    """
     return retention.project_customer_base(_volumes(spark, data_dir, settings), settings)
 
 
 def retailer_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many of each retailer's customers stayed, went to another retailer or stopped."""
+    """How many of each retailer's customers stayed, went to another retailer or stopped.
+
+    One row per retailer and season, about the buyers of the season before. A customer of several
+    retailers counts for each.
+    """
     return retention.retailer_retention(Tables(spark, data_dir).orders, settings)
 
 
 def approx_retailer_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimated distinct customers of each retailer, per season and to date."""
+    """Estimated distinct customers of each retailer, per season and to date.
+
+    The standard error is below 1%, and the counts of lines are exact.
+    """
     return sketches.approx_retailer_customers(Tables(spark, data_dir).orders, settings)
 
 
 def win_back_targets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each sales area's lost customers by past volume, with their last contact."""
+    """Each sales area's lost customers by past volume, with their last contact.
+
+    A customer is lost if they bought at some time in the books but not in the run season. They
+    belong to the area of their latest order.
+    """
     tables = Tables(spark, data_dir)
     return targeting.win_back_targets(tables.orders, tables.contacts, settings)
 

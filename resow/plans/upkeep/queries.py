@@ -34,7 +34,10 @@ def run_season_jobs(
 def replace_season(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Store customer totals as known at the end of March, then replace the run season alone."""
+    """Store customer totals as known at the end of March, then replace the run season alone.
+
+    ``load_no`` tells which of the two loads wrote a row.
+    """
     orders = Tables(spark, data_dir).orders
     store = open_store(spark, store_dir)
     by_end_of_march = orders.where(F.col("order_date") <= date(settings.run_season, 3, 31))
@@ -45,7 +48,11 @@ def replace_season(
 def season_rollover(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the customer ledger as of the previous season, then close the run season into it."""
+    """Store the customer ledger as of the previous season, then close the run season into it.
+
+    Closing reads the run season's lines only, and gives the same ledger as a rebuild from all of
+    them.
+    """
     orders = Tables(spark, data_dir).orders
     store = open_store(spark, store_dir)
     open_ledger(store, orders, settings.as_of(settings.run_season - 1))

@@ -16,7 +16,11 @@ from resow.streaming import live
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the accepted uploads' lines, and count where each upload's lines went."""
+    """Ingest the accepted uploads' lines, and count where each upload's lines went.
+
+    Good lines go to the typed tables and faulty ones to the quarantine, by the same rules as in a
+    bulk load.
+    """
     tables = ArrivingTables(spark, data_dir)
     exports = accepted_exports(tables.uploads, tables.upload_lines)
     ingest = live.ExportIngest(exports, open_store(spark, store_dir).root / "live_exports")
@@ -26,7 +30,10 @@ def stream_export_ingest(
 def stream_retailer_totals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """Each retailer's monthly orders and returns."""
+    """Each retailer's monthly orders and returns.
+
+    Returns are given as a positive quantity, and cancelled lines count among the lines.
+    """
     folder = open_store(spark, store_dir).root / "live_retailer_totals"
     return live.retailer_totals(ArrivingTables(spark, data_dir).orders, folder, settings).catch_up()
 
@@ -60,7 +67,10 @@ def stream_monthly_activity(
 def stream_market_penetration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """The share of each sales area's farms that have ordered in each season."""
+    """The share of each sales area's farms that have ordered in each season.
+
+    Buyers are counted exactly. The share is null for an area that the market sheet lacks.
+    """
     tables = ArrivingTables(spark, data_dir)
     folder = open_store(spark, store_dir).root / "live_market_penetration"
     return live.market_penetration(tables.orders, tables.market, folder, settings).catch_up()
@@ -69,7 +79,11 @@ def stream_market_penetration(
 def stream_contact_follow_up(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
-    """The contacts that an order followed in the same season."""
+    """The contacts that an order followed in the same season.
+
+    One row per customer and day of contact, with the next order date and all that was bought after
+    that day.
+    """
     tables = ArrivingTables(spark, data_dir)
     folder = open_store(spark, store_dir).root / "live_contact_follow_up"
     return live.contact_follow_up(tables.orders, tables.contacts, folder, settings).catch_up()
