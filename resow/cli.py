@@ -12,12 +12,12 @@ from resow import jobs
 from resow.config import Settings
 from resow.plans import catalog
 from resow.session import start_session
-from resow.sources.exact_csv import csv_writer
 from resow.sources.exports import checked_lines, readable_quarantine
 from resow.sources.inbox import UPLOAD_KINDS, UploadedTables, upload_file
 from resow.sources.schemas import EXPORT_KINDS
-from resow.sources.store import NotStored, Store
 from resow.sources.tables import Tables
+from resow.storage.exact_csv import csv_writer
+from resow.storage.store import NotStored, Store
 from resow.upkeep import update_ledger
 
 SHOWN_ROWS = 100

@@ -16,9 +16,9 @@ from resow.operators.datasets import scoring_dataset, training_dataset
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
-from resow.sources.scratch import materialize
-from resow.sources.store import Store
 from resow.sources.tables import small_table
+from resow.storage.scratch import materialize
+from resow.storage.store import Store
 
 FEATURES, MODEL, PREDICTIONS, REPORT = "features", "model", "predictions", "report"
 

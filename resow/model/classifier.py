@@ -14,8 +14,8 @@ from resow.model.encoding import VECTOR, Codes, Encoding
 from resow.model.selection import Selection, select_features
 from resow.operators.packing import KEYS, LABEL
 from resow.session import side_by_side
-from resow.sources.files import Folder
-from resow.sources.scratch import materialize
+from resow.storage.files import Folder
+from resow.storage.scratch import materialize
 
 PROBABILITY = "stay_probability"
 # What a model without any example to learn from says about everyone.

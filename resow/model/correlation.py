@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from resow.functions.sql import array_of, doubles, named, text_literal
 from resow.operators.packing import LABEL, MEASURES, measure_array, measure_names
-from resow.sources.scratch import materialize
 from resow.sources.tables import small_table
+from resow.storage.scratch import materialize
 
 # The numeric columns of a training table that are not among its measures.
 OTHER_NUMBERS = ("season", LABEL, "size_tier", "fav_month")

@@ -25,8 +25,8 @@ from resow.operators.packing import (
 from resow.scaling.lookup import Lookup, total_bytes
 from resow.scaling.ordering import numbered
 from resow.session import side_by_side
-from resow.sources.files import Folder
-from resow.sources.scratch import materialize
+from resow.storage.files import Folder
+from resow.storage.scratch import materialize
 
 VECTOR = "inputs"
 # The code of a category that the encoding has never seen.

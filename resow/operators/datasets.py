@@ -30,7 +30,7 @@ from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
 from resow.scaling.lookup import Lookup
 from resow.session import side_by_side
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
 # The columns of an order line that any feature reads.

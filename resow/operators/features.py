@@ -19,7 +19,7 @@ from resow.operators.packing import LABEL
 from resow.operators.profiles import FAVOURITES, PLACES, described_lines, season_profile
 from resow.scaling.grouping import sorted_aggregate, summarize_by
 from resow.scaling.quantiles import exact_quantiles
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 
 class Trader(NamedTuple):

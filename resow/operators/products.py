@@ -9,7 +9,7 @@ from resow.operators.lines import having, in_seasons, purchases, sales
 from resow.operators.profiles import ITEMS, described_lines, season_profile
 from resow.operators.seasons import on_season_grid, season_volumes
 from resow.scaling.grouping import summarize_by
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 # Whom a product can reach, and the column that tells them apart.
 AUDIENCES = {"customers": "customer_id", "retailers": "retailer_id", "outlets": "outlet_id"}

@@ -9,7 +9,7 @@ from resow.operators.lines import having, purchases
 from resow.operators.seasons import season_volumes, with_blank_seasons
 from resow.operators.status import LAPSED, STATUSES, life_seasons, statuses
 from resow.scaling.lookup import Lookup
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 
 def cohort_retention(volumes: DataFrame, settings: Settings) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resow.functions.sql import array_of, named
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 
 def season_volumes(lines: DataFrame, by: Sequence[str], seasons: Sequence[int]) -> DataFrame:

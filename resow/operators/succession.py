@@ -6,7 +6,7 @@ from resow.config import Settings
 from resow.functions.sql import named
 from resow.operators.lines import having, purchases
 from resow.scaling.lookup import Lookup
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 # A customer's products are compared in blocks of about this many, each block in its own task.
 PRODUCTS_PER_BLOCK = 128

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from resow import jobs
 from resow.config import DEFAULTS, Settings
 from resow.operators import campaigns, report, territories
-from resow.sources.store import open_store
 from resow.sources.tables import Tables
+from resow.storage.store import open_store
 
 
 def market_size_by_territory(

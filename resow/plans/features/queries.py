@@ -15,8 +15,8 @@ from resow.operators import datasets, features, lines, profiles, seasons, sketch
 from resow.operators.features import CUSTOMER, RETAILER, Trader
 from resow.operators.packing import LABEL, packed
 from resow.sources.schemas import ORDERS
-from resow.sources.scratch import materialize
 from resow.sources.tables import Tables
+from resow.storage.scratch import materialize
 
 
 def season_axis(spark: SparkSession, data_dir: str) -> DataFrame:

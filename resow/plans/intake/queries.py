@@ -8,8 +8,8 @@ from resow.operators.quality import audit_inputs
 from resow.operators.status import export_totals
 from resow.sources import exports, uploads
 from resow.sources.schemas import CONTACTS, ORDERS, ExportKind
-from resow.sources.store import open_store
 from resow.sources.tables import Tables
+from resow.storage.store import open_store
 
 
 def store_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

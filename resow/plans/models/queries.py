@@ -18,9 +18,9 @@ from resow.operators import targeting
 from resow.operators.datasets import scoring_dataset, training_dataset
 from resow.operators.packing import KEYS, LABEL
 from resow.session import side_by_side
-from resow.sources.scratch import materialize, scratch_dir
-from resow.sources.store import Store, open_store
 from resow.sources.tables import Tables
+from resow.storage.scratch import materialize, scratch_dir
+from resow.storage.store import Store, open_store
 
 
 def label_correlation(

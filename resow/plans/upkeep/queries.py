@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from resow import jobs
 from resow.config import DEFAULTS, Settings
 from resow.session import side_by_side
-from resow.sources.scratch import new_scratch_dir
-from resow.sources.store import Store, open_store
 from resow.sources.tables import Tables
+from resow.storage.scratch import new_scratch_dir
+from resow.storage.store import Store, open_store
 from resow.upkeep import close_season, load_totals, open_ledger
 
 

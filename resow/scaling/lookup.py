@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
 from resow.scaling.hot_keys import HotKeys
-from resow.sources.files import file_size
-from resow.sources.scratch import materialize
+from resow.storage.files import file_size
+from resow.storage.scratch import materialize
 
 # The session setting that bounds, in bytes of memory, the tables that are broadcast.
 BROADCAST_SETTING = "spark.resow.broadcastBytes"

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resow.sources.scratch import materialize
+from resow.storage.scratch import materialize
 
 
 def running_totals(

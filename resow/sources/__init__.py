@@ -1 +1 @@
-"""Reading inputs and storing outputs."""
+"""The inputs: their schemas, the tables, and uploaded export files."""

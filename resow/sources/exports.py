@@ -14,8 +14,8 @@ from resow.functions.fields import pick_fields, split_fields
 from resow.functions.sql import array_of, named, text_literal
 from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import EXPORT_KINDS, ExportKind, Field
-from resow.sources.store import PartitionedTable, Store
 from resow.sources.uploads import YEAR, Exports
+from resow.storage.store import PartitionedTable, Store
 
 KINDS = tuple(EXPORT_KINDS.values())
 # The loaded fields of all kinds. Those that a kind lacks are null on its lines.

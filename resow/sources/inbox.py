@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from resow.sources.exports import checked_lines, load_exports, typed_lines, verdict_counts
 from resow.sources.schemas import CONTACTS, EXPORT_KINDS, ORDERS, TABLE_SCHEMAS, ExportKind
-from resow.sources.store import NotStored, Store
 from resow.sources.tables import read_sheet, small_table
 from resow.sources.uploads import next_upload_id, read_export_file, store_exports, stored_exports
+from resow.storage.store import NotStored, Store
 
 SHEETS = ("market_size", "state_spellings")
 UPLOAD_KINDS = (*EXPORT_KINDS, *SHEETS)

@@ -9,8 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from resow.functions.dates import parse_date
-from resow.sources.files import Folder
 from resow.sources.schemas import TABLE_SCHEMAS
+from resow.storage.files import Folder
 
 
 class Tables:
@@ -69,10 +69,12 @@ class ArrivingTables(Tables):
         self.batch_bytes = batch_bytes
 
     def read_growing(self, name: str) -> DataFrame:
-        # The stream reader takes only a folder or a glob; the braces let a single file pass too.
-        pattern = (self.folder / f"{{{name}.parquet}}").path
+        table = self.folder / f"{name}.parquet"
+        if not table.is_folder():
+            # The stream reader takes only a folder or a glob; braces make a glob of one file.
+            table = self.folder / f"{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(table.path)
 
 
 def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import ExportKind
-from resow.sources.store import PartitionedTable, Store
 from resow.sources.tables import small_table
+from resow.storage.store import PartitionedTable, Store
 
 CSV_NAME = r"(?i)\.csv\z"
 YEAR = r"\A[0-9]{4}\z"

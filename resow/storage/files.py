@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_folder(self) -> bool:
+        """False if the path is a file or does not exist."""
+        system, path = _locate(self.spark, self.path)
+        return system.isDirectory(path)
+
     def create(self) -> None:
         system, path = _locate(self.spark, self.path)
         system.mkdirs(path)

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from resow.sources.exact_csv import csv_writer, read_csv
-from resow.sources.files import Folder
-from resow.sources.scratch import new_scratch_dir
+from resow.storage.exact_csv import csv_writer, read_csv
+from resow.storage.files import Folder
+from resow.storage.scratch import new_scratch_dir
 
 COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"

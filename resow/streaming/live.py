@@ -12,8 +12,8 @@ from resow.operators.contacts import customer_contacts, per_token
 from resow.operators.lines import customer_sales, having, in_focus, placed_orders
 from resow.operators.status import customer_volumes, statuses
 from resow.sources.exports import check_lines
-from resow.sources.files import Folder
 from resow.sources.uploads import Exports
+from resow.storage.files import Folder
 from resow.streaming.sinks import KeyedTable, LiveTable
 
 

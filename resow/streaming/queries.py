@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow.config import DEFAULTS, Settings
 from resow.sources.exports import verdict_counts
-from resow.sources.store import open_store
 from resow.sources.tables import ArrivingTables
 from resow.sources.uploads import accepted_exports
+from resow.storage.store import open_store
 from resow.streaming import live
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.operators.ledger import customer_ledger, customer_season_totals, roll_ledger
-from resow.sources.store import Store
+from resow.storage.store import Store
 
 TOTALS, LEDGER = "customer_totals", "customer_ledger"
 

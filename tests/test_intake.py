@@ -8,8 +8,8 @@ from resow.plans.intake import queries
 from resow.sources.exports import checked_lines, quarantined_lines
 from resow.sources.inbox import UploadedTables, upload_file
 from resow.sources.schemas import CONTACTS, ORDERS, Field
-from resow.sources.store import NotStored, Store
 from resow.sources.uploads import stored_exports
+from resow.storage.store import NotStored, Store
 from tests.compare import assert_same_rows, column_by_key, rows_of
 from tests.rows import contact, export_line, header_line, numbered_lines, order, upload
 

@@ -11,8 +11,8 @@ from resow.plans.catalog import QUERIES
 from resow.plans.statements import statement
 from resow.plans.upkeep.queries import run_season_jobs
 from resow.sources.schemas import CONTACTS, ORDERS
-from resow.sources.store import Store
 from resow.sources.tables import Tables
+from resow.storage.store import Store
 from tests.compare import assert_same_rows, sql_rows
 from tests.rows import contact, export_line, header_line, orders_from
 

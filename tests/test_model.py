@@ -17,9 +17,9 @@ from resow.plans.catalog import QUERIES
 from resow.plans.features.queries import scoring_dataset, training_dataset
 from resow.plans.models import queries
 from resow.plans.statements import has_statement, statement
-from resow.sources.scratch import materialize
-from resow.sources.store import NotStored, Store
 from resow.sources.tables import small_table
+from resow.storage.scratch import materialize
+from resow.storage.store import NotStored, Store
 from tests.compare import assert_same_rows, by_key, column_by_key, rows_of, sql_rows
 from tests.rows import contact, order, orders_from
 

@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 
 from resow import DEFAULTS
 from resow.operators.ledger import customer_ledger
-from resow.sources.scratch import materialize, new_scratch_dir, scratch_dir
-from resow.sources.store import NotStored, Store
 from resow.sources.tables import Tables, small_table
+from resow.storage.scratch import materialize, new_scratch_dir, scratch_dir
+from resow.storage.store import NotStored, Store
 from resow.upkeep import close_season, load_totals, open_ledger
 from tests.compare import assert_same_rows, rows_of
 

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from resow import DEFAULTS
 from resow.plans.catalog import QUERIES
 from resow.plans.statements import statement
-from resow.sources.files import Folder
-from resow.sources.tables import ArrivingTables, small_table
+from resow.sources.tables import ArrivingTables, Tables, small_table
+from resow.storage.files import Folder
 from resow.streaming import live, queries
 from resow.streaming.sinks import KeyedTable
 from tests.compare import assert_same_rows, column_by_key, sql_rows
@@ -43,6 +43,13 @@ def test_shuffled_arrival_with_restarts_and_a_replayed_batch(spark, tables, tmp_
             forget_last_commit(tmp_path)
 
 
+def test_a_table_that_is_partitioned_by_season_can_be_followed(spark, small_dir, tmp_path):
+    lines = Tables(spark, small_dir).read("order_lines")
+    lines.write.partitionBy("season").parquet(str(tmp_path / "order_lines.parquet"))
+    expected = sql_rows(statement("stream_customer_status"), small_dir)
+    assert_same_rows(queries.stream_customer_status(spark, str(tmp_path)), expected)
+
+
 def test_late_lines_revise_earlier_verdicts(spark, tables, tmp_path):
     data_dir = tables(order_lines=[order("NE1", 2017), order("NE1", 2019)])
 
