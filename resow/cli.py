@@ -54,6 +54,10 @@ def _show_quarantine(arguments: argparse.Namespace) -> None:
     _deliver(readable_quarantine(checked), csv_dir=arguments.to)
 
 
+def _save_tables(arguments: argparse.Namespace) -> None:
+    UploadedTables(_store(arguments), arguments.season).save_as_tables(arguments.to)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     settings, store = _settings(arguments), _store(arguments)
     jobs.run(arguments.action, arguments.season, _inputs(arguments, store), store, settings)
@@ -148,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     quarantine = add("quarantine", _show_quarantine, purpose, seasonal, ["to", "master"])
     quarantine.add_argument("kind", choices=EXPORT_KINDS)
 
+    purpose = "Write the run season's uploaded files as a folder of tables for the queries."
+    add("tables", _save_tables, purpose, [*seasonal, "to"], ["master"])
+
     for action, job in jobs.ACTIONS.items():
         add(action, _run_job, job.__doc__, seasonal, ["tables", "settings", "master"])
 

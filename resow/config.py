@@ -1,7 +1,9 @@
 """The business rules that every job takes as one argument."""
 
 import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import Any
 
 # Stands for a missing territory or category in tables that hold no nulls.
 UNKNOWN = "0"
@@ -86,16 +88,20 @@ class Settings:
             raise ValueError("features compare two earlier seasons, so lags must be at least 2")
 
     @classmethod
-    def from_toml(cls, path: str, **overrides) -> "Settings":
-        """The defaults, changed by a file's top-level keys and its ``[boosting]`` table."""
-        with open(path, "rb") as file:
-            values = tomllib.load(file) | overrides
+    def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
+        """The defaults, changed by plain values as they come from TOML or JSON."""
         try:
-            values["boosting"] = Boosting(**values.get("boosting", {}))
-            values["campaigns"] = tuple(values.get("campaigns", cls.campaigns))
-            return cls(**values)
+            boosting = Boosting(**values.get("boosting", {}))
+            campaigns = tuple(values.get("campaigns", cls.campaigns))
+            return cls(**{**values, "boosting": boosting, "campaigns": campaigns})
         except TypeError as mistake:
-            raise ValueError(f"{path}: {mistake}") from mistake
+            raise ValueError(f"wrong settings: {mistake}") from mistake
+
+    @classmethod
+    def from_toml(cls, path: str, **overrides: Any) -> "Settings":
+        """The defaults, changed by a file's top-level keys and its ``[boosting]`` table."""
+        with open(path, "rb") as file:
+            return cls.from_dict(tomllib.load(file) | overrides)
 
     @property
     def seasons(self) -> range:

@@ -17,6 +17,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def date_text(date: str) -> Column:
+    """The date in a column as text that ``parse_date`` reads."""
+    return F.date_format(date, "dd.MM.yyyy")
+
+
 def season_of(date: str, settings: Settings) -> Column:
     """The season that the date in a column falls in."""
     rolled_over = f"month({date}) >= {settings.season_start_month}"

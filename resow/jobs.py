@@ -4,6 +4,7 @@ import logging
 import re
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -52,7 +53,13 @@ def train(inputs: Inputs, store: Store, settings: Settings) -> None:
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store, under the next season, whether each current customer will buy in it."""
     model = trained_model(inputs, store, settings)
-    customers = scoring_dataset(inputs.orders, inputs.contacts, settings)
+    # Features must mean what they meant in training, whatever the settings say by now.
+    as_trained = replace(
+        model.settings,
+        run_season=settings.run_season,
+        score_in_full_context=settings.score_in_full_context,
+    )
+    customers = scoring_dataset(inputs.orders, inputs.contacts, as_trained)
     store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
 
 

@@ -1,8 +1,9 @@
 """Gradient-boosted trees that tell how likely a customer is to buy again."""
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -27,8 +28,10 @@ MAX_TASK_ROWS = 500_000
 
 @dataclass(frozen=True)
 class RetentionModel:
-    """Fitted trees together with the encoding of their inputs."""
+    """Fitted trees together with the definitions and the encoding of their inputs."""
 
+    # The settings by which the training rows were built, and by which any others must be.
+    settings: Settings
     encoding: Encoding
     # None if there was no example to learn from.
     trees: GBTClassificationModel | None
@@ -46,6 +49,7 @@ class RetentionModel:
         )
 
     def save(self, folder: Folder) -> None:
+        folder.write_text("settings.json", json.dumps(asdict(self.settings), indent=2))
         self.encoding.save(folder)
         if self.trees is not None:
             self.trees.write().session(folder.spark).save((folder / "trees").path)
@@ -56,13 +60,15 @@ class RetentionModel:
             reader = GBTClassificationModel.read().session(folder.spark)
             return reader.load((folder / "trees").path) if folder.matches("trees") else None
 
-        return cls(*side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees))
+        settings = Settings.from_dict(json.loads(folder.read_text("settings.json")))
+        return cls(settings, *side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """A training table made ready, from which any number of models can be fitted."""
 
+    settings: Settings
     selection: Selection
     encoding: Encoding
     # The label and input vector of the rows to learn from.
@@ -91,7 +97,7 @@ class TrainingSet:
         # Split points are drawn from a seeded sample, so a fixed order gives the same trees again.
         spread = encoding.vectors(rows, [*KEYS, LABEL]).repartition(tasks, *KEYS)
         examples = materialize(spread.sortWithinPartitions(*KEYS).select(LABEL, VECTOR))
-        return cls(selection, encoding, examples, count)
+        return cls(settings, selection, encoding, examples, count)
 
     def fit(self, boosting: Boosting) -> RetentionModel:
         classifier = GBTClassifier(
@@ -107,7 +113,7 @@ class TrainingSet:
             seed=boosting.seed,
         )
         trees = classifier.fit(self.examples) if self.example_count else None
-        return RetentionModel(self.encoding, trees)
+        return RetentionModel(replace(self.settings, boosting=boosting), self.encoding, trees)
 
 
 def with_probability(vectors: DataFrame, trees: GBTClassificationModel | None) -> DataFrame:

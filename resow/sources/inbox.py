@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from resow.functions.dates import date_text
 from resow.sources.exports import checked_lines, load_exports, typed_lines, verdict_counts
 from resow.sources.schemas import CONTACTS, EXPORT_KINDS, ORDERS, TABLE_SCHEMAS, ExportKind
 from resow.sources.tables import read_sheet, small_table
@@ -13,24 +14,31 @@ from resow.storage.store import NotStored, Store
 SHEETS = ("market_size", "state_spellings")
 UPLOAD_KINDS = (*EXPORT_KINDS, *SHEETS)
 
-# The name used for each German state, and the other spellings of it that occur in exports.
+# The spellings of German states that occur in exports, and the name to use for each.
 # They apply until a sheet of spellings is uploaded.
-GERMAN_STATES = {
-    "Baden-Wuerttemberg": ("Baden Wuerttemberg", "Baden-Württemberg"),
-    "Bayern": (),
-    "Brandenburg": (),
-    "Bremen": (),
-    "Hamburg": (),
-    "Hessen": (),
-    "Mecklemburg-Vorpommern": ("Mecklemburg - Vorpommern", "Mecklenburg-Vorpommern"),
-    "Niedersachsen": (),
-    "Nordrhein-Westfalen": ("Nordrhein Westfalen",),
-    "Rheinland-Pfalz": ("Rheinland Pfalz",),
-    "Saarland": (),
-    "Sachsen": (),
-    "Sachsen-Anhalt": ("Sachsen - Anhalt",),
-    "Schleswig-Holstein": ("Schleswig Holstein",),
-    "Thueringen": ("Thüringen",),
+STATE_SPELLINGS = {
+    "Baden Wuerttemberg": "Baden-Wuerttemberg",
+    "Baden-Württemberg": "Baden-Wuerttemberg",
+    "Bayern": "Bayern",
+    "Brandenburg": "Brandenburg",
+    "Bremen": "Bremen",
+    "Hamburg": "Hamburg",
+    "Hessen": "Hessen",
+    "Mecklemburg - Vorpommern": "Mecklemburg-Vorpommern",
+    "Mecklenburg-Vorpommern": "Mecklemburg-Vorpommern",
+    "Niedersachsen": "Niedersachsen",
+    "Nordrhein Westfalen": "Nordrhein-Westfalen",
+    "Nordrhein-Westfalen": "Nordrhein-Westfalen",
+    "Rheinland Pfalz": "Rheinland-Pfalz",
+    "Rheinland-Pfalz": "Rheinland-Pfalz",
+    "Saarland": "Saarland",
+    "Sachsen": "Sachsen",
+    "Sachsen - Anhalt": "Sachsen-Anhalt",
+    "Sachsen-Anhalt": "Sachsen-Anhalt",
+    "Schleswig Holstein": "Schleswig-Holstein",
+    "Schleswig-Holstein": "Schleswig-Holstein",
+    "Thueringen": "Thueringen",
+    "Thüringen": "Thueringen",
 }
 
 
@@ -75,8 +83,19 @@ class UploadedTables:
         try:
             return self._sheet("state_spellings")
         except NotStored:
-            rows = [(s, state) for state, others in GERMAN_STATES.items() for s in (state, *others)]
-            return small_table(self.store.spark, rows, TABLE_SCHEMAS["state_spellings"])
+            schema = TABLE_SCHEMAS["state_spellings"]
+            return small_table(self.store.spark, STATE_SPELLINGS.items(), schema)
+
+    def save_as_tables(self, data_dir: str) -> None:
+        """Write the files as a new folder of tables, on which every query can be run."""
+        tables = {
+            "order_lines": self.orders.withColumn("order_date", date_text("order_date")),
+            "crm_contacts": self.contacts.withColumn("activity_date", date_text("activity_date")),
+            "market_size": self.market,
+            "state_spellings": self.spellings,
+        }
+        for name, rows in tables.items():
+            rows.write.parquet(f"{data_dir}/{name}.parquet")
 
     def _export(self, kind: ExportKind) -> DataFrame:
         checked = checked_lines(self.store, kind, self.run_season)

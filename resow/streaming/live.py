@@ -27,7 +27,8 @@ def customer_status(orders: DataFrame, folder: Folder, settings: Settings) -> Li
     def judged(volumes: DataFrame) -> DataFrame:
         return statuses(volumes, settings.seasons).drop("previous_qty")
 
-    return LiveTable(customer_volumes(orders, settings), folder, ["customer_id", "season"], judged)
+    rules = _rules(settings, "focus_group", "first_season", "run_season")
+    return LiveTable(customer_volumes(orders, settings), folder, CUSTOMER_SEASON, rules, judged)
 
 
 def latest_territory(
@@ -35,7 +36,8 @@ def latest_territory(
 ) -> LiveTable:
     """Each customer's territory by their latest order date, whenever that order arrived."""
     lines = territories.with_canonical_states(placed_orders(orders, settings), spellings)
-    return LiveTable(territories.latest_territory(lines), folder, ["customer_id"])
+    rules = _rules(settings, "focus_group")
+    return LiveTable(territories.latest_territory(lines), folder, ["customer_id"], rules)
 
 
 def retailer_totals(orders: DataFrame, folder: Folder, settings: Settings) -> LiveTable:
@@ -53,7 +55,7 @@ def retailer_totals(orders: DataFrame, folder: Folder, settings: Settings) -> Li
             )
         )
     )
-    return LiveTable(totals, folder, key)
+    return LiveTable(totals, folder, key, _rules(settings, "focus_group"))
 
 
 def monthly_activity(contacts: DataFrame, folder: Folder, settings: Settings) -> LiveTable:
@@ -63,7 +65,8 @@ def monthly_activity(contacts: DataFrame, folder: Folder, settings: Settings) ->
         .groupBy(F.trunc("activity_date", "month").alias("month_start"), "token", "season")
         .agg(*named(contacts="count(*)"))
     )
-    return LiveTable(counts, folder, ["month_start", "token"])
+    rules = _rules(settings, "customer_prefix", "season_start_month")
+    return LiveTable(counts, folder, ["month_start", "token"], rules)
 
 
 def market_penetration(
@@ -92,7 +95,7 @@ def market_penetration(
             *key, "buyers", "total_farms", "try_divide(buyers, total_farms) AS penetration"
         )
 
-    return LiveTable(buyers, folder, key, against_market)
+    return LiveTable(buyers, folder, key, _rules(settings, "focus_group"), against_market)
 
 
 def contact_follow_up(
@@ -110,7 +113,8 @@ def contact_follow_up(
         return attribution.follow_ups(calendar.read_changed(CUSTOMER_SEASON))
 
     days = attribution.customer_days(orders, contacts, settings)
-    return LiveTable(days, folder, ["customer_id", "activity_date"], matched)
+    rules = _rules(settings, "focus_group", "customer_prefix", "season_start_month")
+    return LiveTable(days, folder, ["customer_id", "activity_date"], rules, matched)
 
 
 class ExportIngest:
@@ -136,3 +140,7 @@ class ExportIngest:
         """Take in all that has arrived, stop, and return every line checked so far."""
         self.start(availableNow=True).awaitTermination()
         return self.rows.spark.read.schema(self.checked.schema).parquet(self.rows.path)
+
+
+def _rules(settings: Settings, *names: str) -> dict[str, str | int]:
+    return {name: getattr(settings, name) for name in names}

@@ -1,6 +1,7 @@
 """The season's jobs from end to end, as a user runs them from the command line."""
 
 import csv
+from dataclasses import replace
 
 import pytest
 
@@ -40,6 +41,17 @@ def test_predicting_trains_only_if_no_model_is_stored(spark, small_dir, tmp_path
     assert len(folders) == 1 and store.seasons(jobs.PREDICTIONS) == [2019]
 
 
+def test_a_model_is_fed_the_features_that_it_was_trained_on(spark, small_dir, tmp_path):
+    store, tables = Store(spark, str(tmp_path)), Tables(spark, small_dir)
+    unusual = replace(FEW_TREES, lags=3, recent_streaks=True, activity_lag=1)
+    predictions = []
+    for settings in (unusual, FEW_TREES):
+        jobs.predict(tables, store, settings)
+        predictions.append(sorted(jobs.read_predictions(store, 2020).collect()))
+    assert predictions[0] == predictions[1]
+    assert jobs.read_model(store, 2019).settings == unusual
+
+
 def test_training_that_stops_halfway_shows_neither_output(spark, small_dir, tmp_path, monkeypatch):
     def stop(model: RetentionModel, folder) -> None:
         model.encoding.save(folder)
@@ -96,6 +108,12 @@ def test_from_uploaded_files_to_fetched_results(spark, tables, tmp_path, capsys)
     shares = {row["period"]: row["value"] for row in report if row["series"] == "penetration"}
     assert shares == {"2015": "0.3", "2016": "0.2"}
 
+    assert resow("tables", "--to", tmp_path / "tables") == 0
+    given = Tables(spark, tables(order_lines=orders, crm_contacts=contacts))
+    written = Tables(spark, str(tmp_path / "tables"))
+    assert_same_rows(written.orders, given.orders)
+    assert_same_rows(written.contacts, given.contacts)
+
     assert resow("fetch", "report", season=2015) == 1
     assert resow("upload", "transactions", tmp_path / "settings.toml") == 1
     assert resow("upload", "transactions", tmp_path / "absent.csv") == 1

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from resow import DEFAULTS
+from resow import DEFAULTS, Settings
 from resow.plans.catalog import QUERIES
 from resow.plans.statements import statement
 from resow.sources.tables import ArrivingTables, Tables, small_table
@@ -92,6 +92,13 @@ def test_a_batch_that_fails_while_it_is_written_is_taken_up_again(spark, tables,
     assert totals().catch_up().first().lines == 3
 
 
+def test_a_live_table_is_not_resumed_over_other_books(spark, small_dir, tmp_path):
+    queries.stream_customer_status(spark, small_dir, DEFAULTS, str(tmp_path))
+    shifted = Settings(first_season=2014, run_season=2020)
+    with pytest.raises(ValueError, match="first_season"):
+        queries.stream_customer_status(spark, small_dir, shifted, str(tmp_path))
+
+
 def test_a_keyed_table_keeps_the_last_write_through_compaction(spark, tmp_path):
     table = KeyedTable(Folder(spark, tmp_path), ["key"], compact_after=3)
     expected = {}
