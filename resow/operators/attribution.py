@@ -1,5 +1,7 @@
 """Contacts set against orders: what came first, and what followed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,31 +10,29 @@ from resow.functions.sql import named, stack
 from resow.functions.text import activity_tokens
 from resow.operators.campaigns import campaign_columns, campaign_contacts
 from resow.operators.contacts import customer_contacts, per_token
-from resow.operators.lines import customer_sales, having, in_seasons
+from resow.operators.lines import customer_sales, having, in_seasons, with_known
 from resow.operators.seasons import with_blank_seasons
 from resow.operators.status import customer_volumes, life_seasons, statuses
 from resow.scaling.lookup import Lookup
 from resow.sources.schemas import CHANNELS
 
 CUSTOMER_SEASON = ["customer_id", "season"]
+DAY_TOTALS = ("contacts", "lines", "qty")
 
 
 def contact_order_sequence(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
     """Each sale with each contact of that customer and season, and which came first.
 
-    The pairs are the result, but they are never shuffled. Contacts are reduced to one calendar per
-    customer and season, which has at most 366 days, and each sale unfolds it where it lies.
+    The pairs are the result, but they are never shuffled. Contacts are counted per day, so a sale
+    meets at most 366 rows in the join, and each is repeated where it lies.
     """
-    calendars = Lookup.of(
+    contact_days = Lookup.of(
         customer_contacts(contacts, settings)
         .groupBy(*CUSTOMER_SEASON, "activity_date")
         .agg(*named(contacts="count(*)"))
-        .groupBy(*CUSTOMER_SEASON)
-        .agg(*named(calendar="collect_list(struct(activity_date, contacts))"))
     )
     sold = customer_sales(orders, settings).select(*CUSTOMER_SEASON, "product", "qty", "order_date")
-    with_calendar = calendars.join_to(sold, CUSTOMER_SEASON)
-    days = with_calendar.selectExpr(*sold.columns, "inline_outer(calendar)")
+    days = contact_days.join_to(sold, CUSTOMER_SEASON)
     return _repeated(days, "coalesce(contacts, 1)").selectExpr(
         *sold.columns, "activity_date", "int(activity_date >= order_date) AS after_order"
     )
@@ -81,19 +81,21 @@ def last_contact_before_order(
     )
 
 
-def customer_days(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
-    """Per customer, season and day: the contacts, and the lines and quantity sold.
-
-    Orders and contacts may both be streams.
-    """
-    sold = customer_sales(orders, settings).selectExpr(*CUSTOMER_SEASON, "order_date AS day", "qty")
-    met = customer_contacts(contacts, settings).selectExpr(*CUSTOMER_SEASON, "activity_date AS day")
-    return (
-        sold.where(having("day"))
-        .unionByName(met, allowMissingColumns=True)
-        .groupBy(*CUSTOMER_SEASON, "day")
-        .agg(*named(contacts="count_if(qty IS NULL)", lines="count(qty)", qty="sum(qty)"))
+def customer_events(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
+    """Dated sales and contacts as one table with the ``DAY_TOTALS``. Both may be streams."""
+    sold = customer_sales(orders, settings).selectExpr(
+        *CUSTOMER_SEASON, "order_date AS day", "0 AS contacts", "1 AS lines", "qty"
+    )
+    met = customer_contacts(contacts, settings).selectExpr(
+        *CUSTOMER_SEASON, "activity_date AS day", "1 AS contacts", "0 AS lines", "0D AS qty"
     )
+    return with_known(sold, "day").unionByName(met)
+
+
+def day_totals(events: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Events, or partial totals of them, summed per customer, season and day."""
+    days = events.groupBy(*CUSTOMER_SEASON, "day", *also_by)
+    return days.agg(*named({total: f"sum({total})" for total in DAY_TOTALS}))
 
 
 def follow_ups(days: DataFrame) -> DataFrame:

@@ -7,17 +7,14 @@ from resow.config import Settings
 from resow.functions.dates import season_of
 from resow.functions.sql import named
 from resow.functions.text import is_activity, list_entries
-from resow.operators.lines import having
+from resow.operators.lines import having, with_known
 from resow.sources.schemas import CHANNELS
 
 
 def dated_contacts(contacts: DataFrame, settings: Settings) -> DataFrame:
     """The contacts that have a date, with their ``season``. They may be a stream."""
-    # Filters cannot pass below an explode, so the date is parsed once and not again for each.
-    dated = contacts.withColumn("activity_date", F.explode(F.array("activity_date")))
-    return dated.where(having("activity_date")).withColumn(
-        "season", season_of("activity_date", settings)
-    )
+    dated = with_known(contacts, "activity_date")
+    return dated.withColumn("season", season_of("activity_date", settings))
 
 
 def customer_contacts(contacts: DataFrame, settings: Settings) -> DataFrame:

@@ -26,6 +26,14 @@ def having(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def with_known(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a costly column, such as a parsed date, is not null.
+
+    A plain filter would be pushed below the parsing and repeat it; none can pass an explode.
+    """
+    return rows.withColumn(column, F.explode(F.array(column))).where(having(column))
+
+
 def sales(orders: DataFrame, settings: Settings) -> DataFrame:
     """Focus-group lines booked to any season, without returns and cancelled lines."""
     return orders.where(in_focus(settings)).where("qty > 0 AND season IS NOT NULL")

@@ -7,5 +7,6 @@ SELECT season, campaign, wanted AS status,
            WHEN 'Corn_Field_Day' THEN corn_field_day
            WHEN 'Corn_silage_sampling' THEN corn_silage_sampling
        END > 0) AS reached
-FROM campaign_fact f, campaigns, (SELECT unnest(['new', 'not_client', 'regained', 'retained']) AS wanted)
+FROM campaign_fact f, campaigns,
+     (SELECT unnest(['new', 'not_client', 'regained', 'retained']) AS wanted)
 GROUP BY season, campaign, wanted

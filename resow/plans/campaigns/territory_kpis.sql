@@ -6,20 +6,22 @@ WITH territories AS (
     SELECT 'area' AS level, sales_area AS territory, total_farms FROM market_size_by_territory
     UNION SELECT 'region', sales_region, region_farms FROM market_size_by_territory
 )
-SELECT t.level, t.territory, t.season, t.qty, t.clients, t.new, t.retained, t.regained, t.churn, t.not_client,
+SELECT t.level, t.territory, t.season, t.qty, t.clients, t.new, t.retained, t.regained, t.churn,
+       t.not_client,
        total_farms, t.clients / nullif(total_farms, 0) AS penetration,
        t.new / nullif(t.clients, 0) AS pct_new,
        t.retained / nullif(t.clients, 0) AS pct_retained,
        t.regained / nullif(t.clients, 0) AS pct_regained,
        t.churn / nullif(p.clients, 0) AS pct_churn,
-       t.qty / nullif(p.qty, 0) - 1 AS qty_growth,
-       t.clients / nullif(p.clients, 0) - 1 AS clients_growth,
-       t.new / nullif(p.new, 0) - 1 AS new_growth,
-       t.retained / nullif(p.retained, 0) - 1 AS retained_growth,
-       t.regained / nullif(p.regained, 0) - 1 AS regained_growth,
-       t.churn / nullif(p.churn, 0) - 1 AS churn_growth,
-       t.not_client / nullif(p.not_client, 0) - 1 AS not_client_growth
+       (t.qty - p.qty) / nullif(p.qty, 0) AS qty_growth,
+       (t.clients - p.clients) / nullif(p.clients, 0) AS clients_growth,
+       (t.new - p.new) / nullif(p.new, 0) AS new_growth,
+       (t.retained - p.retained) / nullif(p.retained, 0) AS retained_growth,
+       (t.regained - p.regained) / nullif(p.regained, 0) AS regained_growth,
+       (t.churn - p.churn) / nullif(p.churn, 0) AS churn_growth,
+       (t.not_client - p.not_client) / nullif(p.not_client, 0) AS not_client_growth
 FROM territories t
-LEFT JOIN territories p ON p.level = t.level AND p.territory = t.territory AND p.season = t.season - 1
+LEFT JOIN territories p
+    ON p.level = t.level AND p.territory = t.territory AND p.season = t.season - 1
 LEFT JOIN farms ON farms.level = t.level AND farms.territory = t.territory
 WHERE t.season >= 2015

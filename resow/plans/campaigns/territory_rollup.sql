@@ -1,5 +1,6 @@
 -- uses: fact_at_levels
-SELECT level, sales_region, sales_area, season, sum(qty) AS qty, count(*) FILTER (client = 1) AS clients,
+SELECT level, sales_region, sales_area, season, sum(qty) AS qty,
+       count(*) FILTER (client = 1) AS clients,
        count(*) FILTER (status = 'new') AS new,
        count(*) FILTER (status = 'retained') AS retained,
        count(*) FILTER (status = 'regained') AS regained,

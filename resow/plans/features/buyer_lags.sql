@@ -1,4 +1,5 @@
 -- uses: trader_lags
+-- The lags of the customers who bought in the season before, one column each.
 SELECT entity_id AS customer_id, season,
        coalesce(active[1], 0) AS active_lag1, coalesce(active[2], 0) AS active_lag2,
        coalesce(active[3], 0) AS active_lag3, coalesce(active[4], 0) AS active_lag4,

@@ -14,7 +14,8 @@ WITH sold AS (
 ), by_month AS (
     SELECT customer_id, season, max(item) AS fav_month, max(qty) AS fav_month_qty,
            first(item ORDER BY qty DESC, item DESC) AS top_month
-    FROM (SELECT customer_id, season, CAST(month(order_date) AS INTEGER) AS item, sum(qty) AS qty FROM sold GROUP BY ALL)
+    FROM (SELECT customer_id, season, CAST(month(order_date) AS INTEGER) AS item, sum(qty) AS qty
+          FROM sold GROUP BY ALL)
     WHERE item IS NOT NULL GROUP BY ALL
 )
 SELECT *

@@ -1,5 +1,7 @@
 -- uses: buyer_values, seller_values, product_lifecycle, company_kpis
-SELECT b.*, p.* EXCLUDE (product, season), r.* EXCLUDE (ret_retailer_id, ret_season), k.* EXCLUDE (kpi_season)
+-- A customer's features beside those of their product, their retailer and the company.
+SELECT b.*, p.* EXCLUDE (product, season), r.* EXCLUDE (ret_retailer_id, ret_season),
+       k.* EXCLUDE (kpi_season)
 FROM buyer_values b
 LEFT JOIN (
     SELECT product, season, vs_others AS product_vs_others, age AS product_age,

@@ -1,7 +1,8 @@
 -- uses: trader_lags
 -- The six lags are read as a text of ones and zeros, newest first.
 SELECT entity_type, entity_id, season,
-       CAST(list_max([length(run) FOR run IN string_split(marks, '0')]) AS INTEGER) AS longest_streak,
+       CAST(list_max([length(run) FOR run IN string_split(marks, '0')]) AS INTEGER)
+           AS longest_streak,
        CAST(length(regexp_extract(marks, '^1*')) AS INTEGER) AS current_streak,
        CAST(length(regexp_extract(IF(entity_type = 'customer', marks[2:5], marks[3:5]), '^1*'))
             AS INTEGER) AS presence_streak,

@@ -1,6 +1,8 @@
 -- uses: trader_lags
+-- Totals, means and maxima over the lags of each customer or retailer.
 WITH other_lines AS (
-    SELECT * FROM order_lines WHERE qty > 0 AND product_group IS DISTINCT FROM 'Corn' AND season >= 2013
+    SELECT * FROM order_lines
+    WHERE qty > 0 AND product_group IS DISTINCT FROM 'Corn' AND season >= 2013
 )
 SELECT entity_type, entity_id, season,
        CAST(list_sum(active) AS INTEGER) AS active_seasons,

@@ -1,4 +1,5 @@
 -- uses: trader_lags
+-- Differences, peak shares and ratios of the lags of each customer or retailer.
 SELECT entity_type, entity_id, season,
        lines[1] AS lines_diff_lag1, lines[2] - lines[1] AS lines_diff_lag2,
        lines[3] - lines[2] AS lines_diff_lag3, lines[4] - lines[3] AS lines_diff_lag4,
@@ -13,6 +14,7 @@ SELECT entity_type, entity_id, season,
        qty[5] / nullif(list_max(qty), 0) AS peak_share_lag5,
        qty[6] / nullif(list_max(qty), 0) AS peak_share_lag6,
        CASE WHEN qty[1] = 0 THEN 0 WHEN qty[2] > 0 THEN qty[1] / qty[2] ELSE 1 END AS qty_ratio,
-       CASE WHEN lines[1] = 0 THEN 0 WHEN lines[2] > 0 THEN lines[1] / lines[2] ELSE 1 END AS lines_ratio
+       CASE WHEN lines[1] = 0 THEN 0 WHEN lines[2] > 0 THEN lines[1] / lines[2] ELSE 1 END
+           AS lines_ratio
 FROM trader_lags
 WHERE entity_type = 'retailer' OR active[1] = 1

@@ -1,4 +1,6 @@
+-- The order lines with their date parsed.
 SELECT * EXCLUDE (order_date),
-       CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') AND order_date NOT LIKE '%.0000'
+       CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                 AND order_date NOT LIKE '%.0000'
             THEN CAST(try_strptime(order_date, '%d.%m.%Y') AS DATE) END AS order_date
 FROM order_lines

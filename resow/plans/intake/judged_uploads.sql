@@ -1,3 +1,4 @@
+-- Each upload with its outcome and run season.
 WITH checked AS (
     SELECT *,
            CASE WHEN coalesce(file_name, '') = '' THEN 'no_file'
@@ -10,7 +11,8 @@ SELECT upload_id, kind, header_line,
        CASE WHEN refusal IS NOT NULL THEN refusal
             WHEN EXISTS (
                 SELECT 1 FROM checked later
-                WHERE later.refusal IS NULL AND later.kind = u.kind AND later.input_year = u.input_year
+                WHERE later.refusal IS NULL AND later.kind = u.kind
+                    AND later.input_year = u.input_year
                   AND (later.uploaded_at > u.uploaded_at
                        OR later.uploaded_at = u.uploaded_at AND later.upload_id > u.upload_id)
             ) THEN 'replaced'

@@ -1,7 +1,8 @@
 -- uses: export_fields, quarantined_export_lines
 SELECT line_id, run_season,
        cells[list_position(headings, 'SAP ID')] AS party_id,
-       CAST(try_strptime(cells[list_position(headings, 'Date')], '%d.%m.%Y') AS DATE) AS activity_date,
+       CAST(try_strptime(cells[list_position(headings, 'Date')], '%d.%m.%Y') AS DATE)
+           AS activity_date,
        cells[list_position(headings, 'Visit')] AS visit,
        cells[list_position(headings, 'Phone')] AS phone,
        cells[list_position(headings, 'Services')] AS services,

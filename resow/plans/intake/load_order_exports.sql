@@ -6,7 +6,8 @@ SELECT line_id, run_season,
        cells[list_position(headings, 'Material')] AS material,
        cells[list_position(headings, 'Product')] AS product,
        cells[list_position(headings, 'Product Group')] AS product_group,
-       CAST(try_strptime(cells[list_position(headings, 'Order Date')], '%d.%m.%Y') AS DATE) AS order_date,
+       CAST(try_strptime(cells[list_position(headings, 'Order Date')], '%d.%m.%Y') AS DATE)
+           AS order_date,
        TRY_CAST(cells[list_position(headings, 'Season year')] AS INTEGER) AS season,
        TRY_CAST(cells[list_position(headings, 'Order Qty (Chg + FOC)')] AS DOUBLE) AS qty,
        cells[list_position(headings, 'Region')] AS sales_region,

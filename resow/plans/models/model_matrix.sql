@@ -1,8 +1,10 @@
 -- uses: training_dataset, dataset_numbers, category_codes
 WITH scaled AS (
-    SELECT customer_id, season, list(coalesce((number - low) / nullif(high - low, 0), 0) ORDER BY feature) AS features
+    SELECT customer_id, season,
+           list(coalesce((number - low) / nullif(high - low, 0), 0) ORDER BY feature) AS features
     FROM (
-        SELECT *, min(number) OVER (PARTITION BY feature) AS low, max(number) OVER (PARTITION BY feature) AS high
+        SELECT *, min(number) OVER (PARTITION BY feature) AS low,
+               max(number) OVER (PARTITION BY feature) AS high
         FROM dataset_numbers WHERE season <= 2019
     )
     GROUP BY ALL

@@ -1,9 +1,10 @@
 -- uses: status_kpis, book_seasons
 WITH grown AS (
-    SELECT this.*, this.customers / earlier.customers - 1 AS count_growth,
-           this.volume / earlier.volume - 1 AS qty_growth
+    SELECT this.*, (this.customers - earlier.customers) / earlier.customers AS count_growth,
+           (this.volume - earlier.volume) / earlier.volume AS qty_growth
     FROM status_kpis this
-    LEFT JOIN status_kpis earlier ON earlier.status = this.status AND earlier.season = this.season - 1
+    LEFT JOIN status_kpis earlier
+        ON earlier.status = this.status AND earlier.season = this.season - 1
 )
 SELECT s.season,
        n.customers AS new_count, n.volume AS new_qty, n.mean_volume AS new_mean,

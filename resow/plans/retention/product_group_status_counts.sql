@@ -2,7 +2,8 @@ WITH bought AS (
     SELECT product_group, customer_id, season, sum(qty) AS qty,
            min(season) OVER (PARTITION BY product_group, customer_id) AS first_season
     FROM order_lines
-    WHERE qty > 0 AND season BETWEEN 2013 AND 2019 AND customer_id IS NOT NULL AND product_group IS NOT NULL
+    WHERE qty > 0 AND season BETWEEN 2013 AND 2019 AND customer_id IS NOT NULL
+        AND product_group IS NOT NULL
     GROUP BY product_group, customer_id, season
 ), earlier AS (
     SELECT product_group, customer_id, season + 1 AS season, qty AS previous_qty FROM bought

@@ -20,7 +20,7 @@ FILE_EXPANSION = 64
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and its measured size in bytes."""
+    """A table with one or a few rows per key, and its measured size in bytes."""
 
     table: DataFrame
     size: int

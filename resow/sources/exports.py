@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from resow.functions.dates import parse_date
 from resow.functions.fields import pick_fields, split_fields
 from resow.functions.sql import array_of, named, text_literal
-from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import EXPORT_KINDS, ExportKind, Field
 from resow.sources.uploads import YEAR, Exports
 from resow.storage.store import PartitionedTable, Store
@@ -31,13 +30,14 @@ def check_lines(exports: Exports) -> DataFrame:
     A loaded line has its kind's columns, typed. A quarantined one has its bytes and the first
     ``reason`` that applies. The lines may be a stream.
     """
+    known = exports.only(*KINDS)
     texts = {field.column: f"texts[{place}]" for place, field in enumerate(FIELDS)}
     verdict = """CASE WHEN length(raw_line) = 0 THEN 'empty'
                       WHEN reason IS NULL THEN 'loaded'
                       ELSE 'quarantined' END"""
     values = {f.column: _value_of(f) if f in TYPED_FIELDS else f.column for f in FIELDS}
     return (
-        exports.lines.join(broadcast_if_small(_layouts(exports.headers)), "upload_id")
+        known.lines_with(_layouts(known.headers))
         .withColumn("line", F.expr(_line_text()))
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))
@@ -61,10 +61,9 @@ def load_exports(store: Store, exports: Exports) -> DataFrame:
     One write puts typed and quarantined lines into folders of their own, so a run season's typed
     table and its quarantine are replaced together and other run seasons stay as they are.
     """
-    # At most one row for each kind and four-digit year.
-    files = _of_known_kind(exports.headers).select("kind", "run_season").collect()
+    seasons = [(file.kind, file.run_season) for file in exports.only(*KINDS).files]
     table = _outcomes(store)
-    table.replace(check_lines(exports), partitions=files, split_by=["verdict"])
+    table.replace(check_lines(exports), partitions=seasons, split_by=["verdict"])
     return table.read()
 
 
@@ -90,7 +89,7 @@ def readable_quarantine(checked: DataFrame) -> DataFrame:
     return quarantined_lines(checked).select("line_id", "reason", *named(line=line))
 
 
-def verdict_counts(headers: DataFrame, checked: DataFrame) -> DataFrame:
+def verdict_counts(exports: Exports, checked: DataFrame) -> DataFrame:
     """For each export, how many of its lines were loaded, quarantined and empty."""
     counts = checked.groupBy("upload_id").agg(
         *named(
@@ -99,7 +98,7 @@ def verdict_counts(headers: DataFrame, checked: DataFrame) -> DataFrame:
             empty_lines="count_if(verdict = 'empty')",
         )
     )
-    files = _of_known_kind(headers).drop("header_line")
+    files = exports.only(*KINDS).headers.drop("header_line")
     return files.join(counts, "upload_id", "left").fillna(0)
 
 
@@ -107,10 +106,6 @@ def _outcomes(store: Store) -> PartitionedTable:
     return store.table("exports", "kind", "run_season")
 
 
-def _of_known_kind(headers: DataFrame) -> DataFrame:
-    return headers.where(F.col("kind").isin(*EXPORT_KINDS))
-
-
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per export: its number of fields, whether the header is whole, and where ``FIELDS`` are."""
     required = _by_kind({kind: _headings(kind, kind.fields) for kind in KINDS})
@@ -122,7 +117,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
         positions=f"transform({loaded}, heading -> int(array_position(names, heading)) - 1)",
     )
     names = split_fields(F.translate("header_line", "_", " "))
-    return _of_known_kind(headers).withColumn("names", names).select(*headers.columns, *layout)
+    return headers.withColumn("names", names).select(*headers.columns, *layout)
 
 
 def _headings(kind: ExportKind, fields: Iterable[Field]) -> str:

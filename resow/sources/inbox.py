@@ -56,7 +56,7 @@ def upload_file(store: Store, kind: str, run_season: int, path: str) -> DataFram
     store_exports(store, read_export_file(store.spark, path, export_kind, run_season, upload_id))
     stored = stored_exports(store, kind, run_season)
     load_exports(store, stored)
-    return verdict_counts(stored.headers, checked_lines(store, export_kind, run_season))
+    return verdict_counts(stored, checked_lines(store, export_kind, run_season))
 
 
 class UploadedTables:

@@ -1,11 +1,11 @@
 """Uploaded export files: which are accepted, and the input store that keeps them unchanged."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from resow.scaling.lookup import broadcast_if_small
 from resow.sources.schemas import ExportKind
 from resow.sources.tables import small_table
 from resow.storage.store import PartitionedTable, Store
@@ -14,16 +14,34 @@ CSV_NAME = r"(?i)\.csv\z"
 YEAR = r"\A[0-9]{4}\z"
 
 
+class ExportFile(NamedTuple):
+    upload_id: int
+    kind: str
+    run_season: int
+    header_line: str | None
+
+
 class Exports(NamedTuple):
-    """Export files, at most one for each kind and run season."""
+    """Export files, at most one for each kind and run season, and a table with their lines."""
 
-    # upload_id, kind, run_season, header_line
-    headers: DataFrame
-    # upload_id, line_id, raw_line; lines of uploads without a header row are ignored.
+    files: Sequence[ExportFile]
+    # upload_id, line_id, raw_line; it may be a stream, and may hold lines of other uploads.
     lines: DataFrame
 
-    def only(self, kind: ExportKind) -> "Exports":
-        return Exports(self.headers.where(F.col("kind") == kind.name), self.lines)
+    @property
+    def headers(self) -> DataFrame:
+        schema = "upload_id bigint, kind string, run_season int, header_line string"
+        return small_table(self.lines.sparkSession, self.files, schema)
+
+    def only(self, *kinds: ExportKind) -> "Exports":
+        names = {kind.name for kind in kinds}
+        return Exports([file for file in self.files if file.kind in names], self.lines)
+
+    def lines_with(self, per_file: DataFrame) -> DataFrame:
+        """These files' lines, each with its file's row of a table made from ``headers``."""
+        # The filter reaches the scan, which can then skip the lines of other uploads.
+        own = F.col("upload_id").isin([file.upload_id for file in self.files])
+        return self.lines.where(own).join(F.broadcast(per_file), "upload_id")
 
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:
@@ -49,7 +67,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
 def accepted_exports(uploads: DataFrame, upload_lines: DataFrame) -> Exports:
     """The uploads that are neither refused nor replaced."""
     stored = judge_uploads(uploads).where("outcome = 'stored'")
-    return Exports(stored.select("upload_id", "kind", "run_season", "header_line"), upload_lines)
+    return Exports(_files(stored), upload_lines)
 
 
 def read_export_file(
@@ -67,12 +85,8 @@ def read_export_file(
     )
     first = lines.first()
     header_line = first and bytes(first.raw_line).decode(kind.encoding, errors="replace")
-    headers = small_table(
-        spark,
-        [(upload_id, kind.name, run_season, header_line)],
-        "upload_id bigint, kind string, run_season int, header_line string",
-    )
-    return Exports(headers, lines.where("line_id > 0"))
+    file = ExportFile(upload_id, kind.name, run_season, header_line)
+    return Exports([file], lines.where("line_id > 0"))
 
 
 def store_exports(store: Store, exports: Exports) -> None:
@@ -80,18 +94,18 @@ def store_exports(store: Store, exports: Exports) -> None:
 
     A file is one row with its header, followed by a row for each line.
     """
-    lines = exports.lines.join(broadcast_if_small(exports.headers.drop("header_line")), "upload_id")
-    files = lines.unionByName(exports.headers, allowMissingColumns=True)
-    _inputs(store).replace(files)
+    headers = exports.headers
+    lines = exports.lines_with(headers.drop("header_line"))
+    _inputs(store).replace(lines.unionByName(headers, allowMissingColumns=True))
 
 
 def stored_exports(store: Store, *kind_and_season) -> Exports:
     """All stored files, or the one of the given kind and run season."""
     table = _inputs(store)
-    files = table.read_partition(*kind_and_season) if kind_and_season else table.read()
+    rows = table.read_partition(*kind_and_season) if kind_and_season else table.read()
     return Exports(
-        files.where("line_id IS NULL").select("upload_id", "kind", "run_season", "header_line"),
-        files.where("line_id IS NOT NULL").select("upload_id", "line_id", "raw_line"),
+        _files(rows.where("line_id IS NULL")),
+        rows.where("line_id IS NOT NULL").select("upload_id", "line_id", "raw_line"),
     )
 
 
@@ -99,5 +113,9 @@ def next_upload_id(store: Store) -> int:
     return _inputs(store).versions.next_number()
 
 
+def _files(headers: DataFrame) -> list[ExportFile]:
+    return [ExportFile(*row) for row in headers.select(*ExportFile._fields).collect()]
+
+
 def _inputs(store: Store) -> PartitionedTable:
     return store.table("inputs", "kind", "run_season")

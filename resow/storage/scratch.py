@@ -1,10 +1,11 @@
 """Working space on the cluster's shared storage, which outlives any executor."""
 
-import re
 import tempfile
 import threading
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -13,18 +14,13 @@ _choosing = threading.Lock()
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``.
+    """This application's own folder below the session's ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
     with _choosing:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="resow-"))
-        return context.getCheckpointDir()
+        _choose_once(spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
@@ -36,3 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into a reliable checkpoint that later steps read."""
     scratch_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def _choose_once(context: SparkContext, shared: str | None) -> None:
+    if shared:
+        context.setCheckpointDir(shared)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="resow-"))

@@ -108,10 +108,11 @@ class PartitionedTable:
     def path_of(self, *values) -> str:
         """The relative path of one partition's files."""
         name = self.partition_name(values)
-        path = self.current().get(name)
-        if path is None:
-            raise NotStored(f"{self.versions.folder.path} holds nothing for {name}")
-        return path
+        current = self.current()
+        if name not in current:
+            held = ", ".join(sorted(current)) or "nothing"
+            raise NotStored(f"{self.versions.folder.path} has no {name}; it has {held}")
+        return current[name]
 
     def current(self) -> dict[str, str]:
         """For each partition's name, the relative path of its latest committed folder."""

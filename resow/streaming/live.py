@@ -9,7 +9,7 @@ from resow.functions.sql import named
 from resow.operators import attribution, territories
 from resow.operators.attribution import CUSTOMER_SEASON
 from resow.operators.contacts import customer_contacts, per_token
-from resow.operators.lines import customer_sales, having, in_focus, placed_orders
+from resow.operators.lines import customer_sales, having, in_focus, placed_orders, with_known
 from resow.operators.status import customer_volumes, statuses
 from resow.sources.exports import check_lines
 from resow.sources.uploads import Exports
@@ -43,8 +43,9 @@ def latest_territory(
 def retailer_totals(orders: DataFrame, folder: Folder, settings: Settings) -> LiveTable:
     """Each retailer's lines, ordered quantity and returned quantity per calendar month."""
     key = ["retailer_id", "month_start"]
+    lines = orders.where(in_focus(settings) & having("retailer_id", "qty"))
     totals = (
-        orders.where(in_focus(settings) & having("retailer_id", "qty", "order_date"))
+        with_known(lines, "order_date")
         .withColumn("month_start", F.trunc("order_date", "month"))
         .groupBy(*key)
         .agg(
@@ -79,10 +80,9 @@ def market_penetration(
     lines before the shuffle. Each batch stores how many buyers it was the first to see.
     """
     key = ["season", "sales_area"]
-    # In a stream this is the time of the batch, which Spark keeps when it replays the batch.
-    sold = customer_sales(orders, settings).withColumn("batch", F.current_timestamp())
     buyers = (
-        sold.where(having("sales_area"))
+        _with_batch(customer_sales(orders, settings))
+        .where(having("sales_area"))
         .groupBy(*key, "customer_id")
         .agg(*named(first_batch="min(batch)", last_batch="max(batch)"))
     )
@@ -103,18 +103,19 @@ def contact_follow_up(
 ) -> LiveTable:
     """The days of contact that sales followed in the same season, whichever arrived first.
 
-    A join of the two streams would pair every contact with every later line. Here both are summed
-    into a stored calendar per customer, and the seasons that a batch touched are matched again.
+    A join of the two streams would pair every contact with every later line. Here each batch adds
+    its totals per day to a stored calendar, and the seasons that it touched are matched again.
     """
-    calendar = KeyedTable(folder / "calendar", [*CUSTOMER_SEASON, "day"], partition_by=["season"])
+    calendar = KeyedTable(folder / "calendar", [*CUSTOMER_SEASON, "day", "batch"], ["season"])
 
-    def matched(days: DataFrame) -> DataFrame:
-        calendar.upsert(days)
-        return attribution.follow_ups(calendar.read_changed(CUSTOMER_SEASON))
+    def matched(events: DataFrame) -> DataFrame:
+        calendar.upsert(attribution.day_totals(events, also_by=["batch"]))
+        touched = calendar.read_changed(CUSTOMER_SEASON).repartition(*CUSTOMER_SEASON)
+        return attribution.follow_ups(attribution.day_totals(touched))
 
-    days = attribution.customer_days(orders, contacts, settings)
+    events = _with_batch(attribution.customer_events(orders, contacts, settings))
     rules = _rules(settings, "focus_group", "customer_prefix", "season_start_month")
-    return LiveTable(days, folder, ["customer_id", "activity_date"], rules, matched)
+    return LiveTable(events, folder, ["customer_id", "activity_date"], rules, matched)
 
 
 class ExportIngest:
@@ -142,5 +143,10 @@ class ExportIngest:
         return self.rows.spark.read.schema(self.checked.schema).parquet(self.rows.path)
 
 
+def _with_batch(stream: DataFrame) -> DataFrame:
+    """Add the time of each row's ``batch``, which Spark keeps when it replays the batch."""
+    return stream.withColumn("batch", F.current_timestamp())
+
+
 def _rules(settings: Settings, *names: str) -> dict[str, str | int]:
     return {name: getattr(settings, name) for name in names}

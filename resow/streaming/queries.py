@@ -24,7 +24,7 @@ def stream_export_ingest(
     tables = ArrivingTables(spark, data_dir)
     exports = accepted_exports(tables.uploads, tables.upload_lines)
     ingest = live.ExportIngest(exports, open_store(spark, store_dir).root / "live_exports")
-    return verdict_counts(exports.headers, ingest.catch_up())
+    return verdict_counts(exports, ingest.catch_up())
 
 
 def stream_retailer_totals(

@@ -1,5 +1,7 @@
 """The store replaces a season whole or not at all, and the upkeep jobs can be run again."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -76,3 +78,14 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in scratch_dir(spark)
     first, second = new_scratch_dir(spark, "store"), new_scratch_dir(spark, "store")
     assert first != second and first.startswith(scratch_dir(spark))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    scratch_dir(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
