@@ -15,7 +15,7 @@ from resow.config import UNKNOWN, Settings
 from resow.functions.sql import doubles, named
 from resow.operators import features
 from resow.operators.contacts import customer_contacts, per_flag
-from resow.operators.features import CUSTOMER, RETAILER
+from resow.operators.history import CUSTOMER, RETAILER, full_history, history_volumes
 from resow.operators.lines import current_cohort, in_seasons
 from resow.operators.packing import (
     CATEGORIES,
@@ -69,7 +69,7 @@ def _assemble(
     def customers_and_company() -> list[DataFrame]:
         flags = _flag_history(contacts, seasons, settings)
         # Both sides come out of a grouping by customer, so the join needs no shuffle of its own.
-        history = features.full_history(orders, CUSTOMER, settings)
+        history = full_history(orders, CUSTOMER, settings)
         history = materialize(history.join(flags, "customer_id", "left"))
         return side_by_side(
             spark,
@@ -119,7 +119,7 @@ def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> D
 
 
 def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> DataFrame:
-    history = features.full_history(orders, RETAILER, settings)
+    history = full_history(orders, RETAILER, settings)
     table = features.trader_features(history, RETAILER, seasons, settings)
     return table.select(
         "season",
@@ -137,7 +137,7 @@ def _product_block(orders: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _company_block(history: DataFrame, settings: Settings) -> DataFrame:
-    kpis = company_kpis(features.history_volumes(history, settings), settings)
+    kpis = company_kpis(history_volumes(history, settings), settings)
     return kpis.select(*named(season="season + 1"), _measures("kpi", kpis.columns, prefix="kpi_"))
 
 

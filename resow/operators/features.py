@@ -1,12 +1,9 @@
 """The feature tables of customers and retailers: one row per trader and season.
 
-Lines are reduced to a profile per season, and a trader's profiles are gathered into one history
-row. That row holds at most one entry per season of the books, however many lines the trader has.
-Every feature is then a plain expression over it, so no family of features needs a join or shuffle.
+Every feature is a plain expression over the trader's history, so none needs a join or a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,83 +11,13 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions import lags
 from resow.functions.sql import array_of, named
-from resow.operators.lines import having, in_seasons, purchases, sales
+from resow.operators.history import CUSTOMER, Trader, season_traits
+from resow.operators.lines import purchases
 from resow.operators.packing import LABEL
-from resow.operators.profiles import FAVOURITES, PLACES, described_lines, season_profile
-from resow.scaling.grouping import sorted_aggregate, summarize_by
 from resow.scaling.quantiles import exact_quantiles
 from resow.storage.scratch import materialize
 
 
-class Trader(NamedTuple):
-    """What differs between the features of customers and those of retailers."""
-
-    key: str
-    # The items of which the distinct ones are counted in each season.
-    counted: tuple[str, ...]
-    favourites: tuple[str, ...]
-    # The lag at which the presence streak ends.
-    presence_lag: int
-    # Whether there are rows only after an active season, each labelled with buying again.
-    labelled: bool
-    # Whether most traders have so few lines that they are best summarized in a single shuffle.
-    mostly_small: bool
-
-    @property
-    def counts(self) -> list[str]:
-        return [f"{item}s" for item in self.counted]
-
-
-CUSTOMER = Trader(
-    "customer_id",
-    counted=("product", "retailer"),
-    favourites=FAVOURITES,
-    presence_lag=2,
-    labelled=True,
-    mostly_small=True,
-)
-RETAILER = Trader(
-    "retailer_id",
-    counted=("product", "customer"),
-    favourites=(),
-    presence_lag=3,
-    labelled=False,
-    mostly_small=False,
-)
-
-
-def volume_history(orders: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
-    """Each trader's lines and quantity by season, summed before the only shuffle."""
-    entries = (
-        f"{s}, struct(count_if(season = {s}) AS lines, sum(IF(season = {s}, qty, NULL)) AS qty)"
-        for s in settings.seasons
-    )
-    lines = _lines_of(sales(orders, settings), trader, settings)
-    return lines.groupBy(trader.key).agg(*named(history=f"map({', '.join(entries)})"))
-
-
-def sales_history(orders: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
-    """Each trader's lines, quantity and distinct counts by season."""
-    lines = _lines_of(sales(orders, settings), trader, settings)
-    measures = {name: name for name in ["lines", "qty", *trader.counts]}
-    return _history(lines, trader, measures, settings, trader.counted)
-
-
-def full_history(
-    orders: DataFrame, trader: Trader, settings: Settings, with_traits: bool = True
-) -> DataFrame:
-    """Each trader's sales by season, with other product groups and the traits of each season."""
-    lines = _lines_of(orders.where("qty > 0"), trader, settings)
-    measures = {name: name for name in ["lines", "qty", "other_lines", "other_qty", *trader.counts]}
-    if not with_traits:
-        return _history(lines, trader, measures, settings, trader.counted)
-    measures |= _traits(trader, settings)
-    items = tuple(dict.fromkeys(trader.counted + trader.favourites))
-    if settings.territory_by_frequency:
-        return _history(lines, trader, measures, settings, items + PLACES)
-    return _history(lines, trader, measures, settings, items, greatest_only=PLACES)
-
-
 def lag_panel(
     history: DataFrame, trader: Trader, seasons: Sequence[int], settings: Settings
 ) -> DataFrame:
@@ -114,7 +41,7 @@ def trader_features(
         lags.trends(settings)
         | _summary(trader, settings)
         | _streaks(trader, settings)
-        | {trait: f"lag1.{trait}" for trait in _traits(trader, settings)}
+        | {trait: f"lag1.{trait}" for trait in season_traits(trader, settings)}
     )
     return rows.select("*", *named(features)).drop(*(f"lag{k}" for k in lags.lag_numbers(settings)))
 
@@ -149,37 +76,6 @@ def customer_features(history: DataFrame, seasons: Sequence[int], settings: Sett
     return with_size_tier(features, "qty_lag1", settings).drop("q25", "q75")
 
 
-def history_volumes(history: DataFrame, settings: Settings) -> DataFrame:
-    """A customer history as season volumes, from which statuses follow without the lines."""
-    volumes = array_of(f"history[{season}].qty" for season in settings.seasons)
-    return history.select(CUSTOMER.key, *named(volumes=volumes))
-
-
-def _lines_of(lines: DataFrame, trader: Trader, settings: Settings) -> DataFrame:
-    return lines.where(having(trader.key) & in_seasons(settings.seasons))
-
-
-def _history(
-    lines: DataFrame,
-    trader: Trader,
-    measures: Mapping[str, str],
-    settings: Settings,
-    items: Sequence[str],
-    greatest_only: Sequence[str] = (),
-) -> DataFrame:
-    """One row per trader with focus-group lines; ``history`` maps each season to its measures."""
-    entry = ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
-    history = f"map_from_entries(collect_list(struct(season, struct({entry}))))"
-
-    def gather(rows: DataFrame) -> DataFrame:
-        profile = season_profile(rows, [trader.key], items, greatest_only)
-        return sorted_aggregate(profile, [trader.key], {"history": history, "lines": "sum(lines)"})
-
-    lines = described_lines(lines, [trader.key], settings)
-    gathered = summarize_by(lines, trader.key, gather) if trader.mostly_small else gather(lines)
-    return gathered.where("lines > 0").drop("lines")
-
-
 def _lagged(
     history: DataFrame, trader: Trader, seasons: Sequence[int], settings: Settings
 ) -> DataFrame:
@@ -197,17 +93,6 @@ def _lagged(
     return rows.select("*", *named(lags.lag_values(measures, settings)))
 
 
-def _traits(trader: Trader, settings: Settings) -> dict[str, str]:
-    """The features taken from the previous season alone, and their columns in its profile."""
-    place_rule = "modal" if settings.territory_by_frequency else "greatest"
-    item_rule = "top" if settings.favourites_by_volume else "greatest"
-    traits = {"mean_days": "mean_days", "max_days": "max_days"}
-    traits |= {f"main_{place}": f"{place_rule}_{place}" for place in PLACES}
-    for item in trader.favourites:
-        traits |= {f"fav_{item}": f"{item_rule}_{item}", f"fav_{item}_qty": f"top_{item}_qty"}
-    return traits
-
-
 def _summary(trader: Trader, settings: Settings) -> dict[str, str]:
     def total(measure: str) -> str:
         return lags.add_up(f"coalesce(lag{k}.{measure}, 0)" for k in lags.lag_numbers(settings))

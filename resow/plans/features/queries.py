@@ -12,7 +12,14 @@ from resow.config import DEFAULTS, Settings
 from resow.functions import lags
 from resow.functions.sql import named
 from resow.operators import datasets, features, lines, profiles, seasons, sketches
-from resow.operators.features import CUSTOMER, RETAILER, Trader
+from resow.operators.history import (
+    CUSTOMER,
+    RETAILER,
+    Trader,
+    full_history,
+    sales_history,
+    volume_history,
+)
 from resow.operators.packing import LABEL, packed
 from resow.sources.schemas import ORDERS
 from resow.sources.tables import Tables
@@ -109,7 +116,7 @@ def customer_history_summary(
     product groups, and is null unless they did so last season.
     """
     orders = Tables(spark, data_dir).orders
-    history = features.full_history(orders, CUSTOMER, settings, with_traits=False)
+    history = full_history(orders, CUSTOMER, settings, with_traits=False)
     return features.history_summary(history, CUSTOMER, settings)
 
 
@@ -180,7 +187,7 @@ def customer_features(
     It combines the lags, trends, summary, streaks, favourites, territory, timing and size tier of
     each buyer of the previous season. Nulls stay null.
     """
-    history = materialize(features.full_history(Tables(spark, data_dir).orders, CUSTOMER, settings))
+    history = materialize(full_history(Tables(spark, data_dir).orders, CUSTOMER, settings))
     return packed(features.customer_features(history, settings.judged_seasons, settings))
 
 
@@ -192,7 +199,7 @@ def retailer_features(
     These are the customer features without label, favourites and size tier, counting customers in
     place of retailers.
     """
-    history = features.full_history(Tables(spark, data_dir).orders, RETAILER, settings)
+    history = full_history(Tables(spark, data_dir).orders, RETAILER, settings)
     table = features.trader_features(history, RETAILER, settings.judged_seasons, settings)
     return packed(table)
 
@@ -222,11 +229,11 @@ def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def _panel(
     orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings
 ) -> DataFrame:
-    history = features.sales_history(orders, trader, settings)
+    history = sales_history(orders, trader, settings)
     return features.lag_panel(history, trader, anchors, settings)
 
 
 def _from_sales_lags(orders: DataFrame, family: dict[str, str], settings: Settings) -> DataFrame:
-    history = features.volume_history(orders, CUSTOMER, settings)
+    history = volume_history(orders, CUSTOMER, settings)
     panel = features.lag_panel(history, CUSTOMER, settings.judged_seasons, settings)
     return panel.select("customer_id", "season", *named(family))

@@ -16,7 +16,7 @@ from resow.model import correlation, encoding, experiments, metrics, monitoring,
 from resow.model.classifier import PROBABILITY, RetentionModel, TrainingSet
 from resow.operators import targeting
 from resow.operators.datasets import scoring_dataset, training_dataset
-from resow.operators.packing import KEYS, LABEL
+from resow.operators.packing import KEYS, LABEL, with_flag_columns
 from resow.session import side_by_side
 from resow.sources.tables import Tables
 from resow.storage.scratch import materialize, scratch_dir
@@ -60,11 +60,12 @@ def reduced_feature_table(
 ) -> DataFrame:
     """Store the training rows cut to the chosen columns as CSV, and return them as read back.
 
-    The header shows which columns scoring needs. Flags can differ by case alone, which column names
-    cannot, so they share one list.
+    The header shows what scoring needs: the keys, label and categories, the chosen measures from
+    the most correlated on, and a column of 0 or 1 for each contact flag.
     """
     dataset = materialize(_dataset(spark, data_dir, settings))
-    reduced = selection.select_features(dataset, settings).reduce(dataset)
+    chosen = selection.select_features(dataset, settings)
+    reduced = with_flag_columns(chosen.reduce(dataset), chosen.flags)
     store = open_store(spark, store_dir)
     store.write("feature_sheet", settings.run_season, reduced, csv=True)
     return store.read("feature_sheet", settings.run_season, csv=True)

@@ -74,7 +74,7 @@ class Versions:
             rows = read_csv(spark, folders, schema, basePath=root)
         else:
             rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        return rows.selectExpr(*schema.names)
+        return rows.select(*schema.names)
 
 
 class PartitionedTable:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from resow.scaling import hot_keys
 from resow.session import start_session
 from tests.odd import odd_tables
 from tests.rows import write_tables
@@ -57,8 +58,9 @@ def tables(tmp_path_factory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
-    """Makes Spark plan as if every table were too large to broadcast."""
+def without_broadcasts(spark, monkeypatch) -> Iterator[None]:
+    """Plans as for large data: no table is broadcast, and every frequent key is salted."""
+    monkeypatch.setattr(hot_keys, "HARMLESS_ROWS", 1)
     limits = ("spark.resow.broadcastBytes", "spark.sql.autoBroadcastJoinThreshold")
     for limit in limits:
         spark.conf.set(limit, "-1")

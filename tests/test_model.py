@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from resow import Boosting, Settings, jobs
 from resow.model import metrics
 from resow.model.encoding import UNSEEN, VECTOR
-from resow.operators.packing import KEYS, unpacked
+from resow.operators.packing import KEYS, flag_columns, unpacked
 from resow.plans.catalog import QUERIES
 from resow.plans.features.queries import scoring_dataset, training_dataset
 from resow.plans.models import queries
@@ -246,11 +246,20 @@ def test_drift_equals_that_of_pandas(spark, odd_dir, odd_dataset):
 
 
 def test_the_reduced_table_survives_its_trip_through_csv(spark, odd_dir, odd_dataset):
-    reduced = queries.reduced_feature_table(spark, odd_dir)
-    selected = sql_rows(statement("select_features"), odd_dir)
-    columns = {row["feature"] for row in selected if row["reason"] != "activity"}
-    assert set(reduced.columns) == columns | {"flags"}
-    assert by_key(reduced, *KEYS) == by_key(unpacked(odd_dataset).select(reduced.columns), *KEYS)
+    selected = column_by_key(sql_rows(statement("select_features"), odd_dir), "reason", "feature")
+    flags = flag_columns(sorted(name for name, reason in selected.items() if reason == "activity"))
+    expected = [
+        {name: row[name] for name in selected.keys() - flags.keys()}
+        | {column: int(flag in row["flags"]) for flag, column in flags.items()}
+        for row in rows_of(unpacked(odd_dataset))
+    ]
+    assert by_key(queries.reduced_feature_table(spark, odd_dir), *KEYS) == by_key(expected, *KEYS)
+
+
+def test_flags_that_differ_only_by_case_or_punctuation_get_their_own_columns():
+    flags = ["mail_A.b", "mail_A_b", "mail_a_b", "mail_a_b_2", "mail_Maß"]
+    columns = ["mail_A_b", "mail_A_b_2", "mail_a_b_3", "mail_a_b_2_2", "mail_Maß"]
+    assert flag_columns(flags) == dict(zip(flags, columns, strict=True))
 
 
 def test_strong_negative_features_can_be_kept_too(spark, odd_dir):

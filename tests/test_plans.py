@@ -5,7 +5,7 @@ import re
 import pytest
 
 from resow import DEFAULTS
-from resow.operators.features import CUSTOMER, full_history
+from resow.operators.history import CUSTOMER, full_history
 from resow.plans.catalog import QUERIES, takes
 from resow.plans.statements import has_statement
 from resow.sources.tables import Tables
