@@ -52,14 +52,12 @@ def train(inputs: Inputs, store: Store, settings: Settings) -> None:
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store, under the next season, whether each current customer will buy in it."""
-    model = trained_model(inputs, store, settings)
-    # Features must mean what they meant in training, whatever the settings say by now.
-    as_trained = replace(
-        model.settings,
-        run_season=settings.run_season,
-        score_in_full_context=settings.score_in_full_context,
+    as_trained = _scoring_settings(store, settings)
+    model, customers = side_by_side(
+        store.spark,
+        lambda: trained_model(inputs, store, settings),
+        lambda: scoring_dataset(inputs.orders, inputs.contacts, as_trained),
     )
-    customers = scoring_dataset(inputs.orders, inputs.contacts, as_trained)
     store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
 
 
@@ -134,3 +132,12 @@ def list_outputs(store: Store) -> DataFrame:
     for name, read in TABLE_READERS.items():
         outputs += [(name, season, read(store, season).count()) for season in store.seasons(name)]
     return small_table(store.spark, outputs, "output string, stored_season int, row_count bigint")
+
+
+def _scoring_settings(store: Store, settings: Settings) -> Settings:
+    """Features must mean what they meant in training, whatever the settings say by now."""
+    season = settings.run_season
+    if season not in store.seasons(MODEL):
+        return settings
+    trained = RetentionModel.load_settings(store.folder(MODEL, season))
+    return replace(trained, run_season=season, score_in_full_context=settings.score_in_full_context)

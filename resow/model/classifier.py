@@ -60,8 +60,12 @@ class RetentionModel:
             reader = GBTClassificationModel.read().session(folder.spark)
             return reader.load((folder / "trees").path) if folder.matches("trees") else None
 
-        settings = Settings.from_dict(json.loads(folder.read_text("settings.json")))
-        return cls(settings, *side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees))
+        encoding, trees = side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees)
+        return cls(cls.load_settings(folder), encoding, trees)
+
+    @staticmethod
+    def load_settings(folder: Folder) -> Settings:
+        return Settings.from_dict(json.loads(folder.read_text("settings.json")))
 
 
 @dataclass(frozen=True)

@@ -173,6 +173,17 @@ def rolling_backtest(
     return experiments.rolling_backtest(_dataset(spark, data_dir, settings), test_seasons, settings)
 
 
+def forecast_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How good last season's forecast would have been, made only from what was known then.
+
+    Unlike a holdout or a backtest, it sees no contacts of the season that it predicts, and its
+    rows are built just as the prediction job builds them. The columns are those of
+    ``holdout_metrics``.
+    """
+    tables = Tables(spark, data_dir)
+    return experiments.replay_forecast(tables.orders, tables.contacts, settings)
+
+
 def tune_retention_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 import math
 import random
 from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +23,7 @@ from resow.sources.tables import small_table
 from resow.storage.scratch import materialize
 from resow.storage.store import NotStored, Store
 from tests.compare import assert_same_rows, by_key, column_by_key, rows_of, sql_rows
+from tests.odd import odd_tables
 from tests.rows import contact, order, orders_from
 
 # For the tests that fit many models and do not judge their accuracy.
@@ -290,6 +293,32 @@ def test_the_model_holds_up_in_every_past_season(spark, medium_dir, scores):
         assert fold["auc"] >= 0.65
 
 
+def test_a_replayed_forecast_equals_one_made_before_the_season(spark, tables, odd_dir):
+    odd = odd_tables()
+
+    def logged_in_time(row: dict) -> bool:
+        with suppress(TypeError, ValueError):
+            return datetime.strptime(row["activity_date"], "%d.%m.%Y") < datetime(2018, 9, 1)
+        return False
+
+    known_then = tables(
+        order_lines=[line for line in odd["order_lines"] if (line["season"] or 0) < 2019],
+        crm_contacts=list(filter(logged_in_time, odd["crm_contacts"])),
+    )
+    labels = column_by_key(sql_rows(statement("customer_lag_panel"), odd_dir), "is_active", *KEYS)
+    forecast = [
+        {
+            "is_active": labels[row["customer_id"], 2019],
+            "stay_probability": 1 - abs(row["prediction"] - row["probability"]),
+        }
+        for row in rows_of(queries.predict_next_season(spark, known_then, FEW_TREES.as_of(2018)))
+    ]
+    overall = by_key(queries.forecast_replay(spark, odd_dir, FEW_TREES), "main_region")["*"]
+    assert overall["customers"] == len(forecast)
+    assert overall["auc"] == pytest.approx(auc(forecast))
+    assert overall["log_loss"] == pytest.approx(log_loss(forecast))
+
+
 def test_tuning_marks_the_least_validation_loss(spark, medium_dir, scores):
     trials = rows_of(queries.tune_retention_model(spark, medium_dir, FEW_TREES))
     train = [row for row in scores if row["season"] < 2018]
