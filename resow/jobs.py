@@ -37,17 +37,8 @@ class Inputs(Protocol):
 
 def train(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store the run season's reduced feature table and a model fitted on the seasons before it."""
-    season = settings.run_season
-    dataset = materialize(training_dataset(inputs.orders, inputs.contacts, settings))
-    training = TrainingSet.prepare(dataset, season, settings)
-    log.info("fitting %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
-    # Neither output shows before both are written, so a failed run leaves the earlier pair.
-    with store.publishing(MODEL, season) as model, store.publishing(FEATURES, season) as features:
-        side_by_side(
-            store.spark,
-            lambda: training.fit(settings.boosting).save(model.folder),
-            lambda: features.write(training.selection.reduce(dataset), partition_by=["season"]),
-        )
+    dataset = training_dataset(inputs.orders, inputs.contacts, settings)
+    fit_and_store(materialize(dataset), store, settings)
 
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
@@ -98,6 +89,25 @@ def year(season: int | str) -> int:
     return int(season)
 
 
+def fit_and_store(
+    dataset: DataFrame, store: Store, settings: Settings, fits_at_once: int = 1
+) -> RetentionModel:
+    """Fit the run season's model on a materialized training table, and store it with its rows."""
+    season = settings.run_season
+    training = TrainingSet.prepare(dataset, season, settings, fits_at_once)
+    log.info("fitting %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
+    reduced = training.selection.reduce(dataset)
+    # Neither output shows before both are written, so a failed run leaves the earlier pair.
+    with store.publishing(MODEL, season) as saved, store.publishing(FEATURES, season) as features:
+        model, _ = side_by_side(
+            store.spark,
+            lambda: training.fit(settings.boosting),
+            lambda: features.write(reduced, partition_by=["season"]),
+        )
+        model.save(saved.folder)
+    return model
+
+
 def trained_model(inputs: Inputs, store: Store, settings: Settings) -> RetentionModel:
     """The run season's stored model, which is trained first if there is none."""
     if settings.run_season not in store.seasons(MODEL):
@@ -140,4 +150,4 @@ def _scoring_settings(store: Store, settings: Settings) -> Settings:
     if season not in store.seasons(MODEL):
         return settings
     trained = RetentionModel.load_settings(store.folder(MODEL, season))
-    return replace(trained, run_season=season, score_in_full_context=settings.score_in_full_context)
+    return replace(trained, score_in_full_context=settings.score_in_full_context)

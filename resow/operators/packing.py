@@ -12,7 +12,7 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resow.functions.sql import doubles, named, text_literal
+from resow.functions.sql import doubles
 
 KEYS = ("customer_id", "season")
 LABEL = "is_active"
@@ -73,11 +73,11 @@ def flag_columns(flags: Sequence[str]) -> dict[str, str]:
 
 def with_flag_columns(table: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Replace the list of flags by a column of 0 or 1 for each of those given."""
-    marks = {
-        name: f"int(array_contains({FLAGS}, {text_literal(flag)}))"
+    marks = [
+        F.array_contains(FLAGS, flag).cast("int").alias(name)
         for flag, name in flag_columns(flags).items()
-    }
-    return table.select("*", *named(marks)).drop(FLAGS)
+    ]
+    return table.select("*", *marks).drop(FLAGS)
 
 
 def pick_measures(table: DataFrame, names: Sequence[str]) -> str:

@@ -5,7 +5,7 @@ there. Without ``store_dir`` they share a store that lasts for the Spark applica
 the present contents of the input tables, so a model is never used on tables that have changed.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from resow import jobs
 from resow.config import DEFAULTS, Settings
 from resow.model import correlation, encoding, experiments, metrics, monitoring, selection
-from resow.model.classifier import PROBABILITY, RetentionModel, TrainingSet
+from resow.model.classifier import PROBABILITY, RetentionModel
 from resow.operators import targeting
 from resow.operators.datasets import scoring_dataset, training_dataset
 from resow.operators.packing import KEYS, LABEL, with_flag_columns
-from resow.session import side_by_side
+from resow.session import map_side_by_side, side_by_side
 from resow.sources.tables import Tables
 from resow.storage.scratch import materialize, scratch_dir
 from resow.storage.store import Store, open_store
@@ -196,28 +196,29 @@ def season_model_store(
 ) -> DataFrame:
     """Store last season's model and this season's, and compare them on the run season's rows.
 
-    Each scores the rows when it is fitted, and again after both were saved and it was reloaded.
+    Each scores the rows as it was fitted, and again as it is loaded by its season after both were
+    saved. The two probabilities must be equal.
     """
     dataset = materialize(_dataset(spark, data_dir, settings))
     rows = dataset.where(f"season = {settings.run_season}")
     store = open_store(spark, store_dir)
     seasons = [settings.run_season - 1, settings.run_season]
 
-    def fit_and_save(season: int) -> DataFrame:
+    def fit(season: int) -> RetentionModel:
         known = dataset.where(f"season <= {season}")
-        model = TrainingSet.prepare(known, season, settings, len(seasons)).fit(settings.boosting)
-        scores = materialize(model.score(rows, ["customer_id", LABEL]))
-        with store.publishing(jobs.MODEL, season) as draft:
-            model.save(draft.folder)
-        return scores.withColumnRenamed(PROBABILITY, "fitted_probability")
-
-    def with_reloaded(season: int, fitted: DataFrame) -> DataFrame:
-        scores = jobs.read_model(store, season).score(rows, ["customer_id"])
-        reloaded = scores.withColumnRenamed(PROBABILITY, "reloaded_probability")
-        return fitted.join(reloaded, "customer_id").selectExpr(f"{season} AS run_season", "*")
-
-    fitted = side_by_side(spark, *(partial(fit_and_save, season) for season in seasons))
-    return reduce(DataFrame.unionByName, map(with_reloaded, seasons, fitted))
+        return jobs.fit_and_store(known, store, settings.as_of(season), len(seasons))
+
+    def compare(season: int, model: RetentionModel) -> DataFrame:
+        fitted = model.score(rows, ["customer_id", LABEL])
+        reloaded = jobs.read_model(store, season).score(rows, ["customer_id"])
+        return (
+            fitted.withColumnRenamed(PROBABILITY, "fitted_probability")
+            .join(reloaded.withColumnRenamed(PROBABILITY, "reloaded_probability"), "customer_id")
+            .selectExpr(f"{season} AS run_season", "*")
+        )
+
+    models = map_side_by_side(spark, fit, seasons)
+    return reduce(DataFrame.unionByName, map_side_by_side(spark, compare, seasons, models))
 
 
 def churn_call_list(

@@ -32,16 +32,21 @@ def run_season_jobs(
 
 
 def replace_season(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    store_dir: str | None = None,
+    interim_date: date | None = None,
 ) -> DataFrame:
-    """Store customer totals as known at the end of March, then replace the run season alone.
+    """Store interim customer totals of all seasons, then replace the run season by its final ones.
 
-    ``load_no`` tells which of the two loads wrote a row.
+    The interim load has the orders up to ``interim_date``, by default the end of March in the run
+    season. ``load_no`` tells which of the two loads wrote a row.
     """
     orders = Tables(spark, data_dir).orders
     store = open_store(spark, store_dir)
-    by_end_of_march = orders.where(F.col("order_date") <= date(settings.run_season, 3, 31))
-    load_totals(store, by_end_of_march, settings, load_no=1)
+    cutoff = interim_date or date(settings.run_season, 3, 31)
+    load_totals(store, orders.where(F.col("order_date") <= cutoff), settings, load_no=1)
     return load_totals(store, orders, settings, load_no=2, season=settings.run_season)
 
 

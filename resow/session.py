@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,3 +44,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_side_by_side(spark: SparkSession, step: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, with all calls running at the same time."""
+    return side_by_side(spark, *(partial(step, *call) for call in zip(*arguments, strict=True)))

@@ -37,11 +37,13 @@ class Exports(NamedTuple):
         names = {kind.name for kind in kinds}
         return Exports([file for file in self.files if file.kind in names], self.lines)
 
+    def own(self, lines: DataFrame) -> DataFrame:
+        """The lines that belong to these files, by a filter that lets a scan skip the others."""
+        return lines.where(F.col("upload_id").isin([file.upload_id for file in self.files]))
+
     def lines_with(self, per_file: DataFrame) -> DataFrame:
         """These files' lines, each with its file's row of a table made from ``headers``."""
-        # The filter reaches the scan, which can then skip the lines of other uploads.
-        own = F.col("upload_id").isin([file.upload_id for file in self.files])
-        return self.lines.where(own).join(F.broadcast(per_file), "upload_id")
+        return self.own(self.lines).join(F.broadcast(per_file), "upload_id")
 
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:

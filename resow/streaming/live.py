@@ -122,9 +122,12 @@ class ExportIngest:
     """Checks arriving export lines and appends them to the typed tables or the quarantine.
 
     These are partitions of one file sink, whose log commits each batch to all of them exactly once.
+    An upload must be known before its lines arrive. Those of one that is replaced later stay in
+    the sink, but are no longer read.
     """
 
     def __init__(self, exports: Exports, folder: Folder):
+        self.exports = exports
         self.checked = check_lines(exports)
         self.checkpoint = folder / "checkpoint"
         self.rows = folder / "rows"
@@ -138,9 +141,10 @@ class ExportIngest:
         )
 
     def catch_up(self) -> DataFrame:
-        """Take in all that has arrived, stop, and return every line checked so far."""
+        """Take in all that has arrived, stop, and return the exports' lines checked so far."""
         self.start(availableNow=True).awaitTermination()
-        return self.rows.spark.read.schema(self.checked.schema).parquet(self.rows.path)
+        stored = self.rows.spark.read.schema(self.checked.schema).parquet(self.rows.path)
+        return self.exports.own(stored)
 
 
 def _with_batch(stream: DataFrame) -> DataFrame:

@@ -278,8 +278,10 @@ def test_each_season_reloads_its_own_model(spark, odd_dir, tmp_path):
     fitted = column_by_key(rows, "fitted_probability", "run_season", "customer_id")
     assert fitted == column_by_key(rows, "reloaded_probability", "run_season", "customer_id")
     assert any(fitted[2018, customer] != fitted[2019, customer] for _, customer in fitted)
+    store = Store(spark, str(tmp_path))
+    assert store.seasons(jobs.MODEL) == store.seasons(jobs.FEATURES) == [2018, 2019]
     with pytest.raises(NotStored):
-        jobs.read_model(Store(spark, str(tmp_path)), 2017)
+        jobs.read_model(store, 2017)
 
 
 def test_the_model_holds_up_in_every_past_season(spark, medium_dir, scores):

@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 from resow import DEFAULTS, Settings
 from resow.plans.catalog import QUERIES
 from resow.plans.statements import statement
+from resow.sources.exports import typed_lines
+from resow.sources.schemas import ORDERS
 from resow.sources.tables import ArrivingTables, Tables, small_table
+from resow.sources.uploads import accepted_exports
 from resow.storage.files import Folder
 from resow.streaming import live, queries
 from resow.streaming.sinks import KeyedTable
 from tests.compare import assert_same_rows, column_by_key, sql_rows
 from tests.odd import odd_tables
-from tests.rows import add_file, contact, order
+from tests.rows import add_file, contact, export_line, numbered_lines, order, upload
 
 GROWING = ("order_lines", "crm_contacts", "upload_lines")
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
@@ -75,6 +78,18 @@ def test_a_follow_up_is_found_whichever_side_arrives_first(spark, tables, tmp_pa
     assert (row.activity_date.day, row.next_order.day, row.lines, row.qty) == (14, 15, 2, 20)
 
 
+def test_a_later_upload_takes_the_place_of_one_already_ingested(spark, tables, tmp_path):
+    data_dir = tables()
+    for upload_id, customer in enumerate(["NE1", "NE2"], start=1):
+        line = export_line(order(customer, 2019), ORDERS.fields).encode()
+        add_file(data_dir, "uploads", [upload(upload_id)])
+        add_file(data_dir, "upload_lines", numbered_lines({upload_id: [line]}))
+        arriving = ArrivingTables(spark, data_dir)
+        exports = accepted_exports(arriving.uploads, arriving.upload_lines)
+        checked = live.ExportIngest(exports, Folder(spark, tmp_path)).catch_up()
+        assert [row.customer_id for row in typed_lines(checked, ORDERS).collect()] == [customer]
+
+
 def test_a_batch_that_fails_while_it_is_written_is_taken_up_again(spark, tables, tmp_path):
     data_dir = tables(order_lines=[order("NE1", 2019)])
     for _ in range(2):
