@@ -118,6 +118,7 @@ class Settings:
         return self.run_season + 1
 
     def as_of(self, run_season: int) -> "Settings":
+        """The same rules for another run season."""
         return replace(self, run_season=run_season)
 
 

@@ -10,6 +10,7 @@ from resow.config import Settings
 
 
 def lag_numbers(settings: Settings) -> range:
+    """From 1, the previous season, to the oldest lag."""
     return range(1, settings.lags + 1)
 
 
@@ -85,6 +86,7 @@ def streaks(presence_lag: int, settings: Settings) -> dict[str, str]:
 
 
 def add_up(terms: Iterable[str]) -> str:
+    """SQL for the sum of the terms; 0 if there are none."""
     return f"({' + '.join(terms) or 0})"
 
 

@@ -16,6 +16,7 @@ def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[
 
 
 def array_of(expressions: Iterable[str]) -> str:
+    """SQL for an array of the expressions."""
     return f"array({', '.join(expressions)})"
 
 
@@ -43,4 +44,5 @@ def stack(values: Mapping[str, str], label: str, value: str) -> str:
 
 
 def text_literal(text: str) -> str:
+    """SQL for a constant text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -84,6 +84,7 @@ def run(
 
 
 def year(season: int | str) -> int:
+    """A season as a number; anything but four digits is refused."""
     if not re.fullmatch("[0-9]{4}", str(season)):
         raise ValueError(f"a season is named by a year of four digits, not by {season!r}")
     return int(season)
@@ -116,6 +117,7 @@ def trained_model(inputs: Inputs, store: Store, settings: Settings) -> Retention
 
 
 def read_model(store: Store, run_season: int) -> RetentionModel:
+    """The model of that run season; it is an error if none is stored."""
     return RetentionModel.load(store.folder(MODEL, run_season))
 
 
@@ -130,6 +132,7 @@ def read_predictions(store: Store, season: int) -> DataFrame:
 
 
 def read_report(store: Store, run_season: int) -> DataFrame:
+    """The campaign report of that run season."""
     return store.read(REPORT, run_season)
 
 

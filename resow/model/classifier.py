@@ -49,6 +49,7 @@ class RetentionModel:
         )
 
     def save(self, folder: Folder) -> None:
+        """Write all that scoring needs into an empty folder."""
         folder.write_text("settings.json", json.dumps(asdict(self.settings), indent=2))
         self.encoding.save(folder)
         if self.trees is not None:
@@ -56,6 +57,8 @@ class RetentionModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "RetentionModel":
+        """The model that was saved in a folder."""
+
         def load_trees() -> GBTClassificationModel | None:
             reader = GBTClassificationModel.read().session(folder.spark)
             return reader.load((folder / "trees").path) if folder.matches("trees") else None
@@ -65,6 +68,7 @@ class RetentionModel:
 
     @staticmethod
     def load_settings(folder: Folder) -> Settings:
+        """A saved model's settings, without loading the rest of it."""
         return Settings.from_dict(json.loads(folder.read_text("settings.json")))
 
 
@@ -104,6 +108,7 @@ class TrainingSet:
         return cls(settings, selection, encoding, examples, count)
 
     def fit(self, boosting: Boosting) -> RetentionModel:
+        """Grow trees with logistic loss, each from all examples and all inputs."""
         classifier = GBTClassifier(
             featuresCol=VECTOR,
             labelCol=LABEL,

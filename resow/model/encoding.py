@@ -78,6 +78,7 @@ class Codes:
 
     @classmethod
     def fit(cls, dataset: DataFrame) -> "Codes":
+        """Number the categories that occur in a table."""
         return cls(materialize(category_codes(dataset)))
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -127,11 +128,13 @@ class Encoding:
         return assembler.transform(marked).select(*keep, VECTOR)
 
     def save(self, folder: Folder) -> None:
+        """Write the columns and ranges as JSON, and the codes as Parquet."""
         folder.write_text("columns.json", json.dumps({"ranges": self.ranges, "flags": self.flags}))
         self.codes.table.write.parquet((folder / "codes").path)
 
     @classmethod
     def load(cls, folder: Folder) -> "Encoding":
+        """The encoding that was saved in a folder."""
         columns = json.loads(folder.read_text("columns.json"))
         codes = folder.spark.read.schema(CODES_SCHEMA).parquet((folder / "codes").path)
         ranges = {name: tuple(bounds) for name, bounds in columns["ranges"].items()}

@@ -18,6 +18,8 @@ MAX_FLAGS = 1_000_000
 
 
 class Kept(NamedTuple):
+    """A chosen feature, why it was chosen, and its rank if it is among the most correlated."""
+
     feature: str
     # 'key', 'category', 'correlated' or 'activity'
     reason: str
@@ -41,6 +43,7 @@ class Selection:
         return unpacked(dataset, list(self.ranges))
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """The chosen features, with the ``position`` that keeps their order."""
         rows = [(position, *kept) for position, kept in enumerate(self.kept)]
         schema = "position int, feature string, reason string, corr_rank int"
         return small_table(spark, rows, schema)

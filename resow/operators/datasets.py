@@ -2,7 +2,8 @@
 
 A row is a customer in a season: their own features, and those of their favourite product
 (``product_``), their favourite retailer (``ret_``) and the company (``kpi_``), plus contact flags.
-No value is null: a missing number is 0 and a missing text '0'.
+No value is null: a missing number is 0 and a missing text '0'. If no contacts are given, all lists
+of flags are empty.
 """
 
 from collections.abc import Iterable, Mapping
@@ -33,6 +34,7 @@ from resow.session import side_by_side
 from resow.storage.scratch import materialize
 
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
+FLAGS_BY_SEASON = "map<int, array<string>>"
 # The columns of an order line that any feature reads.
 FEATURE_INPUTS = (
     "customer_id",
@@ -47,12 +49,14 @@ FEATURE_INPUTS = (
 )
 
 
-def training_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
+def training_dataset(
+    orders: DataFrame, contacts: DataFrame | None, settings: Settings
+) -> DataFrame:
     """A labelled row for each customer and season that follows one of their purchases."""
     return _assemble(orders, contacts, settings.judged_seasons, settings)
 
 
-def scoring_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
+def scoring_dataset(orders: DataFrame, contacts: DataFrame | None, settings: Settings) -> DataFrame:
     """A row for the next season for each customer who bought in the run season."""
     if not settings.score_in_full_context:
         cohort = current_cohort(orders.selectExpr(*FEATURE_INPUTS), settings)
@@ -62,15 +66,13 @@ def scoring_dataset(orders: DataFrame, contacts: DataFrame, settings: Settings)
 
 
 def _assemble(
-    orders: DataFrame, contacts: DataFrame, seasons: range, settings: Settings
+    orders: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
 ) -> DataFrame:
     spark = orders.sparkSession
 
     def customers_and_company() -> list[DataFrame]:
-        flags = _flag_history(contacts, seasons, settings)
-        # Both sides come out of a grouping by customer, so the join needs no shuffle of its own.
         history = full_history(orders, CUSTOMER, settings)
-        history = materialize(history.join(flags, "customer_id", "left"))
+        history = materialize(_with_flags(history, contacts, seasons, settings))
         return side_by_side(
             spark,
             lambda: _customer_block(history, seasons, settings),
@@ -101,14 +103,19 @@ def _assemble(
     )
 
 
-def _flag_history(contacts: DataFrame, seasons: range, settings: Settings) -> DataFrame:
-    """One row per contacted customer; ``flags`` maps each of the seasons to its sorted flags."""
+def _with_flags(
+    history: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
+) -> DataFrame:
+    """Add ``flags``, which maps each of the seasons to the customer's sorted flags."""
+    if contacts is None:
+        return history.withColumn(FLAGS, F.lit(None).cast(FLAGS_BY_SEASON))
     dated = customer_contacts(contacts, settings)
     shifted = dated.withColumn("season", dated.season + settings.activity_lag)
     entries = (f"{s}, sort_array(collect_set(IF(season = {s}, flag, NULL)))" for s in seasons)
-    by_season = f"CAST(map({', '.join(entries)}) AS MAP<INT, ARRAY<STRING>>)"
-    flags = per_flag(shifted.where(in_seasons(seasons)))
-    return flags.groupBy("customer_id").agg(*named({FLAGS: by_season}))
+    by_season = F.expr(f"map({', '.join(entries)})").cast(FLAGS_BY_SEASON).alias(FLAGS)
+    flags = per_flag(shifted.where(in_seasons(seasons))).groupBy("customer_id").agg(by_season)
+    # Both sides are grouped by customer, so only after a hot key does the join need a shuffle.
+    return history.join(flags, "customer_id", "left")
 
 
 def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> DataFrame:

@@ -18,6 +18,7 @@ def in_focus(settings: Settings) -> Column:
 
 
 def in_seasons(seasons: range) -> Column:
+    """Whether a row's season lies in the range."""
     return F.expr(f"season >= {seasons.start} AND season < {seasons.stop}")
 
 

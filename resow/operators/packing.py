@@ -38,6 +38,7 @@ def measure_array(sql: str, names: Sequence[str], column: str = MEASURES) -> Col
 
 
 def measure_names(table: DataFrame, column: str = MEASURES) -> list[str]:
+    """The names of the elements of a packed table's array, in their order."""
     return list(table.schema[column].metadata["names"])
 
 

@@ -16,6 +16,7 @@ AUDIENCES = {"customers": "customer_id", "retailers": "retailer_id", "outlets":
 
 
 def product_sales(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Sales of a known product, of any season."""
     return sales(orders, settings).where(having("product"))
 
 

@@ -30,6 +30,8 @@ ENTITY = ("entity_type", "entity_id")
 
 
 class Total(NamedTuple):
+    """How a total is taken from lines."""
+
     of_lines: str
     # The aggregate that merges the totals of several parts.
     merge: str = "sum"

@@ -77,6 +77,7 @@ def territory_kpis(rollup: DataFrame, market_size: DataFrame, settings: Settings
 
 
 def quantity_by_status(totals: DataFrame) -> DataFrame:
+    """The quantity of the fact rows per season and status."""
     return totals.groupBy("season", "status").agg(*named(qty="sum(qty)"))
 
 

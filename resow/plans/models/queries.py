@@ -30,7 +30,7 @@ def label_correlation(
 
     It is Pearson's, over all seasons, and null for a constant feature.
     """
-    statistics = correlation.feature_statistics(_dataset(spark, data_dir, settings))
+    statistics = correlation.feature_statistics(_unflagged(spark, data_dir, settings))
     return statistics.select("feature", "correlation")
 
 
@@ -38,7 +38,7 @@ def feature_correlation_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The correlation of every two numeric training features, to spot redundant ones."""
-    return correlation.correlation_matrix(_dataset(spark, data_dir, settings))
+    return correlation.correlation_matrix(_unflagged(spark, data_dir, settings))
 
 
 def select_features(
@@ -76,7 +76,7 @@ def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Values are numbered from 0 in the order of their text, so month 10 comes before month 2.
     """
-    return encoding.category_codes(_dataset(spark, data_dir, settings))
+    return encoding.category_codes(_unflagged(spark, data_dir, settings))
 
 
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -254,11 +254,10 @@ def early_orders_by_risk(
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each feature of the rows to be scored has moved from the training rows."""
-    tables = Tables(spark, data_dir)
     training, scoring = side_by_side(
         spark,
-        lambda: training_dataset(tables.orders, tables.contacts, settings),
-        lambda: scoring_dataset(tables.orders, tables.contacts, settings),
+        lambda: _unflagged(spark, data_dir, settings),
+        lambda: scoring_dataset(Tables(spark, data_dir).orders, None, settings),
     )
     return monitoring.feature_drift(training, scoring, settings)
 
@@ -268,6 +267,11 @@ def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return training_dataset(tables.orders, tables.contacts, settings)
 
 
+def _unflagged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The training table for analyses that ignore its flags, and so need not read the contacts."""
+    return training_dataset(Tables(spark, data_dir).orders, None, settings)
+
+
 def _model_store(tables: Tables, settings: Settings, store_dir: str | None) -> Store:
     if store_dir is None:
         identity = repr((tables.stamps("order_lines", "crm_contacts"), settings))

@@ -21,6 +21,7 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether a SQL file has this name."""
     return name in _files()
 
 

@@ -23,6 +23,8 @@ SESSION_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One feature table takes more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets longer methods, so Spark should then split the code up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With one session per application, executors need not ask it for classes as they compile.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression slows the building of wide plans.

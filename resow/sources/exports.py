@@ -73,11 +73,13 @@ def checked_lines(store: Store, kind: ExportKind, run_season: int) -> DataFrame:
 
 
 def typed_lines(checked: DataFrame, kind: ExportKind) -> DataFrame:
+    """The loaded lines of one kind of export, in that kind's columns."""
     loaded = checked.where((F.col("kind") == kind.name) & (F.col("verdict") == "loaded"))
     return loaded.selectExpr("line_id", "run_season", *kind.columns)
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """The lines that could not be loaded, each with its reason and its bytes."""
     return checked.where("verdict = 'quarantined'").select(
         "line_id", "upload_id", "kind", "run_season", "reason", "raw_line"
     )

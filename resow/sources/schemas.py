@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
+    """A column of an input table."""
+
     column: str
     # The field's name in an export's header, where an underscore and a space are alike.
     heading: str
@@ -13,6 +15,8 @@ class Field(NamedTuple):
 
 
 class ExportKind(NamedTuple):
+    """A kind of upload: its text encoding and the fields that its header must name."""
+
     name: str
     encoding: str
     fields: tuple[Field, ...]

@@ -69,6 +69,7 @@ class ArrivingTables(Tables):
         self.batch_bytes = batch_bytes
 
     def read_growing(self, name: str) -> DataFrame:
+        """A stream of the table's files."""
         table = self.folder / f"{name}.parquet"
         if not table.is_folder():
             # The stream reader takes only a folder or a glob; braces make a glob of one file.

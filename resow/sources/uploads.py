@@ -15,6 +15,8 @@ YEAR = r"\A[0-9]{4}\z"
 
 
 class ExportFile(NamedTuple):
+    """An accepted upload, without its lines."""
+
     upload_id: int
     kind: str
     run_season: int
@@ -34,6 +36,7 @@ class Exports(NamedTuple):
         return small_table(self.lines.sparkSession, self.files, schema)
 
     def only(self, *kinds: ExportKind) -> "Exports":
+        """The files of the given kinds."""
         names = {kind.name for kind in kinds}
         return Exports([file for file in self.files if file.kind in names], self.lines)
 
@@ -112,6 +115,7 @@ def stored_exports(store: Store, *kind_and_season) -> Exports:
 
 
 def next_upload_id(store: Store) -> int:
+    """A number for a file that is uploaded directly: that of the next write to the input store."""
     return _inputs(store).versions.next_number()
 
 

@@ -21,6 +21,7 @@ OPTIONS = {
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of the rows that only lacks a path."""
     flat = rows.withColumns({name: F.to_json(name) for name in _lists(rows.schema)})
     return flat.write.format("csv").options(**OPTIONS)
 

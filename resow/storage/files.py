@@ -24,6 +24,7 @@ class Folder:
         return system.isDirectory(path)
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         system, path = _locate(self.spark, self.path)
         system.mkdirs(path)
 
@@ -50,6 +51,7 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         system, path = _locate(self.spark, f"{self.path}/{name}")
         stream = system.open(path)
         try:

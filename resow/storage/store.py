@@ -51,6 +51,7 @@ class Versions:
         return [match.partition("/")[0] for match in self.folder.matches(f"version=*/{COMMITTED}")]
 
     def next_number(self) -> int:
+        """One more than the number of the latest visible version."""
         earlier = self.committed()
         return int(earlier[-1].removeprefix("version=").partition("-")[0]) + 1 if earlier else 1
 
@@ -98,11 +99,13 @@ class PartitionedTable:
                 (draft.folder / self.partition_name(values)).create()
 
     def read(self) -> DataFrame:
+        """The current rows of all partitions."""
         # Without any partition, the newest version still tells the schema.
         paths = list(self.current().values()) or self.versions.committed()[-1:]
         return self.versions.read(paths).drop("version")
 
     def read_partition(self, *values, csv: bool = False) -> DataFrame:
+        """The current rows of the partition with these values."""
         return self.versions.read([self.path_of(*values)], csv).drop("version")
 
     def path_of(self, *values) -> str:
@@ -123,6 +126,7 @@ class PartitionedTable:
         return {name: f"{version}/{name}" for version, name in found if version in committed}
 
     def partition_name(self, values: Sequence) -> str:
+        """A partition's path below a version, such as ``season=2019``."""
         pairs = zip(self.partition_by, values, strict=True)
         return "/".join(f"{column}={value}" for column, value in pairs)
 
@@ -135,6 +139,7 @@ class Store:
         self.root = Folder(spark, root)
 
     def table(self, name: str, *partition_by: str) -> PartitionedTable:
+        """A table whose partitions are replaced by the values of these columns."""
         return PartitionedTable(self.root / name, *partition_by)
 
     def publishing(self, name: str, season: int) -> AbstractContextManager[Draft]:
@@ -148,6 +153,7 @@ class Store:
             draft.write(rows, csv)
 
     def read(self, name: str, season: int, csv: bool = False) -> DataFrame:
+        """One season's output, in the format that it was written in."""
         return self._output(name).read_partition(season, csv=csv)
 
     def folder(self, name: str, season: int) -> Folder:

@@ -133,6 +133,7 @@ class ExportIngest:
         self.rows = folder / "rows"
 
     def start(self, **trigger) -> StreamingQuery:
+        """Follow the stream from where it was stopped."""
         return (
             self.checked.writeStream.partitionBy("kind", "run_season", "verdict")
             .option("checkpointLocation", self.checkpoint.path)
