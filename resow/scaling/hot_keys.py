@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # There are many more buckets than shuffle partitions, so an ordinary bucket is far from hot.
@@ -30,7 +30,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Count ``rows`` now. Only the key and the columns that they are filtered by are read."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(rows.sparkSession)
         buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
         bucket = F.expr(f"int(pmod(xxhash64({', '.join(key)}), {buckets}))")
         sizes = dict(rows.groupBy(bucket).count().collect())
@@ -49,3 +49,8 @@ class HotKeys:
         """Over how many tasks the rows with this row's key belong; 1 unless the key is hot."""
         needed = F.create_map(*(F.lit(n) for entry in self.tasks_needed.items() for n in entry))
         return F.when(self.is_hot, needed[self.bucket]).otherwise(1)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from functools import partial
 from typing import Any
 
@@ -42,10 +43,26 @@ def start_session(
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run steps that submit Spark jobs at the same time, and return their results in order."""
+    """Run steps that submit Spark jobs at the same time, and return their results in order.
+
+    If one fails, the jobs of the others are cancelled and its error is raised.
+    """
+    context, tag = spark.sparkContext, f"resow-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        try:
+            for finished in as_completed(running):
+                finished.result()
+        finally:
+            while not all(step.done() for step in running):
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=1)
+    return [step.result() for step in running]
 
 
 def map_side_by_side(spark: SparkSession, step: Callable, *arguments: Iterable) -> list:

@@ -129,6 +129,10 @@ def test_tied_scores_count_half_and_one_label_gives_no_auc(spark):
     assert quality["b"]["auc"] is None and math.isfinite(quality["b"]["log_loss"])
 
 
+def test_an_empty_holdout_still_has_its_overall_row(spark, empty_dir):
+    assert queries.holdout_metrics(spark, empty_dir).collect() == [("*", *[0] * 6, None, None)]
+
+
 def test_lift_equals_brute_force(with_model, holdout):
     ranked = sorted(holdout, key=lambda row: (row["stay_probability"], row["customer_id"]))
     churned = defaultdict(list)

@@ -1,8 +1,11 @@
-"""Results survive the loss of all that executors hold."""
+"""Results survive the loss of all that executors hold, and a failure does not linger."""
+
+import time
 
 import pytest
 
 from resow.plans.catalog import QUERIES
+from resow.session import side_by_side
 from tests.compare import assert_same_rows
 
 
@@ -21,3 +24,16 @@ def test_ranks_and_salted_joins_come_out_the_same_again(spark, odd_dir, without_
     before = [row.asDict() for row in result.collect()]
     lose_executors(spark)
     assert_same_rows([row.asDict() for row in result.collect()], before)
+
+
+def test_a_failed_step_stops_the_steps_beside_it(spark):
+    def endless() -> None:
+        spark.range(10**15, numPartitions=1).selectExpr("max(xxhash64(id))").collect()
+
+    def failing() -> None:
+        time.sleep(1)
+        raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        side_by_side(spark, lambda: side_by_side(spark, endless), failing)
+    assert side_by_side(spark, spark.range(1).count, spark.range(2).count) == [1, 2]

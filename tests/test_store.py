@@ -10,7 +10,7 @@ from resow.operators.ledger import customer_ledger
 from resow.sources.tables import Tables, small_table
 from resow.storage.scratch import materialize, new_scratch_dir, scratch_dir
 from resow.storage.store import NotStored, Store
-from resow.upkeep import close_season, load_totals, open_ledger
+from resow.upkeep import load_totals, update_ledger
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -62,9 +62,9 @@ def test_a_season_that_has_lost_all_its_lines_is_emptied(spark, store, odd_dir):
 
 def test_closing_season_after_season_equals_a_rebuild(spark, store, odd_dir):
     orders = Tables(spark, odd_dir).orders
-    open_ledger(store, orders, DEFAULTS.as_of(2015))
+    update_ledger(store, orders, DEFAULTS.as_of(2015))
     for season in (2016, 2017, 2017, 2018, 2019, 2019):
-        ledger = close_season(store, orders.where(f"season = {season}"), DEFAULTS.as_of(season))
+        ledger = update_ledger(store, orders.where(f"season = {season}"), DEFAULTS.as_of(season))
     assert_same_rows(ledger, customer_ledger(orders, DEFAULTS))
 
 
