@@ -10,6 +10,9 @@ from resow.functions.text import is_activity, list_entries
 from resow.operators.lines import having, with_known
 from resow.sources.schemas import CHANNELS
 
+# SQL for the flag of a mention, by which the model knows it.
+FLAG = "channel || '_' || token"
+
 
 def dated_contacts(contacts: DataFrame, settings: Settings) -> DataFrame:
     """The contacts that have a date, with their ``season``. They may be a stream."""
@@ -29,20 +32,21 @@ def per_token(contacts: DataFrame) -> DataFrame:
     return contacts.withColumn("token", entries).where(is_activity(F.col("token")))
 
 
-def per_flag(contacts: DataFrame) -> DataFrame:
-    """A row for each mention of an activity in a channel; ``flag`` joins the two names."""
+def per_mention(contacts: DataFrame) -> DataFrame:
+    """A row for each mention of an activity in a channel."""
     return (
         contacts.unpivot(["customer_id", "season"], list(CHANNELS), "channel", "cell")
         .where(having("cell"))
         .withColumn("token", F.explode(list_entries(["cell"])))
         .where(is_activity(F.col("token")))
-        .selectExpr("customer_id", "season", "channel", "token", "channel || '_' || token AS flag")
+        .drop("cell")
     )
 
 
 def activity_flags(contacts: DataFrame, settings: Settings) -> DataFrame:
     """Which activity reached which customer through which channel in each season."""
-    return per_flag(customer_contacts(contacts, settings)).distinct()
+    mentions = per_mention(customer_contacts(contacts, settings))
+    return mentions.distinct().select("*", *named(flag=FLAG))
 
 
 def monthly_activity(contacts: DataFrame, settings: Settings) -> DataFrame:

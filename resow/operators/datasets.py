@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from resow.config import UNKNOWN, Settings
 from resow.functions.sql import doubles, named
 from resow.operators import features
-from resow.operators.contacts import customer_contacts, per_flag
+from resow.operators.contacts import FLAG, customer_contacts, per_mention
 from resow.operators.history import CUSTOMER, RETAILER, full_history, history_volumes
 from resow.operators.lines import current_cohort, in_seasons
 from resow.operators.packing import (
@@ -34,7 +34,6 @@ from resow.session import side_by_side
 from resow.storage.scratch import materialize
 
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
-FLAGS_BY_SEASON = "map<int, array<string>>"
 # The columns of an order line that any feature reads.
 FEATURE_INPUTS = (
     "customer_id",
@@ -106,14 +105,13 @@ def _assemble(
 def _with_flags(
     history: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
 ) -> DataFrame:
-    """Add ``flags``, which maps each of the seasons to the customer's sorted flags."""
+    """Add ``flags``, the customer's distinct pairs of season and flag."""
     if contacts is None:
-        return history.withColumn(FLAGS, F.lit(None).cast(FLAGS_BY_SEASON))
+        return history.withColumn(FLAGS, F.lit(None).cast("array<struct<season int, flag string>>"))
     dated = customer_contacts(contacts, settings)
     shifted = dated.withColumn("season", dated.season + settings.activity_lag)
-    entries = (f"{s}, sort_array(collect_set(IF(season = {s}, flag, NULL)))" for s in seasons)
-    by_season = F.expr(f"map({', '.join(entries)})").cast(FLAGS_BY_SEASON).alias(FLAGS)
-    flags = per_flag(shifted.where(in_seasons(seasons))).groupBy("customer_id").agg(by_season)
+    pairs = F.collect_set(F.struct("season", *named(flag=FLAG))).alias(FLAGS)
+    flags = per_mention(shifted.where(in_seasons(seasons))).groupBy("customer_id").agg(pairs)
     # Both sides are grouped by customer, so only after a hot key does the join need a shuffle.
     return history.join(flags, "customer_id", "left")
 
@@ -122,7 +120,8 @@ def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> D
     table = features.customer_features(history, seasons, settings)
     descriptive = [column for column in table.columns if column in DESCRIPTIVE and column != FLAGS]
     own = _measures("own", table.columns, prefix="")
-    return table.select(*descriptive, *named({FLAGS: f"{FLAGS}[season]"}), own)
+    flags = f"sort_array(filter({FLAGS}, pair -> pair.season = season).flag)"
+    return table.select(*descriptive, *named({FLAGS: flags}), own)
 
 
 def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> DataFrame:
