@@ -14,7 +14,7 @@ from resow.sources.schemas import ORDERS
 from resow.sources.tables import ArrivingTables, Tables, small_table
 from resow.sources.uploads import accepted_exports
 from resow.storage.files import Folder
-from resow.streaming import live, queries
+from resow.streaming import live, queries, sinks
 from resow.streaming.sinks import KeyedTable
 from tests.compare import assert_same_rows, column_by_key, sql_rows
 from tests.odd import odd_tables
@@ -24,6 +24,11 @@ GROWING = ("order_lines", "crm_contacts", "upload_lines")
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch) -> None:
+    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
+
+
 def forget_last_commit(store_dir: Path) -> None:
     """Leave the checkpoint as a crash would: the last batch is written, but not noted as done."""
     (commits,) = store_dir.glob("*/checkpoint/commits")
@@ -115,7 +120,7 @@ def test_a_live_table_is_not_resumed_over_other_books(spark, small_dir, tmp_path
 
 
 def test_a_keyed_table_keeps_the_last_write_through_compaction(spark, tmp_path):
-    table = KeyedTable(Folder(spark, tmp_path), ["key"], compact_after=3)
+    table = KeyedTable(Folder(spark, tmp_path), ["key"])
     expected = {}
     for write in range(8):
         changes = {write % 3: write, 10 + write: None}
