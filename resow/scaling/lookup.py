@@ -28,7 +28,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute the table once and measure it."""
-        table = materialize(table)
+        return cls.of_stored(materialize(table))
+
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
         return cls(table, table.agg(total_bytes(table)).first()[0])
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

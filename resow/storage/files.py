@@ -1,8 +1,11 @@
-"""Folders and small files on whichever file system Spark reads. Nothing here deletes.
+"""Folders and small files on whichever file system Spark reads.
 
 PySpark has no API for this, so this module alone reaches into the JVM for Hadoop's file system.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -60,6 +63,18 @@ class Folder:
             stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
+    """Make a folder with a new random name, and remove that folder alone when the block ends."""
+    folder = Folder(spark, parent) / f"temporary-{uuid.uuid4().hex}"
+    folder.create()
+    try:
+        yield folder
+    finally:
+        system, path = _locate(spark, folder.path)
+        system.delete(path, True)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
     system, path = _locate(spark, unquote(uri))

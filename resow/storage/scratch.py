@@ -3,12 +3,20 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
+from itertools import count
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from resow.storage.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _choosing = threading.Lock()
 
@@ -34,6 +42,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into a Parquet table in the working space.
+
+    Unlike a checkpoint, it is compact, and later steps read only the columns that they need.
+    """
+    return _written(rows, new_scratch_dir(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``staged`` whose tables last only until the block ends.
+
+    Within the block, Spark also frees each step's shuffle files as soon as the step is done.
+    A job of many steps then needs the disk of its largest step, not that of all together.
+    """
+    numbers, before = count(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with temporary_folder(spark, scratch_dir(spark)) as folder:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield lambda rows: _written(rows, (folder / str(next(numbers))).path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _choose_once(context: SparkContext, shared: str | None) -> None:
     if shared:
