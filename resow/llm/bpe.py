@@ -50,7 +50,7 @@ def encode(
             .join(F.broadcast(frequent.select("word")), "word", "left_anti")
             .join(table.where(~is_frequent).hint("merge"), "word")
             .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare"))
+            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
         )
         shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
@@ -100,7 +100,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_id = F.sort_array(F.collect_list(F.struct("id", "piece")))["piece"]
     table = piece_table(encoded.sparkSession, vocabulary).agg(by_id).scalar()
     rows = encoded.select(F.struct("*").alias("given"), table.alias("pieces"))
-    pieces = F.transform("given.ids", lambda token: F.get("pieces", token))
+    pieces = F.transform(F.coalesce("given.ids", F.array()), lambda token: F.get("pieces", token))
     # Byte-level pieces may end inside a character; without a decoder, spaces part the pieces.
     decoded = (
         F.make_valid_utf8(F.array_join(pieces, ""))
