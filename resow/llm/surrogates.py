@@ -197,7 +197,7 @@ def _name_exchange(key: bytes) -> Column:
 
 
 def _dressed(surrogate: Column, mention: Column) -> Column:
-    """The surrogate with the capitals and separators of the mention, unless it had to grow."""
+    """The surrogate with the capitals and separators of the mention, if it is as long."""
     letters = entities.characters(surrogate)
 
     def dress(character: Column, position: Column) -> Column:
@@ -212,6 +212,6 @@ def _dressed(surrogate: Column, mention: Column) -> Column:
     fits = F.length(letters) == F.length(entities.characters(mention))
     return (
         F.when(fits, F.array_join(F.transform(F.split(mention, ""), dress), ""))
-        .when(F.col("kind") == "surname", F.initcap(surrogate))
+        .when(F.col("kind").isin("given_name", "surname"), F.initcap(surrogate))
         .otherwise(surrogate)
     )
