@@ -29,8 +29,12 @@ SAMPLE_DOCUMENTS = 5000
 SAMPLE_BYTES = 12 << 20
 # A token's features are the word and its beginnings of these lengths.
 PREFIXES = (4, 5, 6, 7)
-# A cue raises the odds that its document is toxic at least so many times.
-CUE_ODDS = 8
+# Before looking, about one feature in a thousand is a cue, and a cue is about twenty times as
+# common in toxic documents as in others.
+CUE_PRIOR = 1e-3
+CUE_ODDS = 20
+# One document speaks for or against a feature with at most so many distinct words.
+MOST_WITNESSES = 3
 SPAN_PROBABILITY = 0.5
 RIDGE = 0.05
 BYTES_AT_ONCE = 1 << 20
@@ -132,22 +136,23 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def label_tokens(chains: Chains, toxic: np.ndarray) -> np.ndarray:
     """Which tokens are toxic, given which documents are: the cues within toxic documents.
 
-    A feature is a cue if its documents are toxic far more often than others, and by a margin that
-    chance would hardly give to any of the features tested.
+    A feature is taken for a cue if, given where it occurs, that is likelier than that it is an
+    ordinary one. A document's distinct words are its witnesses, so repeating a word adds nothing.
     """
     owner = np.repeat(np.arange(len(toxic)), np.diff(chains.bounds))
+    witnesses = np.unique(owner * FEATURE_SLOTS + chains.features[0], return_index=True)[1]
+    usual = (toxic[owner[witnesses]].sum() + 1) / (len(witnesses) + 2)
+    # What a witness in a clean and in a toxic document adds to the log odds of a cue.
+    against = -math.log1p((CUE_ODDS - 1) * usual)
+    testimony = np.where(toxic, against + math.log(CUE_ODDS), against)
+
     inside = np.zeros(len(owner), dtype=bool)
     for slots in chains.features:
-        held = np.sort(owner * FEATURE_SLOTS + slots)
-        holder, slot = np.divmod(held[np.diff(held, prepend=-1) != 0], FEATURE_SLOTS)
-        documents = np.bincount(slot, minlength=FEATURE_SLOTS)
-        tested = np.flatnonzero(documents > 2)
-        hits = np.bincount(slot[toxic[holder]], minlength=FEATURE_SLOTS)[tested]
-        misses, usual = documents[tested] - hits, (toxic[holder].sum() + 1) / (len(holder) + 2)
-        share = (hits / documents[tested]).clip(1e-9, 1 - 1e-9)
-        surprise = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
-        strong = hits * (1 - usual) >= CUE_ODDS * misses * usual
-        inside |= np.isin(slots, tested[strong & (surprise > math.log1p(len(tested)))])
+        pairs = owner[witnesses] * FEATURE_SLOTS + slots[witnesses]
+        held, counts = np.unique(pairs, return_counts=True)
+        holder, slot = np.divmod(held, FEATURE_SLOTS)
+        log_odds = np.bincount(slot, np.minimum(counts, MOST_WITNESSES) * testimony[holder])
+        inside |= (log_odds + math.log(CUE_PRIOR) > 0)[slots]
     return inside & toxic[owner]
 
 
