@@ -20,6 +20,10 @@ class Boosting:
     learning_rate: float = 0.1
     max_bins: int = 32
     seed: int = 7
+    # Split points are sampled per partition, so the partitioning is part of the model's definition
+    # and never follows the cluster. There are so many, or as many as keep each to so many rows.
+    partitions: int = 4
+    partition_rows: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,8 @@ class Settings:
     # How many columns, the label among them, are kept for their correlation with the label.
     correlated_features: int = 50
     boosting: Boosting = field(default_factory=Boosting)
+    # Into how many hash buckets a live table is cut. A batch touches only those of its own keys.
+    live_buckets: int = 8
 
     # The switches below are off to keep the established definitions of features and reports.
     # Use the item bought most as the favourite, instead of the one with the greatest name.
@@ -121,5 +127,9 @@ class Settings:
         """The same rules for another run season."""
         return replace(self, run_season=run_season)
 
+    def for_scoring(self, trained: "Settings") -> "Settings":
+        """The rules that a model was trained by, but for those that concern scoring alone."""
+        return replace(trained, score_in_full_context=self.score_in_full_context)
+
 
 DEFAULTS = Settings()

@@ -12,6 +12,9 @@ from resow.functions.dates import parse_date
 from resow.sources.schemas import TABLE_SCHEMAS
 from resow.storage.files import Folder
 
+# By default Spark skips files a week older than the newest, as restored or copied backfills are.
+ANY_AGE = "36500d"
+
 
 class Tables:
     """Reads the tables of a folder. ``orders`` and ``contacts`` come with their dates parsed."""
@@ -69,13 +72,14 @@ class ArrivingTables(Tables):
         self.batch_bytes = batch_bytes
 
     def read_growing(self, name: str) -> DataFrame:
-        """A stream of the table's files."""
+        """A stream of the table's files, however old they are when they arrive."""
         table = self.folder / f"{name}.parquet"
         if not table.is_folder():
             # The stream reader takes only a folder or a glob; braces make a glob of one file.
             table = self.folder / f"{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(table.path)
+        reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=ANY_AGE)
+        return reader.parquet(table.path)
 
 
 def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -86,7 +86,7 @@ def market_penetration(
         .groupBy(*key, "customer_id")
         .agg(*named(first_batch="min(batch)", last_batch="max(batch)"))
     )
-    arrivals = KeyedTable(folder / "arrivals", [*key, "first_batch"])
+    arrivals = KeyedTable(folder / "arrivals", [*key, "first_batch"], settings.live_buckets)
 
     def against_market(seen: DataFrame) -> DataFrame:
         arrivals.upsert(seen.where("first_batch = last_batch").groupBy(*arrivals.key).count())
@@ -104,9 +104,10 @@ def contact_follow_up(
     """The days of contact that sales followed in the same season, whichever arrived first.
 
     A join of the two streams would pair every contact with every later line. Here each batch adds
-    its totals per day to a stored calendar, and the seasons that it touched are matched again.
+    its totals per day to a stored calendar, and the customers that it touched are matched again.
     """
-    calendar = KeyedTable(folder / "calendar", [*CUSTOMER_SEASON, "day", "batch"], ["season"])
+    key = [*CUSTOMER_SEASON, "day", "batch"]
+    calendar = KeyedTable(folder / "calendar", key, settings.live_buckets)
 
     def matched(events: DataFrame) -> DataFrame:
         calendar.upsert(attribution.day_totals(events, also_by=["batch"]))
@@ -154,4 +155,4 @@ def _with_batch(stream: DataFrame) -> DataFrame:
 
 
 def _rules(settings: Settings, *names: str) -> dict[str, str | int]:
-    return {name: getattr(settings, name) for name in names}
+    return {name: getattr(settings, name) for name in (*names, "live_buckets")}

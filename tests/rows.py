@@ -1,5 +1,7 @@
 """Building input tables by hand. All farms, retailers and places in the tests are made up."""
 
+import os
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -91,10 +93,12 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Let one more file of a table arrive."""
+def add_file(folder: Path | str, name: str, rows: Sequence[dict], age_days: int = 0) -> None:
+    """Let one more file of a table arrive, last changed so many days ago."""
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(", "))
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"{uuid.uuid4().hex}.parquet")
+    file, changed = table / f"{uuid.uuid4().hex}.parquet", time.time() - age_days * 24 * 3600
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    os.utime(file, (changed, changed))

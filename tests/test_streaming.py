@@ -1,7 +1,9 @@
 """Live tables end up the same however their rows arrive, and wherever they are stopped."""
 
 import random
+from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,13 +40,13 @@ def forget_last_commit(store_dir: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_with_restarts_and_a_replayed_batch(spark, tables, tmp_path, name):
+def test_shuffled_and_back_dated_arrival_with_restarts(spark, tables, tmp_path, name):
     odd, dice = odd_tables(seed=2, lines=1500), random.Random(5)
     arriving = {table: dice.sample(odd[table], len(odd[table])) for table in GROWING}
     data_dir = tables(**{table: rows for table, rows in odd.items() if table not in GROWING})
-    for wave in range(3):
+    for wave, age_days in enumerate([0, 500, 0]):
         for table, rows in arriving.items():
-            add_file(data_dir, table, rows[wave::3])
+            add_file(data_dir, table, rows[wave::3], age_days)
         result = QUERIES[name](spark, data_dir, store_dir=str(tmp_path))
         assert_same_rows(result, sql_rows(statement(name), data_dir))
         if wave == 1:
@@ -120,11 +122,26 @@ def test_a_live_table_is_not_resumed_over_other_books(spark, small_dir, tmp_path
 
 
 def test_a_keyed_table_keeps_the_last_write_through_compaction(spark, tmp_path):
-    table = KeyedTable(Folder(spark, tmp_path), ["key"])
+    table = KeyedTable(Folder(spark, tmp_path), ["key"], buckets=2)
     expected = {}
     for write in range(8):
         changes = {write % 3: write, 10 + write: None}
         table.upsert(small_table(spark, changes.items(), "key int, value int"))
         expected |= changes
         assert column_by_key(table.read(), "value", "key") == expected
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    live_folders = {str(Path(urlparse(file).path).parent) for file in table.read().inputFiles()}
+    assert max(Counter(Path(folder).name for folder in live_folders).values()) <= 3
+    assert set(table.superseded()) == set(map(str, tmp_path.glob("*/bucket=*"))) - live_folders
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tables, tmp_path):
+    data_dir = tables(crm_contacts=[contact(f"NE{farm}", "1.1.2019") for farm in range(99)])
+    for _ in range(4):
+        queries.stream_contact_follow_up(spark, data_dir, store_dir=str(tmp_path))
+        add_file(data_dir, "order_lines", [order("NE1", 2019)])
+    (folder,) = tmp_path.glob("*/calendar")
+    written = [len(list(version.glob("bucket=*"))) for version in sorted(folder.iterdir())]
+    assert written == [DEFAULTS.live_buckets, 1, 1, 1, 1]
+    calendar = KeyedTable(Folder(spark, folder), ["customer_id", "batch"], DEFAULTS.live_buckets)
+    files = calendar.read_changed(["customer_id"]).inputFiles()
+    assert len({Path(file).parent.name for file in files}) == 1
