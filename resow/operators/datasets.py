@@ -6,8 +6,9 @@ No value is null: a missing number is 0 and a missing text '0'. If no contacts a
 of flags are empty.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from resow.functions.sql import doubles, named
 from resow.operators import features
 from resow.operators.contacts import FLAG, customer_contacts, per_mention
 from resow.operators.history import CUSTOMER, RETAILER, full_history, history_volumes
-from resow.operators.lines import current_cohort, in_seasons
+from resow.operators.lines import current_customers, having, in_seasons
 from resow.operators.packing import (
     CATEGORIES,
     DESCRIPTIVE,
@@ -29,49 +30,83 @@ from resow.operators.packing import (
 )
 from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
+from resow.scaling.hot_keys import HotKeys
 from resow.scaling.lookup import Lookup
 from resow.session import side_by_side
 from resow.storage.scratch import materialize
 
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
-# The columns of an order line that any feature reads.
-FEATURE_INPUTS = (
-    "customer_id",
-    "retailer_id",
-    "product",
-    "product_group",
-    "order_date",
-    "season",
-    "qty",
-    "sales_region",
-    "sales_area",
-)
 
 
 def training_dataset(
     orders: DataFrame, contacts: DataFrame | None, settings: Settings
 ) -> DataFrame:
     """A labelled row for each customer and season that follows one of their purchases."""
-    return _assemble(orders, contacts, settings.judged_seasons, settings)
+    context = _everyone(orders, settings)
+    return _assemble(orders, contacts, settings.judged_seasons, context, settings)
 
 
 def scoring_dataset(orders: DataFrame, contacts: DataFrame | None, settings: Settings) -> DataFrame:
     """A row for the next season for each customer who bought in the run season."""
-    if not settings.score_in_full_context:
-        cohort = current_cohort(orders.selectExpr(*FEATURE_INPUTS), settings)
-        orders = materialize(cohort.where("qty > 0").where(in_seasons(settings.seasons)))
+    context = (_everyone if settings.score_in_full_context else _current_only)(orders, settings)
     next_season = range(settings.next_season, settings.next_season + 1)
-    return _assemble(orders, contacts, next_season, settings).drop(LABEL)
+    return _assemble(orders, contacts, next_season, context, settings).drop(LABEL)
+
+
+class _Context(NamedTuple):
+    """Whose orders describe the products, the retailers and the company."""
+
+    # Keeps those customers' rows of any table.
+    narrow: Callable[[DataFrame], DataFrame]
+    # Their sales of each product and season, as lines or as sums.
+    product_sales: DataFrame
+    hot_customers: HotKeys
+
+
+def _everyone(orders: DataFrame, settings: Settings) -> _Context:
+    """One scan both sums the products' sales and counts lines to find the hot customers."""
+    bucket = HotKeys.bucket_of(orders.sparkSession, [CUSTOMER.key])
+    cell = ["product", "product_group", "season"]
+    totals = materialize(
+        _counted_lines(orders, settings)
+        .withColumn("bucket", F.when(having(CUSTOMER.key), bucket))
+        .groupingSets([["bucket"], cell], "bucket", *cell)
+        .agg(*named(lines="count(*)", qty="sum(qty)"))
+    )
+    hot = HotKeys.from_counts(bucket, totals.where(having("bucket")).select("bucket", "lines"))
+    return _Context(lambda rows: rows, totals.select(*cell, "qty"), hot)
+
+
+def _current_only(orders: DataFrame, settings: Settings) -> _Context:
+    lines = _counted_lines(orders, settings).where(having(CUSTOMER.key))
+    customers, hot = side_by_side(
+        orders.sparkSession,
+        lambda: current_customers(orders, settings),
+        lambda: HotKeys.find(lines, [CUSTOMER.key]),
+    )
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return customers.join_to(rows.where(having(CUSTOMER.key)), [CUSTOMER.key], "left_semi", hot)
+
+    return _Context(narrow, narrow(orders), hot)
+
+
+def _counted_lines(orders: DataFrame, settings: Settings) -> DataFrame:
+    return orders.where("qty > 0").where(in_seasons(settings.seasons))
 
 
 def _assemble(
-    orders: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
+    orders: DataFrame,
+    contacts: DataFrame | None,
+    seasons: range,
+    context: _Context,
+    settings: Settings,
 ) -> DataFrame:
     spark = orders.sparkSession
 
     def customers_and_company() -> list[DataFrame]:
-        history = full_history(orders, CUSTOMER, settings)
-        history = materialize(_with_flags(history, contacts, seasons, settings))
+        history = full_history(orders, CUSTOMER, settings, hot=context.hot_customers)
+        history = materialize(_with_flags(context.narrow(history), contacts, seasons, settings))
         return side_by_side(
             spark,
             lambda: _customer_block(history, seasons, settings),
@@ -81,8 +116,8 @@ def _assemble(
     (rows, company), retailers, products = side_by_side(
         spark,
         customers_and_company,
-        lambda: Lookup.of(_retailer_block(orders, seasons, settings)),
-        lambda: Lookup.of(_product_block(orders, settings)),
+        lambda: Lookup.of(_retailer_block(context.narrow(orders), seasons, settings)),
+        lambda: Lookup.of(_product_block(context.product_sales, settings)),
     )
     # Retailers are the likeliest to need a shuffle, so they come while the rows are narrowest.
     rows = retailers.join_to(rows, ["fav_retailer", "season"])

@@ -15,6 +15,7 @@ from resow.functions.sql import array_of, named
 from resow.operators.lines import having, in_seasons, sales
 from resow.operators.profiles import FAVOURITES, PLACES, described_lines, season_profile
 from resow.scaling.grouping import sorted_aggregate, summarize_by
+from resow.scaling.hot_keys import HotKeys
 
 
 class Trader(NamedTuple):
@@ -72,18 +73,25 @@ def sales_history(orders: DataFrame, trader: Trader, settings: Settings) -> Data
 
 
 def full_history(
-    orders: DataFrame, trader: Trader, settings: Settings, with_traits: bool = True
+    orders: DataFrame,
+    trader: Trader,
+    settings: Settings,
+    with_traits: bool = True,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Each trader's sales by season, with other product groups and the traits of each season."""
+    """Each trader's sales by season, with other product groups and the traits of each season.
+
+    If the ``hot`` traders are known already, no scan is spent on finding them.
+    """
     lines = _lines_of(orders.where("qty > 0"), trader, settings)
     measures = {name: name for name in ["lines", "qty", "other_lines", "other_qty", *trader.counts]}
     if not with_traits:
-        return _history(lines, trader, measures, settings, trader.counted)
+        return _history(lines, trader, measures, settings, trader.counted, hot=hot)
     measures |= season_traits(trader, settings)
     items = tuple(dict.fromkeys(trader.counted + trader.favourites))
     if settings.territory_by_frequency:
-        return _history(lines, trader, measures, settings, items + PLACES)
-    return _history(lines, trader, measures, settings, items, greatest_only=PLACES)
+        return _history(lines, trader, measures, settings, items + PLACES, hot=hot)
+    return _history(lines, trader, measures, settings, items, greatest_only=PLACES, hot=hot)
 
 
 def history_volumes(history: DataFrame, settings: Settings) -> DataFrame:
@@ -114,6 +122,7 @@ def _history(
     settings: Settings,
     items: Sequence[str],
     greatest_only: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per trader with focus-group lines; ``history`` maps each season to its measures."""
     entry = ", ".join(f"{sql} AS {name}" for name, sql in measures.items())
@@ -124,5 +133,5 @@ def _history(
         return sorted_aggregate(profile, [trader.key], {"history": history, "lines": "sum(lines)"})
 
     lines = described_lines(lines, [trader.key], settings)
-    gathered = summarize_by(lines, trader.key, gather) if trader.mostly_small else gather(lines)
-    return gathered.where("lines > 0").drop("lines")
+    rows = summarize_by(lines, trader.key, gather, hot) if trader.mostly_small else gather(lines)
+    return rows.where("lines > 0").drop("lines")

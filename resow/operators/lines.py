@@ -55,10 +55,15 @@ def placed_orders(orders: DataFrame, settings: Settings) -> DataFrame:
     return orders.where(in_focus(settings)).where("qty >= 0 AND customer_id IS NOT NULL")
 
 
-def current_cohort(orders: DataFrame, settings: Settings) -> DataFrame:
-    """All lines of the customers that have a line of any kind in the run season."""
+def current_customers(orders: DataFrame, settings: Settings) -> Lookup:
+    """The customers that have a line of any kind in the run season."""
     current = orders.where(f"season = {settings.run_season} AND customer_id IS NOT NULL")
-    customers = Lookup.of(current.select("customer_id").distinct())
+    return Lookup.of(current.select("customer_id").distinct())
+
+
+def current_cohort(orders: DataFrame, settings: Settings) -> DataFrame:
+    """All lines of the current customers."""
+    customers = current_customers(orders, settings)
     return customers.join_to(orders.where(having("customer_id")), ["customer_id"], "left_semi")
 
 

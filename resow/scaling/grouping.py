@@ -9,15 +9,19 @@ from resow.scaling.hot_keys import HotKeys
 
 
 def summarize_by(
-    rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``summarize(rows)``, for a chain of aggregations that all group by ``key`` and maybe more.
 
     Most keys have so few rows that summing them before a shuffle saves nothing. They are shuffled
     once, by ``key``, and the whole chain runs where they land. Hot keys are split off and take the
-    plain plan, in which every step is summed before its own shuffle on the finer groups.
+    plain plan, in which every step is summed before its own shuffle on the finer groups. They are
+    counted first, unless they are given.
     """
-    hot = HotKeys.find(rows, [key])
+    hot = HotKeys.find(rows, [key]) if hot is None else hot
     if not hot:
         return summarize(rows.repartition(key))
     ordinary = summarize(rows.where(~hot.is_hot).repartition(key))

@@ -30,10 +30,20 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Count ``rows`` now. Only the key and the columns that they are filtered by are read."""
-        partitions = _shuffle_partitions(rows.sparkSession)
-        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
-        bucket = F.expr(f"int(pmod(xxhash64({', '.join(key)}), {buckets}))")
-        sizes = dict(rows.groupBy(bucket).count().collect())
+        bucket = cls.bucket_of(rows.sparkSession, key)
+        return cls.from_counts(bucket, rows.groupBy(bucket).count())
+
+    @staticmethod
+    def bucket_of(spark: SparkSession, key: Sequence[str]) -> Column:
+        """What rows are counted by, for callers who count them along with something else."""
+        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * shuffle_partitions(spark))
+        return F.expr(f"int(pmod(xxhash64({', '.join(key)}), {buckets}))")
+
+    @classmethod
+    def from_counts(cls, bucket: Column, counts: DataFrame) -> "HotKeys":
+        """The hot ones among buckets that come with their number of rows."""
+        sizes = dict(counts.collect())
+        partitions = shuffle_partitions(counts.sparkSession)
         fair = max(HARMLESS_ROWS, sum(sizes.values()) / partitions / 2)
         return cls(bucket, {b: math.ceil(size / fair) for b, size in sizes.items() if size > fair})
 
@@ -51,6 +61,7 @@ class HotKeys:
         return F.when(self.is_hot, needed[self.bucket]).otherwise(1)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -35,15 +35,24 @@ class Lookup:
         """Measure a table that is cheap to read again."""
         return cls(table, table.agg(total_bytes(table)).first()[0])
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's bound for a broadcast."""
+        return self.size <= _broadcast_bound(self.table.sparkSession)
+
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    ) -> DataFrame:
         """Join ``rows`` to this table, as a 'left', 'inner' or 'left_semi' join.
 
         A small table is broadcast, so the rows stay where they are. A larger one is joined by a
-        shuffle in which the rows of each hot key are spread over several partitions.
+        shuffle in which the rows of each hot key are spread over several partitions. Those keys
+        are counted first, unless they are given.
         """
-        if self.size <= _broadcast_bound(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return _salted_join(rows, self.table, on, how)
+        hot = HotKeys.find(rows, on) if hot is None else hot
+        return _salted_join(rows, self.table, on, how, hot)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -85,8 +94,9 @@ def _broadcast_bound(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    hot = HotKeys.find(rows, on)
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys
+) -> DataFrame:
     if not hot:
         return rows.join(table.hint("merge"), list(on), how)
     # A row's salt follows from its input partition: it is the same when a lost task is run again,

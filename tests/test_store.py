@@ -8,7 +8,15 @@ from pyspark.errors import PySparkException
 from resow import DEFAULTS
 from resow.operators.ledger import customer_ledger
 from resow.sources.tables import Tables, small_table
-from resow.storage.scratch import materialize, new_scratch_dir, scratch_dir
+from resow.storage.files import Folder
+from resow.storage.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    new_scratch_dir,
+    scratch_dir,
+    staged,
+    temporary_tables,
+)
 from resow.storage.store import NotStored, Store
 from resow.upkeep import load_totals, update_ledger
 from tests.compare import assert_same_rows, rows_of
@@ -89,3 +97,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
     scratch_dir(cluster)
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_temporary_tables_go_with_their_block_and_staged_ones_stay(spark):
+    with temporary_tables(spark) as stage:
+        temporary = stage(spark.range(5))
+        kept = staged(temporary.where("id > 2"))
+    folders = [Folder(spark, rows.inputFiles()[0].rpartition("/")[0]) for rows in (temporary, kept)]
+    assert [folder.is_folder() for folder in folders] == [False, True]
+    assert kept.count() == 2 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
