@@ -13,27 +13,36 @@ from resow.operators.contacts import customer_contacts, per_token
 from resow.operators.lines import customer_sales, having, in_seasons, with_known
 from resow.operators.seasons import with_blank_seasons
 from resow.operators.status import customer_volumes, life_seasons, statuses
+from resow.scaling.hot_keys import shuffle_partitions
 from resow.scaling.lookup import Lookup
 from resow.sources.schemas import CHANNELS
 
 CUSTOMER_SEASON = ["customer_id", "season"]
 DAY_TOTALS = ("contacts", "lines", "qty")
+# No sale, and no chunk of one, is unfolded into more pairs than this.
+PAIRS_PER_CHUNK = 256
 
 
 def contact_order_sequence(orders: DataFrame, contacts: DataFrame, settings: Settings) -> DataFrame:
     """Each sale with each contact of that customer and season, and which came first.
 
     The pairs are the result, but they are never shuffled. Contacts are counted per day, so a sale
-    meets at most 366 rows in the join, and each is repeated where it lies.
+    meets at most 366 rows in the join, and each is repeated where it lies. Only where a farm has
+    very many contacts are the counted rows first dealt out, in chunks, over all tasks.
     """
+    in_season = F.sum("contacts").over(Window.partitionBy(*CUSTOMER_SEASON))
     contact_days = Lookup.of(
         customer_contacts(contacts, settings)
         .groupBy(*CUSTOMER_SEASON, "activity_date")
         .agg(*named(contacts="count(*)"))
+        .withColumn("is_busy", in_season > PAIRS_PER_CHUNK)
     )
     sold = customer_sales(orders, settings).select(*CUSTOMER_SEASON, "product", "qty", "order_date")
-    days = contact_days.join_to(sold, CUSTOMER_SEASON)
-    return _repeated(days, "coalesce(contacts, 1)").selectExpr(
+    days = contact_days.join_to(sold, CUSTOMER_SEASON).fillna({"contacts": 1, "is_busy": False})
+    if contact_days.table.where("is_busy").count():
+        days = days.where("NOT is_busy").unionByName(_dealt_out(days.where("is_busy")))
+    pairs = days.withColumn("copy", F.expr("explode(array_repeat(true, int(contacts)))"))
+    return pairs.selectExpr(
         *sold.columns, "activity_date", "int(activity_date >= order_date) AS after_order"
     )
 
@@ -170,10 +179,11 @@ def prospect_conversion(orders: DataFrame, contacts: DataFrame, settings: Settin
     )
 
 
-def _repeated(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
-    """Each row ``times`` times, unfolded in chunks so that no array grows with the count."""
+def _dealt_out(days: DataFrame) -> DataFrame:
+    """The same counts of contacts in chunks, which are spread evenly whatever their key."""
+    remaining = F.expr(f"explode(sequence(contacts, 1, -{PAIRS_PER_CHUNK}))")
     return (
-        rows.selectExpr("*", f"explode(sequence({times}, 1, -{chunk})) AS remaining")
-        .selectExpr("*", f"explode(array_repeat(true, int(least(remaining, {chunk})))) AS copy")
-        .drop("remaining", "copy")
+        days.withColumn("contacts", remaining)
+        .withColumn("contacts", F.least("contacts", F.lit(PAIRS_PER_CHUNK)))
+        .repartition(shuffle_partitions(days.sparkSession))
     )

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from resow import Settings
 from resow.plans.campaigns import queries as campaigns
@@ -108,3 +109,13 @@ def test_an_order_is_credited_to_the_latest_contact_up_to_its_day(spark, tables)
         (date(2015, 1, 16), 730, []),
         (date(2019, 1, 15), 0, ["B", "b"]),
     ]
+
+
+def test_the_pairs_of_a_farm_with_very_many_contacts_fill_all_tasks(spark, tables):
+    data_dir = tables(
+        order_lines=[order("NE1", 2019)] * 3 + [order("NE2", 2019), order("NE3", 2019)],
+        crm_contacts=[contact("NE1", "1.2.2019")] * 20_000 + [contact("NE2", "1.2.2019")] * 2,
+    )
+    pairs = contacts.contact_order_sequence(spark, data_dir)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_003 and max(sizes) < 60_000 / 6
