@@ -44,7 +44,9 @@ def _audit(
 
     A row is shuffled as its SHA-256 digest and one bit per check, however long its texts are.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    # Adding zero turns -0.0 into 0.0, which is the same number but another text.
+    values = [(rows[c] + 0.0).alias(c) if kind == "double" else c for c, kind in rows.dtypes]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
     bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(checks.values()))
     distinct_rows = (
         rows.withColumn("day", parse_date(F.col(date)))

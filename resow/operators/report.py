@@ -44,12 +44,14 @@ def territory_rollup(totals: DataFrame, settings: Settings) -> DataFrame:
 
 
 def territory_activity(activity_counts: DataFrame) -> DataFrame:
-    """Contacts and contacted farms for every activity, at the three levels of the rollup."""
-    by_area = activity_counts.groupBy("season", "token", "sales_region", "sales_area").agg(
-        *named(contacts="sum(contacts)", farms="count(*)")
-    )
-    sums = {"contacts": "sum(contacts)", "farms": "sum(farms)"}
-    return _at_levels(by_area, list(LEVELS), sums, by=["season", "token"])
+    """Contacts and contacted farms for every activity, at the three levels of the rollup.
+
+    A farm counts once in a territory, in however many of its areas and states it was logged.
+    """
+    by, contacts = ["season", "token"], {"contacts": "sum(contacts)"}
+    farms = _at_levels(activity_counts, list(LEVELS), contacts, by=[*by, "customer_id"])
+    territories = farms.groupBy("level", "sales_region", "sales_area", *by)
+    return territories.agg(*named(contacts, farms="count(*)"))
 
 
 def territory_kpis(rollup: DataFrame, market_size: DataFrame, settings: Settings) -> DataFrame:

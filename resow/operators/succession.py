@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 
 from resow.config import Settings
-from resow.functions.sql import named
+from resow.functions.sql import array_of, named
 from resow.operators.lines import having, purchases
 from resow.scaling.lookup import Lookup
 from resow.storage.scratch import materialize
 
 # A customer's products are compared in blocks of about this many, each block in its own task.
 PRODUCTS_PER_BLOCK = 128
-# A set of seasons is held as the bits of one number, the first season of the books lowest.
-MAX_SEASONS = 62
 
 
 def product_succession(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -20,12 +18,11 @@ def product_succession(orders: DataFrame, settings: Settings) -> DataFrame:
     A customer moves from A to B by buying A in one season, and B but not A in the next. A's
     successor is the product of a later launch to which the most customers move.
     """
-    if len(settings.seasons) > MAX_SEASONS:
-        raise ValueError(f"succession is traced over at most {MAX_SEASONS} seasons")
     lines = purchases(orders, settings).where(having("product"))
     launches = Lookup.of(lines.groupBy("product").agg(*named(launch="min(season)")))
+    bought = array_of(f"max(IF(season = {s}, season, NULL))" for s in settings.seasons)
     holdings = lines.groupBy("customer_id", "product").agg(
-        *named(bought_in=f"bit_or(shiftleft(1L, season - {settings.first_season}))")
+        *named(bought_in=f"array_compact({bought})")
     )
     best = "min(struct(-movers, successor, movers))"
     successors = (
@@ -47,14 +44,14 @@ def _moves(holdings: DataFrame, settings: Settings) -> DataFrame:
     """
     blocks = f"int(ceil(count(*) OVER (PARTITION BY customer_id) / {PRODUCTS_PER_BLOCK}))"
     holdings = materialize(holdings.selectExpr("*", f"{blocks} AS blocks"))
-    in_books = (1 << len(settings.seasons)) - 1
+    following = f"array_remove(transform(bought_in, s -> s + 1), {settings.next_season})"
     given_up = holdings.selectExpr(
         "customer_id",
         "pmod(hash(product), blocks) AS block",
         "product",
         "launch",
-        f"shiftleft(bought_in, 1) & ~bought_in & {in_books} AS given_up_in",
-    ).where("given_up_in <> 0")
+        f"array_except({following}, bought_in) AS given_up_in",
+    ).where("size(given_up_in) > 0")
     newer = holdings.where(f"launch > {settings.first_season}").selectExpr(
         "customer_id",
         "explode(sequence(0, blocks - 1)) AS block",
@@ -63,7 +60,7 @@ def _moves(holdings: DataFrame, settings: Settings) -> DataFrame:
         "bought_in",
     )
     return given_up.join(newer, ["customer_id", "block"]).where(
-        "successor_launch > launch AND (given_up_in & bought_in) <> 0"
+        "successor_launch > launch AND arrays_overlap(given_up_in, bought_in)"
     )
 
 
@@ -76,7 +73,8 @@ def _follow_successors(links: DataFrame, longest_line: int) -> DataFrame:
         onward = ends.selectExpr(
             "product AS final_product", "final_product AS further", "hops AS further_hops"
         )
-        ends = ends.join(onward, "final_product").selectExpr(
+        followed = ends.join(onward, "final_product").selectExpr(
             *links.columns, "further AS final_product", "hops + further_hops AS hops"
         )
+        ends = materialize(followed)
     return ends
