@@ -1,5 +1,6 @@
 """Taking files into a store, and reading a run season's files back as the jobs' inputs."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame
@@ -14,32 +15,7 @@ from resow.storage.store import NotStored, Store
 SHEETS = ("market_size", "state_spellings")
 UPLOAD_KINDS = (*EXPORT_KINDS, *SHEETS)
 
-# The spellings of German states that occur in exports, and the name to use for each.
-# They apply until a sheet of spellings is uploaded.
-STATE_SPELLINGS = {
-    "Baden Wuerttemberg": "Baden-Wuerttemberg",
-    "Baden-Württemberg": "Baden-Wuerttemberg",
-    "Bayern": "Bayern",
-    "Brandenburg": "Brandenburg",
-    "Bremen": "Bremen",
-    "Hamburg": "Hamburg",
-    "Hessen": "Hessen",
-    "Mecklemburg - Vorpommern": "Mecklemburg-Vorpommern",
-    "Mecklenburg-Vorpommern": "Mecklemburg-Vorpommern",
-    "Niedersachsen": "Niedersachsen",
-    "Nordrhein Westfalen": "Nordrhein-Westfalen",
-    "Nordrhein-Westfalen": "Nordrhein-Westfalen",
-    "Rheinland Pfalz": "Rheinland-Pfalz",
-    "Rheinland-Pfalz": "Rheinland-Pfalz",
-    "Saarland": "Saarland",
-    "Sachsen": "Sachsen",
-    "Sachsen - Anhalt": "Sachsen-Anhalt",
-    "Sachsen-Anhalt": "Sachsen-Anhalt",
-    "Schleswig Holstein": "Schleswig-Holstein",
-    "Schleswig-Holstein": "Schleswig-Holstein",
-    "Thueringen": "Thueringen",
-    "Thüringen": "Thueringen",
-}
+log = logging.getLogger(__name__)
 
 
 def upload_file(store: Store, kind: str, run_season: int, path: str) -> DataFrame:
@@ -83,8 +59,8 @@ class UploadedTables:
         try:
             return self._sheet("state_spellings")
         except NotStored:
-            schema = TABLE_SCHEMAS["state_spellings"]
-            return small_table(self.store.spark, STATE_SPELLINGS.items(), schema)
+            log.warning("no state_spellings were uploaded, so each spelling counts as a state")
+            return small_table(self.store.spark, [], TABLE_SCHEMAS["state_spellings"])
 
     def save_as_tables(self, data_dir: str) -> None:
         """Write the files as a new folder of tables, on which every query can be run."""
