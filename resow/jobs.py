@@ -4,7 +4,6 @@ import logging
 import re
 import time
 from collections.abc import Callable
-from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -18,10 +17,12 @@ from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
 from resow.sources.tables import small_table
-from resow.storage.scratch import materialize
-from resow.storage.store import Store
+from resow.storage.files import Folder
+from resow.storage.scratch import materialize, staged
+from resow.storage.store import PartitionedTable, Store
 
 FEATURES, MODEL, PREDICTIONS, REPORT = "features", "model", "predictions", "report"
+SHEET, SHEET_NOTE = "feature_sheet", "feature_sheet.txt"
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class Inputs(Protocol):
 def train(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store the run season's reduced feature table and a model fitted on the seasons before it."""
     dataset = training_dataset(inputs.orders, inputs.contacts, settings)
-    fit_and_store(materialize(dataset), store, settings)
+    fit_and_store(staged(dataset), store, settings)
 
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
@@ -90,29 +91,42 @@ def year(season: int | str) -> int:
     return int(season)
 
 
-def fit_and_store(
-    dataset: DataFrame, store: Store, settings: Settings, fits_at_once: int = 1
-) -> RetentionModel:
-    """Fit the run season's model on a materialized training table, and store it with its rows."""
+def fit_and_store(dataset: DataFrame, store: Store, settings: Settings) -> RetentionModel:
+    """Fit the run season's model on a staged training table, and store it with its rows.
+
+    The rows lie in the model's own folder, which also names the CSV of them. One marker publishes
+    that folder, so a run that stops anywhere leaves the earlier model with its own rows.
+    """
     season = settings.run_season
-    training = TrainingSet.prepare(dataset, season, settings, fits_at_once)
-    log.info("fitting %d rows of %d inputs", training.example_count, len(training.encoding.inputs))
+    training = TrainingSet.prepare(dataset, season, settings)
+    log.info("fitting %d rows with %d flags", training.example_count, training.encoding.flags.count)
     reduced = training.selection.reduce(dataset)
-    # Neither output shows before both are written, so a failed run leaves the earlier pair.
-    with store.publishing(MODEL, season) as saved, store.publishing(FEATURES, season) as features:
-        model, _ = side_by_side(
+    with store.publishing(MODEL, season) as saved:
+        model, sheet, _ = side_by_side(
             store.spark,
             lambda: training.fit(settings.boosting),
-            lambda: features.write(reduced, partition_by=["season"]),
+            lambda: store_sheet(reduced, store, season),
+            lambda: _feature_table(saved.folder).replace(reduced),
         )
+        saved.folder.write_text(SHEET_NOTE, sheet)
         model.save(saved.folder)
     return model
 
 
-def trained_model(inputs: Inputs, store: Store, settings: Settings) -> RetentionModel:
-    """The run season's stored model, which is trained first if there is none."""
+def store_sheet(reduced: DataFrame, store: Store, run_season: int) -> str:
+    """Store a reduced feature table as CSV, and return the name of that version of it."""
+    return store.write(SHEET, run_season, reduced, csv=True)
+
+
+def train_if_missing(inputs: Inputs, store: Store, settings: Settings) -> None:
+    """Run the training job unless the run season has a stored model."""
     if settings.run_season not in store.seasons(MODEL):
         train(inputs, store, settings)
+
+
+def trained_model(inputs: Inputs, store: Store, settings: Settings) -> RetentionModel:
+    """The run season's stored model, which is trained first if there is none."""
+    train_if_missing(inputs, store, settings)
     return read_model(store, settings.run_season)
 
 
@@ -123,7 +137,19 @@ def read_model(store: Store, run_season: int) -> RetentionModel:
 
 def read_features(store: Store, run_season: int) -> DataFrame:
     """The rows of all seasons, cut to the columns of the run season's model."""
-    return store.read(FEATURES, run_season)
+    return _feature_table(store.folder(MODEL, run_season)).read()
+
+
+def read_model_with_rows(
+    store: Store, run_season: int, csv: bool = False
+) -> tuple[RetentionModel, DataFrame]:
+    """A model and the feature table of the same training run, from its Parquet or its CSV."""
+    folder = store.folder(MODEL, run_season)
+    if csv:
+        rows = store.read_version(SHEET, folder.read_text(SHEET_NOTE), csv=True)
+    else:
+        rows = _feature_table(folder).read()
+    return RetentionModel.load(folder), rows
 
 
 def read_predictions(store: Store, season: int) -> DataFrame:
@@ -143,14 +169,18 @@ def list_outputs(store: Store) -> DataFrame:
     """Every stored output and season, with the rows that it holds if it is a table."""
     outputs = [(MODEL, season, None) for season in store.seasons(MODEL)]
     for name, read in TABLE_READERS.items():
-        outputs += [(name, season, read(store, season).count()) for season in store.seasons(name)]
+        seasons = store.seasons(MODEL if name == FEATURES else name)
+        outputs += [(name, season, read(store, season).count()) for season in seasons]
     return small_table(store.spark, outputs, "output string, stored_season int, row_count bigint")
 
 
+def _feature_table(model_folder: Folder) -> PartitionedTable:
+    return PartitionedTable(model_folder / FEATURES, "season")
+
+
 def _scoring_settings(store: Store, settings: Settings) -> Settings:
     """Features must mean what they meant in training, whatever the settings say by now."""
     season = settings.run_season
     if season not in store.seasons(MODEL):
         return settings
-    trained = RetentionModel.load_settings(store.folder(MODEL, season))
-    return replace(trained, score_in_full_context=settings.score_in_full_context)
+    return settings.for_scoring(RetentionModel.load_settings(store.folder(MODEL, season)))

@@ -21,9 +21,6 @@ from resow.storage.scratch import materialize
 PROBABILITY = "stay_probability"
 # What a model without any example to learn from says about everyone.
 EVEN_CHANCE = 0.5
-# Every level of every tree is a Spark job, so tasks should be neither tiny nor short of memory.
-MIN_TASK_ROWS = 8_000
-MAX_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -84,13 +81,10 @@ class TrainingSet:
     example_count: int
 
     @classmethod
-    def prepare(
-        cls, dataset: DataFrame, before_season: int, settings: Settings, fits_at_once: int = 1
-    ) -> "TrainingSet":
+    def prepare(cls, dataset: DataFrame, before_season: int, settings: Settings) -> "TrainingSet":
         """Select and encode features on all rows; the examples are those before a season.
 
-        The dataset is read several times, so it should be materialized. ``fits_at_once`` tells how
-        many models will share the cluster.
+        The dataset is read several times, so it should be staged.
         """
         spark = dataset.sparkSession
         rows = dataset.where(f"season < {before_season}")
@@ -101,7 +95,8 @@ class TrainingSet:
             rows.count,
         )
         encoding = Encoding(codes, selection.ranges, selection.flags)
-        tasks = _task_count(count, spark.sparkContext.defaultParallelism, fits_at_once)
+        boosting = settings.boosting
+        tasks = max(boosting.partitions, math.ceil(count / boosting.partition_rows))
         # Split points are drawn from a seeded sample, so a fixed order gives the same trees again.
         spread = encoding.vectors(rows, [*KEYS, LABEL]).repartition(tasks, *KEYS)
         examples = materialize(spread.sortWithinPartitions(*KEYS).select(LABEL, VECTOR))
@@ -132,8 +127,3 @@ def with_probability(vectors: DataFrame, trees: GBTClassificationModel | None) -
         return vectors.select(*keep, F.lit(EVEN_CHANCE).alias(PROBABILITY))
     stays = vector_to_array(F.col(trees.getProbabilityCol()))[1]
     return trees.transform(vectors).select(*keep, stays.alias(PROBABILITY))
-
-
-def _task_count(examples: int, cores: int, fits_at_once: int) -> int:
-    worthwhile = math.ceil(examples / (MIN_TASK_ROWS * fits_at_once))
-    return max(1, min(cores, worthwhile), math.ceil(examples / MAX_TASK_ROWS))

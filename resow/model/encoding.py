@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from resow.config import Settings
 from resow.functions.sql import doubles, named, stack
 from resow.model.correlation import per_measure
+from resow.model.flags import FLAGS_SCHEMA, MARKS, KnownFlags
 from resow.operators.packing import (
     CATEGORIES,
     FLAGS,
@@ -61,7 +62,7 @@ def model_matrix(dataset: DataFrame, settings: Settings) -> DataFrame:
     )
     ranges = dict.fromkeys(measure_names(dataset), (0.0, 0.0))
     ranges |= {row.feature: (row.low, row.high) for row in extremes}
-    encoded = Encoding(codes, ranges, flags=[]).apply(dataset, [*KEYS, LABEL])
+    encoded = _encoded(dataset, [*KEYS, LABEL], codes, ranges)
     coded = (f"{code} AS {name}" for name, code in CODE_COLUMNS.items())
     return encoded.selectExpr(*KEYS, split_name(settings), LABEL, *coded, FLAGS, MEASURES)
 
@@ -99,51 +100,62 @@ class Encoding:
     codes: Codes
     # The least and greatest value of each measure.
     ranges: dict[str, tuple[float, float]]
-    flags: list[str]
+    flags: KnownFlags
 
     @property
-    def inputs(self) -> list[str]:
-        """The names of the vector's elements."""
-        return [*CATEGORIES, *self.ranges, *self.flags]
+    def numbers(self) -> list[str]:
+        """The names of the vector's first elements; the flags follow them."""
+        return [*CATEGORIES, *self.ranges]
 
-    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep``, the ``CODE_COLUMNS``, the flags and the scaled measures.
+    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in ``keep`` and the model's input vector. Unknown flags are ignored.
 
         The rows may be packed or not, and may hold more measures than were learned.
         """
-        narrow = rows.select(*dict.fromkeys([*keep, *CATEGORIES]), FLAGS, self._scaled(rows))
-        return self.codes.attach(narrow).select(*keep, *CODE_COLUMNS.values(), FLAGS, MEASURES)
-
-    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep`` and the model's input vector. Unknown flags are ignored."""
-        encoded = self.apply(rows, keep)
+        encoded = _encoded(rows, keep, self.codes, self.ranges)
         numbers = array_to_vector(F.expr(f"concat({doubles(CODE_COLUMNS.values())}, {MEASURES})"))
-        if not self.flags:
+        if not self.flags.count:
             return encoded.select(*keep, numbers.alias(VECTOR))
-        marker = CountVectorizerModel.from_vocabulary(self.flags, FLAGS, "marks", binary=True)
         # With the size known, the assembler need not run a job to look at the first row.
-        sized = {"ml_attr": {"num_attrs": len(CATEGORIES) + len(self.ranges)}}
-        marked = marker.transform(encoded.select("*", numbers.alias("numbers", metadata=sized)))
-        assembler = VectorAssembler(inputCols=["numbers", "marks"], outputCol=VECTOR)
+        sized = numbers.alias("numbers", metadata={"ml_attr": {"num_attrs": len(self.numbers)}})
+        marked = self.flags.with_marks(encoded.select("*", sized))
+        assembler = VectorAssembler(inputCols=["numbers", MARKS], outputCol=VECTOR)
         return assembler.transform(marked).select(*keep, VECTOR)
 
     def save(self, folder: Folder) -> None:
-        """Write the columns and ranges as JSON, and the codes as Parquet."""
-        folder.write_text("columns.json", json.dumps({"ranges": self.ranges, "flags": self.flags}))
+        """Write the ranges as JSON, and the codes and flags as Parquet."""
+        folder.write_text("ranges.json", json.dumps(self.ranges))
         self.codes.table.write.parquet((folder / "codes").path)
+        self.flags.table.write.parquet((folder / "flags").path)
 
     @classmethod
     def load(cls, folder: Folder) -> "Encoding":
         """The encoding that was saved in a folder."""
-        columns = json.loads(folder.read_text("columns.json"))
-        codes = folder.spark.read.schema(CODES_SCHEMA).parquet((folder / "codes").path)
-        ranges = {name: tuple(bounds) for name, bounds in columns["ranges"].items()}
-        return cls(Codes(codes), ranges, columns["flags"])
-
-    def _scaled(self, rows: DataFrame) -> Column:
-        """The measures with each learned range mapped to 0 to 1; a range of one value gives 0."""
-        names = list(self.ranges)
-        lows = doubles(f"{low!r}D" for low, _ in self.ranges.values())
-        spans = doubles(f"{high - low!r}D" for low, high in self.ranges.values())
-        scale = f"(x, i) -> IF({spans}[i] > 0, (x - {lows}[i]) / {spans}[i], 0D)"
-        return measure_array(f"transform({pick_measures(rows, names)}, {scale})", names)
+
+        def table(name: str, schema: str) -> DataFrame:
+            return folder.spark.read.schema(schema).parquet((folder / name).path)
+
+        codes, flags = side_by_side(
+            folder.spark,
+            lambda: Codes(table("codes", CODES_SCHEMA)),
+            lambda: KnownFlags(table("flags", FLAGS_SCHEMA)),
+        )
+        ranges = json.loads(folder.read_text("ranges.json"))
+        return cls(codes, {name: tuple(bounds) for name, bounds in ranges.items()}, flags)
+
+
+def _encoded(
+    rows: DataFrame, keep: Sequence[str], codes: Codes, ranges: dict[str, tuple[float, float]]
+) -> DataFrame:
+    """The columns in ``keep``, the ``CODE_COLUMNS``, the flags and the scaled measures."""
+    narrow = rows.select(*dict.fromkeys([*keep, *CATEGORIES]), FLAGS, _scaled(rows, ranges))
+    return codes.attach(narrow).select(*keep, *CODE_COLUMNS.values(), FLAGS, MEASURES)
+
+
+def _scaled(rows: DataFrame, ranges: dict[str, tuple[float, float]]) -> Column:
+    """The measures with each range mapped to 0 to 1; a range of one value gives 0."""
+    names = list(ranges)
+    lows = doubles(f"{low!r}D" for low, _ in ranges.values())
+    spans = doubles(f"{high - low!r}D" for low, high in ranges.values())
+    scale = f"(x, i) -> IF({spans}[i] > 0, (x - {lows}[i]) / {spans}[i], 0D)"
+    return measure_array(f"transform({pick_measures(rows, names)}, {scale})", names)

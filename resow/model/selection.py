@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.model.correlation import feature_statistics
-from resow.operators.packing import CATEGORIES, FLAGS, KEYS, measure_names, unpacked
+from resow.model.flags import KnownFlags
+from resow.operators.packing import CATEGORIES, KEYS, measure_names, unpacked
 from resow.session import side_by_side
 from resow.sources.tables import small_table
 
-# Trees keep statistics of every input in one process. More distinct flags than this mean that free
-# text was typed into a channel, so the job stops and says so rather than run out of memory.
-MAX_FLAGS = 1_000_000
-
 
 class Kept(NamedTuple):
     """A chosen feature, why it was chosen, and its rank if it is among the most correlated."""
 
     feature: str
-    # 'key', 'category', 'correlated' or 'activity'
+    # 'key', 'category' or 'correlated'
     reason: str
     corr_rank: int | None
 
@@ -30,13 +27,11 @@ class Kept(NamedTuple):
 class Selection:
     """The chosen features in a stable order: keys, categories, by correlation, then flags."""
 
+    # All but the flags.
     kept: tuple[Kept, ...]
     # The least and greatest value of each chosen measure, the most correlated first.
     ranges: dict[str, tuple[float, float]]
-
-    @property
-    def flags(self) -> list[str]:
-        return [kept.feature for kept in self.kept if kept.reason == "activity"]
+    flags: KnownFlags
 
     def reduce(self, dataset: DataFrame) -> DataFrame:
         """A packed table cut to the chosen features and the label, each measure in a column."""
@@ -46,23 +41,26 @@ class Selection:
         """The chosen features, with the ``position`` that keeps their order."""
         rows = [(position, *kept) for position, kept in enumerate(self.kept)]
         schema = "position int, feature string, reason string, corr_rank int"
-        return small_table(spark, rows, schema)
+        flags = self.flags.table.selectExpr(f"place + {len(rows)}", "flag", "'activity'", "NULL")
+        return small_table(spark, rows, schema).union(flags)
 
 
 def select_features(dataset: DataFrame, settings: Settings) -> Selection:
     """Keep the keys, the categories, the columns most correlated with the label, and all flags."""
     best, flags = side_by_side(
-        dataset.sparkSession, lambda: _most_correlated(dataset, settings), lambda: _flags(dataset)
+        dataset.sparkSession,
+        lambda: _most_correlated(dataset, settings),
+        lambda: KnownFlags.fit(dataset),
     )
     ranks = {row.feature: rank for rank, row in enumerate(best, start=1)}
-    by_reason = {"key": KEYS, "category": CATEGORIES, "correlated": ranks, "activity": flags}
+    by_reason = {"key": KEYS, "category": CATEGORIES, "correlated": ranks}
     kept = {}
     for reason, features in by_reason.items():
         for feature in features:
             kept.setdefault(feature, Kept(feature, reason, ranks.get(feature)))
     measures = set(measure_names(dataset))
     ranges = {row.feature: (row.low, row.high) for row in best if row.feature in measures}
-    return Selection(tuple(kept.values()), ranges)
+    return Selection(tuple(kept.values()), ranges, flags)
 
 
 def _most_correlated(dataset: DataFrame, settings: Settings) -> list[Row]:
@@ -70,10 +68,3 @@ def _most_correlated(dataset: DataFrame, settings: Settings) -> list[Row]:
     merit = F.round(F.abs("correlation") if settings.rank_by_strength else "correlation", 9)
     ranked = feature_statistics(dataset).dropna().orderBy(merit.desc(), "feature")
     return ranked.take(settings.correlated_features)
-
-
-def _flags(dataset: DataFrame) -> list[str]:
-    found = dataset.select(F.explode(FLAGS)).distinct().take(MAX_FLAGS + 1)
-    if len(found) > MAX_FLAGS:
-        raise ValueError(f"the contacts name over {MAX_FLAGS} distinct activities; clean them up")
-    return sorted(flag for (flag,) in found)

@@ -5,9 +5,7 @@ need generated code too large for the JVM to compile. The measures' names travel
 column metadata, and ``unpacked`` gives each its own column again.
 """
 
-import re
 from collections.abc import Sequence
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,29 +56,6 @@ def unpacked(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     return table.selectExpr(*others, *(f"{MEASURES}[{places[name]}] AS {name}" for name in wanted))
 
 
-def flag_columns(flags: Sequence[str]) -> dict[str, str]:
-    """A column name for each flag: the flag itself, with underscores for its punctuation.
-
-    Column names ignore case, so flags that would share a name are numbered in the order given.
-    """
-    columns, taken = {}, set()
-    for flag in flags:
-        plain = re.sub(r"\W", "_", flag)
-        names = chain([plain], (f"{plain}_{number}" for number in count(2)))
-        columns[flag] = next(name for name in names if name.casefold() not in taken)
-        taken.add(columns[flag].casefold())
-    return columns
-
-
-def with_flag_columns(table: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Replace the list of flags by a column of 0 or 1 for each of those given."""
-    marks = [
-        F.array_contains(FLAGS, flag).cast("int").alias(name)
-        for flag, name in flag_columns(flags).items()
-    ]
-    return table.select("*", *marks).drop(FLAGS)
-
-
 def pick_measures(table: DataFrame, names: Sequence[str]) -> str:
     """SQL for the named measures as an array in that order, whether the table is packed or not."""
     if MEASURES not in table.columns:

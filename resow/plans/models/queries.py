@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
-from resow.model import correlation, encoding, experiments, metrics, monitoring, selection
+from resow.model import correlation, encoding, experiments, metrics, monitoring, scoring, selection
 from resow.model.classifier import PROBABILITY, RetentionModel
 from resow.operators import targeting
 from resow.operators.datasets import scoring_dataset, training_dataset
-from resow.operators.packing import KEYS, LABEL, with_flag_columns
+from resow.operators.packing import KEYS, LABEL
 from resow.session import map_side_by_side, side_by_side
 from resow.sources.tables import Tables
-from resow.storage.scratch import materialize, scratch_dir
+from resow.storage.scratch import scratch_dir, staged
 from resow.storage.store import Store, open_store
 
 
@@ -49,7 +49,7 @@ def select_features(
     Kept are the keys, the categories, the features most correlated with buying again, and every
     contact flag.
     """
-    chosen = selection.select_features(_dataset(spark, data_dir, settings), settings)
+    chosen = selection.select_features(staged(_dataset(spark, data_dir, settings)), settings)
     store = open_store(spark, store_dir)
     store.write("columns", settings.run_season, chosen.table(spark))
     return store.read("columns", settings.run_season).orderBy("position").drop("position")
@@ -60,15 +60,15 @@ def reduced_feature_table(
 ) -> DataFrame:
     """Store the training rows cut to the chosen columns as CSV, and return them as read back.
 
-    The header shows what scoring needs: the keys, label and categories, the chosen measures from
-    the most correlated on, and a column of 0 or 1 for each contact flag.
+    The table tells what scoring needs. Its header has the keys, label and categories, ``flags``,
+    and the chosen measures from the most correlated on. ``flags`` lists each row's contact flags
+    by their exact names. Training stores the same table, and its model keeps to that version.
     """
-    dataset = materialize(_dataset(spark, data_dir, settings))
-    chosen = selection.select_features(dataset, settings)
-    reduced = with_flag_columns(chosen.reduce(dataset), chosen.flags)
+    dataset = staged(_dataset(spark, data_dir, settings))
+    reduced = selection.select_features(dataset, settings).reduce(dataset)
     store = open_store(spark, store_dir)
-    store.write("feature_sheet", settings.run_season, reduced, csv=True)
-    return store.read("feature_sheet", settings.run_season, csv=True)
+    version = jobs.store_sheet(reduced, store, settings.run_season)
+    return store.read_version(jobs.SHEET, version, csv=True)
 
 
 def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,7 +84,7 @@ def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
     Each number is scaled to the range 0 to 1 over all rows, and a constant one is 0.
     """
-    return encoding.model_matrix(_dataset(spark, data_dir, settings), settings)
+    return encoding.model_matrix(staged(_dataset(spark, data_dir, settings)), settings)
 
 
 def train_retention_model(
@@ -115,6 +115,32 @@ def predict_next_season(
     return jobs.read_predictions(store, settings.next_season)
 
 
+def score_saved_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Score the stored CSV of features as it is read back, and next season's rows in its columns.
+
+    The CSV is the one that the model was trained with. ``known_flags`` counts a row's flags that
+    occur in it, and ``unknown_flags`` the others, which are ignored. Next season has no label.
+    """
+    model, sheet = _model_and_rows(spark, data_dir, settings, store_dir, csv=True)
+    return scoring.score_like(sheet, _next_season(spark, data_dir, model, settings), model)
+
+
+def next_best_campaign(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Rank the campaigns that each current customer has not yet had by the model's answer to them.
+
+    ``campaign_probability`` is that of buying again with the campaign's usual flag added, and
+    ``expected_gain`` the volume that this adds. The model has learned who was visited and stayed,
+    not what a visit causes, so take the gains as leads for a trial.
+    """
+    model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
+    customers = _next_season(spark, data_dir, model, settings)
+    return scoring.rank_campaigns(customers, scoring.usual_flags(rows, settings.campaigns), model)
+
+
 def holdout_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
@@ -199,14 +225,14 @@ def season_model_store(
     Each scores the rows as it was fitted, and again as it is loaded by its season after both were
     saved. The two probabilities must be equal.
     """
-    dataset = materialize(_dataset(spark, data_dir, settings))
+    dataset = staged(_dataset(spark, data_dir, settings))
     rows = dataset.where(f"season = {settings.run_season}")
     store = open_store(spark, store_dir)
     seasons = [settings.run_season - 1, settings.run_season]
 
     def fit(season: int) -> RetentionModel:
         known = dataset.where(f"season <= {season}")
-        return jobs.fit_and_store(known, store, settings.as_of(season), len(seasons))
+        return jobs.fit_and_store(known, store, settings.as_of(season))
 
     def compare(season: int, model: RetentionModel) -> DataFrame:
         fitted = model.score(rows, ["customer_id", LABEL])
@@ -272,6 +298,14 @@ def _unflagged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return training_dataset(Tables(spark, data_dir).orders, None, settings)
 
 
+def _next_season(
+    spark: SparkSession, data_dir: str, model: RetentionModel, settings: Settings
+) -> DataFrame:
+    """The current customers' rows, built as the prediction job builds them."""
+    tables = Tables(spark, data_dir)
+    return scoring_dataset(tables.orders, tables.contacts, settings.for_scoring(model.settings))
+
+
 def _model_store(tables: Tables, settings: Settings, store_dir: str | None) -> Store:
     if store_dir is None:
         identity = repr((tables.stamps("order_lines", "crm_contacts"), settings))
@@ -280,10 +314,10 @@ def _model_store(tables: Tables, settings: Settings, store_dir: str | None) -> S
 
 
 def _model_and_rows(
-    spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None
+    spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None, csv: bool = False
 ) -> tuple[RetentionModel, DataFrame]:
     """The run season's stored model, and the feature table that was stored with it."""
     tables = Tables(spark, data_dir)
     store = _model_store(tables, settings, store_dir)
-    model = jobs.trained_model(tables, store, settings)
-    return model, jobs.read_features(store, settings.run_season)
+    jobs.train_if_missing(tables, store, settings)
+    return jobs.read_model_with_rows(store, settings.run_season, csv)

@@ -147,10 +147,15 @@ class Store:
         table = self._output(name)
         return table.versions.new(table.partition_name([season]))
 
-    def write(self, name: str, season: int, rows: DataFrame, csv: bool = False) -> None:
-        """Replace one season's output."""
+    def write(self, name: str, season: int, rows: DataFrame, csv: bool = False) -> str:
+        """Replace one season's output, and return what ``read_version`` knows this write by."""
         with self.publishing(name, season) as draft:
             draft.write(rows, csv)
+        return draft.folder.path.removeprefix(f"{(self.root / name).path}/")
+
+    def read_version(self, name: str, version: str, csv: bool = False) -> DataFrame:
+        """What one write stored, even if it has been replaced since."""
+        return self._output(name).versions.read([version], csv).drop("version")
 
     def read(self, name: str, season: int, csv: bool = False) -> DataFrame:
         """One season's output, in the format that it was written in."""

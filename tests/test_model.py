@@ -2,25 +2,29 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from resow import Boosting, Settings, jobs
 from resow.model import metrics
+from resow.model.classifier import TrainingSet
 from resow.model.encoding import UNSEEN, VECTOR
-from resow.operators.packing import KEYS, flag_columns, unpacked
+from resow.operators.packing import KEYS, unpacked
 from resow.plans.catalog import QUERIES
 from resow.plans.features.queries import scoring_dataset, training_dataset
 from resow.plans.models import queries
 from resow.plans.statements import has_statement, statement
+from resow.sources.schemas import CHANNELS
 from resow.sources.tables import small_table
-from resow.storage.scratch import materialize
+from resow.storage.scratch import materialize, staged
 from resow.storage.store import NotStored, Store
 from tests.compare import assert_same_rows, by_key, column_by_key, rows_of, sql_rows
 from tests.odd import odd_tables
@@ -52,6 +56,11 @@ def with_model(spark, medium_dir, store_dir, scores):
     return lambda query: rows_of(query(spark, medium_dir, store_dir=store_dir))
 
 
+@pytest.fixture(scope="module")
+def upcoming(spark, medium_dir) -> dict[str, dict]:
+    return by_key(unpacked(scoring_dataset(spark, medium_dir), ["qty_lag1"]), "customer_id")
+
+
 @pytest.fixture(scope="module")
 def risks(with_model) -> dict[str, float]:
     return {
@@ -186,14 +195,80 @@ def test_unseen_categories_and_flags_drop_no_row(spark, store_dir, scores, odd_d
     model = jobs.read_model(Store(spark, store_dir), 2019)
     strangers = odd_dataset.withColumn("flags", F.array(F.lit("visit_Unheard_Of")))
     vectors = [row[VECTOR].toArray() for row in model.encoding.vectors(strangers, KEYS).collect()]
-    inputs = dict(zip(model.encoding.inputs, np.array(vectors).T, strict=True))
-    assert set(inputs["fav_product"]) <= {UNSEEN, 0}
-    assert not any(inputs[flag].any() for flag in model.encoding.flags)
+    numbers, marks = np.hsplit(np.array(vectors), [len(model.encoding.numbers)])
+    assert set(numbers[:, model.encoding.numbers.index("fav_product")]) <= {UNSEEN, 0}
+    assert marks.shape[1] == model.encoding.flags.count and not marks.any()
     assert model.predict(strangers).dropna().count() == odd_dataset.count()
 
 
-def test_call_lists_rank_expected_losses(with_model, risks):
+def test_flags_too_many_to_broadcast_give_the_same_scores(spark, store_dir, scores, request):
+    request.getfixturevalue("without_broadcasts")
+    model, rows = jobs.read_model_with_rows(Store(spark, store_dir), 2019)
+    found = column_by_key(model.score(rows, KEYS), "stay_probability", *KEYS)
+    assert found == column_by_key(scores, "stay_probability", *KEYS)
+
+
+def test_the_saved_csv_scores_as_the_built_rows_do(with_model, scores, risks, medium_dir, upcoming):
+    scored = by_key(with_model(queries.score_saved_features), *KEYS)
+    expected = column_by_key(scores, "stay_probability", *KEYS)
+    expected |= {(customer, 2020): 1 - risk for customer, risk in risks.items()}
+    assert {key: row["stay_probability"] for key, row in scored.items()} == pytest.approx(expected)
+
+    training = sql_rows(statement("training_dataset"), medium_dir)
+    known = {flag for row in training for flag in row["flags"]}
+    for row in [*training, *upcoming.values()]:
+        found, flags = scored[row["customer_id"], row["season"]], set(row["flags"])
+        assert found["is_active"] == row.get("is_active")
+        assert found["known_flags"] == len(flags & known)
+        assert found["unknown_flags"] == len(flags - known)
+
+
+def test_flags_that_the_csv_lacks_are_counted_and_ignored(spark, tables):
+    data_dir = tables(
+        order_lines=orders_from({"NE1": [1] * 7, "NE2": [1, 1, 0, 1]}),
+        crm_contacts=[contact("NE1", "1.1.2015", mail="A.b"), contact("NE1", "1.1.2020", mail="A.b; a.b")],
+    )
+    (row,) = rows_of(queries.score_saved_features(spark, data_dir, FEW_TREES).where("season = 2020"))
+    assert (row["known_flags"], row["unknown_flags"]) == (1, 1)
+
+
+def test_campaigns_are_ranked_by_the_score_with_their_flag(
+    spark, with_model, risks, medium_dir, store_dir, upcoming
+):
+    training = sql_rows(statement("training_dataset"), medium_dir)
+    counts = Counter(flag for row in training for flag in row["flags"])
+    advice = by_key(with_model(queries.next_best_campaign), "customer_id", "campaign")
+    assert set(advice) == {
+        (customer, campaign)
+        for customer, row in upcoming.items()
+        for campaign in FEW_TREES.campaigns
+        if {f"{channel}_{campaign}" for channel in CHANNELS}.isdisjoint(row["flags"])
+    }
+    ranks = Counter()
+    for (customer, campaign), row in sorted(
+        advice.items(), key=lambda entry: (-entry[1]["campaign_probability"], entry[0])
+    ):
+        ranks[customer] += 1
+        assert row["campaign_rank"] == ranks[customer]
+        assert row["flag"] == max(sorted(f"{c}_{campaign}" for c in CHANNELS), key=counts.__getitem__)
+        assert row["qty"] == upcoming[customer]["qty_lag1"]
+        assert row["stay_probability"] == pytest.approx(1 - risks[customer])
+        gain = row["campaign_probability"] - row["stay_probability"]
+        assert row["expected_gain"] == row["qty"] * gain
+
+    visits = [row for row in advice.values() if row["campaign"] == "Farm_Visit"]
+    customers = scoring_dataset(spark, medium_dir)
+    visited = customers.withColumn("flags", F.array_append("flags", visits[0]["flag"]))
+    scored = jobs.read_model(Store(spark, store_dir), 2019).score(visited, ["customer_id"])
+    expected = column_by_key(scored, "stay_probability", "customer_id")
+    assert all(row["campaign_probability"] == expected[row["customer_id"]] for row in visits)
+
+
+def test_call_lists_rank_expected_losses(with_model, risks, upcoming):
     calls = with_model(queries.churn_call_list)
+    assert {row["customer_id"]: (row["sales_area"], row["qty"]) for row in calls} == {
+        customer: (row["main_area"], row["qty_lag1"]) for customer, row in upcoming.items()
+    }
     assert column_by_key(calls, "churn_probability", "customer_id") == risks
     calls.sort(key=lambda row: (row["sales_area"], -row["expected_loss"], row["customer_id"]))
     for before, row in pairwise([{"sales_area": None}, *calls]):
@@ -254,19 +329,24 @@ def test_drift_equals_that_of_pandas(spark, odd_dir, odd_dataset):
 
 def test_the_reduced_table_survives_its_trip_through_csv(spark, odd_dir, odd_dataset):
     selected = column_by_key(sql_rows(statement("select_features"), odd_dir), "reason", "feature")
-    flags = flag_columns(sorted(name for name, reason in selected.items() if reason == "activity"))
-    expected = [
-        {name: row[name] for name in selected.keys() - flags.keys()}
-        | {column: int(flag in row["flags"]) for flag, column in flags.items()}
-        for row in rows_of(unpacked(odd_dataset))
-    ]
+    columns = ["flags", *(name for name, reason in selected.items() if reason != "activity")]
+    expected = [{name: row[name] for name in columns} for row in rows_of(unpacked(odd_dataset))]
     assert by_key(queries.reduced_feature_table(spark, odd_dir), *KEYS) == by_key(expected, *KEYS)
 
 
-def test_flags_that_differ_only_by_case_or_punctuation_get_their_own_columns():
-    flags = ["mail_A.b", "mail_A_b", "mail_a_b", "mail_a_b_2", "mail_Maß"]
-    columns = ["mail_A_b", "mail_A_b_2", "mail_a_b_3", "mail_a_b_2_2", "mail_Maß"]
-    assert flag_columns(flags) == dict(zip(flags, columns, strict=True))
+def test_every_one_of_very_many_flags_is_kept(spark, tables):
+    entries = [[f'Note."{farm}.{n}' for n in range(300)] for farm in range(100)]
+    data_dir = tables(
+        order_lines=[order(f"NE{farm}", 2018) for farm in range(100)],
+        crm_contacts=[
+            contact(f"NE{farm}", "1.1.2019", mail="; ".join(own)) for farm, own in enumerate(entries)
+        ],
+    )
+    expected = sorted(f"mail_{entry}" for own in entries for entry in own)
+    kept = queries.select_features(spark, data_dir).collect()
+    assert [row.feature for row in kept if row.reason == "activity"] == expected
+    sheet = queries.reduced_feature_table(spark, data_dir)
+    assert sorted(flag for row in sheet.collect() for flag in row.flags) == expected
 
 
 def test_strong_negative_features_can_be_kept_too(spark, odd_dir):
@@ -283,7 +363,11 @@ def test_each_season_reloads_its_own_model(spark, odd_dir, tmp_path):
     assert fitted == column_by_key(rows, "reloaded_probability", "run_season", "customer_id")
     assert any(fitted[2018, customer] != fitted[2019, customer] for _, customer in fitted)
     store = Store(spark, str(tmp_path))
-    assert store.seasons(jobs.MODEL) == store.seasons(jobs.FEATURES) == [2018, 2019]
+    assert store.seasons(jobs.MODEL) == [2018, 2019]
+    assert jobs.read_features(store, 2018).selectExpr("max(season)").first()[0] == 2018
+    alone = queries.train_retention_model(spark, odd_dir, FEW_TREES).where("season = 2019")
+    latest = {customer: score for (season, customer), score in fitted.items() if season == 2019}
+    assert latest == column_by_key(alone, "stay_probability", "customer_id")
     with pytest.raises(NotStored):
         jobs.read_model(store, 2017)
 
@@ -299,17 +383,25 @@ def test_the_model_holds_up_in_every_past_season(spark, medium_dir, scores):
         assert fold["auc"] >= 0.65
 
 
+def test_a_replayed_forecast_ignores_an_order_dated_after_its_day(spark, tables):
+    lines = orders_from({"NE1": [1] * 7, "NE2": [1, 0, 1, 0, 1, 1]})
+    lines += [order("NE3", 2018, order_date="5.12.2018"), order("NE4", 2018, order_date=None)]
+    replay = queries.forecast_replay(spark, tables(order_lines=lines), FEW_TREES)
+    assert by_key(replay, "main_region")["*"]["customers"] == 3
+
+
 def test_a_replayed_forecast_equals_one_made_before_the_season(spark, tables, odd_dir):
     odd = odd_tables()
 
-    def logged_in_time(row: dict) -> bool:
+    def is_later(day: str | None) -> bool:
         with suppress(TypeError, ValueError):
-            return datetime.strptime(row["activity_date"], "%d.%m.%Y") < datetime(2018, 9, 1)
+            return datetime.strptime(day, "%d.%m.%Y") >= datetime(2018, 9, 1)
         return False
 
+    booked = [line for line in odd["order_lines"] if (line["season"] or 0) < 2019]
     known_then = tables(
-        order_lines=[line for line in odd["order_lines"] if (line["season"] or 0) < 2019],
-        crm_contacts=list(filter(logged_in_time, odd["crm_contacts"])),
+        order_lines=[line for line in booked if not is_later(line["order_date"])],
+        crm_contacts=[row for row in odd["crm_contacts"] if not is_later(row["activity_date"])],
     )
     labels = column_by_key(sql_rows(statement("customer_lag_panel"), odd_dir), "is_active", *KEYS)
     forecast = [
@@ -334,6 +426,34 @@ def test_tuning_marks_the_least_validation_loss(spark, medium_dir, scores):
         assert trial["train_rows"] == len(train)
         assert trial["train_log_loss"] < base_rate_loss(train, train)
 
+    dataset = staged(training_dataset(spark, medium_dir))
+    training = TrainingSet.prepare(dataset.where("season < 2018"), 2018, FEW_TREES)
+    rate = best["learning_rate_pct"] / 100
+    model = training.fit(replace(FEW_TREES.boosting, max_depth=best["max_depth"], learning_rate=rate))
+    validation = rows_of(model.score(dataset.where("season = 2018"), ["is_active"]))
+    assert best["validation_log_loss"] == pytest.approx(log_loss(validation))
+
+
+def test_the_run_seasons_labels_play_no_part_in_tuning(spark, tables, odd_dir):
+    odd = odd_tables()
+    odd["order_lines"] = [line for line in odd["order_lines"] if line["season"] != 2019]
+    assert_same_rows(
+        queries.tune_retention_model(spark, tables(**odd), FEW_TREES),
+        queries.tune_retention_model(spark, odd_dir, FEW_TREES),
+    )
+
+
+def test_the_cluster_and_the_order_of_rows_do_not_change_the_model(spark, medium_dir, monkeypatch):
+    copies = training_dataset(spark, medium_dir).withColumn("copy", F.explode(F.lit([1, 2, 3])))
+    dataset = staged(copies.withColumn("customer_id", F.expr("customer_id || copy")).drop("copy"))
+    outcomes = []
+    for cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = TrainingSet.prepare(staged(dataset.repartition(cores)), 2019, FEW_TREES)
+        scored = training.fit(FEW_TREES.boosting).score(dataset, KEYS)
+        outcomes.append(column_by_key(scored, "stay_probability", *KEYS))
+    assert training.example_count > 16_000 and outcomes[0] == outcomes[1]
+
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_tables_with_nothing_to_learn_from_are_no_error(spark, tables, empty_dir, name):
