@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resow import jobs
+from resow import jobs, yearly
 from resow.config import DEFAULTS, Settings
 from resow.session import side_by_side
 from resow.sources.tables import Tables
+from resow.sources.uploads import accepted_exports
 from resow.storage.scratch import new_scratch_dir
 from resow.storage.store import Store, open_store
 from resow.upkeep import close_season, load_totals, open_ledger
@@ -31,6 +32,19 @@ def run_season_jobs(
     return jobs.list_outputs(Store(spark, root))
 
 
+def uploads_to_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """From uploaded files to a stored model and predictions, for every run season that has both.
+
+    A run season uses its own order and contact exports alone. It is skipped unless its earlier
+    seasons show both a customer who stayed and one who left. ``train_rows`` counts the rows that
+    its model learned from, and ``qty`` is the customer's volume in the run season.
+    """
+    tables, store = Tables(spark, data_dir), open_store(spark, store_dir)
+    return yearly.run_all(accepted_exports(tables.uploads, tables.upload_lines), store, settings)
+
+
 def replace_season(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """The season's jobs from end to end, as a user runs them from the command line."""
 
 import csv
+import re
 from dataclasses import replace
 
 import pytest
@@ -10,12 +11,13 @@ from resow.cli import main
 from resow.model.classifier import RetentionModel
 from resow.plans.catalog import QUERIES
 from resow.plans.statements import statement
-from resow.plans.upkeep.queries import run_season_jobs
+from resow.plans.upkeep.queries import run_season_jobs, uploads_to_predictions
 from resow.sources.schemas import CONTACTS, ORDERS
 from resow.sources.tables import Tables
-from resow.storage.store import Store
+from resow.storage.files import Folder
+from resow.storage.store import COMMITTED, Store
 from tests.compare import assert_same_rows, sql_rows
-from tests.rows import contact, export_line, header_line, orders_from
+from tests.rows import contact, export_line, header_line, numbered_lines, orders_from, upload
 
 FEW_TREES = Settings(boosting=Boosting(trees=3))
 
@@ -64,6 +66,58 @@ def test_training_that_stops_halfway_shows_neither_output(spark, small_dir, tmp_
     assert jobs.list_outputs(store).isEmpty()
 
 
+def test_a_retraining_stopped_at_any_marker_leaves_a_matching_pair(
+    spark, tables, tmp_path, monkeypatch
+):
+    store, write_text = Store(spark, str(tmp_path)), Folder.write_text
+    first, second = (
+        Tables(spark, tables(order_lines=orders_from({farm: [1, 1, 0]}))) for farm in ("NE1", "NE2")
+    )
+    jobs.train(first, store, FEW_TREES)
+    for output in (jobs.SHEET, jobs.FEATURES, jobs.MODEL):
+
+        def stop(folder: Folder, name: str, text: str = "", output: str = output) -> None:
+            if name == COMMITTED and re.search(f"/{output}/version=[^/]*$", folder.path):
+                raise OSError("disk full")
+            write_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "write_text", stop)
+        with pytest.raises(OSError):
+            jobs.train(second, store, Settings(boosting=Boosting(trees=1)))
+        for as_csv in (False, True):
+            model, rows = jobs.read_model_with_rows(store, 2019, as_csv)
+            assert model.settings == FEW_TREES
+            assert {row.customer_id for row in rows.collect()} == {"NE1"}
+
+
+def test_each_run_season_is_predicted_from_its_own_uploads(spark, tables, tmp_path):
+    exports = {
+        2015: {"NE1": [1, 1, 1]},
+        2016: {"NE1": [3, 4, 5, 6], "NE2": [1, 0, 2, 2], "NE3": [0, 7, 1, 0]},
+        2017: {"NE4": [1, 0, 1, 1, 9]},
+        2018: {"NE5": [1, 0, 1, 1, 1, 1]},
+    }
+    uploads = [upload(year, input_year=str(year)) for year in exports]
+    uploads += [upload(-year, "activities", input_year=str(year)) for year in (2015, 2016, 2017)]
+    lines = {
+        year: [export_line(line, ORDERS.fields).encode() for line in orders_from(farms)] + [b"bad"]
+        for year, farms in exports.items()
+    }
+    data_dir = tables(uploads=uploads, upload_lines=numbered_lines(lines))
+    rows = uploads_to_predictions(spark, data_dir, FEW_TREES, str(tmp_path)).collect()
+    assert sorted(row[:5] for row in rows) == [
+        (2016, "NE1", 2017, 6, 4),
+        (2016, "NE2", 2017, 2, 4),
+        (2017, "NE4", 2018, 9, 2),
+    ]
+    assert all(row.prediction in (0, 1) and 0.5 <= row.probability <= 1 for row in rows)
+    assert Store(spark, str(tmp_path)).seasons(jobs.PREDICTIONS) == [2017, 2018]
+
+
+def test_without_uploads_there_are_no_predictions(spark, empty_dir):
+    assert uploads_to_predictions(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     ("action", "season"),
     [("dance", 2019), ("train", "Select year"), ("train", 19), ("train", 1999)],
