@@ -76,15 +76,21 @@ def streaks(presence_lag: int, settings: Settings) -> dict[str, str]:
     The presence streak ends at ``presence_lag`` and leaves out the oldest lag.
     """
     lags = lag_numbers(settings)
+    active = [f"active_lag{k}" for k in lags]
     return {
-        "longest_streak": f"greatest({', '.join(_run(lags[k - 1:]) for k in lags)})",
-        "current_streak": _run(lags),
-        "presence_streak": _run(lags[presence_lag - 1 : -1]),
+        "longest_streak": longest_run(active),
+        "current_streak": _run(active),
+        "presence_streak": _run(active[presence_lag - 1 : -1]),
         "arrival_count": add_up(f"int(active_lag{k} > active_lag{k + 1})" for k in lags[1:-1]),
         "lapse_count": add_up(f"int(active_lag{k} < active_lag{k + 1})" for k in lags[:-1]),
     }
 
 
+def longest_run(flags: Sequence[str]) -> str:
+    """SQL for the most neighbouring columns that are all 1."""
+    return f"greatest(0, {', '.join(_run(flags[start:]) for start in range(len(flags)))})"
+
+
 def add_up(terms: Iterable[str]) -> str:
     """SQL for the sum of the terms; 0 if there are none."""
     return f"({' + '.join(terms) or 0})"
@@ -94,7 +100,7 @@ def _peak(measure: str, lags: range) -> str:
     return f"greatest({', '.join(f'{measure}_lag{k}' for k in lags)})"
 
 
-def _run(lags: range) -> str:
-    """How many of the lags, from the newest, are active before the first that is not."""
-    breaks = " ".join(f"WHEN active_lag{k} = 0 THEN {length}" for length, k in enumerate(lags))
-    return f"CASE {breaks} ELSE {len(lags)} END" if lags else "0"
+def _run(flags: Sequence[str]) -> str:
+    """How many of the columns, from the first, are 1 before one is 0."""
+    breaks = " ".join(f"WHEN {flag} = 0 THEN {length}" for length, flag in enumerate(flags))
+    return f"CASE {breaks} ELSE {len(flags)} END" if flags else "0"

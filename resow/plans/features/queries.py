@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from resow.config import DEFAULTS, Settings
 from resow.functions import lags
 from resow.functions.sql import named
-from resow.operators import datasets, features, lines, profiles, seasons, sketches
+from resow.operators import datasets, features, legacy, lines, profiles, seasons, sketches
 from resow.operators.history import (
     CUSTOMER,
     RETAILER,
@@ -226,6 +226,17 @@ def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return datasets.scoring_dataset(tables.orders, tables.contacts, settings)
 
 
+def legacy_feature_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far the old distinct counts and longest streak differ from the current ones.
+
+    The old forms look at later seasons. Their correlation with buying again, beside that of the
+    current forms, shows how much of an old model's accuracy came from that leak.
+    """
+    return legacy.audit_legacy_features(Tables(spark, data_dir).orders, settings)
+
+
 def _panel(
     orders: DataFrame, trader: Trader, anchors: Sequence[int], settings: Settings
 ) -> DataFrame:
