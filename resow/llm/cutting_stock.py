@@ -43,10 +43,10 @@ def relaxed_plan(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A row for each pattern, and its fractional use, by the revised simplex method."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly unequal demands keep the method from cycling.
-    uses = inverse @ (demand + np.random.default_rng(0).uniform(0, 1e-6, len(sizes)))
+    nudged = demand + np.random.default_rng(0).uniform(0, 1e-6, len(sizes))
+    basis, uses = _greedy_basis(sizes, nudged, capacity)
+    inverse = np.linalg.inv(basis.T)
     at_least = sizes @ demand / capacity
     for _ in range(PRICINGS):
         prices = inverse.sum(axis=0)
@@ -87,6 +87,22 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return contents[capacity - sizes] + np.eye(len(sizes))
 
 
+def _greedy_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A good start: fill largest first, and use each pattern until one of its sizes runs out."""
+    available, patterns, uses = np.full(len(sizes), capacity), [], []
+    for _ in sizes:
+        pattern = _largest_first(sizes, available, capacity)
+        used = np.flatnonzero(pattern)
+        lasting = demand[used] / pattern[used]
+        available[used[lasting.argmin()]] = 0
+        demand = (demand - lasting.min() * pattern).clip(0)
+        patterns.append(pattern)
+        uses.append(lasting.min())
+    return np.array(patterns), np.array(uses)
+
+
 def _largest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
     pattern = np.zeros_like(left)
     for item in np.flatnonzero(left)[::-1]:
