@@ -226,9 +226,12 @@ def test_the_saved_csv_scores_as_the_built_rows_do(with_model, scores, risks, me
 def test_flags_that_the_csv_lacks_are_counted_and_ignored(spark, tables):
     data_dir = tables(
         order_lines=orders_from({"NE1": [1] * 7, "NE2": [1, 1, 0, 1]}),
-        crm_contacts=[contact("NE1", "1.1.2015", mail="A.b"), contact("NE1", "1.1.2020", mail="A.b; a.b")],
+        crm_contacts=[
+            contact("NE1", "1.1.2015", mail="A.b"),
+            contact("NE1", "1.1.2020", mail="A.b; a.b"),
+        ],
     )
-    (row,) = rows_of(queries.score_saved_features(spark, data_dir, FEW_TREES).where("season = 2020"))
+    row = by_key(queries.score_saved_features(spark, data_dir, FEW_TREES), *KEYS)["NE1", 2020]
     assert (row["known_flags"], row["unknown_flags"]) == (1, 1)
 
 
@@ -250,7 +253,8 @@ def test_campaigns_are_ranked_by_the_score_with_their_flag(
     ):
         ranks[customer] += 1
         assert row["campaign_rank"] == ranks[customer]
-        assert row["flag"] == max(sorted(f"{c}_{campaign}" for c in CHANNELS), key=counts.__getitem__)
+        flags = sorted(f"{channel}_{campaign}" for channel in CHANNELS)
+        assert row["flag"] == max(flags, key=lambda flag: counts[flag])
         assert row["qty"] == upcoming[customer]["qty_lag1"]
         assert row["stay_probability"] == pytest.approx(1 - risks[customer])
         gain = row["campaign_probability"] - row["stay_probability"]
@@ -339,7 +343,7 @@ def test_every_one_of_very_many_flags_is_kept(spark, tables):
     data_dir = tables(
         order_lines=[order(f"NE{farm}", 2018) for farm in range(100)],
         crm_contacts=[
-            contact(f"NE{farm}", "1.1.2019", mail="; ".join(own)) for farm, own in enumerate(entries)
+            contact(f"NE{n}", "1.1.2019", mail="; ".join(own)) for n, own in enumerate(entries)
         ],
     )
     expected = sorted(f"mail_{entry}" for own in entries for entry in own)
@@ -428,8 +432,8 @@ def test_tuning_marks_the_least_validation_loss(spark, medium_dir, scores):
 
     dataset = staged(training_dataset(spark, medium_dir))
     training = TrainingSet.prepare(dataset.where("season < 2018"), 2018, FEW_TREES)
-    rate = best["learning_rate_pct"] / 100
-    model = training.fit(replace(FEW_TREES.boosting, max_depth=best["max_depth"], learning_rate=rate))
+    depth, rate = best["max_depth"], best["learning_rate_pct"] / 100
+    model = training.fit(replace(FEW_TREES.boosting, max_depth=depth, learning_rate=rate))
     validation = rows_of(model.score(dataset.where("season = 2018"), ["is_active"]))
     assert best["validation_log_loss"] == pytest.approx(log_loss(validation))
 

@@ -79,12 +79,17 @@ def test_reach_counts_fact_rows_but_not_churners(answer):
 
 def test_retention_lift_sets_reached_buyers_against_the_others(answer):
     lift = answer("campaign_retention_lift").where("campaign = 'Farm_Visit'").drop("campaign")
-    assert rows(lift) == [(2017, 2, 1, 0, 0, None), (2018, 0, 0, 2, 1, None), (2019, 0, 0, 1, 0, None)]
+    assert rows(lift) == [
+        (2017, 2, 1, 0, 0, None),
+        (2018, 0, 0, 2, 1, None),
+        (2019, 0, 0, 1, 0, None),
+    ]
 
 
 def test_retention_lift_is_a_ratio_of_two_shares(spark, tables):
     lines = [order(f"NE{n}", 2018) for n in range(4)] + [order("NE0", 2019), order("NE1", 2019)]
-    data_dir = tables(order_lines=lines, crm_contacts=[contact("NE0", "1.9.2018", mail="Farm Visit")])
+    visit = contact("NE0", "1.9.2018", mail="Farm Visit")
+    data_dir = tables(order_lines=lines, crm_contacts=[visit])
     lift = QUERIES["campaign_retention_lift"](spark, data_dir).where("lift IS NOT NULL")
     assert rows(lift) == [(2019, "Farm_Visit", 1, 1, 3, 1, 3.0)]
 
@@ -217,4 +222,5 @@ def test_lines_that_differ_only_in_the_sign_of_zero_are_repeats(spark, tables):
 def test_succession_is_traced_through_books_of_any_length(spark, tables):
     data_dir = tables(order_lines=[order("NE1", 2018), order("NE1", 2019, product="Birch")])
     links = QUERIES["product_succession"](spark, data_dir, Settings(first_season=1950))
-    assert rows(links.select("product", "final_product")) == [("Alder", "Birch"), ("Birch", "Birch")]
+    ends = links.select("product", "final_product")
+    assert rows(ends) == [("Alder", "Birch"), ("Birch", "Birch")]
