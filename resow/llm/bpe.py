@@ -4,6 +4,7 @@ No merge crosses a word boundary, so a text's ids are those of its words in orde
 merging is done once for each distinct word of the corpus.
 """
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from resow.llm.arrays import bounds_of, joined_lists, list_lengths, lists, portions, text_portions
+from resow.llm.byte_level import WORD_START, split_before_spaces
 from resow.llm.documents import KEY, Documents, whole_text
 from resow.llm.vocabulary import Vocabulary
 from resow.sources.tables import small_table
@@ -23,7 +25,8 @@ from resow.storage.scratch import staged, temporary_tables
 FREQUENT_BYTES = 32 << 20
 ENTRY_OVERHEAD = 32
 WORDS_AT_ONCE = 1 << 19
-BYTES_AT_ONCE = 1 << 18
+TEXT_BYTES_AT_ONCE = 12 << 20
+WORD_BYTES_AT_ONCE = 1 << 14
 ID_LISTS = pa.list_(pa.int32())
 
 
@@ -40,25 +43,26 @@ def encode(
     repeated rows, other columns and empty tables, see ``documents``.
     """
     corpus = Documents.of(docs)
-    words = _words(whole_text(), vocabulary)
-    with temporary_tables(docs.sparkSession) as stage:
-        table = stage(word_table(docs, vocabulary))
-        is_frequent = _frequency_level() > _highest_rare_level(table, frequent_bytes)
-        frequent = table.where(is_frequent).select("word", "ids")
-        rare = staged(
-            corpus.rows.select(*KEY, F.posexplode(words).alias("position", "word"))
-            .join(F.broadcast(frequent.select("word")), "word", "left_anti")
-            .join(table.where(~is_frequent).hint("merge"), "word")
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
-        )
-        shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    text, keeps_spaces = _spaced(vocabulary), vocabulary.keeps_spaces
+
+    def looked_up(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+        """Words, their rows among the frequent ones or null, and the bounds of their texts."""
+        for batch in batches:
+            for texts in text_portions(batch, TEXT_BYTES_AT_ONCE):
+                split = split_before_spaces(texts) if keeps_spaces else pc.split_pattern(texts, " ")
+                rows = pc.index_in(split.flatten(), value_set=shared.value["word"])
+                yield split.flatten(), rows, split.offsets.to_numpy()
+
+    @F.arrow_udf("array<string>")
+    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words, rows, bounds in looked_up(batches):
+            rare = pc.indices_nonzero(rows.is_null())
+            yield lists(words.take(rare).cast(pa.string()), np.searchsorted(rare, bounds))
 
     @F.arrow_udf("array<int>")
     def frequent_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = pc.index_in(texts.flatten(), value_set=shared.value["word"])
-            yield lists(rows.fill_null(-1), bounds_of(list_lengths(texts)))
+        for _, rows, bounds in looked_up(batches):
+            yield lists(rows.fill_null(-1), bounds)
 
     @F.arrow_udf("array<int>")
     def ids_in_order(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -67,25 +71,41 @@ def encode(
             for part in portions(list_lengths(rows), WORDS_AT_ONCE):
                 yield _interleaved(rows[part], frequent_ids, rare_ids[part])
 
+    with temporary_tables(docs.sparkSession) as stage:
+        table = stage(word_table(docs, vocabulary))
+        is_frequent = _frequency_level() > _highest_rare_level(table, frequent_bytes)
+        frequent = table.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        uses = corpus.rows.select(*KEY, F.posexplode(rare_words(text)).alias("position", "word"))
+        found = stage(uses.join(table.where(~is_frequent), "word").drop("word", "count"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        rare = staged(found.groupBy(*KEY).agg(in_order.alias("rare")))
+
     # A text is shuffled as row numbers in the frequent words, which are far shorter than it.
-    numbered = corpus.rows.withColumn("rows", frequent_rows(words))
+    numbered = corpus.rows.withColumn("rows", frequent_rows(text))
     joined = numbered.join(rare.hint("merge"), KEY, "left")
     return corpus.result(joined, ids=ids_in_order("rows", "rare"))
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
+    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``.
+
+    Texts are cut only where the tokenizer is sure to cut too; it makes any further cuts itself.
+    """
     definition = vocabulary.definition
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
-            for words in text_portions(batch, BYTES_AT_ONCE):
+            for words in text_portions(batch, WORD_BYTES_AT_ONCE):
                 encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
                 yield pa.array([word.ids for word in encoded], ID_LISTS)
 
-    words = docs.select(F.explode(_words(whole_text(), vocabulary)).alias("word"))
+    split = F.split(_spaced(vocabulary), WORD_START if vocabulary.keeps_spaces else " ")
+    words = docs.select(F.explode(split).alias("word"))
     return words.groupBy("word").count().withColumn("ids", ids_of("word"))
 
 
@@ -116,11 +136,11 @@ def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return pieces.withColumn("piece", F.col("piece").cast("string"))
 
 
-def _words(text: Column, vocabulary: Vocabulary) -> Column:
-    """Cut only where the tokenizer is sure to cut too; it makes any further cuts by itself."""
+def _spaced(vocabulary: Vocabulary) -> Column:
+    """The text, with spaces for line feeds if the vocabulary drops them both."""
     if vocabulary.keeps_spaces:
-        return F.split(text, r"(?= \P{IsWhite_Space})")
-    return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+        return whole_text()
+    return F.replace(whole_text(), F.lit("\n"), F.lit(" "))
 
 
 def _frequency_level() -> Column:

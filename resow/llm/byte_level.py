@@ -11,8 +11,10 @@ from resow.llm.vocabulary import Vocabulary
 
 # How byte-level BPE cuts a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The bytes that a white space character can start with in UTF-8.
-SPACE_STARTS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+# A space starts a new word if a character follows that is surely no white space. These are such
+# characters, and the bytes that they begin with in UTF-8.
+WORD_START = r"(?= [!-~\u00c0-\u07ff])"
+FIRST_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE0)]
 # Latin, Cyrillic and common punctuation, which every version of Unicode classifies alike.
 VISIBLE = r"!-~\x{a1}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}"
 # Words of this form keep their cuts when they are laid end to end.
@@ -20,6 +22,17 @@ ORDINARY_WORD = rf"^ [{VISIBLE}]+(\n+[{VISIBLE}]+)*$"
 ORDINARY_BYTES = 256
 
 
+def split_before_spaces(texts: pa.Array) -> pa.Array:
+    """The words of each text, cut at every ``WORD_START``, without a copy."""
+    data, text_bounds = flat_bytes(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[text_bounds] = True
+    is_cut[spaces[~is_cut[spaces + 1] & np.isin(data[spaces + 1], FIRST_BYTES)]] = True
+    cuts = np.flatnonzero(is_cut)
+    return lists(binaries(data, cuts).view(pa.large_string()), np.searchsorted(cuts, text_bounds))
+
+
 class ByteLevelEncoder:
     """Gives the ids of the tokenizers library, and merges each distinct word of a batch once.
 
@@ -28,8 +41,8 @@ class ByteLevelEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        special = set(vocabulary.special.values())
-        ranks = {piece: n for n, piece in enumerate(vocabulary.pieces) if piece and n not in special}
+        added = set(vocabulary.special.values())
+        ranks = {piece: n for n, piece in enumerate(vocabulary.pieces) if piece and n not in added}
         self._fast = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -39,16 +52,10 @@ class ByteLevelEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, which must not be null."""
-        data, text_bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[text_bounds] = True
-        # A space starts a new word if the same text goes on with something other than white space.
-        is_cut[spaces[~is_cut[spaces + 1] & ~np.isin(data[spaces + 1], SPACE_STARTS)]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary.cast(pa.large_string()))
-        return joined_lists(ids.take(words.indices), np.searchsorted(cuts, text_bounds))
+        split = split_before_spaces(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return joined_lists(ids, split.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ordinary = pc.and_(
