@@ -38,6 +38,7 @@ WINDOW_BYTES = 50
 MINIMIZER_BYTES = 12
 BUCKET_WINDOWS = 1 << 20
 WAVES = 2
+TAGS = 1 << 24
 # A task deals out so many windows together, and hashes so many at once, which suits a CPU's cache.
 WINDOWS_AT_ONCE = 8 << 20
 HASHES_AT_ONCE = 1 << 16
@@ -99,7 +100,8 @@ class _Dealer:
     """Turns texts into parcels for the buckets of one wave.
 
     A parcel holds stretches of text, and their places: a row each for the document's id and
-    variant, the offset in it and the number of windows. One without text holds known repeats.
+    variant, the offset in it, the number of windows, and a tag that equal windows have in common.
+    One without text holds known repeats.
     """
 
     length: int
@@ -132,14 +134,14 @@ class _Dealer:
         counts: np.ndarray,
         hashes: np.ndarray,
     ) -> Iterator[pa.RecordBatch]:
-        buckets = (scrambled(hashes) % self.buckets).astype(np.int64)
+        tags, buckets = np.divmod((scrambled(hashes) >> 1).view(np.int64), self.buckets)
         due = buckets % self.waves == self.wave
         if not due.any():
             return
         starts, counts, buckets = starts[due], counts[due], buckets[due]
         owner = np.searchsorted(bounds, starts, side="right") - 1
         ids, variants = (batch[name].to_numpy()[owner] for name in KEY)
-        places = np.stack([ids, variants, starts - bounds[owner], counts])
+        places = np.stack([ids, variants, starts - bounds[owner], counts, tags[due] % TAGS])
         texts = _gathered(data, starts, counts + self.length - 1)
 
         # Of equal stretches here, only those of the first document need to be sorted at all.
@@ -167,15 +169,20 @@ def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:
 
     def places_in(table: pa.Table) -> np.ndarray:
         parts = [b"", *map(expand, table["places"].to_pylist())]
-        return np.hstack([np.frombuffer(part, np.int64).reshape(4, -1) for part in parts])
+        return np.hstack([np.frombuffer(part, np.int64).reshape(5, -1) for part in parts])
 
     known, parcels = places_in(parcels.filter(parcels["text"].is_null())), parcels.drop_null()
-    ids, variants, offsets, counts = places_in(parcels)
+    ids, variants, offsets, counts, tags = places_in(parcels)
     data = np.frombuffer(b"".join(map(expand, parcels["text"].to_pylist())), np.uint8)
     bounds = bounds_of(counts + length - 1)
     owner = np.repeat(np.arange(len(counts), dtype=np.int32), np.diff(bounds))
 
-    starts, groups = equal_windows(data, ranges(bounds[:-1], counts), length)
+    # Only windows with the same tag can be equal, and it takes two documents to make a repeat.
+    order = np.lexsort((ids, tags))
+    edges = group_bounds(tags[order])
+    order = order[np.repeat(ids[order[edges[:-1]]] < ids[order[edges[1:] - 1]], np.diff(edges))]
+    sizes = np.diff(bounds_of(counts[order])[group_bounds(tags[order])])
+    starts, groups = equal_windows(data, ranges(bounds[order], counts[order]), length, sizes)
     holders = ids[owner[starts]]
     first_holders = np.repeat(np.minimum.reduceat(holders, groups[:-1]), np.diff(groups))
     later = np.sort(starts[holders > first_holders])
@@ -184,7 +191,7 @@ def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:
     starts = later[runs[:-1]]
     own = owner[starts]
     found = [ids[own], variants[own], offsets[own] + starts - bounds[own], np.diff(runs)]
-    ids, variants, offsets, counts = np.hstack([known, np.stack(found)])
+    ids, variants, offsets, counts = np.hstack([known[:4], np.stack(found)])
     ends = offsets + counts + length - 1
     return pa.table({"id": ids, "variant": variants, "start": offsets, "end": ends})
 
@@ -195,7 +202,7 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
     run = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    span = F.struct(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
+    span = F.expr("struct(int(min(start)) AS start, int(max(end)) AS end)")
     return (
         spans.withColumn("opens", opens)
         .withColumn("run", run)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from resow.llm.arrays import bounds_of, group_bounds
+from resow.llm.arrays import bounds_of, group_bounds, ranges
 
 WORD_BYTES = 8
 
@@ -14,29 +14,62 @@ def words_at(data: np.ndarray, order: str = "<") -> np.ndarray:
 
 
 def equal_windows(
-    data: np.ndarray, starts: np.ndarray, length: int
+    data: np.ndarray, starts: np.ndarray, length: int, sizes: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that share their first ``length`` bytes with another, in sorted order.
 
-    Returns their starts, and the bounds of the groups of equal ones. Each pass sorts every group
-    by its next few bytes and splits it. Suffixes that are then alone are settled and leave.
+    Returns their starts, and the bounds of the groups of equal ones. ``sizes`` may cut the given
+    starts into groups that are known to differ, and are then sorted each by itself.
+
+    Each pass sorts every group by its next few bytes and splits it. A suffix that is then alone
+    leaves, and so does a group that is equal all the way down.
     """
     words = words_at(data, ">")
-    sizes, depth = np.array([len(starts)]), 0
-    while len(starts) and depth < length:
-        # A key is a group, a digit and a place in the group. Sorting whole keys is much faster
-        # than sorting indirectly, and the digit gets all the bits that the other two leave.
-        group_bits, place_bits = (len(sizes) - 1).bit_length(), int(sizes.max() - 1).bit_length()
-        step = min((64 - group_bits - place_bits) // 8, length - depth)
-        firsts = np.repeat(bounds_of(sizes)[:-1].astype(np.uint64), sizes)
-        keys = words[depth:][starts] >> (64 - 8 * step)
-        keys |= np.repeat(np.arange(len(sizes), dtype=np.uint64) << (8 * step), sizes)
-        keys <<= place_bits
-        keys |= np.arange(len(starts), dtype=np.uint64) - firsts
-        keys.sort()
-
-        sizes = np.diff(group_bounds(keys >> place_bits))
-        firsts += keys & ((1 << place_bits) - 1)
-        starts = starts[firsts.view(np.int64)[np.repeat(sizes > 1, sizes)]]
-        sizes, depth = sizes[sizes > 1], depth + step
-    return starts, bounds_of(sizes[sizes > 1])
+    sizes = np.array([len(starts)]) if sizes is None else sizes
+    # A group's rank is the place of its first suffix in the sorted order of all.
+    ranks, depth, finished = bounds_of(sizes)[:-1], 0, [(starts[:0], sizes[:0], sizes[:0])]
+    while len(starts):
+        order, bounds, step = _sorted_by_digit(words[depth:][starts], sizes, length - depth)
+        offsets = np.repeat(ranks - bounds_of(sizes)[:-1], sizes)
+        several = np.flatnonzero(np.diff(bounds) > 1)
+        firsts, sizes, depth = bounds[several], np.diff(bounds)[several], depth + step
+        starts, ranks = starts[order[ranges(firsts, sizes)]], offsets[firsts] + firsts
+
+        mixed = _differ(words, starts, sizes, range(depth, length, WORD_BYTES))
+        goes_on = np.repeat(mixed, sizes)
+        finished.append((starts[~goes_on], sizes[~mixed], ranks[~mixed]))
+        starts, sizes, ranks = starts[goes_on], sizes[mixed], ranks[mixed]
+
+    starts, sizes, ranks = map(np.concatenate, zip(*finished, strict=True))
+    order = np.argsort(ranks)
+    return starts[ranges(bounds_of(sizes)[order], sizes[order])], bounds_of(sizes[order])
+
+
+def _sorted_by_digit(
+    words: np.ndarray, sizes: np.ndarray, most_bytes: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The order that sorts each group by a digit, the new groups' bounds, and the digit's bytes.
+
+    A key is a group, a digit and a place in the group. Sorting whole keys is much faster than
+    sorting indirectly, and the digit gets all the bits that the other two leave.
+    """
+    group_bits, place_bits = (len(sizes) - 1).bit_length(), int(sizes.max() - 1).bit_length()
+    step = min((64 - group_bits - place_bits) // 8, most_bytes)
+    firsts = np.repeat(bounds_of(sizes)[:-1].astype(np.uint64), sizes)
+    keys = words >> (64 - 8 * step)
+    keys |= np.repeat(np.arange(len(sizes), dtype=np.uint64) << (8 * step), sizes)
+    keys <<= place_bits
+    keys |= np.arange(len(words), dtype=np.uint64) - firsts
+    keys.sort()
+    firsts += keys & ((1 << place_bits) - 1)
+    return firsts.view(np.int64), group_bounds(keys >> place_bits), step
+
+
+def _differ(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depths: range) -> np.ndarray:
+    """For each group, whether any two of its suffixes differ within these depths."""
+    bounds, unlike_last = bounds_of(sizes)[:-1], np.zeros(len(starts), dtype=bool)
+    for depth in depths:
+        digits = words[depth:][starts] >> 8 * max(depth + WORD_BYTES - depths.stop, 0)
+        unlike_last[1:] |= digits[1:] != digits[:-1]
+    unlike_last[bounds] = False
+    return np.logical_or.reduceat(unlike_last, bounds)
