@@ -37,7 +37,8 @@ CUE_ODDS = 20
 MOST_WITNESSES = 3
 SPAN_PROBABILITY = 0.5
 RIDGE = 0.05
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 19
+TOKENS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class ToxicityModel:
         """Fit on labelled texts, each of which stands for as many documents as its weight."""
         chains = _chains_of(texts)
         tagger = Tagger.fit(chains, label_tokens(chains, toxic))
-        parts = map(chains.part, portions(np.diff(chains.bounds), BYTES_AT_ONCE // 8))
+        parts = map(chains.part, portions(np.diff(chains.bounds), TOKENS_AT_ONCE))
         evidence = [_evidence(tagger.marginals(part)[0], part.bounds) for part in parts]
         # One clean, empty document more keeps the curve defined where there are no labels.
         evidence.append(_evidence(np.zeros(0), np.zeros(2, np.int64)))
@@ -139,34 +140,36 @@ def label_tokens(chains: Chains, toxic: np.ndarray) -> np.ndarray:
     A feature is taken for a cue if, given where it occurs, that is likelier than that it is an
     ordinary one. A document's distinct words are its witnesses, so repeating a word adds nothing.
     """
-    owner = np.repeat(np.arange(len(toxic)), np.diff(chains.bounds))
-    witnesses = np.unique(owner * FEATURE_SLOTS + chains.features[0], return_index=True)[1]
-    usual = (toxic[owner[witnesses]].sum() + 1) / (len(witnesses) + 2)
-    # What a witness in a clean and in a toxic document adds to the log odds of a cue.
-    against = -math.log1p((CUE_ODDS - 1) * usual)
-    testimony = np.where(toxic, against + math.log(CUE_ODDS), against)
-
-    inside = np.zeros(len(owner), dtype=bool)
-    for slots in chains.features:
-        pairs = owner[witnesses] * FEATURE_SLOTS + slots[witnesses]
-        held, counts = np.unique(pairs, return_counts=True)
+    lengths, classes = np.diff(chains.bounds), toxic.astype(np.int64)
+    # Both have a row for the clean documents and one for the toxic ones.
+    all_witnesses, witnesses = np.ones(2), np.zeros((2, FEATURE_SLOTS), np.float32)
+    for part in portions(lengths, TOKENS_AT_ONCE):
+        owner = np.repeat(np.arange(part.start, part.stop), lengths[part])
+        pairs = owner * FEATURE_SLOTS + chains.part(part).features
+        distinct = np.unique(pairs[0], return_index=True)[1]
+        all_witnesses += np.bincount(classes[owner[distinct]], minlength=2)
+        held, counts = np.unique(pairs[:, distinct], return_counts=True)
         holder, slot = np.divmod(held, FEATURE_SLOTS)
-        log_odds = np.bincount(slot, np.minimum(counts, MOST_WITNESSES) * testimony[holder])
-        inside |= (log_odds + math.log(CUE_PRIOR) > 0)[slots]
-    return inside & toxic[owner]
+        np.add.at(witnesses, (classes[holder], slot), np.minimum(counts, MOST_WITNESSES))
+
+    against = -math.log1p((CUE_ODDS - 1) * all_witnesses[1] / all_witnesses.sum())
+    log_odds = against * witnesses[0] + (against + math.log(CUE_ODDS)) * witnesses[1]
+    is_cue = log_odds + math.log(CUE_PRIOR) > 0
+    return np.any([is_cue[slots] for slots in chains.features], axis=0) & np.repeat(toxic, lengths)
 
 
 def _features(words: Words) -> np.ndarray:
-    return np.stack([(hashes % FEATURE_SLOTS).astype(np.int32) for hashes in words.hashes(PREFIXES)])
+    return (np.stack(words.hashes(PREFIXES)) % FEATURE_SLOTS).astype(np.int32)
 
 
 def _chains_of(texts: Sequence[str]) -> Chains:
-    features, lengths = [], []
-    for part in [slice(0), *portions([len(text) for text in texts], BYTES_AT_ONCE)]:
-        words = Words(texts[part])
-        features.append(_features(words))
-        lengths.append(np.diff(words.bounds))
-    return Chains(np.hstack(features), bounds_of(np.concatenate(lengths)))
+    """The texts are read twice, so that the features of all need to be held only once."""
+    parts = list(portions([len(text) for text in texts], BYTES_AT_ONCE))
+    bounds = bounds_of([n for part in parts for n in np.diff(Words(texts[part]).bounds)])
+    chains = Chains(np.empty((1 + len(PREFIXES), bounds[-1]), np.int32), bounds)
+    for part in parts:
+        chains.part(part).features[:] = _features(Words(texts[part]))
+    return chains
 
 
 def _evidence(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
