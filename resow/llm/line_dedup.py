@@ -18,12 +18,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resow.functions.sql import array_of
 from resow.llm.documents import KEY, Documents, whole_text
 from resow.scaling.lookup import Lookup
 from resow.storage.scratch import Stage, temporary_tables
 
 THRESHOLD = 0.8
-RARITY_SLOTS = 1 << 20
+RARITY_BITS = 18
 # A token is a word's hash, below a byte for its count on a logarithmic scale.
 HASH_BITS = 55
 LEVELS_PER_DOUBLING = 2
@@ -42,7 +43,7 @@ SET = ["set_hash", "last_token", *SKETCH]
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = THRESHOLD, rarity_slots: int = RARITY_SLOTS
+    docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
     """Remove each line whose Jaccard similarity to any earlier line reaches the threshold.
 
@@ -54,23 +55,16 @@ def remove_similar_lines(
     Lines without words always stay. A null or empty text has no lines and is returned as it is.
     For odd ids, repeated rows, other columns and empty tables, see ``documents``.
 
-    Words are counted in ``rarity_slots`` hash slots, and every task gets a byte per slot. More
-    slots order a large vocabulary better, which saves work but changes no result.
+    Words are counted in ``2**rarity_bits`` hash slots, and every task gets a number per slot.
+    More slots order a large vocabulary better, which saves comparisons but changes no result.
     """
     corpus, bounds = Documents.of(docs), _Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_tables(docs.sparkSession) as stage:
-        lines = stage(_sketched_lines(corpus.texts, bounds, rarity_slots))
-        sets = stage(_doubtful_sets(lines, bounds))
-        suspects = stage(_with_words(sets.where("suspect"), corpus.texts))
-        matched = _matched(suspects, bounds, stage).withColumn("matched", F.lit(True))
-        verdicts = sets.join(matched, "place", "left").where("copies > 1 OR matched")
-        removed = (
-            Lookup.of_stored(stage(verdicts.select(*SET, "place", "matched")))
-            .join_to(lines, SET, "inner")
-            .where(F.col("matched") | (F.struct(*PLACE) > F.col("place")))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set("number")).alias("removed"))
-        )
+        lines = stage(_sketched_lines(corpus.texts, bounds, rarity_bits)).where("size > 0")
+        sets, copies = _sets_and_copies(lines, stage)
+        suspects = stage(_with_lines(_suspects(sets, bounds, stage), corpus.texts, stage))
+        places = copies.union(_matched(suspects, bounds, stage)).select("place.*")
+        removed = places.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
         rows = corpus.joined(removed).withColumn("lines", F.split(whole_text(), "\n"))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -113,48 +107,62 @@ class _Bounds:
         return self.suffices("least(x.size - x.position, y.size - y.position)")
 
 
-def _plain(text: Column, *separators: str) -> Column:
-    """In lower case with spaces for the separators; one character splits far faster than a set."""
-    for separator in ("\t", "\r", *separators):
+def _plain(text: Column) -> Column:
+    """In lower case and with only spaces between words, since one character splits fastest."""
+    for separator in "\t\r":
         text = F.replace(text, F.lit(separator), F.lit(" "))
     return F.lower(text)
 
 
-def _count_levels(texts: DataFrame, slots: int) -> Column:
-    """One array with the logarithm of how often the words of each hash slot occur."""
-    words = texts.select(F.explode(F.split(_plain(F.col("text"), "\n"), " ")).alias("word"))
-    every_slot = texts.sparkSession.range(slots).select(F.col("id").cast("int"))
-    counts = words.select(F.pmod(F.hash("word"), slots).alias("slot")).union(every_slot)
-    entry = 256 * F.col("slot").cast("long") + F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
-    levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 256).cast("byte"))
-    return counts.groupBy("slot").count().agg(levels).scalar()
+def _rarity_masks(texts: DataFrame, bits: int) -> Column:
+    """By the top bits of a word's hash, the mask that turns it into a token by exclusive or.
+
+    Words are counted as they are written, which ranks their lower-case forms well enough.
+    """
+    word = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")
+    slot = F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("slot")
+    counts = texts.select(word).select(slot).union(texts.sparkSession.range(1 << bits))
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
+    top_bits = F.shiftrightunsigned(F.shiftleft("slot", 64 - bits), HASH_BITS)
+    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 32) + level.bitwiseXOR(top_bits)))
+    masks = F.transform(entries, lambda entry: F.shiftleft(entry, HASH_BITS))
+    return counts.groupBy("slot").count().agg(masks).scalar()
 
 
-def _sketched_lines(texts: DataFrame, bounds: _Bounds, slots: int) -> DataFrame:
-    """The place, identity, sketch and prefix of every line."""
+def _sketched_lines(texts: DataFrame, bounds: _Bounds, bits: int) -> DataFrame:
+    """The place, identity, sketch and prefix of every line.
+
+    Spark interprets functions over arrays, so those that run for each word are kept very short.
+    ``masks`` must be named only once, or Spark copies the whole array into every row.
+    """
 
-    def token(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", F.pmod(F.hash(word), slots)).cast("long"), F.lit(0))
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
-        return F.when(word == "", -1).otherwise(F.shiftleft(level, HASH_BITS).bitwiseOR(hashed))
+    def token(hashed: Column) -> Column:
+        mask = F.col("masks")[F.shiftrightunsigned(hashed, 64 - bits)]
+        return hashed.bitwiseXOR(F.coalesce(mask, F.lit(0)))
 
-    def bitmap(half: str) -> Column:
-        flip = f"shiftleft({half} & 1L, int(shiftright(token, 1) & 63L))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
+    def bitmap(half: int) -> Column:
+        flips = array_of(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flips}[token & 127])")
 
     lines = texts.select(
         *KEY, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
-    ).withColumn("levels", _count_levels(texts, slots))
-    tokens = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), token)), -1)
+    ).withColumn("masks", _rarity_masks(texts, bits))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    ordered = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    distinct = F.expr("filter(tokens, (token, n) -> NOT token <=> get(tokens, n - 1))")
     length = bounds.prefix_length(F.size("tokens"))
-    return lines.select(*PLACE, F.sort_array(tokens).alias("tokens")).select(
-        *PLACE,
-        F.xxhash64("tokens").alias("set_hash"),
-        F.get("tokens", length - 1).alias("last_token"),
-        F.size("tokens").alias("size"),
-        bitmap("token").alias("low_bits"),
-        bitmap("~token").alias("high_bits"),
-        F.slice("tokens", 1, length).alias("prefix"),
+    return (
+        lines.select(F.struct(*PLACE).alias("place"), ordered.alias("tokens"))
+        .withColumn("tokens", distinct)
+        .select(
+            "place",
+            F.xxhash64("tokens").alias("set_hash"),
+            F.get("tokens", length - 1).alias("last_token"),
+            F.size("tokens").alias("size"),
+            bitmap(0).alias("low_bits"),
+            bitmap(1).alias("high_bits"),
+            F.slice("tokens", 1, length).alias("prefix"),
+        )
     )
 
 
@@ -162,53 +170,53 @@ def _postings(sets: DataFrame, *columns: str) -> DataFrame:
     return sets.select(*columns, *SKETCH, F.posexplode("prefix").alias("position", "token"))
 
 
-def _doubtful_sets(lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The sets that have copies or are a ``suspect``: one that may be similar to another set.
+def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The first line with each set of words, and the ``place`` of all later ones."""
+    repeated = (
+        lines.groupBy(*SET)
+        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        .where("lines > 1")
+    )
+    marked = Lookup.of_stored(stage(repeated.drop("lines"))).join_to(lines, SET)
+    sets = marked.where("first IS NULL").union(marked.where("place = first").distinct())
+    return sets.drop("first"), marked.where("place > first").select("place")
+
+
+def _suspects(sets: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
+    """The sets that may be similar to another one.
 
     This is the only join of all prefixes. It stops at a posting's first possible partner.
     """
-    sets = (
-        lines.where("size > 0")
-        .groupBy(*SET, "prefix")
-        .agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("copies"))
-    )
     first_common = math.floor(LEVELS_PER_DOUBLING * math.log2(COMMON_COUNT)) << HASH_BITS
     postings = _postings(sets, "set_hash").where(F.col("token") < first_common)
     partners = F.expr("x.token = y.token AND x.set_hash != y.set_hash")
+    possible = bounds.by_position() & bounds.by_sketch() & partners
     paired = (
         postings.alias("x")
-        .join(
-            postings.alias("y").hint("merge"),
-            bounds.by_position() & bounds.by_sketch() & partners,
-            "left_semi",
-        )
+        .join(postings.alias("y").hint("merge"), possible, "left_semi")
         .select("set_hash", F.lit(True).alias("paired"))
         .distinct()
     )
-    suspect = F.isnotnull("paired") | (F.col("last_token") >= first_common)
-    judged = sets.join(paired, "set_hash", "left").withColumn("suspect", suspect)
-    return judged.where("suspect OR copies > 1").drop("paired")
-
-
-def _with_words(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the words of each set from the line where it first occurs."""
-    wanted = sets.select("place.*", "place", "prefix", "last_token", *SKETCH)
-    by_document = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("*")).alias("sets"))
-    found = Lookup.of(by_document).join_to(texts, KEY, "inner")
-    beside = F.transform("sets", lambda own: own.withField("line", F.col("lines")[own["number"]]))
-    words = F.array_remove(F.array_distinct(F.split(_plain(F.col("line")), " ")), "")
+    judged = Lookup.of_stored(stage(paired)).join_to(sets, ["set_hash"])
+    return judged.where(F.col("paired") | (F.col("last_token") >= first_common))
+
+
+def _with_lines(sets: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """Fetch the ``line`` of each set from its document."""
+    own = F.struct("place", "prefix", "last_token", *SKETCH)
+    by_document = sets.groupBy("place.id", "place.variant").agg(F.collect_list(own).alias("sets"))
+    found = Lookup.of_stored(stage(by_document)).join_to(texts, KEY, "inner")
+    beside = F.transform("sets", lambda x: x.withField("line", F.col("lines")[x.place.number]))
     return (
         found.select("sets", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(beside))
-        .dropDuplicates(PLACE)
-        .select("place", "prefix", "last_token", *SKETCH, words.alias("words"))
+        .distinct()
     )
 
 
 def _matched(suspects: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
     """The ``place`` of each set that is similar to an earlier one."""
     postings = _postings(suspects, "place", "last_token")
-    words = Lookup.of_stored(suspects.select("place", "words"))
     share = F.pmod(F.xxhash64("place"), LEADERS)
     crowds = stage(
         postings.groupBy("token", share)
@@ -217,8 +225,8 @@ def _matched(suspects: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.collect_list("leader").alias("leaders"))
         .where(F.col("n") > CROWD)
     )
-    following = stage(_verified(_leader_pairs(postings, crowds, bounds), words, bounds))
-    others = _verified(_open_pairs(postings, following, crowds, bounds), words, bounds)
+    following = stage(_verified(_leader_pairs(postings, crowds, bounds), suspects, bounds))
+    others = _verified(_open_pairs(postings, following, crowds, bounds), suspects, bounds)
     return following.union(others)
 
 
@@ -262,13 +270,20 @@ def _open_pairs(
     )
 
 
-def _verified(pairs: DataFrame, words: Lookup, bounds: _Bounds) -> DataFrame:
-    """The ``place`` of the later set of each pair that is truly similar."""
-    for side, end in (("y", "earlier"), ("x", "later")):
-        pairs = (
-            words.join_to(pairs.withColumn("place", F.col(end)), ["place"], "inner")
-            .withColumn(side, F.struct("words", F.size("words").alias("size")))
-            .drop("words")
-        )
-    similar = bounds.suffices("size(array_intersect(x.words, y.words))")
-    return pairs.where(similar).select("place").distinct()
+def _verified(pairs: DataFrame, suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``place`` of the later set of each pair that is truly similar.
+
+    A leader is in many pairs; Spark splits the partitions of the join that this makes large.
+    """
+    for side, end in (("x", "later"), ("y", "earlier")):
+        pairs = pairs.join(suspects.selectExpr(f"place AS {end}", f"line AS {side}"), end)
+    words = {s: F.array_remove(F.array_distinct(F.split(_plain(F.col(s)), " ")), "") for s in "xy"}
+    sizes = [F.struct(F.size(side).alias("size")).alias(side) for side in "xy"]
+    return (
+        pairs.withColumns(words)
+        .select("later", F.size(F.array_intersect("x", "y")).alias("shared"), *sizes)
+        .groupBy(F.col("later").alias("place"))
+        .agg(F.bool_or(bounds.suffices("shared")).alias("similar"))
+        .where("similar")
+        .select("place")
+    )
