@@ -6,11 +6,14 @@ Null and empty texts pass every filter; being copies of each other, only one of
 The operators in ``resow.llm`` say how they treat other odd rows. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resow.llm import jaccard_join, line_dedup, queries, surrogates, toxicity
 from resow.llm.documents import Documents, whole_text
+from resow.session import start_session
 from resow.storage.scratch import staged
 
 
@@ -41,8 +44,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the documents, and list where each piece lies."""
-    return queries.packing_manifest(docs)
+    """Tokenize and pack the documents, and return each piece's ids with their place."""
+    return queries.placed_pieces(docs)
 
 
 STAGES = [
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(corpus: Documents, rows: DataFrame) -> DataFrame:
     counted = "n_chars" in corpus.given.values()
     return corpus.result(rows, **({"n_chars": F.length("text").cast("long")} if counted else {}))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("to", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.tables).write.parquet(arguments.to)
+
+
+if __name__ == "__main__":
+    main()

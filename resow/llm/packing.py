@@ -18,6 +18,7 @@ from resow.llm.arrays import binaries, bounds_of, flat_bytes, list_lengths, port
 from resow.llm.byte_level import ByteLevelEncoder
 from resow.llm.documents import whole_text
 from resow.llm.vocabulary import Vocabulary
+from resow.scaling.lookup import Lookup
 from resow.scaling.ordering import numbered
 from resow.sources.tables import small_table
 from resow.storage.scratch import staged
@@ -40,7 +41,8 @@ class Packing:
 
     def placed(self, *columns: Column | str) -> DataFrame:
         """The given columns of each piece, with its ``sequence_id`` and its ``offset`` there."""
-        return self.pieces.select("piece", *columns).join(self.layout, "piece").drop("piece")
+        pieces = self.pieces.select("piece", *columns)
+        return Lookup.of_stored(self.layout).join_to(pieces, ["piece"], "inner").drop("piece")
 
     def sequences(self, padding_id: int) -> DataFrame:
         """A row per sequence: its padded ``ids``, and the ``offsets`` where its pieces start."""
@@ -112,7 +114,7 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Packing:
         .withColumn("sequence_id", sequence)
         .select("piece", "sequence_id", offset.alias("offset"))
     )
-    return Packing(pieces.drop("draw"), layout, sequence_length)
+    return Packing(pieces.drop("draw"), staged(layout), sequence_length)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.Array, end_id: int, longest: int) -> pa.RecordBatch:

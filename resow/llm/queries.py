@@ -91,7 +91,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
+    return placed_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +128,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train(_texts(spark, data_dir), labels)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list each piece with a checksum of its ids and its place."""
+def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents, and return each piece with its ids, their checksum and its place."""
     vocabulary = Vocabulary.load(BYTE_VOCABULARY, tokenizer_dir)
     packed = packing.pack(packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.placed("doc_id", "start", "length", checksum, "doc_tokens")
+    return packed.placed("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
