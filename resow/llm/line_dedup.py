@@ -1,6 +1,6 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-This follows PPJoin (Xiao et al., 2008), in DataFrame operations alone:
+This follows PPJoin (Xiao et al., 2008):
 
 1. A line is the set of its words, ordered from the rarest to the most common.
 2. Two similar sets share a token in their short prefixes, so only prefixes are joined.
@@ -12,22 +12,28 @@ A line needs only one match to go, so a group of copies is never expanded into i
 """
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
+from types import ModuleType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resow.functions.sql import array_of
+from resow.llm import line_sieve, line_sieve_vectorized
 from resow.llm.documents import KEY, Documents, whole_text
+from resow.llm.line_sieve import (
+    HASH_BITS,
+    LEVELS_PER_DOUBLING,
+    SET,
+    SKETCH,
+    Bounds,
+    plain,
+    postings_of,
+)
 from resow.scaling.lookup import Lookup
 from resow.storage.scratch import Stage, temporary_tables
 
 THRESHOLD = 0.8
 RARITY_BITS = 18
-# A token is a word's hash, below a byte for its count on a logarithmic scale.
-HASH_BITS = 55
-LEVELS_PER_DOUBLING = 2
 # Tokens that occur more often are kept out of the join of all prefixes, where they could be hot.
 COMMON_COUNT = 1 << 12
 # The lines of a token that has more are first tried against a few leaders among them.
@@ -36,14 +42,12 @@ LEADERS = 4
 # The most lines of one token that a task searches through.
 CHUNK = 2048
 
-PLACE = [*KEY, "number"]
-SKETCH = ["size", "low_bits", "high_bits"]
-# Together these tell sets apart.
-SET = ["set_hash", "last_token", *SKETCH]
-
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    rarity_bits: int = RARITY_BITS,
+    vectorized: bool = False,
 ) -> DataFrame:
     """Remove each line whose Jaccard similarity to any earlier line reaches the threshold.
 
@@ -57,12 +61,15 @@ def remove_similar_lines(
 
     Words are counted in ``2**rarity_bits`` hash slots, and every task gets a number per slot.
     More slots order a large vocabulary better, which saves comparisons but changes no result.
+    All is done in DataFrame operations, unless ``vectorized`` hands the work on single words to
+    NumPy. That gives the same result for about half the CPU time.
     """
-    corpus, bounds = Documents.of(docs), _Bounds(Fraction(threshold).limit_denominator(10**6))
+    sieve = line_sieve_vectorized if vectorized else line_sieve
+    corpus, bounds = Documents.of(docs), Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_tables(docs.sparkSession) as stage:
-        lines = stage(_sketched_lines(corpus.texts, bounds, rarity_bits)).where("size > 0")
+        lines = stage(sieve.sketched_lines(corpus.texts, bounds, rarity_bits)).where("size > 0")
         sets, copies = _sets_and_copies(lines, stage)
-        suspects = stage(_with_lines(_suspects(sets, bounds, stage), corpus.texts, stage))
+        suspects = stage(_with_lines(_suspects(sets, sieve, bounds, stage), corpus.texts, stage))
         places = copies.union(_matched(suspects, bounds, stage)).select("place.*")
         removed = places.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("removed"))
         rows = corpus.joined(removed).withColumn("lines", F.split(whole_text(), "\n"))
@@ -77,99 +84,6 @@ def remove_similar_lines(
     )
 
 
-@dataclass(frozen=True)
-class _Bounds:
-    """What similarity implies for two sets, as conditions on the rows aliased ``x`` and ``y``."""
-
-    threshold: Fraction
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-
-    def prefix_length(self, size: Column) -> Column:
-        spare, whole = (1 - self.threshold).as_integer_ratio()
-        return F.floor(size.cast("long") * spare / whole).cast("int") + 1
-
-    def suffices(self, overlap: str) -> Column:
-        """Whether sets with so many tokens in common are similar."""
-        part, whole = self.threshold.as_integer_ratio()
-        return F.expr(f"({overlap}) * {part + whole}L >= (x.size + y.size) * {part}L")
-
-    def by_sketch(self) -> Column:
-        """The length filter, and that of the bitmaps, in which each unshared token flips a bit."""
-        flips = "bit_count(x.low_bits ^ y.low_bits) + bit_count(x.high_bits ^ y.high_bits)"
-        by_length = self.suffices("least(x.size, y.size)")
-        return by_length & self.suffices(f"shiftright(x.size + y.size - ({flips}), 1)")
-
-    def by_position(self) -> Column:
-        """The positional filter, which the first shared token of similar sets passes."""
-        return self.suffices("least(x.size - x.position, y.size - y.position)")
-
-
-def _plain(text: Column) -> Column:
-    """In lower case and with only spaces between words, since one character splits fastest."""
-    for separator in "\t\r":
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.lower(text)
-
-
-def _rarity_masks(texts: DataFrame, bits: int) -> Column:
-    """By the top bits of a word's hash, the mask that turns it into a token by exclusive or.
-
-    Words are counted as they are written, which ranks their lower-case forms well enough.
-    """
-    word = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")
-    slot = F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("slot")
-    counts = texts.select(word).select(slot).union(texts.sparkSession.range(1 << bits))
-    level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
-    top_bits = F.shiftrightunsigned(F.shiftleft("slot", 64 - bits), HASH_BITS)
-    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 32) + level.bitwiseXOR(top_bits)))
-    masks = F.transform(entries, lambda entry: F.shiftleft(entry, HASH_BITS))
-    return counts.groupBy("slot").count().agg(masks).scalar()
-
-
-def _sketched_lines(texts: DataFrame, bounds: _Bounds, bits: int) -> DataFrame:
-    """The place, identity, sketch and prefix of every line.
-
-    Spark interprets functions over arrays, so those that run for each word are kept very short.
-    ``masks`` must be named only once, or Spark copies the whole array into every row.
-    """
-
-    def token(hashed: Column) -> Column:
-        mask = F.col("masks")[F.shiftrightunsigned(hashed, 64 - bits)]
-        return hashed.bitwiseXOR(F.coalesce(mask, F.lit(0)))
-
-    def bitmap(half: int) -> Column:
-        flips = array_of(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flips}[token & 127])")
-
-    lines = texts.select(
-        *KEY, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
-    ).withColumn("masks", _rarity_masks(texts, bits))
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    ordered = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    distinct = F.expr("filter(tokens, (token, n) -> NOT token <=> get(tokens, n - 1))")
-    length = bounds.prefix_length(F.size("tokens"))
-    return (
-        lines.select(F.struct(*PLACE).alias("place"), ordered.alias("tokens"))
-        .withColumn("tokens", distinct)
-        .select(
-            "place",
-            F.xxhash64("tokens").alias("set_hash"),
-            F.get("tokens", length - 1).alias("last_token"),
-            F.size("tokens").alias("size"),
-            bitmap(0).alias("low_bits"),
-            bitmap(1).alias("high_bits"),
-            F.slice("tokens", 1, length).alias("prefix"),
-        )
-    )
-
-
-def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.select(*columns, *SKETCH, F.posexplode("prefix").alias("position", "token"))
-
-
 def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The first line with each set of words, and the ``place`` of all later ones."""
     repeated = (
@@ -182,21 +96,11 @@ def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFra
     return sets.drop("first"), marked.where("place > first").select("place")
 
 
-def _suspects(sets: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
-    """The sets that may be similar to another one.
-
-    This is the only join of all prefixes. It stops at a posting's first possible partner.
-    """
+def _suspects(sets: DataFrame, sieve: ModuleType, bounds: Bounds, stage: Stage) -> DataFrame:
+    """The sets that the sieve pairs, and those whose prefix has a token too common for it."""
     first_common = math.floor(LEVELS_PER_DOUBLING * math.log2(COMMON_COUNT)) << HASH_BITS
-    postings = _postings(sets, "set_hash").where(F.col("token") < first_common)
-    partners = F.expr("x.token = y.token AND x.set_hash != y.set_hash")
-    possible = bounds.by_position() & bounds.by_sketch() & partners
-    paired = (
-        postings.alias("x")
-        .join(postings.alias("y").hint("merge"), possible, "left_semi")
-        .select("set_hash", F.lit(True).alias("paired"))
-        .distinct()
-    )
+    paired = sieve.paired_sets(sets, bounds, first_common).distinct()
+    paired = paired.withColumn("paired", F.lit(True))
     judged = Lookup.of_stored(stage(paired)).join_to(sets, ["set_hash"])
     return judged.where(F.col("paired") | (F.col("last_token") >= first_common))
 
@@ -214,9 +118,9 @@ def _with_lines(sets: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _matched(suspects: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
+def _matched(suspects: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
     """The ``place`` of each set that is similar to an earlier one."""
-    postings = _postings(suspects, "place", "last_token")
+    postings = postings_of(suspects, "place", "last_token")
     share = F.pmod(F.xxhash64("place"), LEADERS)
     crowds = stage(
         postings.groupBy("token", share)
@@ -230,7 +134,7 @@ def _matched(suspects: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
     return following.union(others)
 
 
-def _leader_pairs(postings: DataFrame, crowds: DataFrame, bounds: _Bounds) -> DataFrame:
+def _leader_pairs(postings: DataFrame, crowds: DataFrame, bounds: Bounds) -> DataFrame:
     """Candidates that settle most of a large group of near copies, in linear time."""
     crowded = Lookup.of_stored(crowds.select("token", "leaders"))
     return (
@@ -243,7 +147,7 @@ def _leader_pairs(postings: DataFrame, crowds: DataFrame, bounds: _Bounds) -> Da
 
 
 def _open_pairs(
-    postings: DataFrame, settled: DataFrame, crowds: DataFrame, bounds: _Bounds
+    postings: DataFrame, settled: DataFrame, crowds: DataFrame, bounds: Bounds
 ) -> DataFrame:
     """All candidates of the sets not yet settled. A crowded token is searched in chunks."""
     large = crowds.where(F.col("n") > CHUNK).select("token", F.ceil(F.col("n") / CHUNK).alias("n"))
@@ -270,14 +174,14 @@ def _open_pairs(
     )
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, bounds: _Bounds) -> DataFrame:
+def _verified(pairs: DataFrame, suspects: DataFrame, bounds: Bounds) -> DataFrame:
     """The ``place`` of the later set of each pair that is truly similar.
 
     A leader is in many pairs; Spark splits the partitions of the join that this makes large.
     """
     for side, end in (("x", "later"), ("y", "earlier")):
         pairs = pairs.join(suspects.selectExpr(f"place AS {end}", f"line AS {side}"), end)
-    words = {s: F.array_remove(F.array_distinct(F.split(_plain(F.col(s)), " ")), "") for s in "xy"}
+    words = {s: F.array_remove(F.array_distinct(F.split(plain(F.col(s)), " ")), "") for s in "xy"}
     sizes = [F.struct(F.size(side).alias("size")).alias(side) for side in "xy"]
     return (
         pairs.withColumns(words)
