@@ -92,8 +92,8 @@ def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFra
         .where("lines > 1")
     )
     marked = Lookup.of_stored(stage(repeated.drop("lines"))).join_to(lines, SET)
-    sets = marked.where("first IS NULL").union(marked.where("place = first").distinct())
-    return sets.drop("first"), marked.where("place > first").select("place")
+    sets = marked.where("first IS NULL OR place = first").drop("first")
+    return sets, marked.where("place > first").select("place")
 
 
 def _suspects(sets: DataFrame, sieve: ModuleType, bounds: Bounds, stage: Stage) -> DataFrame:
@@ -102,43 +102,47 @@ def _suspects(sets: DataFrame, sieve: ModuleType, bounds: Bounds, stage: Stage)
     paired = sieve.paired_sets(sets, bounds, first_common).distinct()
     paired = paired.withColumn("paired", F.lit(True))
     judged = Lookup.of_stored(stage(paired)).join_to(sets, ["set_hash"])
-    return judged.where(F.col("paired") | (F.col("last_token") >= first_common))
+    suspects = judged.where(F.col("paired") | (F.col("last_token") >= first_common))
+    return stage(suspects.select("place", "prefix", "last_token", *SKETCH).distinct())
 
 
 def _with_lines(sets: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
-    """Fetch the ``line`` of each set from its document."""
-    own = F.struct("place", "prefix", "last_token", *SKETCH)
-    by_document = sets.groupBy("place.id", "place.variant").agg(F.collect_list(own).alias("sets"))
-    found = Lookup.of_stored(stage(by_document)).join_to(texts, KEY, "inner")
-    beside = F.transform("sets", lambda x: x.withField("line", F.col("lines")[x.place.number]))
-    return (
-        found.select("sets", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(beside))
-        .distinct()
+    """Fetch the ``line`` of each set. The explode has Spark split a text once, not once a line."""
+    numbers = F.collect_list("place.number").alias("numbers")
+    wanted = Lookup.of_stored(stage(sets.groupBy("place.id", "place.variant").agg(numbers)))
+    picked = "number -> struct(struct(id, variant, number) AS place, lines[number] AS line)"
+    lines = (
+        wanted.join_to(texts, KEY, "inner")
+        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        .selectExpr(f"inline(transform(numbers, {picked}))")
     )
+    return sets.join(lines.dropDuplicates(["place"]), "place")
 
 
 def _matched(suspects: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
     """The ``place`` of each set that is similar to an earlier one."""
     postings = postings_of(suspects, "place", "last_token")
-    share = F.pmod(F.xxhash64("place"), LEADERS)
-    crowds = stage(
-        postings.groupBy("token", share)
-        .agg(F.count("*").alias("n"), F.min(F.struct("place", "position", *SKETCH)).alias("leader"))
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"), F.collect_list("leader").alias("leaders"))
-        .where(F.col("n") > CROWD)
-    )
-    following = stage(_verified(_leader_pairs(postings, crowds, bounds), suspects, bounds))
+    crowds = stage(postings.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > CROWD))
+    following = stage(_verified(_leader_pairs(postings, crowds, bounds, stage), suspects, bounds))
     others = _verified(_open_pairs(postings, following, crowds, bounds), suspects, bounds)
     return following.union(others)
 
 
-def _leader_pairs(postings: DataFrame, crowds: DataFrame, bounds: Bounds) -> DataFrame:
+def _leader_pairs(
+    postings: DataFrame, crowds: DataFrame, bounds: Bounds, stage: Stage
+) -> DataFrame:
     """Candidates that settle most of a large group of near copies, in linear time."""
-    crowded = Lookup.of_stored(crowds.select("token", "leaders"))
+    leaders = stage(
+        Lookup.of_stored(crowds)
+        .join_to(postings, ["token"], "left_semi")
+        .groupBy("token", F.pmod(F.xxhash64("place"), LEADERS))
+        .agg(F.min(F.struct("place", "position", *SKETCH)).alias("leader"))
+        .groupBy("token")
+        .agg(F.collect_list("leader").alias("leaders"))
+    )
     return (
-        crowded.join_to(postings, ["token"], "inner")
+        Lookup.of_stored(leaders)
+        .join_to(postings, ["token"], "inner")
         .select(F.struct(*postings.columns).alias("x"), F.explode("leaders").alias("y"))
         .where(F.expr("y.place < x.place") & bounds.by_position() & bounds.by_sketch())
         .selectExpr("x.place AS later", "y.place AS earlier")
