@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from resow.llm.arrays import (
     GOLDEN,
+    WORD_BYTES,
     binaries,
     bounds_of,
     flat_bytes,
@@ -20,10 +21,10 @@ from resow.llm.arrays import (
     portions,
     ranges,
     scrambled,
+    words_at,
 )
 from resow.llm.documents import KEY
 from resow.llm.line_sieve import HASH_BITS, LEVELS_PER_DOUBLING, PLACE, SET, SKETCH, Bounds, plain
-from resow.llm.suffix_sort import WORD_BYTES, words_at
 
 # Words are sorted as one number made of their line, their level and their hash.
 LINE_BITS, LEVEL_BITS, KEPT_HASH_BITS = 12, 7, 45

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from resow.llm.arrays import (
     GOLDEN,
+    WORD_BYTES,
     binaries,
     bounds_of,
     flat_bytes,
@@ -29,9 +30,10 @@ from resow.llm.arrays import (
     portions,
     ranges,
     scrambled,
+    words_at,
 )
 from resow.llm.documents import KEY, LAST_ID, Documents, whole_text
-from resow.llm.suffix_sort import WORD_BYTES, equal_windows, words_at
+from resow.llm.suffix_sort import equal_windows
 from resow.storage.scratch import temporary_tables
 
 WINDOW_BYTES = 50

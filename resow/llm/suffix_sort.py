@@ -2,15 +2,7 @@
 
 import numpy as np
 
-from resow.llm.arrays import bounds_of, group_bounds, ranges
-
-WORD_BYTES = 8
-
-
-def words_at(data: np.ndarray, order: str = "<") -> np.ndarray:
-    """For each position, the eight bytes from there as one number, with zeros beyond the end."""
-    padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
-    return np.ndarray(len(data) + 1, f"{order}u8", padded, strides=1)
+from resow.llm.arrays import WORD_BYTES, bounds_of, group_bounds, ranges, words_at
 
 
 def equal_windows(
