@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -42,6 +43,17 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run steps that submit Spark jobs at the same time, and return their results in order.
 

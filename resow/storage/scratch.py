@@ -11,6 +11,7 @@ from itertools import count
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from resow.session import changed_setting
 from resow.storage.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,13 +58,12 @@ def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
     Within the block, Spark also frees each step's shuffle files as soon as the step is done.
     A job of many steps then needs the disk of its largest step, not that of all together.
     """
-    numbers, before = count(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    with temporary_folder(spark, scratch_dir(spark)) as folder:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
-            yield lambda rows: _written(rows, (folder / str(next(numbers))).path)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    numbers = count()
+    with (
+        temporary_folder(spark, scratch_dir(spark)) as folder,
+        changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"),
+    ):
+        yield lambda rows: _written(rows, (folder / str(next(numbers))).path)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
