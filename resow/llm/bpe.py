@@ -14,7 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from resow.llm.arrays import bounds_of, joined_lists, list_lengths, lists, portions, text_portions
+from resow.llm.arrays import (
+    GOLDEN,
+    WORD_BYTES,
+    bounds_of,
+    flat_bytes,
+    joined_lists,
+    list_lengths,
+    lists,
+    portions,
+    scrambled,
+    text_portions,
+    words_at,
+)
 from resow.llm.byte_level import WORD_START, split_before_spaces
 from resow.llm.documents import KEY, Documents, whole_text
 from resow.llm.vocabulary import Vocabulary
@@ -23,10 +35,13 @@ from resow.storage.scratch import staged, temporary_tables
 
 # The most memory that the frequent words and their ids may take on each executor.
 FREQUENT_BYTES = 32 << 20
-ENTRY_OVERHEAD = 32
+SLOTS_PER_WORD = 6
+ENTRY_OVERHEAD = 8 + 4 * SLOTS_PER_WORD
 WORDS_AT_ONCE = 1 << 19
-TEXT_BYTES_AT_ONCE = 12 << 20
-WORD_BYTES_AT_ONCE = 1 << 14
+TEXT_BYTES_AT_ONCE = 1 << 20
+WORD_BYTES_AT_ONCE = 1 << 12
+# A control character, which hardly any word holds.
+DIVIDER = " \x01 "
 ID_LISTS = pa.list_(pa.int32())
 
 
@@ -47,11 +62,14 @@ def encode(
 
     def looked_up(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
         """Words, their rows among the frequent ones or null, and the bounds of their texts."""
+        known, index = shared.value["word"].combine_chunks(), shared_index.value
         for batch in batches:
             for texts in text_portions(batch, TEXT_BYTES_AT_ONCE):
                 split = split_before_spaces(texts) if keeps_spaces else pc.split_pattern(texts, " ")
-                rows = pc.index_in(split.flatten(), value_set=shared.value["word"])
-                yield split.flatten(), rows, split.offsets.to_numpy()
+                words = split.flatten()
+                rows = pa.array(index[_slots(words, len(index))])
+                same = pc.equal(words, known.take(pc.if_else(pc.less(rows, 0), None, rows)))
+                yield words, pc.if_else(same, rows, None), split.offsets.to_numpy()
 
     @F.arrow_udf("array<string>")
     def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,12 +92,16 @@ def encode(
     with temporary_tables(docs.sparkSession) as stage:
         table = stage(word_table(docs, vocabulary))
         is_frequent = _frequency_level() > _highest_rare_level(table, frequent_bytes)
-        frequent = table.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
-        shared = docs.sparkSession.sparkContext.broadcast(frequent)
-        uses = corpus.rows.select(*KEY, F.posexplode(rare_words(text)).alias("position", "word"))
-        found = stage(uses.join(table.where(~is_frequent), "word").drop("word", "count"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = staged(found.groupBy(*KEY).agg(in_order.alias("rare")))
+        by_count = [("count", "descending"), ("word", "ascending")]
+        frequent = table.where(is_frequent).toArrow().sort_by(by_count).drop_columns("count")
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        shared, shared_index = broadcast(frequent), broadcast(_index(frequent["word"]))
+        listed = corpus.rows.select(*KEY, rare_words(text).alias("words")).distinct()
+        uses = listed.select(*KEY, F.posexplode("words").alias("position", "word"))
+        found = stage(uses.join(table, "word").drop("word", "count"))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+        # A text's words are scattered by now, so gathering them before the shuffle saves nothing.
+        rare = staged(found.repartition(*KEY).groupBy(*KEY).agg(in_order.alias("rare")))
 
     # A text is shuffled as row numbers in the frequent words, which are far shorter than it.
     numbered = corpus.rows.withColumn("rows", frequent_rows(text))
@@ -93,6 +115,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Texts are cut only where the tokenizer is sure to cut too; it makes any further cuts itself.
     """
     definition = vocabulary.definition
+    encode_words = _encode_singly if vocabulary.keeps_spaces else _encode_together
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -101,8 +124,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
             for words in text_portions(batch, WORD_BYTES_AT_ONCE):
-                encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-                yield pa.array([word.ids for word in encoded], ID_LISTS)
+                yield encode_words(tokenizer, words.to_pylist())
 
     split = F.split(_spaced(vocabulary), WORD_START if vocabulary.keeps_spaces else " ")
     words = docs.select(F.explode(split).alias("word"))
@@ -143,6 +165,24 @@ def _spaced(vocabulary: Vocabulary) -> Column:
     return F.replace(whole_text(), F.lit("\n"), F.lit(" "))
 
 
+def _encode_singly(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    return pa.array([word.ids for word in encoded], ID_LISTS)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    """The same for half the cost, as one text with a divider after each word.
+
+    If a word holds the divider itself, the dividers do not add up and the words go singly.
+    """
+    both = _encode_singly(tokenizer, [DIVIDER, DIVIDER.join([*words, ""])])
+    divider, ids = (encoded.values.to_numpy() for encoded in both)
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != len(words):
+        return _encode_singly(tokenizer, words)
+    return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
 def _frequency_level() -> Column:
     """A word's count on a logarithmic scale of at most 512 steps."""
     return F.floor(8 * F.log2("count"))
@@ -158,6 +198,24 @@ def _highest_rare_level(table: DataFrame, room: int) -> int:
     return -1
 
 
+def _index(words: pa.ChunkedArray) -> np.ndarray:
+    """By hash slot, the row of the first word in it, or -1. The other words there count as rare."""
+    index = np.full(SLOTS_PER_WORD * len(words) + 1, -1, np.int32)
+    slots, rows = np.unique(_slots(words.combine_chunks(), len(index)), return_index=True)
+    index[slots] = rows
+    return index
+
+
+def _slots(words: pa.Array, size: int) -> np.ndarray:
+    """A quick hash of each word's length and its first and last bytes, scaled to below ``size``."""
+    data, bounds = flat_bytes(words)
+    at, lengths = words_at(data), np.diff(bounds).view(np.uint64)
+    excess = 8 * (WORD_BYTES - np.minimum(lengths, WORD_BYTES))
+    first, last = at[bounds[:-1]], at[np.maximum(bounds[:-1], bounds[1:] - WORD_BYTES)]
+    hashes = (scrambled(first << excess) + (last << excess >> excess) + lengths) * GOLDEN
+    return ((hashes >> 32) * size >> 32).view(np.int64)
+
+
 def _interleaved(rows: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
     """Each text's ids, where row -1 stands for the next of its rare words."""
     picks = rows.flatten().to_numpy().copy()
