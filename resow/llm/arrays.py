@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The session setting that bounds the batches which a task is handed.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD_BYTES = 8
 # The constants of the SplitMix64 generator: its increment and its two multipliers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -14,19 +14,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resow.llm import cutting_stock
-from resow.llm.arrays import binaries, bounds_of, flat_bytes, list_lengths, portions, ranges
+from resow.llm.arrays import (
+    BATCH_SETTING,
+    binaries,
+    bounds_of,
+    flat_bytes,
+    list_lengths,
+    portions,
+    ranges,
+)
 from resow.llm.byte_level import ByteLevelEncoder
 from resow.llm.documents import whole_text
 from resow.llm.vocabulary import Vocabulary
 from resow.scaling.lookup import Lookup
 from resow.scaling.ordering import numbered
+from resow.session import changed_setting
 from resow.sources.tables import small_table
 from resow.storage.scratch import staged
 
 SEQUENCE_LENGTH = 2048
 # The histogram has at most so many bins, and a piece is planned at the upper edge of its bin.
 BINS = 512
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 2 << 20
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -74,6 +83,8 @@ def cut_into_pieces(
             for part in portions(np.diff(flat_bytes(batch["text"])[1]), BYTES_AT_ONCE):
                 ids = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, end_id, sequence_length)
+        # Spark reuses the worker, which would else keep this memory through all later steps.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
@@ -86,11 +97,9 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Packing:
     the partitioning. No pieces give no sequences.
     """
     spark = pieces.sparkSession
-    pieces = staged(
-        pieces.withColumns(
-            {"piece": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "start", "ids")}
-        )
-    )
+    keys = {"piece": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "start", "ids")}
+    with changed_setting(spark, BATCH_SETTING, str(2 * BYTES_AT_ONCE)):
+        pieces = staged(pieces.withColumns(keys))
     capacity = min(BINS, sequence_length)
     size = F.ceil(F.col("length") * capacity / sequence_length).alias("size")
     items = pieces.select("piece", "draw", "length", size)
