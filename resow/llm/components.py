@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resow.scaling.lookup import Lookup
 from resow.storage.scratch import Stage
 
 
@@ -11,27 +12,27 @@ def smallest_members(edges: DataFrame, stage: Stage) -> DataFrame:
 
     ``edges`` has the same columns, with ``root`` below ``node``. The steps needed grow with the
     logarithm of a component's size. A node's neighbours are never gathered: the least of them is
-    a partial aggregate, and Spark splits the join of a node that has very many.
+    a partial aggregate, which is joined back in a way that spreads a node with very many.
     """
     edges = stage(edges.distinct())
     while not _only_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            least = stage(edges.groupBy("node").agg(F.min("root").alias("least")))
+            edges = stage(step(edges, least).distinct())
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy(F.col("node").alias("middle")).agg(F.min("root").alias("least"))
-    onward = edges.join(least, F.col("root") == F.col("middle"), "left")
-    return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    onward = Lookup.of_stored(least.withColumnRenamed("node", "root")).join_to(edges, ["root"])
+    return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of those."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
-    return linked.distinct()
+    linked = Lookup.of_stored(least).join_to(edges, ["node"])
+    return linked.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
