@@ -4,8 +4,9 @@ No merge crosses a word boundary, so a text's ids are those of its words in orde
 merging is done once for each distinct word of the corpus.
 """
 
-import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from resow.llm.arrays import (
+    BATCH_SETTING,
     GOLDEN,
     WORD_BYTES,
     bounds_of,
@@ -29,7 +31,7 @@ from resow.llm.arrays import (
 )
 from resow.llm.byte_level import WORD_START, split_before_spaces
 from resow.llm.documents import KEY, Documents, whole_text
-from resow.llm.vocabulary import Vocabulary
+from resow.llm.vocabulary import Vocabulary, bytes_by_symbol
 from resow.sources.tables import small_table
 from resow.storage.scratch import staged, temporary_tables
 
@@ -39,9 +41,9 @@ SLOTS_PER_WORD = 6
 ENTRY_OVERHEAD = 8 + 4 * SLOTS_PER_WORD
 WORDS_AT_ONCE = 1 << 19
 TEXT_BYTES_AT_ONCE = 1 << 20
-WORD_BYTES_AT_ONCE = 1 << 12
-# A control character, which hardly any word holds.
-DIVIDER = " \x01 "
+BATCH_BYTES = 8 << 20
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PLAIN_MARKS = '.,;:!?")#$%&*'
 ID_LISTS = pa.list_(pa.int32())
 
 
@@ -52,12 +54,13 @@ def encode(
 
     The most frequent words, up to ``frequent_bytes``, are joined from a broadcast, so no common
     word skews a shuffle. All others are joined by a shuffle and put back by their position. The
-    bound changes no result.
+    bound changes no result. Unless the session sets a size for Arrow batches, it gets a small one.
 
     A null or empty text has no ids. The text of a special token gives that token. For odd ids,
     repeated rows, other columns and empty tables, see ``documents``.
     """
-    corpus = Documents.of(docs)
+    corpus, spark = Documents.of(docs), docs.sparkSession
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
     text, keeps_spaces = _spaced(vocabulary), vocabulary.keeps_spaces
 
     def looked_up(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
@@ -89,14 +92,14 @@ def encode(
             for part in portions(list_lengths(rows), WORDS_AT_ONCE):
                 yield _interleaved(rows[part], frequent_ids, rare_ids[part])
 
-    with temporary_tables(docs.sparkSession) as stage:
+    with temporary_tables(spark) as stage:
         table = stage(word_table(docs, vocabulary))
         is_frequent = _frequency_level() > _highest_rare_level(table, frequent_bytes)
         by_count = [("count", "descending"), ("word", "ascending")]
         frequent = table.where(is_frequent).toArrow().sort_by(by_count).drop_columns("count")
-        broadcast = docs.sparkSession.sparkContext.broadcast
+        broadcast = spark.sparkContext.broadcast
         shared, shared_index = broadcast(frequent), broadcast(_index(frequent["word"]))
-        listed = corpus.rows.select(*KEY, rare_words(text).alias("words")).distinct()
+        listed = stage(corpus.rows.select(*KEY, rare_words(text).alias("words")).distinct())
         uses = listed.select(*KEY, F.posexplode("words").alias("position", "word"))
         found = stage(uses.join(table, "word").drop("word", "count"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
@@ -115,16 +118,12 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Texts are cut only where the tokenizer is sure to cut too; it makes any further cuts itself.
     """
     definition = vocabulary.definition
-    encode_words = _encode_singly if vocabulary.keeps_spaces else _encode_together
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core, so the library's own threads would only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        for batch in batches:
-            for words in text_portions(batch, WORD_BYTES_AT_ONCE):
-                yield encode_words(tokenizer, words.to_pylist())
+        encode_word = word_encoder(Tokenizer.from_str(definition))
+        for words in batches:
+            yield pa.array(map(encode_word, words.to_pylist()), ID_LISTS)
 
     split = F.split(_spaced(vocabulary), WORD_START if vocabulary.keeps_spaces else " ")
     words = docs.select(F.explode(split).alias("word"))
@@ -165,22 +164,29 @@ def _spaced(vocabulary: Vocabulary) -> Column:
     return F.replace(whole_text(), F.lit("\n"), F.lit(" "))
 
 
-def _encode_singly(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return pa.array([word.ids for word in encoded], ID_LISTS)
+def word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from a word to its ids.
 
+    Most of the library's time goes into normalizing and splitting. Plain letters, perhaps with
+    marks after them, go straight to the merges if probes show that this tokenizer does the same.
+    """
+    model, symbols = tokenizer.model, {byte: symbol for symbol, byte in bytes_by_symbol().items()}
+    plain = re.compile(f"([{PLAIN_LETTERS}]+)([{PLAIN_MARKS}]{{0,8}})").fullmatch
 
-def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """The same for half the cost, as one text with a divider after each word.
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    If a word holds the divider itself, the dividers do not add up and the words go singly.
-    """
-    both = _encode_singly(tokenizer, [DIVIDER, DIVIDER.join([*words, ""])])
-    divider, ids = (encoded.values.to_numpy() for encoded in both)
-    ends = np.flatnonzero(np.isin(ids, divider))
-    if len(divider) != 1 or len(ends) != len(words):
-        return _encode_singly(tokenizer, words)
-    return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    ending = lru_cache(4096)(in_full)
+
+    def shortened(word: str) -> list[int]:
+        if not (parts := plain(word)):
+            return in_full(word)
+        spelled = parts[1].lower().encode().decode("latin-1").translate(symbols)
+        return [token.id for token in model.tokenize(spelled)] + ending(parts[2])
+
+    probes = [PLAIN_LETTERS + marks for marks in ("", *PLAIN_MARKS, "?!")]
+    probes += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return shortened if all(shortened(word) == in_full(word) for word in probes) else in_full
 
 
 def _frequency_level() -> Column:

@@ -34,7 +34,7 @@ class Vocabulary:
             raise ValueError(f"{name} is neither plain byte-level BPE nor BPE with word ends")
 
         special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        ids, byte_of = tokenizer.get_vocab(), _bytes_by_symbol()
+        ids, byte_of = tokenizer.get_vocab(), bytes_by_symbol()
         pieces = [None] * (max(ids.values()) + 1)
         for piece, token in ids.items():
             spelled_out = keeps_spaces and piece not in special
@@ -48,7 +48,7 @@ def _is_byte_level(parts: dict) -> bool:
     return plain.items() <= splitter.items() and bool(parts["decoder"]) and not parts["normalizer"]
 
 
-def _bytes_by_symbol() -> dict[str, int]:
+def bytes_by_symbol() -> dict[str, int]:
     """Byte-level files spell a visible byte as itself, and the others as U+0100 onwards."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = sorted(set(range(256)) - set(visible))

@@ -17,7 +17,7 @@ from tests.compare import plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, prose, stored, table, unordered, with_odd_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", "'s", "'", "a", "é", "7", ".", "<|endoftext|>", "я"]
-TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, "\x01"]) | st.text(max_size=2)).map("".join))
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
 
 
 def round_trip(tokenizer: Tokenizer, text: str | None) -> tuple[list[int], str]:
@@ -78,10 +78,10 @@ def test_digests_of_the_sample_documents(spark, small_dir):
 
 
 @settings(max_examples=300)
-@given(TEXTS)
-def test_words_encoded_together_do_not_affect_each_other(word_level, words):
-    expected = [round_trip(word_level, word)[0] for word in words]
-    assert bpe._encode_together(word_level, words).to_pylist() == expected
+@given(TEXTS | st.lists(st.from_regex(r"[A-z\xa0-\xff]{1,9}[!-@]{0,3}", fullmatch=True)))
+def test_the_shortcut_for_plain_words_changes_no_id(word_level, words):
+    encode_word = bpe.word_encoder(word_level)
+    assert list(map(encode_word, words)) == [round_trip(word_level, word)[0] for word in words]
 
 
 @settings(max_examples=300)
