@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ from resow.llm.arrays import (
     words_at,
 )
 from resow.llm.documents import KEY
-from resow.llm.line_sieve import HASH_BITS, LEVELS_PER_DOUBLING, PLACE, SET, SKETCH, Bounds, plain
+from resow.llm.line_sieve import HASH_BITS, LEVELS_PER_DOUBLING, PLACE, SET, SKETCH, Bounds
 
 # Words are sorted as one number made of their line, their level and their hash.
 LINE_BITS, LEVEL_BITS, KEPT_HASH_BITS = 12, 7, 45
 # The bits that this leaves free at the end of a token; a posting keeps its set's size there.
 SPARE_BITS = HASH_BITS - KEPT_HASH_BITS
+GAPS = b" \t\r\n"
 LEAST_LINE_BYTES = 256
 COUNT_PAGES = 64
 BUCKET_POSTINGS = 1 << 18
@@ -55,7 +56,7 @@ def sketched_lines(texts: DataFrame, bounds: Bounds, bits: int) -> DataFrame:
                 place = pa.StructArray.from_arrays([*keys, numbers], PLACE)
                 yield pa.record_batch([place, *columns], names=["place", *SET, "prefix"])
 
-    ended = F.concat(plain(F.col("text")), F.lit("\n")).alias("text")
+    ended = F.concat(F.lower("text"), F.lit("\n")).alias("text")
     return texts.select(*KEY, ended).mapInArrow(sketch, LINE_SCHEMA)
 
 
@@ -161,7 +162,8 @@ def _hashed_words(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarra
     for part in portions(weights, LEAST_LINE_BYTES << LINE_BITS):
         bounds = line_bounds[part.start : part.stop + 1]
         text = data[bounds[0] : bounds[-1]]
-        edges = np.flatnonzero(np.diff((text != ord(" ")) & (text != ord("\n")), prepend=False))
+        inside = np.all([text != gap for gap in GAPS], axis=0)
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]
         counts = np.diff(np.searchsorted(starts, bounds - bounds[0]))
 
