@@ -27,18 +27,39 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle"
 # Words that announce a secret, and the beginnings of well-known kinds of access keys.
 SECRET_WORDS = ("token", "secret", "password", "key")
 SECRET_PREFIXES = ("AKIA", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-")
+# Words that end the name of a street.
+STREET_WORDS = ("Street", "Avenue", "Road", "Lane", "Boulevard")
+# Countries whose account numbers end with a full group of four, by the groups after the first.
+# Only the country tells that a short word after such a number is no part of it.
+FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT BA EE KZ LT LU XK",
+    5: "AD CZ ES MD PK RO SA SE SK TN VG",
+    6: "AL AZ BY CY DO GT HU LB PL SV",
+}
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_RUN = r"[\w+/\-]"
+_HEX = r"[\da-fA-F]"
+_HEXTETS = rf"{_HEX}{{1,4}}+(?::{_HEX}{{1,4}}+)"
+# A shortened address must begin like a routed or local one, which slices and scopes in code do not.
+_IPV6_START = rf"(?=(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80):)(?!\d+::)"
+_FULL_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]{{4}}){{{groups}}}"
+    for groups, countries in FULL_IBAN_GROUPS.items()
+)
 
 # What each kind of entity looks like by itself. The first kind that fits a mention is taken.
 SHAPES = {
     "email": r"[\p{L}\d_][\p{L}\d._%+\-]{0,127}+@(?:[\p{L}\d\-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    "iban": _FULL_IBAN + r"|[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
     "card": r"\d{13,19}|\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"{_HEXTETS}{{7}}|{_IPV6_START}{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}}",
+    "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
+    "street": rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{'|'.join(STREET_WORDS)})",
     "phone": (
         r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?|\d{3}[.\-]\d{3}[.\-])\d{4}"
         r"|\+\d(?:[ \-]?\d){7,14}"
@@ -59,6 +80,8 @@ MENTION = (
     rf"{SHAPES['email']}"
     rf"|(?={_SECRET_RUN}{{16}})(?:(?={'|'.join(SECRET_PREFIXES)})"
     rf"""|(?<=(?i:{"|".join(SECRET_WORDS)})["']? ?[=:] ?["']?)){SHAPES["secret"]}"""
+    rf"|(?={_HEX}{{1,4}}+:)(?:{SHAPES['ipv6']}|{SHAPES['mac']})"
+    rf"|{SHAPES['street']}"
     rf"|(?=[\d+(])(?:{SHAPES['card']}|{SHAPES['ssn']}|{SHAPES['ip']}|{SHAPES['phone']})"
     rf"|(?=\p{{Lu}})(?:{SHAPES['iban']}"
     rf"|(?=\p{{L}}{{2,12}}+ \p{{Lu}}[\p{{Ll}}'])(?:{_GIVEN})"

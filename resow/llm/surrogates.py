@@ -35,16 +35,18 @@ ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
-# The beginnings and endings that a surrogate keeps: a country, a card network, a top-level domain,
-# and those endings of surnames that tell the gender.
+# The beginnings and endings that a surrogate keeps: a country, a card network, an address range, a
+# top-level domain, the kind of street, and those endings of surnames that tell the gender.
 KEPT_HEADS = {
     "phone": r"^(\+[17]|\+\d\d|0)",
     "card": r"^\d",
     "iban": "^..",
+    "ipv6": "^[^:]+",
     "secret": f"^({'|'.join(entities.SECRET_PREFIXES).lower()})",
 }
 KEPT_TAILS = {
     "email": r"\.\p{L}+$",
+    "street": f" ({'|'.join(entities.STREET_WORDS).lower()})$",
     "surname": "(?<=..)([оеё]ва?|ина?|ск(ий|ая)|ος|ου|ης|sk[ia]|[oe]v[aá]?)$",
 }
 # After so many collisions, a format is taken to be full, and each further try is a bit longer.
@@ -148,6 +150,7 @@ def _proposed(seeded: DataFrame, key: bytes, attempt: int) -> DataFrame:
         .when(kind == "card", F.concat(digits, check_digit.cast("string")))
         .when(kind == "iban", F.overlay(drawn, F.lpad(check_digits.cast("string"), 2, "0"), 3))
         .when(kind == "ip", F.concat(address, _redrawn(growth)))
+        .when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
         .otherwise(drawn)
     )
     return seeded.withColumn("drawn", redrawn).select(*ENTITY, surrogate.alias("surrogate"))
@@ -166,8 +169,8 @@ def _draw(position: Column, choices: Column) -> Column:
 
 
 def _redrawn(text: Column) -> Column:
-    """Each letter and digit replaced by one of its class; hexadecimal secrets stay hexadecimal."""
-    is_hex = (F.col("kind") == "secret") & F.col("value").rlike(r"^[\da-f\-]+$")
+    """Each letter and digit replaced by one of its class; hexadecimal values stay hexadecimal."""
+    is_hex = F.col("kind").isin("secret", "ipv6", "mac") & F.col("value").rlike(r"^[\da-f:\-]+$")
 
     def redraw(character: Column, position: Column) -> Column:
         alphabet = F.coalesce(
