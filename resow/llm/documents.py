@@ -46,6 +46,13 @@ class Documents:
         """The key and the text, which is never null."""
         return self.rows.select(*KEY, whole_text().alias("text"))
 
+    def column(self, name: str) -> Column:
+        """One of the caller's columns, by the name that it came with."""
+        for inner, given in self.given.items():
+            if given.lower() == name:
+                return F.col(inner)
+        raise ValueError(f"the documents need a column {name!r}")
+
     def keyed_by_id(self) -> "Documents":
         """The same with a constant ``variant``, which is cheaper to shuffle; ids must be unique."""
         return replace(self, rows=self.rows.withColumn("variant", F.lit(0).cast("long")))
