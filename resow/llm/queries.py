@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from resow.llm import (
     bpe,
+    collocations,
     fingerprints,
     jaccard_join,
     line_dedup,
+    manifest,
+    mixing,
     packing,
     search,
     sharding,
@@ -27,6 +30,8 @@ END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
 KEY_SETTING = "spark.resow.surrogateSecret"
 DEMONSTRATION_KEY = "a key that everybody knows"
+# Weights that average 3, 1 and 2. In the second half, the light sources gain on the heavy ones.
+ANNEALING = mixing.Curriculum.in_turn([0, 0.5, 1], [(3.5, 3.5, 1.5), (0.5, 0.5, 2.5), (2, 2, 2)])
 
 
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -117,6 +122,25 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.find_near_duplicates(_texts(spark, data_dir)).classes().drop("text")
 
 
+def mixed_sources(
+    spark: SparkSession, data_dir: str, budget: float = 1.5, max_epochs: float = 2
+) -> DataFrame:
+    """How many of each document's words a training mix of all sources takes, and when."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix(docs, ANNEALING, budget, max_epochs).per_document()
+
+
+def top_collocations(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """Each language's phrases of two or three words that hold together most firmly."""
+    found = collocations.find_collocations(read_table(spark, data_dir, "documents"))
+    return collocations.ranked(found).where(F.col("rank") <= top)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the Merkle tree of the corpus, with its proof up to the root."""
+    return manifest.build_manifest(read_table(spark, data_dir, "documents")).proofs()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
