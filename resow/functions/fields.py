@@ -4,6 +4,9 @@ Spark's CSV reader wants one column order and hides why a line is malformed. Exp
 order and each bad line needs a reason, so their lines are split with expressions instead.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +36,29 @@ def pick_fields(fields: Column, positions: Column) -> Column:
     return F.transform(positions, pick)
 
 
+def join_fields(fields: Column) -> Column:
+    """An array of texts as one record. Null is empty, and a field is quoted only if it must be."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        special = reduce(or_, map(field.contains, ';"\r\n'))
+        return F.when(special, quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ";", "")
+
+
+def plain_number(number: Column) -> Column:
+    """A double as digits with perhaps a sign and a point. Exports know no exponents."""
+    text = number.cast("string")
+    sign = F.when(number < 0, "-").otherwise("")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.concat(sign, F.left(padded, exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

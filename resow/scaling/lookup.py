@@ -38,12 +38,12 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's bound for a broadcast."""
-        return self.size <= _broadcast_bound(self.table.sparkSession)
+        return self.size <= broadcast_bound(self.table.sparkSession)
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
     ) -> DataFrame:
-        """Join ``rows`` to this table, as a 'left', 'inner' or 'left_semi' join.
+        """Join ``rows`` to this table, as a 'left', 'inner', 'left_semi' or 'left_anti' join.
 
         A small table is broadcast, so the rows stay where they are. A larger one is joined by a
         shuffle in which the rows of each hot key are spread over several partitions. Those keys
@@ -62,7 +62,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     files = table.inputFiles()
-    allowance = _broadcast_bound(spark) // FILE_EXPANSION
+    allowance = broadcast_bound(spark) // FILE_EXPANSION
     for file in files:
         allowance -= file_size(spark, file)
         if allowance < 0:
@@ -90,7 +90,7 @@ def _has_fixed_size(kind: DataType) -> bool:
     return isinstance(kind, (NumericType, BooleanType, DateType))
 
 
-def _broadcast_bound(spark: SparkSession) -> int:
+def broadcast_bound(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 

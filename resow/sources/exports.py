@@ -4,7 +4,7 @@ Each header is resolved once into the positions of the fields. The lines are the
 where they lie, in one pass and without a shuffle, however large one file is.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from resow.storage.store import PartitionedTable, Store
 KINDS = tuple(EXPORT_KINDS.values())
 # The loaded fields of all kinds. Those that a kind lacks are null on its lines.
 FIELDS = tuple(dict.fromkeys(field for kind in KINDS for field in kind.fields if field.kept))
-TYPED_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 # How a number of each type must be written.
 NUMBER_FORMS = {"int": YEAR, "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
+# The columns that are null unless a line is faulty.
+FAULT = ("reason", "raw_line")
 
 
 def check_lines(exports: Exports) -> DataFrame:
@@ -31,27 +32,36 @@ def check_lines(exports: Exports) -> DataFrame:
     ``reason`` that applies. The lines may be a stream.
     """
     known = exports.only(*KINDS)
-    texts = {field.column: f"texts[{place}]" for place, field in enumerate(FIELDS)}
-    verdict = """CASE WHEN length(raw_line) = 0 THEN 'empty'
-                      WHEN reason IS NULL THEN 'loaded'
-                      ELSE 'quarantined' END"""
-    values = {f.column: _value_of(f) if f in TYPED_FIELDS else f.column for f in FIELDS}
+    lines = known.lines_with(layouts(known.headers, FIELDS))
+    typed = {field: _typed(field) for field in FIELDS if field.type != "string"}
+    verdict = """CASE WHEN reason IS NOT NULL THEN 'quarantined'
+                      WHEN line = '' THEN 'empty'
+                      ELSE 'loaded' END"""
+    return with_values(lines, FIELDS, typed).select(
+        *("line_id", "upload_id", "kind", "run_season"),
+        *named(verdict=verdict),
+        *FAULT,
+        *(field.column for field in FIELDS),
+    )
+
+
+def with_values(
+    lines: DataFrame, fields: Sequence[Field], typed: Mapping[Field, Column]
+) -> DataFrame:
+    """Add the fields' values and the ``FAULT`` to lines that have their file's ``layouts``.
+
+    ``typed`` turns some fields' texts into values. A text that it makes null is a fault.
+    """
+    texts = {field.column: f"texts[{place}]" for place, field in enumerate(fields)}
+    values = {field.column: F.col(_value_of(field)) for field in typed}
     return (
-        known.lines_with(_layouts(known.headers))
-        .withColumn("line", F.expr(_line_text()))
+        lines.withColumn("line", F.expr(line_text()))
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("texts", pick_fields(F.col("cells"), F.col("positions")))
         .select("*", *named(texts))
-        .withColumns({_value_of(field): _typed(field) for field in TYPED_FIELDS})
-        .withColumn("reason", F.expr(_first_fault()))
-        .select(
-            "line_id",
-            "upload_id",
-            "kind",
-            "run_season",
-            *named(verdict=verdict, reason="reason", raw_line="IF(reason IS NULL, NULL, raw_line)"),
-            *named(values),
-        )
+        .withColumns({_value_of(field): value for field, value in typed.items()})
+        .withColumn("reason", F.expr(_first_fault(typed)))
+        .withColumns(values | {"raw_line": F.expr("IF(reason IS NULL, NULL, raw_line)")})
     )
 
 
@@ -87,7 +97,7 @@ def quarantined_lines(checked: DataFrame) -> DataFrame:
 
 def readable_quarantine(checked: DataFrame) -> DataFrame:
     """The quarantined lines as text, with a replacement character for each invalid byte."""
-    line = f"coalesce({_line_text()}, make_valid_utf8(string(raw_line)))"
+    line = f"coalesce({line_text()}, make_valid_utf8(string(raw_line)))"
     return quarantined_lines(checked).select("line_id", "reason", *named(line=line))
 
 
@@ -108,10 +118,10 @@ def _outcomes(store: Store) -> PartitionedTable:
     return store.table("exports", "kind", "run_season")
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Per export: its number of fields, whether the header is whole, and where ``FIELDS`` are."""
+def layouts(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Per export: its number of fields, whether the header is whole, and where ``fields`` are."""
     required = _by_kind({kind: _headings(kind, kind.fields) for kind in KINDS})
-    loaded = _by_kind({kind: _headings(kind, FIELDS) for kind in KINDS})
+    loaded = _by_kind({kind: _headings(kind, fields) for kind in KINDS})
     named_once = f"forall({required}, heading -> size(filter(names, name -> name = heading)) = 1)"
     layout = named(
         width="array_size(names)",
@@ -130,7 +140,7 @@ def _headings(kind: ExportKind, fields: Iterable[Field]) -> str:
     )
 
 
-def _line_text() -> str:
+def line_text() -> str:
     """SQL for the line as text; null if its bytes are not valid in its kind's encoding."""
 
     def decoded(encoding: str) -> str:
@@ -159,13 +169,11 @@ def _typed(field: Field) -> Column:
     return F.when(text.rlike(NUMBER_FORMS[field.type]), text.try_cast(field.type))
 
 
-def _first_fault() -> str:
+def _first_fault(typed: Collection[Field]) -> str:
     def unreadable(*types: str) -> str:
-        return " OR ".join(
-            f"{field.column} IS NOT NULL AND {_value_of(field)} IS NULL"
-            for field in TYPED_FIELDS
-            if field.type in types
-        )
+        fields = (field for field in typed if field.type in types)
+        faults = (f"{field.column} IS NOT NULL AND {_value_of(field)} IS NULL" for field in fields)
+        return " OR ".join(faults) or "false"
 
     return f"""
         CASE WHEN length(raw_line) = 0 THEN NULL

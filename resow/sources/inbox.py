@@ -9,7 +9,7 @@ from resow.functions.dates import date_text
 from resow.sources.exports import checked_lines, load_exports, typed_lines, verdict_counts
 from resow.sources.schemas import CONTACTS, EXPORT_KINDS, ORDERS, TABLE_SCHEMAS, ExportKind
 from resow.sources.tables import read_sheet, small_table
-from resow.sources.uploads import next_upload_id, read_export_file, store_exports, stored_exports
+from resow.sources.uploads import read_export_file, store_exports, stored_exports
 from resow.storage.store import NotStored, Store
 
 SHEETS = ("market_size", "state_spellings")
@@ -28,8 +28,7 @@ def upload_file(store: Store, kind: str, run_season: int, path: str) -> DataFram
         store.write(kind, run_season, read_sheet(store.spark, path, kind))
         return store.read(kind, run_season).selectExpr("count(*) AS loaded")
     export_kind = EXPORT_KINDS[kind]
-    upload_id = next_upload_id(store)
-    store_exports(store, read_export_file(store.spark, path, export_kind, run_season, upload_id))
+    store_exports(store, read_export_file(store.spark, path, export_kind, run_season))
     stored = stored_exports(store, kind, run_season)
     load_exports(store, stored)
     return verdict_counts(stored, checked_lines(store, export_kind, run_season))
@@ -38,6 +37,9 @@ def upload_file(store: Store, kind: str, run_season: int, path: str) -> DataFram
 class UploadedTables:
     """The files uploaded for a run season. A sheet also serves the run seasons after its own."""
 
+    # Uploads are not bucketed by customer.
+    shares = None
+
     def __init__(self, store: Store, run_season: int):
         self.store = store
         self.run_season = run_season

@@ -18,6 +18,8 @@ class ExportKind(NamedTuple):
     """A kind of upload: its text encoding and the fields that its header must name."""
 
     name: str
+    # The input table whose rows it holds.
+    table: str
     encoding: str
     fields: tuple[Field, ...]
 
@@ -38,6 +40,7 @@ PLACE_FIELDS = (
 
 ORDERS = ExportKind(
     "transactions",
+    "order_lines",
     "UTF-8",
     (
         Field("customer_id", "Farmer"),
@@ -57,6 +60,7 @@ ORDERS = ExportKind(
 
 CONTACTS = ExportKind(
     "activities",
+    "crm_contacts",
     "ISO-8859-1",
     (
         Field("party_id", "SAP ID"),

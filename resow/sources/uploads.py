@@ -1,17 +1,23 @@
 """Uploaded export files: which are accepted, and the input store that keeps them unchanged."""
 
+import re
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from resow.sources.records import assemble_records, read_lines
 from resow.sources.schemas import ExportKind
 from resow.sources.tables import small_table
+from resow.storage.files import file_start
 from resow.storage.store import PartitionedTable, Store
 
 CSV_NAME = r"(?i)\.csv\z"
 YEAR = r"\A[0-9]{4}\z"
+# How much of a file is searched for the end of its header.
+HEADER_BYTES = 1 << 16
 
 
 class ExportFile(NamedTuple):
@@ -75,23 +81,23 @@ def accepted_exports(uploads: DataFrame, upload_lines: DataFrame) -> Exports:
     return Exports(_files(stored), upload_lines)
 
 
-def read_export_file(
-    spark: SparkSession, path: str, kind: ExportKind, run_season: int, upload_id: int
-) -> Exports:
-    """One export file as its header and raw lines. A large file is read in parallel splits."""
-    text = spark.read.text(path)
-    if len(text.inputFiles()) != 1:
+def read_export_file(spark: SparkSession, path: str, kind: ExportKind, run_season: int) -> Exports:
+    """One export file as its header and a raw line for each record, under a new random id.
+
+    A large file is read in parallel splits, even if its quoted fields hold line breaks.
+    """
+    files = spark.read.text(path).inputFiles()
+    if len(files) != 1:
         raise ValueError(f"{path} must be a single file")
-    # The splits of one file become partitions in file order, so line 0 is the header.
-    lines = text.select(
-        F.lit(upload_id).cast("bigint").alias("upload_id"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").cast("binary").alias("raw_line"),
-    )
-    first = lines.first()
-    header_line = first and bytes(first.raw_line).decode(kind.encoding, errors="replace")
-    file = ExportFile(upload_id, kind.name, run_season, header_line)
-    return Exports([file], lines.where("line_id > 0"))
+    ends_in_return = re.match(rb"[^\r\n]*\r(?!\n)", file_start(spark, files[0], HEADER_BYTES))
+    line_end = "\r" if ends_in_return else "\n"
+    lines = read_lines(spark, path, line_end)
+    first = lines.where("line_id = 0").first()
+    header = first and first.raw_line.removesuffix(b"\r").decode(kind.encoding, errors="replace")
+    file = ExportFile(secrets.randbits(63), kind.name, run_season, header)
+    records = assemble_records(lines.where("line_id > 0"), line_end)
+    upload_id = F.lit(file.upload_id).cast("bigint").alias("upload_id")
+    return Exports([file], records.select(upload_id, "line_id", "raw_line"))
 
 
 def store_exports(store: Store, exports: Exports) -> None:
@@ -114,11 +120,6 @@ def stored_exports(store: Store, *kind_and_season) -> Exports:
     )
 
 
-def next_upload_id(store: Store) -> int:
-    """A number for a file that is uploaded directly: that of the next write to the input store."""
-    return _inputs(store).versions.next_number()
-
-
 def _files(headers: DataFrame) -> list[ExportFile]:
     return [ExportFile(*row) for row in headers.select(*ExportFile._fields).collect()]
 

@@ -3,6 +3,7 @@
 PySpark has no API for this, so this module alone reaches into the JVM for Hadoop's file system.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made under new random names. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A path on a local disk, HDFS or an object store."""
@@ -21,6 +25,25 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        system, path = _locate(self.spark, self.path)
+        return system.makeQualified(path).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is here."""
+        system, path = _locate(self.spark, f"{self.path}/{name}")
+        return system.exists(path)
+
+    def size(self) -> int:
+        """The bytes of all files below this folder; 0 if it does not exist."""
+        system, path = _locate(self.spark, self.path)
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
     def is_folder(self) -> bool:
         """False if the path is a file or does not exist."""
         system, path = _locate(self.spark, self.path)
@@ -31,6 +54,24 @@ class Folder:
         system, path = _locate(self.spark, self.path)
         system.mkdirs(path)
 
+    def make_own(self, prefix: str) -> "Folder":
+        """Make a folder below this one, with a new random name, that this run may remove again."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        folder.create()
+        _own_folders.add(folder.qualified())
+        return folder
+
+    def is_own(self) -> bool:
+        """Whether ``make_own`` made this folder in this run."""
+        return self.qualified() in _own_folders
+
+    def remove_own(self) -> None:
+        """Remove a folder that ``make_own`` made in this run; any other is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this run")
+        system, path = _locate(self.spark, self.path)
+        system.delete(path, True)
+
     def matches(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
         system, path = _locate(self.spark, f"{self.path}/{pattern}")
@@ -53,6 +94,27 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, name: str, text: str) -> bool:
+        """Make a small file appear whole under a name; False if the name is taken.
+
+        Of several callers only one succeeds, on a disk and wherever renaming a file is atomic, as
+        on HDFS. On an object store without that, two callers in the same moment may both succeed.
+        """
+        unfinished = f".{uuid.uuid4().hex}.unfinished"
+        self.write_text(unfinished, text)
+        system, source = _locate(self.spark, f"{self.path}/{unfinished}")
+        _, target = _locate(self.spark, f"{self.path}/{name}")
+        try:
+            if system.getUri().getScheme() != "file":
+                return not system.exists(target) and system.rename(source, target)
+            # On a disk, renaming would replace the target, whereas linking fails.
+            os.link(*(system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            system.delete(source, False)
+
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
         system, path = _locate(self.spark, f"{self.path}/{name}")
@@ -66,13 +128,21 @@ class Folder:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
     """Make a folder with a new random name, and remove that folder alone when the block ends."""
-    folder = Folder(spark, parent) / f"temporary-{uuid.uuid4().hex}"
-    folder.create()
+    folder = Folder(spark, parent).make_own("temporary-")
     try:
         yield folder
     finally:
-        system, path = _locate(spark, folder.path)
-        system.delete(path, True)
+        folder.remove_own()
+
+
+def file_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Up to so many of the first bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    system, path = _locate(spark, unquote(uri))
+    stream = system.open(path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from resow.session import changed_setting
 from resow.sources.schemas import TABLE_SCHEMAS
 
 
@@ -44,6 +45,20 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Run a plan, and count the rows that its shuffles write."""
+    with changed_setting(table.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        fresh = table.select("*")
+        fresh.collect()
+    waiting, rows = [fresh._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "Exchange":
+            rows += step.longMetric("shuffleRecordsWritten").value()
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+    return rows
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal columns and rows, with floating-point numbers equal to nine digits."""
     actual, expected = (
