@@ -1,73 +1,141 @@
 """Stored tables whose seasons are replaced whole or not at all.
 
-Every write goes to a new ``version=`` folder, which readers see only once an empty marker file
-stands in it. So a job that stops halfway changes nothing, a rerun is always safe, and no folder has
-to be renamed, which object stores cannot do atomically. Nothing is ever deleted.
+Every write goes to a new ``version=`` folder, which readers see only once the table's log names it.
+So a job that stops halfway changes nothing, a rerun is always safe, and no folder has to be
+renamed, which object stores cannot do atomically. Writers hold no locks: of two that replace the
+same partition, the one that finishes second is refused. ``resow.storage.expiry`` frees space.
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+import re
+import time
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from resow.storage.commits import Commit, CommitLog
 from resow.storage.exact_csv import csv_writer, read_csv
 from resow.storage.files import Folder
 from resow.storage.scratch import new_scratch_dir
 
-COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
+# Below a version, an empty file ``<table>/<version>`` in this folder keeps that other version.
+REFERENCES = "_references"
+PINS = "pins"
 
 
 class NotStored(LookupError):
-    """The requested table or season has not been written."""
+    """The requested table, season or version has not been written, or has expired."""
+
+
+class StaleWriter(RuntimeError):
+    """Another writer published the same partition after this one began."""
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A version that is being written, and the folder in it that its files go to."""
+    """A version that is being written. As a ``with`` block, it is published if that ends well."""
 
+    versions: "Versions"
+    # The table as it was when this write began.
+    base: Commit
     version: Folder
+    # Where in the version ``write`` puts its files.
     folder: Folder
+    # Whether its partitions are added to the earlier ones, instead of replacing them.
+    appends: bool
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, error: type[BaseException] | None, *_) -> None:
+        if error is None:
+            self.publish()
+        else:
+            self.abandon()
+
+    @property
+    def path(self) -> str:
+        """What ``Store.read_version`` and ``Store.pin`` know this write by."""
+        return self.folder.path.removeprefix(f"{self.versions.folder.path}/")
+
+    def into(self, partition: str) -> "Draft":
+        """The same draft, writing to one partition of it."""
+        (self.version / partition).create()
+        return replace(self, folder=self.version / partition)
 
     def write(self, rows: DataFrame, csv: bool = False, partition_by: Sequence[str] = ()) -> None:
         """Write rows, as Parquet or CSV, together with their schema."""
-        self.version.write_text(SCHEMA_FILE, rows.schema.json())
+        self.folder.write_text(SCHEMA_FILE, rows.schema.json())
         writer = csv_writer(rows) if csv else rows.write.format("parquet")
         writer.mode("append").partitionBy(*partition_by).save(self.folder.path)
 
+    def refer_to(self, other: "Versions", path: str) -> None:
+        """Keep a write to another table of the store for as long as this one is kept."""
+        # Expiry announces a removal and then looks for references; this does the reverse.
+        # Whichever comes second therefore sees the other.
+        (self.version / REFERENCES / other.folder.name).write_text(version_of(path))
+        if other.log.is_noted("removed", version_of(path)):
+            raise NotStored(f"{path} of {other.folder.path} is expiring or has expired")
+        other.require(path)
+
+    def publish(self) -> Commit:
+        """Show the version to readers, unless one of its partitions has changed since it began."""
+        log, name, written = self.versions.log, self.version.name, self._partitions()
+        if log.is_noted("abandoned", name):
+            raise NotStored(f"{self.version.path} was abandoned")
+        while True:
+            head = log.head()
+            changed = [part for part in written if head.paths(part) != self.base.paths(part)]
+            if changed:
+                log.note("refused", name, written)
+                raise StaleWriter(
+                    f"{', '.join(changed)} of {self.versions.folder.path} was published anew"
+                    " while this job ran; run it again"
+                )
+            kept = head.live if self.appends else {}
+            live = {**head.live, **{part: [*kept.get(part, ()), name] for part in written}}
+            commit = Commit(head.number + 1, time.time(), name, written, live)
+            if log.append(commit):
+                return commit
+
+    def abandon(self) -> None:
+        """Give the version up, so that its space may be freed."""
+        self.versions.log.note("abandoned", self.version.name, self._partitions())
+
+    def _partitions(self) -> list[str]:
+        return self.version.matches("/".join(f"{name}=*" for name in self.versions.partition_by))
+
 
 class Versions:
-    """The committed writes to one table."""
+    """The writes to one table, which is divided into folders by the values of some columns."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, *partition_by: str):
         self.folder = folder
+        self.partition_by = partition_by
+        self.log = CommitLog(folder)
 
-    def committed(self) -> list[str]:
-        """The names of the visible version folders, oldest first."""
-        return [match.partition("/")[0] for match in self.folder.matches(f"version=*/{COMMITTED}")]
-
-    def next_number(self) -> int:
-        """One more than the number of the latest visible version."""
-        earlier = self.committed()
-        return int(earlier[-1].removeprefix("version=").partition("-")[0]) + 1 if earlier else 1
+    def begin(self, appends: bool = False, base: Commit | None = None) -> Draft:
+        """Start a write. If it rests on what was read earlier, give that commit as ``base``."""
+        base = base or self.log.head()
+        version = self.folder.make_own(f"version={base.number + 1:010d}-")
+        return Draft(self, base, version, version, appends)
 
-    @contextmanager
-    def new(self, partition: str | None = None) -> Iterator[Draft]:
-        """A version, or one partition of it, to fill. It shows if the block ends without error."""
-        version = self.folder / f"version={self.next_number():010d}-{uuid.uuid4().hex[:12]}"
-        yield Draft(version, version / partition if partition else version)
-        version.write_text(COMMITTED)
+    def require(self, path: str) -> None:
+        """Raise ``NotStored`` unless the write with this relative path still has its files."""
+        if not self.folder.has(path):
+            raise NotStored(f"{self.folder.path} has no {path}; it may have expired")
 
     def read(self, paths: Sequence[str], csv: bool = False) -> DataFrame:
         """The rows below the given relative paths, with the ``version`` that wrote each."""
         if not paths:
             raise NotStored(f"nothing is stored in {self.folder.path}")
-        newest = self.folder / max(paths).partition("/")[0]
-        schema = StructType.fromJson(json.loads(newest.read_text(SCHEMA_FILE)))
+        described = self.folder / max(paths)
+        if not described.has(SCHEMA_FILE):
+            described = self.folder / version_of(max(paths))
+        schema = StructType.fromJson(json.loads(described.read_text(SCHEMA_FILE)))
         schema.add("version", "string")
         spark, root = self.folder.spark, self.folder.path
         folders = [(self.folder / path).path for path in paths]
@@ -77,12 +145,19 @@ class Versions:
             rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
         return rows.select(*schema.names)
 
+    def read_partitions(self, commit: Commit, partitions: Iterable[str]) -> DataFrame:
+        """The rows of all versions that make up some partitions as of a commit."""
+        paths = [path for partition in partitions for path in commit.paths(partition)]
+        if paths or commit.version is None:
+            return self.read(paths)
+        return self.read([commit.version]).where("false")
+
 
 class PartitionedTable:
     """A Parquet table in which each partition holds what the latest write to it put there."""
 
     def __init__(self, folder: Folder, *partition_by: str):
-        self.versions = Versions(folder)
+        self.versions = Versions(folder, *partition_by)
         self.partition_by = partition_by
 
     def replace(
@@ -93,16 +168,15 @@ class PartitionedTable:
         The listed ``partitions`` are replaced even if no row falls in them. ``split_by`` divides
         each partition into further folders that readers can skip.
         """
-        with self.versions.new() as draft:
+        with self.versions.begin() as draft:
             draft.write(rows, partition_by=[*self.partition_by, *split_by])
             for values in partitions:
-                (draft.folder / self.partition_name(values)).create()
+                draft.into(self.partition_name(values))
 
     def read(self) -> DataFrame:
         """The current rows of all partitions."""
-        # Without any partition, the newest version still tells the schema.
-        paths = list(self.current().values()) or self.versions.committed()[-1:]
-        return self.versions.read(paths).drop("version")
+        head = self.versions.log.head()
+        return self.versions.read_partitions(head, head.live).drop("version")
 
     def read_partition(self, *values, csv: bool = False) -> DataFrame:
         """The current rows of the partition with these values."""
@@ -118,12 +192,9 @@ class PartitionedTable:
         return current[name]
 
     def current(self) -> dict[str, str]:
-        """For each partition's name, the relative path of its latest committed folder."""
-        committed = set(self.versions.committed())
-        pattern = self.partition_name(["*"] * len(self.partition_by))
-        paths = self.versions.folder.matches(f"version=*/{pattern}")
-        found = (path.split("/", 1) for path in paths)
-        return {name: f"{version}/{name}" for version, name in found if version in committed}
+        """For each partition's name, the relative path of its latest published folder."""
+        head = self.versions.log.head()
+        return {name: head.paths(name)[-1] for name in head.live}
 
     def partition_name(self, values: Sequence) -> str:
         """A partition's path below a version, such as ``season=2019``."""
@@ -142,33 +213,56 @@ class Store:
         """A table whose partitions are replaced by the values of these columns."""
         return PartitionedTable(self.root / name, *partition_by)
 
-    def publishing(self, name: str, season: int) -> AbstractContextManager[Draft]:
-        """A draft to fill, which replaces that season's output if the block ends well."""
+    def versions(self, name: str) -> Versions:
+        """The writes to an output that is stored by season."""
+        return self._output(name).versions
+
+    def publishing(self, name: str, season: int) -> Draft:
+        """A draft to fill, which replaces that season's output when it is published."""
         table = self._output(name)
-        return table.versions.new(table.partition_name([season]))
+        return table.versions.begin().into(table.partition_name([season]))
 
     def write(self, name: str, season: int, rows: DataFrame, csv: bool = False) -> str:
         """Replace one season's output, and return what ``read_version`` knows this write by."""
         with self.publishing(name, season) as draft:
             draft.write(rows, csv)
-        return draft.folder.path.removeprefix(f"{(self.root / name).path}/")
+        return draft.path
 
-    def read_version(self, name: str, version: str, csv: bool = False) -> DataFrame:
-        """What one write stored, even if it has been replaced since."""
-        return self._output(name).versions.read([version], csv).drop("version")
+    def read_version(self, name: str, path: str, csv: bool = False) -> DataFrame:
+        """What one write stored, even if it has been replaced since, until it expires."""
+        self.versions(name).require(path)
+        return self.versions(name).read([path], csv).drop("version")
 
     def read(self, name: str, season: int, csv: bool = False) -> DataFrame:
         """One season's output, in the format that it was written in."""
         return self._output(name).read_partition(season, csv=csv)
 
+    def path_of(self, name: str, season: int) -> str:
+        """What ``read_version`` and ``pin`` know that season's present output by."""
+        return self._output(name).path_of(season)
+
     def folder(self, name: str, season: int) -> Folder:
         """Where the files of that season's output are."""
-        return self.root / name / self._output(name).path_of(season)
+        return self.root / name / self.path_of(name, season)
 
     def seasons(self, name: str) -> list[int]:
         """The seasons for which an output is stored."""
         return sorted(int(stored.partition("=")[2]) for stored in self._output(name).current())
 
+    def pin(self, label: str, name: str, path: str) -> None:
+        """Keep one write of an output from expiring, in place of what the label kept before."""
+        with self._pinning(label) as draft:
+            draft.refer_to(self.versions(name), path)
+
+    def unpin(self, label: str) -> None:
+        """Let go of what a label keeps."""
+        self._pinning(label).publish()
+
+    def _pinning(self, label: str) -> Draft:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label has only letters, digits, '_', '.' and '-', not {label!r}")
+        return Versions(self.root / PINS, "label").begin().into(f"label={label}")
+
     def _output(self, name: str) -> PartitionedTable:
         return self.table(name, "stored_season")
 
@@ -176,3 +270,8 @@ class Store:
 def open_store(spark: SparkSession, root: str | None) -> Store:
     """The store at ``root``; without one, an empty store in the session's working space."""
     return Store(spark, root or new_scratch_dir(spark, "store"))
+
+
+def version_of(path: str) -> str:
+    """The version folder that a path relative to a table lies in."""
+    return path.partition("/")[0]

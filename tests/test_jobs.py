@@ -1,7 +1,6 @@
 """The season's jobs from end to end, as a user runs them from the command line."""
 
 import csv
-import re
 from dataclasses import replace
 
 import pytest
@@ -14,8 +13,8 @@ from resow.plans.statements import statement
 from resow.plans.upkeep.queries import run_season_jobs, uploads_to_predictions
 from resow.sources.schemas import CONTACTS, ORDERS
 from resow.sources.tables import Tables
-from resow.storage.files import Folder
-from resow.storage.store import COMMITTED, Store
+from resow.storage.commits import LOG, Commit, CommitLog
+from resow.storage.store import Store
 from tests.compare import assert_same_rows, sql_rows
 from tests.rows import contact, export_line, header_line, numbered_lines, orders_from, upload
 
@@ -66,22 +65,22 @@ def test_training_that_stops_halfway_shows_neither_output(spark, small_dir, tmp_
     assert jobs.list_outputs(store).isEmpty()
 
 
-def test_a_retraining_stopped_at_any_marker_leaves_a_matching_pair(
+def test_a_retraining_stopped_at_any_commit_leaves_a_matching_pair(
     spark, tables, tmp_path, monkeypatch
 ):
-    store, write_text = Store(spark, str(tmp_path)), Folder.write_text
+    store, append = Store(spark, str(tmp_path)), CommitLog.append
     first, second = (
         Tables(spark, tables(order_lines=orders_from({farm: [1, 1, 0]}))) for farm in ("NE1", "NE2")
     )
     jobs.train(first, store, FEW_TREES)
     for output in (jobs.SHEET, jobs.FEATURES, jobs.MODEL):
 
-        def stop(folder: Folder, name: str, text: str = "", output: str = output) -> None:
-            if name == COMMITTED and re.search(f"/{output}/version=[^/]*$", folder.path):
+        def stop(log: CommitLog, commit: Commit, output: str = output) -> bool:
+            if log.folder.path.endswith(f"/{output}/{LOG}"):
                 raise OSError("disk full")
-            write_text(folder, name, text)
+            return append(log, commit)
 
-        monkeypatch.setattr(Folder, "write_text", stop)
+        monkeypatch.setattr(CommitLog, "append", stop)
         with pytest.raises(OSError):
             jobs.train(second, store, Settings(boosting=Boosting(trees=1)))
         for as_csv in (False, True):

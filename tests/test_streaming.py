@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from resow import DEFAULTS, Settings
 from resow.plans.catalog import QUERIES
-from resow.plans.statements import statement
+from resow.plans.statements import has_statement, statement
 from resow.sources.exports import typed_lines
 from resow.sources.schemas import ORDERS
 from resow.sources.tables import ArrivingTables, Tables, small_table
@@ -23,7 +23,7 @@ from tests.odd import odd_tables
 from tests.rows import add_file, contact, export_line, numbered_lines, order, upload
 
 GROWING = ("order_lines", "crm_contacts", "upload_lines")
-STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+STREAMS = [name for name in QUERIES if name.startswith("stream_") and has_statement(name)]
 
 
 @pytest.fixture(autouse=True)
@@ -140,7 +140,7 @@ def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tables, tmp
         queries.stream_contact_follow_up(spark, data_dir, store_dir=str(tmp_path))
         add_file(data_dir, "order_lines", [order("NE1", 2019)])
     (folder,) = tmp_path.glob("*/calendar")
-    written = [len(list(version.glob("bucket=*"))) for version in sorted(folder.iterdir())]
+    written = [len(list(version.glob("bucket=*"))) for version in sorted(folder.glob("version=*"))]
     assert written == [DEFAULTS.live_buckets, 1, 1, 1, 1]
     calendar = KeyedTable(Folder(spark, folder), ["customer_id", "batch"], DEFAULTS.live_buckets)
     files = calendar.read_changed(["customer_id"]).inputFiles()
