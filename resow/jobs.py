@@ -4,6 +4,8 @@ import logging
 import re
 import time
 from collections.abc import Callable
+from contextlib import suppress
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,14 +14,14 @@ from resow.config import DEFAULTS, Settings
 from resow.model.classifier import RetentionModel, TrainingSet
 from resow.operators.campaigns import campaign_fact
 from resow.operators.contacts import monthly_activity
-from resow.operators.datasets import scoring_dataset, training_dataset
+from resow.operators.datasets import Shares, scoring_dataset, training_dataset
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
-from resow.sources.tables import small_table
+from resow.sources.tables import Tables, small_table
 from resow.storage.files import Folder
-from resow.storage.scratch import materialize, staged
-from resow.storage.store import PartitionedTable, Store
+from resow.storage.scratch import materialize, scratch_dir, staged
+from resow.storage.store import PartitionedTable, StaleWriter, Store
 
 FEATURES, MODEL, PREDICTIONS, REPORT = "features", "model", "predictions", "report"
 SHEET, SHEET_NOTE = "feature_sheet", "feature_sheet.txt"
@@ -34,11 +36,12 @@ class Inputs(Protocol):
     contacts: DataFrame
     market: DataFrame
     spellings: DataFrame
+    shares: Shares
 
 
 def train(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store the run season's reduced feature table and a model fitted on the seasons before it."""
-    dataset = training_dataset(inputs.orders, inputs.contacts, settings)
+    dataset = training_dataset(inputs.orders, inputs.contacts, settings, inputs.shares)
     fit_and_store(staged(dataset), store, settings)
 
 
@@ -48,7 +51,7 @@ def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
     model, customers = side_by_side(
         store.spark,
         lambda: trained_model(inputs, store, settings),
-        lambda: scoring_dataset(inputs.orders, inputs.contacts, as_trained),
+        lambda: scoring_dataset(inputs.orders, inputs.contacts, as_trained, inputs.shares),
     )
     store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
 
@@ -94,8 +97,9 @@ def year(season: int | str) -> int:
 def fit_and_store(dataset: DataFrame, store: Store, settings: Settings) -> RetentionModel:
     """Fit the run season's model on a staged training table, and store it with its rows.
 
-    The rows lie in the model's own folder, which also names the CSV of them. One marker publishes
-    that folder, so a run that stops anywhere leaves the earlier model with its own rows.
+    The rows lie in the model's own folder, which also refers to the CSV of them and so keeps that
+    from expiring. One commit publishes the folder, so a run that stops anywhere leaves the earlier
+    model with its own rows.
     """
     season = settings.run_season
     training = TrainingSet.prepare(dataset, season, settings)
@@ -109,6 +113,7 @@ def fit_and_store(dataset: DataFrame, store: Store, settings: Settings) -> Reten
             lambda: _feature_table(saved.folder).replace(reduced),
         )
         saved.folder.write_text(SHEET_NOTE, sheet)
+        saved.refer_to(store.versions(SHEET), sheet)
         model.save(saved.folder)
     return model
 
@@ -119,9 +124,18 @@ def store_sheet(reduced: DataFrame, store: Store, run_season: int) -> str:
 
 
 def train_if_missing(inputs: Inputs, store: Store, settings: Settings) -> None:
-    """Run the training job unless the run season has a stored model."""
-    if settings.run_season not in store.seasons(MODEL):
-        train(inputs, store, settings)
+    """Run the training job unless the run season has a stored model, or gets one meanwhile."""
+    while settings.run_season not in store.seasons(MODEL):
+        with suppress(StaleWriter):
+            train(inputs, store, settings)
+
+
+def model_store(tables: Tables, settings: Settings, store_dir: str | None) -> Store:
+    """The given store, or else this application's own for the tables as they now are."""
+    if store_dir is None:
+        identity = repr((tables.stamps("order_lines", "crm_contacts"), settings))
+        store_dir = f"{scratch_dir(tables.spark)}/models-{sha256(identity.encode()).hexdigest()}"
+    return Store(tables.spark, store_dir)
 
 
 def trained_model(inputs: Inputs, store: Store, settings: Settings) -> RetentionModel:

@@ -1,12 +1,12 @@
 """CRM contacts: whom they reached, when, and with which activities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.functions.dates import season_of
-from resow.functions.sql import named
-from resow.functions.text import is_activity, list_entries
+from resow.functions.sql import named, stack
+from resow.functions.text import activity_tokens, is_activity, list_entries
 from resow.operators.lines import having, with_known
 from resow.sources.schemas import CHANNELS
 
@@ -34,8 +34,10 @@ def per_token(contacts: DataFrame) -> DataFrame:
 
 def per_mention(contacts: DataFrame) -> DataFrame:
     """A row for each mention of an activity in a channel."""
+    # After ``unpivot``, Spark would forget that the contacts may be partitioned by customer.
+    cells = stack({channel: channel for channel in CHANNELS}, "channel", "cell")
     return (
-        contacts.unpivot(["customer_id", "season"], list(CHANNELS), "channel", "cell")
+        contacts.selectExpr("customer_id", "season", cells)
         .where(having("cell"))
         .withColumn("token", F.explode(list_entries(["cell"])))
         .where(is_activity(F.col("token")))
@@ -49,6 +51,19 @@ def activity_flags(contacts: DataFrame, settings: Settings) -> DataFrame:
     return mentions.distinct().select("*", *named(flag=FLAG))
 
 
+def contacts_and_flags(contacts: DataFrame) -> DataFrame:
+    """Each customer's number of ``contacts`` and their sorted ``flags``. Takes a stream too."""
+
+    def flags_in(channel: str) -> Column:
+        return F.transform(activity_tokens([channel]), lambda t: F.concat(F.lit(f"{channel}_"), t))
+
+    flags = F.posexplode_outer(F.concat(*map(flags_in, CHANNELS))).alias("place", "flag")
+    per_customer = contacts.select("customer_id", flags).groupBy("customer_id")
+    return per_customer.agg(
+        *named(contacts="count_if(coalesce(place, 0) = 0)", flags="sort_array(collect_set(flag))")
+    )
+
+
 def monthly_activity(contacts: DataFrame, settings: Settings) -> DataFrame:
     """Contacts per activity and calendar month of the run season."""
     current = customer_contacts(contacts, settings).where(f"season = {settings.run_season}")

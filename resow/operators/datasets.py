@@ -3,10 +3,12 @@
 A row is a customer in a season: their own features, and those of their favourite product
 (``product_``), their favourite retailer (``ret_``) and the company (``kpi_``), plus contact flags.
 No value is null: a missing number is 0 and a missing text '0'. If no contacts are given, all lists
-of flags are empty.
+of flags are empty. If the same orders and contacts are also given as ``shares`` of bucketed tables,
+the customers' histories and flags are built from those without a shuffle.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -17,7 +19,13 @@ from resow.config import UNKNOWN, Settings
 from resow.functions.sql import doubles, named
 from resow.operators import features
 from resow.operators.contacts import FLAG, customer_contacts, per_mention
-from resow.operators.history import CUSTOMER, RETAILER, full_history, history_volumes
+from resow.operators.history import (
+    CUSTOMER,
+    RETAILER,
+    SORTED_OUT_CUSTOMER,
+    full_history,
+    history_volumes,
+)
 from resow.operators.lines import current_customers, having, in_seasons
 from resow.operators.packing import (
     CATEGORIES,
@@ -25,6 +33,7 @@ from resow.operators.packing import (
     FLAGS,
     KEYS,
     LABEL,
+    MEASURES,
     measure_array,
     measure_names,
 )
@@ -32,25 +41,78 @@ from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
 from resow.scaling.hot_keys import HotKeys
 from resow.scaling.lookup import Lookup
-from resow.session import side_by_side
+from resow.session import map_side_by_side, side_by_side
+from resow.sources.bucketed import Share
 from resow.storage.scratch import materialize
 
 PRODUCT_FEATURES = ("vs_others", "age", "top_season", "vs_top", "vs_top_phase", "phase")
+CONTEXT_BLOCKS = ("ret", "product", "kpi")
+
+Shares = Sequence[Share] | None
 
 
 def training_dataset(
-    orders: DataFrame, contacts: DataFrame | None, settings: Settings
+    orders: DataFrame, contacts: DataFrame | None, settings: Settings, shares: Shares = None
 ) -> DataFrame:
     """A labelled row for each customer and season that follows one of their purchases."""
     context = _everyone(orders, settings)
-    return _assemble(orders, contacts, settings.judged_seasons, context, settings)
+    return _assemble(orders, contacts, shares, settings.judged_seasons, context, settings)
 
 
-def scoring_dataset(orders: DataFrame, contacts: DataFrame | None, settings: Settings) -> DataFrame:
+def scoring_dataset(
+    orders: DataFrame, contacts: DataFrame | None, settings: Settings, shares: Shares = None
+) -> DataFrame:
     """A row for the next season for each customer who bought in the run season."""
     context = (_everyone if settings.score_in_full_context else _current_only)(orders, settings)
-    next_season = range(settings.next_season, settings.next_season + 1)
-    return _assemble(orders, contacts, next_season, context, settings).drop(LABEL)
+    return _assemble(orders, contacts, shares, _upcoming(settings), context, settings).drop(LABEL)
+
+
+def scoring_contexts(orders: DataFrame, settings: Settings) -> DataFrame:
+    """What next season's rows would say of product, retailer and company, in both possible ways.
+
+    ``cohort`` holds those measures as the current customers' orders give them, and ``everyone`` as
+    all orders do. A row stands for all ``customers`` with the same favourite product and retailer.
+    """
+    spark, seasons = orders.sparkSession, _upcoming(settings)
+    cohort, everyone = side_by_side(
+        spark, lambda: _current_only(orders, settings), lambda: _everyone(orders, settings)
+    )
+    history = materialize(full_history(orders, CUSTOMER, settings, hot=everyone.hot_customers))
+
+    def blocks(context: _Context) -> list:
+        return side_by_side(
+            spark,
+            lambda: Lookup.of(_retailer_block(context.narrow(orders), seasons, settings)),
+            lambda: Lookup.of(_product_block(context.product_sales, settings)),
+            lambda: materialize(_company_block(context.narrow(history), settings)),
+        )
+
+    rows = (
+        features.trader_features(history, CUSTOMER, seasons, settings)
+        .groupBy("season", "fav_product", "fav_retailer")
+        .agg(*named(customers="count(*)"))
+    )
+    forms = {"cohort": cohort, "everyone": everyone}
+    for name, built in zip(forms, map_side_by_side(spark, blocks, forms.values()), strict=True):
+        joined = _with_context(rows, *built)
+        rows = joined.select(*rows.columns, _merged(joined, CONTEXT_BLOCKS, name))
+    return rows
+
+
+def shared_histories(
+    shares: Sequence[Share], seasons: range, settings: Settings, with_flags: bool = True
+) -> DataFrame:
+    """Each customer's full history and their flags of some seasons, built share by share."""
+
+    def build(share: Share) -> DataFrame:
+        history = full_history(share.orders, SORTED_OUT_CUSTOMER, settings)
+        return _with_flags(history, share.contacts if with_flags else None, seasons, settings)
+
+    return reduce(DataFrame.union, map(build, shares))
+
+
+def _upcoming(settings: Settings) -> range:
+    return range(settings.next_season, settings.next_season + 1)
 
 
 class _Context(NamedTuple):
@@ -86,7 +148,7 @@ def _current_only(orders: DataFrame, settings: Settings) -> _Context:
     )
 
     def narrow(rows: DataFrame) -> DataFrame:
-        return customers.join_to(rows.where(having(CUSTOMER.key)), [CUSTOMER.key], "left_semi", hot)
+        return customers.keep(rows.where(having(CUSTOMER.key)), hot)
 
     return _Context(narrow, narrow(orders), hot)
 
@@ -98,15 +160,21 @@ def _counted_lines(orders: DataFrame, settings: Settings) -> DataFrame:
 def _assemble(
     orders: DataFrame,
     contacts: DataFrame | None,
+    shares: Shares,
     seasons: range,
     context: _Context,
     settings: Settings,
 ) -> DataFrame:
     spark = orders.sparkSession
 
-    def customers_and_company() -> list[DataFrame]:
+    def flagged_histories() -> DataFrame:
+        if shares:
+            return context.narrow(shared_histories(shares, seasons, settings, contacts is not None))
         history = full_history(orders, CUSTOMER, settings, hot=context.hot_customers)
-        history = materialize(_with_flags(context.narrow(history), contacts, seasons, settings))
+        return _with_flags(context.narrow(history), contacts, seasons, settings)
+
+    def customers_and_company() -> list[DataFrame]:
+        history = materialize(flagged_histories())
         return side_by_side(
             spark,
             lambda: _customer_block(history, seasons, settings),
@@ -119,24 +187,30 @@ def _assemble(
         lambda: Lookup.of(_retailer_block(context.narrow(orders), seasons, settings)),
         lambda: Lookup.of(_product_block(context.product_sales, settings)),
     )
-    # Retailers are the likeliest to need a shuffle, so they come while the rows are narrowest.
-    rows = retailers.join_to(rows, ["fav_retailer", "season"])
-    rows = products.join_to(rows, ["fav_product", "season"])
-    # The company has one row for each season of the books.
-    rows = rows.join(F.broadcast(company), "season", "left")
+    rows = _with_context(rows, retailers, products, company)
 
     types = dict(rows.dtypes)
     blanks = {name: f"'{UNKNOWN}'" if types[name] == "string" else "0" for name in CATEGORIES}
     blanks[FLAGS] = "array()"
-    blocks = {block: measure_names(rows, block) for block in ("own", "ret", "product", "kpi")}
     return rows.select(
         *KEYS,
         LABEL,
         *named({name: f"coalesce({name}, {blank})" for name, blank in blanks.items()}),
-        _merged(blocks),
+        _merged(rows, ["own", *CONTEXT_BLOCKS]),
     )
 
 
+def _with_context(
+    rows: DataFrame, retailers: Lookup, products: Lookup, company: DataFrame
+) -> DataFrame:
+    """Add the ``CONTEXT_BLOCKS``."""
+    # Retailers are the likeliest to need a shuffle, so they come while the rows are narrowest.
+    rows = retailers.join_to(rows, ["fav_retailer", "season"])
+    rows = products.join_to(rows, ["fav_product", "season"])
+    # The company has one row for each season of the books.
+    return rows.join(F.broadcast(company), "season", "left")
+
+
 def _with_flags(
     history: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
 ) -> DataFrame:
@@ -188,15 +262,16 @@ def _measures(block: str, columns: Iterable[str], prefix: str) -> Column:
     return measure_array(values, [prefix + name for name in names], block)
 
 
-def _merged(blocks: Mapping[str, list[str]]) -> Column:
+def _merged(rows: DataFrame, columns: Iterable[str], name: str = MEASURES) -> Column:
     """Arrays of measures, each sorted by name, as one such array.
 
     It is pieced together from slices of the blocks. A block that found no match counts as zeros.
     """
-    merged = sorted((name, block) for block, names in blocks.items() for name in names)
+    blocks = {block: measure_names(rows, block) for block in columns}
+    merged = sorted((measure, block) for block, names in blocks.items() for measure in names)
     runs = []
     for block, entries in groupby(merged, key=lambda entry: entry[1]):
-        names = [name for name, _ in entries]
+        names = [measure for measure, _ in entries]
         start, length = blocks[block].index(names[0]) + 1, len(names)
         runs.append(f"coalesce(slice({block}, {start}, {length}), array_repeat(0D, {length}))")
-    return measure_array(f"concat({', '.join(runs)})", [name for name, _ in merged])
+    return measure_array(f"concat({', '.join(runs)})", [measure for measure, _ in merged], name)

@@ -45,6 +45,8 @@ CUSTOMER = Trader(
     labelled=True,
     mostly_small=True,
 )
+# Customers whose lines lie in their buckets already, or are too many to be shuffled unsummed.
+SORTED_OUT_CUSTOMER = CUSTOMER._replace(mostly_small=False)
 RETAILER = Trader(
     "retailer_id",
     counted=("product", "customer"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from resow.config import Settings
 from resow.functions.sql import stack
-from resow.scaling.lookup import Lookup
+from resow.scaling.key_sets import KeySet
 
 ENTITY_COLUMNS = {"customer": "customer_id", "retailer": "retailer_id", "product": "product"}
 
@@ -55,16 +55,15 @@ def placed_orders(orders: DataFrame, settings: Settings) -> DataFrame:
     return orders.where(in_focus(settings)).where("qty >= 0 AND customer_id IS NOT NULL")
 
 
-def current_customers(orders: DataFrame, settings: Settings) -> Lookup:
+def current_customers(orders: DataFrame, settings: Settings) -> KeySet:
     """The customers that have a line of any kind in the run season."""
     current = orders.where(f"season = {settings.run_season} AND customer_id IS NOT NULL")
-    return Lookup.of(current.select("customer_id").distinct())
+    return KeySet.of(current, "customer_id")
 
 
 def current_cohort(orders: DataFrame, settings: Settings) -> DataFrame:
     """All lines of the current customers."""
-    customers = current_customers(orders, settings)
-    return customers.join_to(orders.where(having("customer_id")), ["customer_id"], "left_semi")
+    return current_customers(orders, settings).keep(orders.where(having("customer_id")))
 
 
 def per_entity(lines: DataFrame, entity_types: Sequence[str]) -> DataFrame:

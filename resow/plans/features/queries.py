@@ -20,7 +20,7 @@ from resow.operators.history import (
     sales_history,
     volume_history,
 )
-from resow.operators.packing import LABEL, packed
+from resow.operators.packing import FLAGS, LABEL, packed
 from resow.sources.schemas import ORDERS
 from resow.sources.tables import Tables
 from resow.storage.scratch import materialize
@@ -187,8 +187,12 @@ def customer_features(
     It combines the lags, trends, summary, streaks, favourites, territory, timing and size tier of
     each buyer of the previous season. Nulls stay null.
     """
-    history = materialize(full_history(Tables(spark, data_dir).orders, CUSTOMER, settings))
-    return packed(features.customer_features(history, settings.judged_seasons, settings))
+    tables, judged = Tables(spark, data_dir), settings.judged_seasons
+    if shares := tables.shares:
+        history = datasets.shared_histories(shares, judged, settings, with_flags=False).drop(FLAGS)
+    else:
+        history = full_history(tables.orders, CUSTOMER, settings)
+    return packed(features.customer_features(materialize(history), judged, settings))
 
 
 def retailer_features(
@@ -213,7 +217,7 @@ def training_dataset(
     own. A missing number is 0 and a missing text '0'.
     """
     tables = Tables(spark, data_dir)
-    return datasets.training_dataset(tables.orders, tables.contacts, settings)
+    return datasets.training_dataset(tables.orders, tables.contacts, settings, tables.shares)
 
 
 def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -223,7 +227,7 @@ def scoring_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEF
     of the customers seen in the run season.
     """
     tables = Tables(spark, data_dir)
-    return datasets.scoring_dataset(tables.orders, tables.contacts, settings)
+    return datasets.scoring_dataset(tables.orders, tables.contacts, settings, tables.shares)
 
 
 def legacy_feature_audit(

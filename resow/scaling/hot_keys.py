@@ -28,22 +28,25 @@ class HotKeys:
     tasks_needed: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` now. Only the key and the columns that they are filtered by are read."""
-        bucket = cls.bucket_of(rows.sparkSession, key)
-        return cls.from_counts(bucket, rows.groupBy(bucket).count())
+    def find(cls, rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> "HotKeys":
+        """Count ``rows`` now. Only the key and the columns that they are filtered by are read.
+
+        ``tasks`` is how many the rows will be dealt to, if not the session's shuffle partitions.
+        """
+        bucket = cls.bucket_of(rows.sparkSession, key, tasks)
+        return cls.from_counts(bucket, rows.groupBy(bucket).count(), tasks)
 
     @staticmethod
-    def bucket_of(spark: SparkSession, key: Sequence[str]) -> Column:
+    def bucket_of(spark: SparkSession, key: Sequence[str], tasks: int | None = None) -> Column:
         """What rows are counted by, for callers who count them along with something else."""
-        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * shuffle_partitions(spark))
+        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * (tasks or shuffle_partitions(spark)))
         return F.expr(f"int(pmod(xxhash64({', '.join(key)}), {buckets}))")
 
     @classmethod
-    def from_counts(cls, bucket: Column, counts: DataFrame) -> "HotKeys":
+    def from_counts(cls, bucket: Column, counts: DataFrame, tasks: int | None = None) -> "HotKeys":
         """The hot ones among buckets that come with their number of rows."""
         sizes = dict(counts.collect())
-        partitions = shuffle_partitions(counts.sparkSession)
+        partitions = tasks or shuffle_partitions(counts.sparkSession)
         fair = max(HARMLESS_ROWS, sum(sizes.values()) / partitions / 2)
         return cls(bucket, {b: math.ceil(size / fair) for b, size in sizes.items() if size > fair})
 

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from resow.functions.dates import parse_date
+from resow.sources.bucketed import BUCKET_KEYS, SHARE_COLUMN, Share, read_shares, write_bucketed
 from resow.sources.schemas import TABLE_SCHEMAS
 from resow.storage.files import Folder
 
@@ -26,7 +27,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
         path = (self.folder / f"{name}.parquet").path
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).drop(SHARE_COLUMN)
 
     def read_growing(self, name: str) -> DataFrame:
         """A table that keeps receiving rows."""
@@ -56,6 +57,28 @@ class Tables:
     def uploads(self) -> DataFrame:
         return self.read("uploads")
 
+    @property
+    def shares(self) -> list[Share] | None:
+        """``orders`` and ``contacts`` divided by customer, if the folder keeps them in buckets."""
+        stored = read_shares(self.folder)
+        return stored and [
+            Share(_with_date(orders, "order_date"), _with_date(contacts, "activity_date"))
+            for orders, contacts in stored
+        ]
+
+    def save_bucketed(self, data_dir: str, buckets: int) -> "Tables":
+        """Copy the jobs' tables to a new folder, with orders and contacts in buckets by customer.
+
+        Every query can read the copy, and those that build customer features skip their largest
+        shuffle. A bucket is read by one task, so choose about one per 256 MB of order lines.
+        """
+        copy = Tables(self.spark, data_dir)
+        for name in ("market_size", "state_spellings"):
+            if self.folder.has(f"{name}.parquet"):
+                self.read(name).write.parquet((copy.folder / f"{name}.parquet").path)
+        write_bucketed({name: self.read(name) for name in BUCKET_KEYS}, copy.folder, buckets)
+        return copy
+
     def stamps(self, *names: str) -> list[tuple]:
         """Values that change when one of the named tables is moved, rewritten or extended."""
         return [(self.folder.path, name, *self.folder.stamp(f"{name}.parquet")) for name in names]
@@ -79,7 +102,7 @@ class ArrivingTables(Tables):
             table = self.folder / f"{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge=ANY_AGE)
-        return reader.parquet(table.path)
+        return reader.parquet(table.path).drop(SHARE_COLUMN)
 
 
 def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
