@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import Settings
+from resow.feature_table import FeatureTable
 from resow.plans import catalog
 from resow.session import start_session
+from resow.sources.export_files import import_export_files, write_export_files
 from resow.sources.exports import checked_lines, readable_quarantine
 from resow.sources.inbox import UPLOAD_KINDS, UploadedTables, upload_file
 from resow.sources.schemas import EXPORT_KINDS
 from resow.sources.tables import Tables
 from resow.storage.exact_csv import csv_writer
-from resow.storage.store import NotStored, Store
+from resow.storage.expiry import inventory
+from resow.storage.store import NotStored, StaleWriter, Store
 from resow.upkeep import update_ledger
 
 SHOWN_ROWS = 100
@@ -31,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("resow").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (NotStored, ValueError, FileNotFoundError) as refusal:
+    except (NotStored, StaleWriter, ValueError, FileNotFoundError) as refusal:
         return _refuse(refusal)
     except AnalysisException as error:
         if error.getCondition() not in WRONG_PATHS:
@@ -58,6 +61,40 @@ def _save_tables(arguments: argparse.Namespace) -> None:
     UploadedTables(_store(arguments), arguments.season).save_as_tables(arguments.to)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    kind = EXPORT_KINDS[arguments.kind]
+    write_export_files(_tables(arguments).read(kind.table), kind, arguments.to)
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    kind = EXPORT_KINDS[arguments.kind]
+    _deliver(import_export_files(_spark(arguments), arguments.files, kind, arguments.tables))
+
+
+def _bucket(arguments: argparse.Namespace) -> None:
+    _tables(arguments).save_bucketed(arguments.to, arguments.buckets)
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    table = FeatureTable(_store(arguments), _settings(arguments))
+    if not table.merge(_tables(arguments).orders, arguments.load):
+        print(f"{arguments.load} was merged before; nothing has changed")
+    _deliver(table.read(), csv_dir=arguments.to)
+
+
+def _list_versions(arguments: argparse.Namespace) -> None:
+    _deliver(inventory(_store(arguments)), csv_dir=arguments.to)
+
+
+def _pin(arguments: argparse.Namespace) -> None:
+    store = _store(arguments)
+    store.pin(arguments.label, arguments.output, store.path_of(arguments.output, arguments.season))
+
+
+def _unpin(arguments: argparse.Namespace) -> None:
+    _store(arguments).unpin(arguments.label)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     settings, store = _settings(arguments), _store(arguments)
     jobs.run(arguments.action, arguments.season, _inputs(arguments, store), store, settings)
@@ -101,10 +138,12 @@ def _store(arguments: argparse.Namespace) -> Store:
     return Store(_spark(arguments), arguments.store)
 
 
+def _tables(arguments: argparse.Namespace) -> Tables:
+    return Tables(_spark(arguments), arguments.tables)
+
+
 def _inputs(arguments: argparse.Namespace, store: Store) -> jobs.Inputs:
-    if arguments.tables:
-        return Tables(store.spark, arguments.tables)
-    return UploadedTables(store, arguments.season)
+    return _tables(arguments) if arguments.tables else UploadedTables(store, arguments.season)
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
@@ -155,6 +194,23 @@ def _parser() -> argparse.ArgumentParser:
     purpose = "Write the run season's uploaded files as a folder of tables for the queries."
     add("tables", _save_tables, purpose, [*seasonal, "to"], ["master"])
 
+    purpose = "Write an input table as a folder of export files."
+    export = add("export", _export, purpose, ["tables", "to"], ["master"])
+    export.add_argument("kind", choices=EXPORT_KINDS)
+
+    purpose = "Load export files of any size as an input table, and show the records left out."
+    load = add("import", _import, purpose, ["tables"], ["master"])
+    load.add_argument("kind", choices=EXPORT_KINDS)
+    load.add_argument("files", help="a semicolon-separated file, or a folder of such")
+
+    purpose = "Copy the tables into buckets by customer, which spares later jobs a shuffle."
+    bucket = add("bucket", _bucket, purpose, ["tables", "to"], ["master"])
+    bucket.add_argument("buckets", type=int, help="about one for every 256 MB of order lines")
+
+    purpose = "Merge the tables' order lines, as one load, into the stored customer features."
+    merge = add("merge", _merge, purpose, [*seasonal, "tables"], ["settings", "to", "master"])
+    merge.add_argument("load", help="a name for these lines; a load is merged only once")
+
     for action, job in jobs.ACTIONS.items():
         add(action, _run_job, job.__doc__, seasonal, ["tables", "settings", "master"])
 
@@ -166,6 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("output", choices=jobs.TABLE_READERS)
 
     add("list", _list_outputs, "List the stored outputs.", ["store"], ["master"])
+
+    purpose = "List every write to the store with its state, bytes and path, or copy that as CSV."
+    add("versions", _list_versions, purpose, ["store"], ["to", "master"])
+
+    purpose = "Keep a season's output as it is now from expiring when it is replaced."
+    pin = add("pin", _pin, purpose, seasonal, ["master"])
+    pin.add_argument("output", help="the name of a stored output, such as model or report")
+    unpin = add("unpin", _unpin, "Let go of what a pin keeps.", ["store"], ["master"])
+    for command in (pin, unpin):
+        command.add_argument("label", help="the name of the pin")
+
     add("queries", _list_queries, "List the ready-made queries.", [], [])
 
     purpose = "Show the start of a query's result, or write all of it as Parquet."

@@ -52,7 +52,18 @@ def with_size_tier(rows: DataFrame, qty: str, settings: Settings) -> DataFrame:
     The tier is 0 below the lower quartile, 3 above the upper and 1 between them. This reads
     ``rows`` at once, so they should be cheap to compute again.
     """
-    quartiles = exact_quantiles(rows, qty, [0.25, 0.75])
+    return graded(rows, qty, size_quartiles(rows, qty), settings)
+
+
+def size_quartiles(rows: DataFrame, qty: str) -> list[float | None]:
+    """The lower and upper quartile that part the size tiers."""
+    return exact_quantiles(rows, qty, [0.25, 0.75])
+
+
+def graded(
+    rows: DataFrame, qty: str, quartiles: Sequence[float | None], settings: Settings
+) -> DataFrame:
+    """Like ``with_size_tier``, by quartiles that are known already."""
     low, high = (F.lit(quartile).cast("double") for quartile in quartiles)
     middle = "true" if settings.inclusive_tiers else f"{qty} > q25 AND {qty} < q75"
     tier = f"CASE WHEN {qty} < q25 THEN 0 WHEN {qty} > q75 THEN 3 WHEN {middle} THEN 1 END"

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from resow import jobs, yearly
 from resow.config import DEFAULTS, Settings
+from resow.feature_table import FeatureTable
+from resow.operators.datasets import training_dataset
+from resow.scaling.hot_keys import shuffle_partitions
 from resow.session import side_by_side
 from resow.sources.tables import Tables
 from resow.sources.uploads import accepted_exports
@@ -76,3 +79,38 @@ def season_rollover(
     store = open_store(spark, store_dir)
     open_ledger(store, orders, settings.as_of(settings.run_season - 1))
     return close_season(store, orders, settings)
+
+
+def refresh_customer_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    store_dir: str | None = None,
+    interim_date: date | None = None,
+) -> DataFrame:
+    """Store the customer features of the interim orders, then merge the later lines into them.
+
+    The interim load has the orders up to ``interim_date``, by default the end of March in the run
+    season; undated lines come with the rest. Only the customers that the rest ``touched`` are
+    rebuilt, and the stored table equals a full rebuild. The ``old_`` columns show a row as it was.
+    """
+    orders = Tables(spark, data_dir).orders
+    table = FeatureTable(open_store(spark, store_dir), settings)
+    cutoff = interim_date or date(settings.run_season, 3, 31)
+    is_interim = (F.col("order_date") <= cutoff).eqNullSafe(True)
+    table.merge(orders.where(is_interim), "interim")
+    table.merge(orders.where(~is_interim), "final")
+    return table.effect_of("final")
+
+
+def bucketed_training_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Copy orders and contacts into buckets by customer, and build the training table from those.
+
+    The rows are those of ``training_dataset``, but the customers' histories and flags are built and
+    joined without a shuffle. To keep such a copy for every later job, use ``resow bucket``.
+    """
+    folder = new_scratch_dir(spark, "bucketed")
+    tables = Tables(spark, data_dir).save_bucketed(folder, shuffle_partitions(spark))
+    return training_dataset(tables.orders, tables.contacts, settings, tables.shares)
