@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
-from resow.operators import campaigns, report, territories
+from resow.operators import campaigns, report, spellings, territories
 from resow.sources.tables import Tables
 from resow.storage.store import open_store
 
@@ -21,6 +21,23 @@ def market_size_by_territory(
     return territories.market_size(tables.market, tables.orders, settings)
 
 
+def spelling_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unknown spelling of a state or of a market sheet's area, what it likely means.
+
+    ``candidates`` are the states or areas whose known names take the fewest edits, whatever their
+    case and padding. One candidate within two edits is 'proposed', and several are a 'tie'.
+    """
+    tables = Tables(spark, data_dir)
+    orders, contacts = tables.read("order_lines"), tables.read("crm_contacts")
+    return spellings.spelling_proposals(orders, contacts, tables.market, tables.spellings)
+
+
+def extended_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup of state spellings with every undisputed proposal added, to review and upload."""
+    known = Tables(spark, data_dir).spellings
+    return spellings.with_proposed_spellings(known, spelling_proposals(spark, data_dir))
+
+
 def territory_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quantity per customer, season and territory, with state spellings unified.
 
