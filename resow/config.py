@@ -76,6 +76,10 @@ class Settings:
     activity_lag: int = 0
     # Rank features by the strength of their correlation, whatever its sign.
     rank_by_strength: bool = False
+    # Give the model each category's out-of-fold retention rate, instead of an alphabetical code.
+    rate_categories: bool = False
+    # Hash the contact flags into so many inputs, instead of giving each its own.
+    flag_slots: int = 0
     # When scoring, describe products, retailers and the company by all customers' orders.
     score_in_full_context: bool = False
     # In campaign figures, credit all of a customer's sales and contacts to their latest territory.
@@ -90,6 +94,8 @@ class Settings:
             raise ValueError(f"{self.season_start_month} is not a month")
         if not self.campaigns:
             raise ValueError("the report needs at least one campaign")
+        if self.flag_slots < 0:
+            raise ValueError("flag_slots must not be negative")
         if self.lags < 2:
             raise ValueError("features compare two earlier seasons, so lags must be at least 2")
 

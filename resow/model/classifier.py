@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Boosting, Settings
-from resow.model.encoding import VECTOR, Codes, Encoding
+from resow.model.categories import Codes, Rates
+from resow.model.encoding import VECTOR, Encoding
+from resow.model.flags import HashedFlags
 from resow.model.selection import Selection, select_features
 from resow.operators.packing import KEYS, LABEL
 from resow.session import side_by_side
@@ -19,6 +21,7 @@ from resow.storage.files import Folder
 from resow.storage.scratch import materialize
 
 PROBABILITY = "stay_probability"
+TREES = "trees"
 # What a model without any example to learn from says about everyone.
 EVEN_CHANCE = 0.5
 
@@ -50,18 +53,14 @@ class RetentionModel:
         folder.write_text("settings.json", json.dumps(asdict(self.settings), indent=2))
         self.encoding.save(folder)
         if self.trees is not None:
-            self.trees.write().session(folder.spark).save((folder / "trees").path)
+            self.trees.write().session(folder.spark).save((folder / TREES).path)
 
     @classmethod
     def load(cls, folder: Folder) -> "RetentionModel":
         """The model that was saved in a folder."""
-
-        def load_trees() -> GBTClassificationModel | None:
-            reader = GBTClassificationModel.read().session(folder.spark)
-            return reader.load((folder / "trees").path) if folder.matches("trees") else None
-
-        encoding, trees = side_by_side(folder.spark, lambda: Encoding.load(folder), load_trees)
-        return cls(cls.load_settings(folder), encoding, trees)
+        reader = GBTClassificationModel.read().session(folder.spark)
+        trees = reader.load((folder / TREES).path) if folder.has(TREES) else None
+        return cls(cls.load_settings(folder), Encoding.load(folder), trees)
 
     @staticmethod
     def load_settings(folder: Folder) -> Settings:
@@ -88,13 +87,15 @@ class TrainingSet:
         """
         spark = dataset.sparkSession
         rows = dataset.where(f"season < {before_season}")
-        selection, codes, count = side_by_side(
+        rated, slots = settings.rate_categories, settings.flag_slots
+        selection, codes, hashed, count = side_by_side(
             spark,
             lambda: select_features(dataset, settings),
-            lambda: Codes.fit(dataset),
+            lambda: Rates.fit(dataset, before_season) if rated else Codes.fit(dataset),
+            lambda: HashedFlags.fit(dataset, slots) if slots else None,
             rows.count,
         )
-        encoding = Encoding(codes, selection.ranges, selection.flags)
+        encoding = Encoding(codes, selection.ranges, hashed or selection.flags)
         boosting = settings.boosting
         tasks = max(boosting.partitions, math.ceil(count / boosting.partition_rows))
         # Split points are drawn from a seeded sample, so a fixed order gives the same trees again.

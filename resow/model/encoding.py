@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resow.config import Settings
-from resow.functions.sql import doubles, named, stack
+from resow.functions.sql import doubles
+from resow.model.categories import CODE_COLUMNS, Codes, Rates, load_categories
 from resow.model.correlation import per_measure
-from resow.model.flags import FLAGS_SCHEMA, MARKS, KnownFlags
+from resow.model.flags import MARKS, HashedFlags, KnownFlags, load_flags
 from resow.operators.packing import (
     CATEGORIES,
     FLAGS,
@@ -23,29 +25,13 @@ from resow.operators.packing import (
     measure_names,
     pick_measures,
 )
-from resow.scaling.lookup import Lookup, total_bytes
-from resow.scaling.ordering import numbered
 from resow.session import side_by_side
+from resow.sources.tables import small_table
 from resow.storage.files import Folder
-from resow.storage.scratch import materialize
 
 VECTOR = "inputs"
-# The code of a category that the encoding has never seen.
-UNSEEN = -1
-CODES_SCHEMA = "feature string, category string, code int, row_count bigint"
-CODE_COLUMNS = {name: f"{name}_code" for name in CATEGORIES}
-
-
-def category_codes(dataset: DataFrame) -> DataFrame:
-    """Number each categorical feature's values from 0, in the order of their text."""
-    counts = (
-        dataset.selectExpr(stack({c: f"string({c})" for c in CATEGORIES}, "feature", "category"))
-        .groupBy("feature", "category")
-        .agg(*named(row_count="count(*)"))
-    )
-    return numbered(counts, "position", ["feature"], ["category"]).selectExpr(
-        "feature", "category", "int(position - 1) AS code", "row_count"
-    )
+FAMILIES = ("customer", "retailer", "product", "company", "activity")
+FAMILY_PREFIXES = {"ret": "retailer", "kpi": "company", "product": "product"}
 
 
 def split_name(settings: Settings) -> str:
@@ -67,48 +53,30 @@ def model_matrix(dataset: DataFrame, settings: Settings) -> DataFrame:
     return encoded.selectExpr(*KEYS, split_name(settings), LABEL, *coded, FLAGS, MEASURES)
 
 
-class Codes:
-    """The codes of all categories.
-
-    Retailers grow with the data, so the codes stay a table; a StringIndexer would collect them.
-    """
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-        self._bytes = dict(table.groupBy("feature").agg(total_bytes(table)).collect())
-
-    @classmethod
-    def fit(cls, dataset: DataFrame) -> "Codes":
-        """Number the categories that occur in a table."""
-        return cls(materialize(category_codes(dataset)))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the ``CODE_COLUMNS``."""
-        types = dict(rows.dtypes)
-        for name, code in CODE_COLUMNS.items():
-            codes = self.table.where(f"feature = '{name}'").selectExpr(
-                f"try_cast(category AS {types[name]}) AS {name}", f"code AS {code}"
-            )
-            rows = Lookup(codes, self._bytes.get(name, 0)).join_to(rows, [name])
-        return rows.fillna(UNSEEN, list(CODE_COLUMNS.values()))
-
-
 @dataclass(frozen=True)
 class Encoding:
     """The columns, codes and scaling learned from one table, to be applied to any other."""
 
-    codes: Codes
+    codes: Codes | Rates
     # The least and greatest value of each measure.
     ranges: dict[str, tuple[float, float]]
-    flags: KnownFlags
+    flags: KnownFlags | HashedFlags
 
     @property
     def numbers(self) -> list[str]:
         """The names of the vector's first elements; the flags follow them."""
         return [*CATEGORIES, *self.ranges]
 
+    def inputs(self) -> DataFrame:
+        """Each ``feature`` of the vector, with its ``family`` and its ``place``."""
+        names, flags = self.numbers, self.flags.table
+        families = [FAMILY_PREFIXES.get(name.partition("_")[0], "customer") for name in names]
+        schema = "feature string, family string, place int"
+        numbers = small_table(flags.sparkSession, zip(names, families, count()), schema)
+        return numbers.union(flags.selectExpr("flag", "'activity'", f"place + {len(names)}"))
+
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in ``keep`` and the model's input vector. Unknown flags are ignored.
+        """The columns in ``keep`` and the model's input vector.
 
         The rows may be packed or not, and may hold more measures than were learned.
         """
@@ -123,33 +91,30 @@ class Encoding:
         return assembler.transform(marked).select(*keep, VECTOR)
 
     def save(self, folder: Folder) -> None:
-        """Write the ranges as JSON, and the codes and flags as Parquet."""
+        """Write the ranges, the codes and the flags."""
         folder.write_text("ranges.json", json.dumps(self.ranges))
-        self.codes.table.write.parquet((folder / "codes").path)
-        self.flags.table.write.parquet((folder / "flags").path)
+        self.codes.save(folder)
+        self.flags.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> "Encoding":
-        """The encoding that was saved in a folder."""
-
-        def table(name: str, schema: str) -> DataFrame:
-            return folder.spark.read.schema(schema).parquet((folder / name).path)
-
-        codes, flags = side_by_side(
-            folder.spark,
-            lambda: Codes(table("codes", CODES_SCHEMA)),
-            lambda: KnownFlags(table("flags", FLAGS_SCHEMA)),
-        )
-        ranges = json.loads(folder.read_text("ranges.json"))
-        return cls(codes, {name: tuple(bounds) for name, bounds in ranges.items()}, flags)
+        """The encoding that was saved in a folder. Its tables' sizes were saved too."""
+        saved = json.loads(folder.read_text("ranges.json"))
+        ranges = {name: tuple(bounds) for name, bounds in saved.items()}
+        return cls(load_categories(folder), ranges, load_flags(folder))
 
 
 def _encoded(
-    rows: DataFrame, keep: Sequence[str], codes: Codes, ranges: dict[str, tuple[float, float]]
+    rows: DataFrame,
+    keep: Sequence[str],
+    codes: Codes | Rates,
+    ranges: dict[str, tuple[float, float]],
 ) -> DataFrame:
     """The columns in ``keep``, the ``CODE_COLUMNS``, the flags and the scaled measures."""
-    narrow = rows.select(*dict.fromkeys([*keep, *CATEGORIES]), FLAGS, _scaled(rows, ranges))
-    return codes.attach(narrow).select(*keep, *CODE_COLUMNS.values(), FLAGS, MEASURES)
+    needed = dict.fromkeys([*keep, *KEYS, *CATEGORIES, FLAGS])
+    narrow = rows.select(*needed, _scaled(rows, ranges))
+    shown = dict.fromkeys([*keep, *CODE_COLUMNS.values(), FLAGS, MEASURES])
+    return codes.attach(narrow).select(*shown)
 
 
 def _scaled(rows: DataFrame, ranges: dict[str, tuple[float, float]]) -> Column:

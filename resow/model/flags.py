@@ -1,38 +1,63 @@
-"""The contact flags that a model knows. Dirty text can make them many, so they are a table."""
+"""The contact flags as inputs of a model. Dirty text can make them very many.
 
-from pyspark.ml.feature import CountVectorizerModel
+Either each flag is an input of its own, or all of them are hashed into a fixed number of inputs.
+"""
+
+import json
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
+
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from resow.functions.sql import named
 from resow.operators.packing import FLAGS
-from resow.scaling.lookup import Lookup, total_bytes
+from resow.scaling.lookup import Lookup
 from resow.scaling.ordering import numbered
+from resow.sources.tables import small_table
+from resow.storage.files import Folder
 from resow.storage.scratch import materialize
 
 FLAGS_SCHEMA = "flag string, place int"
+FLAGS_FILE = "flags.json"
 MARKS = "marks"
 
 
-def distinct_flags(rows: DataFrame) -> DataFrame:
-    """Each ``flag`` that occurs in the rows."""
-    return rows.select(F.explode(FLAGS).alias("flag")).distinct()
+def flag_counts(rows: DataFrame) -> DataFrame:
+    """Each ``flag`` that occurs in the rows, with its ``row_count``."""
+    listed = rows.select(F.explode(FLAGS).alias("flag"))
+    return listed.groupBy("flag").agg(*named(row_count="count(*)"))
 
 
+@dataclass(frozen=True)
 class KnownFlags:
-    """Each ``flag`` with its ``place`` among them, from 0."""
+    """One input for each flag of the training rows. Any other flag is ignored."""
 
-    def __init__(self, table: DataFrame):
-        self.table = table
-        self.count, size = table.agg(F.count("*"), total_bytes(table)).first()
-        self._lookup = Lookup(table, size)
+    # Each ``flag`` with its ``place`` among them, from 0.
+    table: DataFrame
+    count: int
+    # The table's measured bytes.
+    size: int
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "KnownFlags":
         """All flags that occur in the rows, in the order of their text."""
-        ranked = numbered(distinct_flags(rows), "rank", [], ["flag"])
-        return cls(materialize(ranked.selectExpr("flag", "int(rank - 1) AS place")))
+        flags = Lookup.of(flag_counts(rows))
+        if flags.is_small:
+            names = sorted(row.flag for row in flags.table.collect())
+            return cls.listed(rows.sparkSession, names, flags.size)
+        ranked = numbered(flags.table, "rank", [], ["flag"])
+        table = materialize(ranked.selectExpr("flag", "int(rank - 1) AS place"))
+        return cls(table, table.count(), flags.size)
+
+    @classmethod
+    def listed(cls, spark: SparkSession, names: list[str], size: int) -> "KnownFlags":
+        """Flags that are few enough to be held in one place."""
+        return cls(small_table(spark, zip(names, count()), FLAGS_SCHEMA), len(names), size)
 
     def with_known(self, rows: DataFrame) -> DataFrame:
         """Add ``known``: the ``place`` and ``flag`` of those of a row's flags that are known.
@@ -48,8 +73,7 @@ class KnownFlags:
     def with_marks(self, rows: DataFrame) -> DataFrame:
         """Add ``marks``: a sparse vector with a 1 at the place of each known flag."""
         if self._lookup.is_small:
-            names = [row.flag for row in sorted(self.table.collect(), key=lambda row: row.place)]
-            marker = CountVectorizerModel.from_vocabulary(names, FLAGS, MARKS, binary=True)
+            marker = CountVectorizerModel.from_vocabulary(self._names, FLAGS, MARKS, binary=True)
             return marker.transform(rows)
         # JSON is the only way to a sparse vector that needs neither a vocabulary nor Python.
         sparse = f"""struct(0 AS type, {self.count} AS size, known.place AS indices,
@@ -58,3 +82,81 @@ class KnownFlags:
         marks = F.from_json(as_text, StructType().add(MARKS, VectorUDT()))[MARKS]
         sized = marks.alias(MARKS, metadata={"ml_attr": {"num_attrs": self.count}})
         return self.with_known(rows).select(*rows.columns, sized)
+
+    def save(self, folder: Folder) -> None:
+        """Write what ``load_flags`` reads."""
+        if self._lookup.is_small:
+            folder.write_text(FLAGS_FILE, json.dumps({"names": self._names, "size": self.size}))
+        else:
+            _save_table(folder, self.table, count=self.count, size=self.size)
+
+    @property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.table, self.size)
+
+    @cached_property
+    def _names(self) -> list[str]:
+        return [row.flag for row in sorted(self.table.collect(), key=lambda row: row.place)]
+
+
+@dataclass(frozen=True)
+class HashedFlags:
+    """A fixed number of inputs, each of which is 1 if any flag that hashes to it is set.
+
+    A fit then needs the same memory for any number of flags, no flag is left out, and scoring needs
+    no list of them. In return, flags that share a slot cannot be told apart.
+    """
+
+    # Each ``place`` that training rows fill, named as ``flag`` after its most frequent one.
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, slots: int) -> "HashedFlags":
+        """Name the slots by the flags of some rows; ``+2`` after a name stands for two others."""
+        name = "min(struct(-row_count, flag)).flag || IF(count(*) > 1, ' +' || (count(*) - 1), '')"
+        names = with_slots(flag_counts(rows), slots).groupBy("slot").agg(*named(flag=name))
+        return cls(materialize(names.selectExpr("flag", "slot AS place")), slots)
+
+    def with_marks(self, rows: DataFrame) -> DataFrame:
+        """Add ``marks``: a sparse vector with a 1 in the slot of each flag."""
+        return _hasher(self.count).transform(rows)
+
+    def save(self, folder: Folder) -> None:
+        """Write what ``load_flags`` reads."""
+        _save_table(folder, self.table, slots=self.count)
+
+
+def with_slots(flags: DataFrame, slots: int) -> DataFrame:
+    """Add the ``slot`` among so many that each row's ``flag`` is hashed to."""
+    marked = _hasher(slots).transform(flags.withColumn(FLAGS, F.array("flag")))
+    return marked.select(*flags.columns, F.unwrap_udt(MARKS)["indices"][0].alias("slot"))
+
+
+def slot_collisions(counts: DataFrame, slots: int) -> DataFrame:
+    """For each counted flag, its ``slot``, the flags there, and its share of their rows."""
+    placed = materialize(with_slots(counts, slots))
+    totals = placed.groupBy("slot").agg(*named(slot_flags="count(*)", slot_rows="sum(row_count)"))
+    return Lookup.of(totals).join_to(placed, ["slot"]).selectExpr(
+        "flag", "row_count", "slot", "slot_flags", "row_count / slot_rows AS slot_share"
+    )
+
+
+def load_flags(folder: Folder) -> KnownFlags | HashedFlags:
+    """The flags that were saved in a folder. Loading them takes no job."""
+    described = json.loads(folder.read_text(FLAGS_FILE))
+    if "names" in described:
+        return KnownFlags.listed(folder.spark, **described)
+    table = folder.spark.read.schema(FLAGS_SCHEMA).parquet((folder / "flags").path)
+    if "slots" in described:
+        return HashedFlags(table, described["slots"])
+    return KnownFlags(table, **described)
+
+
+def _save_table(folder: Folder, table: DataFrame, **described: int) -> None:
+    table.write.parquet((folder / "flags").path)
+    folder.write_text(FLAGS_FILE, json.dumps(described))
+
+
+def _hasher(slots: int) -> HashingTF:
+    return HashingTF(inputCol=FLAGS, outputCol=MARKS, numFeatures=slots, binary=True)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from resow import Boosting, Settings, jobs
 from resow.model import metrics
+from resow.model.categories import UNSEEN
 from resow.model.classifier import TrainingSet
-from resow.model.encoding import UNSEEN, VECTOR
+from resow.model.encoding import VECTOR
 from resow.operators.packing import KEYS, unpacked
 from resow.plans.catalog import QUERIES
 from resow.plans.features.queries import scoring_dataset, training_dataset
