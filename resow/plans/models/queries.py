@@ -6,21 +6,36 @@ the present contents of the input tables, so a model is never used on tables tha
 """
 
 from functools import reduce
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from resow import jobs
 from resow.config import DEFAULTS, Settings
-from resow.model import correlation, encoding, experiments, metrics, monitoring, scoring, selection
+from resow.functions.sql import named
+from resow.model import (
+    categories,
+    correlation,
+    encoding,
+    experiments,
+    explanations,
+    flags,
+    metrics,
+    monitoring,
+    scoring,
+    selection,
+)
 from resow.model.classifier import PROBABILITY, RetentionModel
 from resow.operators import targeting
-from resow.operators.datasets import scoring_dataset, training_dataset
-from resow.operators.packing import KEYS, LABEL
+from resow.operators.contacts import activity_flags
+from resow.operators.datasets import scoring_contexts, scoring_dataset, training_dataset
+from resow.operators.packing import CATEGORIES, KEYS, LABEL
 from resow.session import map_side_by_side, side_by_side
 from resow.sources.tables import Tables
-from resow.storage.scratch import scratch_dir, staged
-from resow.storage.store import Store, open_store
+from resow.storage.scratch import staged
+from resow.storage.store import open_store
+
+# How many slots to try for hashed flags if the settings name no number.
+TRIED_FLAG_SLOTS = 64
 
 
 def label_correlation(
@@ -76,7 +91,37 @@ def category_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Values are numbered from 0 in the order of their text, so month 10 comes before month 2.
     """
-    return encoding.category_codes(_unflagged(spark, data_dir, settings))
+    return categories.category_codes(_unflagged(spark, data_dir, settings))
+
+
+def out_of_fold_encoding(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each training row, how often customers with its categories bought again.
+
+    Customers fall into five folds by their id. A row to learn from takes its rates from the other
+    folds and a held-out row from all five, so none sees its own label. A rate is drawn towards the
+    overall ``prior`` by 20 rows' worth. With ``rate_categories``, the model learns from these.
+    """
+    rows = staged(_unflagged(spark, data_dir, settings).select(*KEYS, LABEL, *CATEGORIES))
+    rated = categories.Rates.fit(rows, settings.run_season).with_rates(rows)
+    places = ("main_region", "main_area", "ret_main_region", "ret_main_area")
+    shown = (*places, "size_tier", "fav_product", "fav_month", "fav_retailer")
+    rates = map(categories.RATE_COLUMNS.get, shown)
+    return rated.selectExpr(*KEYS, LABEL, encoding.split_name(settings), "fold", "prior", *rates)
+
+
+def hashed_flag_slots(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which contact flags a model with ``flag_slots`` cannot tell apart, to choose that number by.
+
+    ``row_count`` counts a flag's customers and seasons. ``slot_share`` is its part of all that fall
+    in its slot; near 1, the flag has the slot almost to itself.
+    """
+    found = activity_flags(Tables(spark, data_dir).contacts, settings)
+    counts = found.groupBy("flag").agg(*named(row_count="count(*)"))
+    return flags.slot_collisions(counts, settings.flag_slots or TRIED_FLAG_SLOTS)
 
 
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,7 +140,7 @@ def train_retention_model(
     The trees learn from the seasons before the run season, whose own rows are marked 'holdout'.
     """
     tables = Tables(spark, data_dir)
-    jobs.train(tables, _model_store(tables, settings, store_dir), settings)
+    jobs.train(tables, jobs.model_store(tables, settings, store_dir), settings)
     model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
     scored = model.score(rows, [*KEYS, LABEL])
     return scored.selectExpr(*KEYS, LABEL, encoding.split_name(settings), PROBABILITY)
@@ -110,11 +155,33 @@ def predict_next_season(
     so it is never below a half.
     """
     tables = Tables(spark, data_dir)
-    store = _model_store(tables, settings, store_dir)
+    store = jobs.model_store(tables, settings, store_dir)
     jobs.predict(tables, store, settings)
     return jobs.read_predictions(store, settings.next_season)
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Why each current customer is at risk: the stored model's log-odds, split among its inputs.
+
+    An input contributes its exact Shapley value. ``base_log_odds``, the mean of the training rows,
+    and the sums of the five families add up to the log-odds of buying again. ``risk_features`` are
+    the three inputs that lower them most, for the field staff to start from.
+    """
+    tables = Tables(spark, data_dir)
+    store = jobs.model_store(tables, settings, store_dir)
+    jobs.train_if_missing(tables, store, settings)
+    folder = store.folder(jobs.MODEL, settings.run_season)
+    model = RetentionModel.load(folder)
+    leaves, customers = side_by_side(
+        spark,
+        lambda: explanations.read_leaves(model, folder),
+        lambda: _next_season(spark, data_dir, model, settings),
+    )
+    return explanations.explain(customers, model, leaves, ["customer_id", "size_tier"])
+
+
 def score_saved_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
@@ -183,7 +250,7 @@ def feature_importance(
     Importance is a feature's share of all that the trees' splits gain.
     """
     tables = Tables(spark, data_dir)
-    store = _model_store(tables, settings, store_dir)
+    store = jobs.model_store(tables, settings, store_dir)
     return metrics.feature_importance(jobs.trained_model(tables, store, settings))
 
 
@@ -217,6 +284,14 @@ def tune_retention_model(
     return experiments.compare_settings(_dataset(spark, data_dir, settings), settings)
 
 
+def encoding_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What ``rate_categories`` and ``flag_slots`` do to the model's width and holdout accuracy."""
+    slots = settings.flag_slots or TRIED_FLAG_SLOTS
+    return experiments.compare_encodings(_dataset(spark, data_dir, settings), settings, slots)
+
+
 def season_model_store(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
@@ -288,29 +363,35 @@ def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return monitoring.feature_drift(training, scoring, settings)
 
 
+def scoring_context_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far scoring shifts the product, retailer and company inputs by leaving customers out.
+
+    Training takes these inputs from all orders, and scoring by default from the current customers'
+    only. Per input, the means of both forms and their differences tell what
+    ``score_in_full_context`` would change.
+    """
+    return monitoring.context_shift(scoring_contexts(Tables(spark, data_dir).orders, settings))
+
+
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return training_dataset(tables.orders, tables.contacts, settings)
+    return training_dataset(tables.orders, tables.contacts, settings, tables.shares)
 
 
 def _unflagged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The training table for analyses that ignore its flags, and so need not read the contacts."""
-    return training_dataset(Tables(spark, data_dir).orders, None, settings)
+    tables = Tables(spark, data_dir)
+    return training_dataset(tables.orders, None, settings, tables.shares)
 
 
 def _next_season(
     spark: SparkSession, data_dir: str, model: RetentionModel, settings: Settings
 ) -> DataFrame:
     """The current customers' rows, built as the prediction job builds them."""
-    tables = Tables(spark, data_dir)
-    return scoring_dataset(tables.orders, tables.contacts, settings.for_scoring(model.settings))
-
-
-def _model_store(tables: Tables, settings: Settings, store_dir: str | None) -> Store:
-    if store_dir is None:
-        identity = repr((tables.stamps("order_lines", "crm_contacts"), settings))
-        store_dir = f"{scratch_dir(tables.spark)}/models-{sha256(identity.encode()).hexdigest()}"
-    return Store(tables.spark, store_dir)
+    tables, as_trained = Tables(spark, data_dir), settings.for_scoring(model.settings)
+    return scoring_dataset(tables.orders, tables.contacts, as_trained, tables.shares)
 
 
 def _model_and_rows(
@@ -318,6 +399,6 @@ def _model_and_rows(
 ) -> tuple[RetentionModel, DataFrame]:
     """The run season's stored model, and the feature table that was stored with it."""
     tables = Tables(spark, data_dir)
-    store = _model_store(tables, settings, store_dir)
+    store = jobs.model_store(tables, settings, store_dir)
     jobs.train_if_missing(tables, store, settings)
     return jobs.read_model_with_rows(store, settings.run_season, csv)

@@ -12,7 +12,8 @@ from pathlib import Path
 
 def statement(name: str) -> str:
     """The complete SQL of one file, with all that it uses as common table expressions."""
-    parts = [f"{part} AS (\n{_files()[part]})" for part in _in_order(name)]
+    parts = [f"{part} AS (\n{_body(part)})" for part in _used_by(name)]
+    parts.append(f"{name} AS (\n{_files()[name]})")
     stand_ins = _listed(name, "order_lines")
     if not stand_ins:
         return _select(name, parts)
@@ -36,9 +37,17 @@ def _listed(name: str, heading: str) -> list[str]:
     return line.group(1).split(", ") if line else []
 
 
-def _in_order(name: str) -> list[str]:
-    used = [part for other in _listed(name, "uses") for part in _in_order(other)]
-    return list(dict.fromkeys([*used, name]))
+def _used_by(name: str) -> list[str]:
+    """The files that one file needs, each after those that it needs itself."""
+    used = []
+    for other in _listed(name, "uses"):
+        used += [other] if _listed(other, "order_lines") else [*_used_by(other), other]
+    return list(dict.fromkeys(used))
+
+
+def _body(name: str) -> str:
+    """A file that sees other order lines brings its own copies of all that it uses."""
+    return statement(name) if _listed(name, "order_lines") else _files()[name]
 
 
 def _select(source: str, parts: list[str]) -> str:

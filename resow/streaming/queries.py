@@ -5,12 +5,14 @@ Pass the same ``store_dir`` again to take in only the files that have arrived si
 
 from pyspark.sql import DataFrame, SparkSession
 
+from resow import jobs
 from resow.config import DEFAULTS, Settings
 from resow.sources.exports import verdict_counts
-from resow.sources.tables import ArrivingTables
+from resow.sources.tables import ArrivingTables, Tables
 from resow.sources.uploads import accepted_exports
 from resow.storage.store import open_store
 from resow.streaming import live
+from resow.streaming.rescoring import rescored_customers
 
 
 def stream_export_ingest(
@@ -87,3 +89,21 @@ def stream_contact_follow_up(
     tables = ArrivingTables(spark, data_dir)
     folder = open_store(spark, store_dir).root / "live_contact_follow_up"
     return live.contact_follow_up(tables.orders, tables.contacts, folder, settings).catch_up()
+
+
+def stream_contact_rescoring(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Each current customer's probability of buying again, scored anew as their contacts arrive.
+
+    The orders and the run season's model, which is trained first if none is stored, stay fixed.
+    ``initial_probability`` is the score without any contact of the next season. Once all contacts
+    are in, ``stay_probability`` is that of the prediction job.
+    """
+    tables = Tables(spark, data_dir)
+    models = jobs.model_store(tables, settings, store_dir)
+    jobs.train_if_missing(tables, models, settings)
+    saved_model = models.folder(jobs.MODEL, settings.run_season)
+    contacts = ArrivingTables(spark, data_dir).contacts
+    folder = open_store(spark, store_dir).root / "live_contact_rescoring"
+    return rescored_customers(tables.orders, contacts, saved_model, folder, settings).catch_up()
