@@ -224,3 +224,59 @@ def test_succession_is_traced_through_books_of_any_length(spark, tables):
     links = QUERIES["product_succession"](spark, data_dir, Settings(first_season=1950))
     ends = links.select("product", "final_product")
     assert rows(ends) == [("Alder", "Birch"), ("Birch", "Birch")]
+
+
+def test_the_season_axis_counts_every_line_and_keeps_the_gaps(spark, tables):
+    data_dir = tables(order_lines=[*LINES, order(None, 2022, None), order("NE1", None)])
+    assert rows(QUERIES["season_axis"](spark, data_dir)) == [
+        (2016, 6, 2),
+        (2017, 5, 4),
+        (2018, 4, 3),
+        (2019, 3, 1),
+        (2022, 0, 1),
+    ]
+
+
+def test_the_season_matrix_has_quantities_and_then_lines(answer):
+    assert rows(answer("season_matrix")) == [
+        ("customer", "NE1", 10, 10, 8, 0, 1, 3, 1, 0),
+        ("customer", "NE2", 10, 0, 0, 1, 1, 0, 0, 1),
+        ("customer", "NE3", 0, 2, 0, 0, 0, 1, 0, 0),
+        ("product", "Alder", 20, 6, 0, 1, 2, 3, 0, 1),
+        ("product", "Birch", 0, 6, 8, 0, 0, 1, 1, 0),
+        ("retailer", "100", 20, 6, 0, 1, 2, 3, 0, 1),
+        ("retailer", "20", 0, 6, 8, 0, 0, 1, 1, 0),
+    ]
+
+
+def test_monthly_activity_counts_a_farms_contact_once_per_activity(spark, tables):
+    both = contact("NE1", "1.9.2018", visit="Farm Visit; Soil Test", phone="Farm Visit")
+    days = ("31.8.2018", "31.08.2019", "1.9.2019", "31.2.2019")
+    others = [contact("NE2", day, visit="Farm Visit; --none--") for day in days]
+    data_dir = tables(crm_contacts=[both, both, *others, both | {"party_id": "100"}])
+    assert rows(QUERIES["monthly_activity"](spark, data_dir)) == [
+        (8, "Farm_Visit", 1),
+        (9, "Farm_Visit", 2),
+        (9, "Soil_Test", 2),
+    ]
+
+
+def test_quantity_by_status_leaves_out_sales_in_an_earlier_territory(answer):
+    assert rows(answer("quantity_by_status")) == [
+        (2017, "churn", 0),
+        (2017, "new", 2),
+        (2017, "not_client", 0),
+        (2017, "retained", 6),
+        (2018, "churn", 0),
+        (2018, "retained", 8),
+        (2019, "churn", 0),
+        (2019, "regained", 1),
+    ]
+
+
+def test_the_overall_series_begin_in_the_third_season(answer):
+    series = ("churn", "clients", "new", "not_client", "regained", "retained")
+    farms = {2018: (1, 1, 0, 0, 0, 1), 2019: (1, 1, 0, 0, 1, 0)}
+    assert rows(answer("overall_status_series")) == [
+        (season, name, count) for season in farms for name, count in zip(series, farms[season])
+    ]
