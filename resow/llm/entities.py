@@ -21,9 +21,13 @@ GIVEN_NAMES = {
         Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей""",
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Γεώργιος Δημήτρης Ιωάννης Κωνσταντίνος Νίκος Παναγιώτης",
+    ("Arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم",
+    ("Arabic", "male"): "أحمد حسن خالد علي عمر محمد يوسف",
+    ("Hebrew", "female"): "אסתר לאה מרים רבקה רחל שרה",
+    ("Hebrew", "male"): "אברהם דוד יוסף יעקב יצחק משה",
 }
-# Titles that announce a surname.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
+# Titles that announce a name.
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra السيد السيدة الدكتور".split()
 # Words that announce a secret, and the beginnings of well-known kinds of access keys.
 SECRET_WORDS = ("token", "secret", "password", "key")
 SECRET_PREFIXES = ("AKIA", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-")
@@ -38,9 +42,28 @@ FULL_IBAN_GROUPS = {
     6: "AL AZ BY CY DO GT HU LB PL SV",
 }
 
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+# What is dialled before a national number: a country code of one to three digits, or a trunk zero.
+DIALLING = (
+    r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?[ .(\-]*0?"
+)
+# The kinds in which separators mean nothing.
+NUMBERS = ("iban", "card", "ssn", "phone")
+
+_KNOWN = [name for names in GIVEN_NAMES.values() for name in names.split()]
+# Without capitals, nothing tells whether the word after a given name is a surname.
+_GIVEN = f"(?:{'|'.join(filter(str.istitle, _KNOWN))})"
+_GIVEN_IN_CAPITALS = _GIVEN.upper()
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_CAPITALISED = rf"(?!{_TITLE}(?!\p{{L}}))(?:O'|Mc|Mac)?\p{{Lu}}\p{{Ll}}++"
+_IN_CAPITALS = r"(?:O')?\p{Lu}{2,}+"
+_UNSPACED = r"[\p{IsHan}\p{IsKatakana}\p{IsHangul}]"
+_CASELESS = rf"(?!{_TITLE}(?!\p{{L}})|{_UNSPACED})\p{{Lo}}[\p{{Lo}}\p{{M}}&&[^{_UNSPACED}]]++"
+_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}{_CAPITALISED}(?:-{_CAPITALISED})?"
+_NAME_IN_CAPITALS = rf"(?:\p{{Lu}}\. ?){{0,3}}{_IN_CAPITALS}(?:-{_IN_CAPITALS})?"
+_MAILBOX = r"[\p{L}\d._%+\-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_SECRET_RUN = r"[\w+/\-]"
+_SECRET_PART = r"[\w+/\-]++"
+_SECRET_SIGN = r"[\w+/.\-]"
 _HEX = r"[\da-fA-F]"
 _HEXTETS = rf"{_HEX}{{1,4}}+(?::{_HEX}{{1,4}}+)"
 # A shortened address must begin like a routed or local one, which slices and scopes in code do not.
@@ -52,7 +75,12 @@ _FULL_IBAN = "|".join(
 
 # What each kind of entity looks like by itself. The first kind that fits a mention is taken.
 SHAPES = {
-    "email": r"[\p{L}\d_][\p{L}\d._%+\-]{0,127}+@(?:[\p{L}\d\-]{1,63}+\.){1,8}\p{L}{2,24}",
+    # A mailbox of any length is read from the start of its run. Within a run only a usual length is
+    # tried, so that the search stays linear.
+    "email": (
+        rf"(?=[\p{{L}}\d_])(?:(?<![.%+\-]){_MAILBOX}++|(?<=[.%+\-]){_MAILBOX}{{1,128}}+)"
+        r"@(?:[\p{L}\d\-]{1,63}+\.){1,127}\p{L}{2,63}"
+    ),
     "iban": _FULL_IBAN + r"|[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
     "card": r"\d{13,19}|\d{4}(?:[ \-]\d{4}){3}|\d{4}[ \-]\d{6}[ \-]\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -61,34 +89,56 @@ SHAPES = {
     "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
     "street": rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{'|'.join(STREET_WORDS)})",
     "phone": (
-        r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?|\d{3}[.\-]\d{3}[.\-])\d{4}"
+        r"(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?\d{3,4}[ .\-]?|\d{3}[ .\-]\d{3}[ .\-])\d{4}"
         r"|\+\d(?:[ \-]?\d){7,14}"
     ),
     "secret": (
-        rf"(?={_SECRET_RUN}{{16}})"
-        rf"(?:{'|'.join(SECRET_PREFIXES)}|(?=\S{{0,255}}?\d)(?=\S{{0,255}}?[A-Za-z]))"
-        rf"{_SECRET_RUN}{{8,512}}+"
+        rf"(?={_SECRET_SIGN}{{16}})"
+        rf"(?:{'|'.join(SECRET_PREFIXES)}|(?={_SECRET_SIGN}*?\d)(?={_SECRET_SIGN}*?[A-Za-z]))"
+        rf"{_SECRET_PART}(?:\.{_SECRET_PART})*+"
     ),
-    "given_name": _GIVEN,
-    "surname": r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?",
+    "name": r"[\p{L}\p{M}' .\-]+",
 }
 
-# Mentions in running text. Names and most secrets count only in their context. The cheap tests in
-# front of each branch keep the search from trying it at every word.
-MENTION = (
-    r"(?<![\p{L}\d_])(?:"
+# The cheap tests in front of each branch keep the search from trying it at every word.
+_ALL_BUT_NAMES = (
     rf"{SHAPES['email']}"
-    rf"|(?={_SECRET_RUN}{{16}})(?:(?={'|'.join(SECRET_PREFIXES)})"
+    rf"|(?={_SECRET_SIGN}{{16}})(?:(?={'|'.join(SECRET_PREFIXES)})"
     rf"""|(?<=(?i:{"|".join(SECRET_WORDS)})["']? ?[=:] ?["']?)){SHAPES["secret"]}"""
     rf"|(?={_HEX}{{1,4}}+:)(?:{SHAPES['ipv6']}|{SHAPES['mac']})"
     rf"|{SHAPES['street']}"
     rf"|(?=[\d+(])(?:{SHAPES['card']}|{SHAPES['ssn']}|{SHAPES['ip']}|{SHAPES['phone']})"
-    rf"|(?=\p{{Lu}})(?:{SHAPES['iban']}"
-    rf"|(?=\p{{L}}{{2,12}}+ \p{{Lu}}[\p{{Ll}}'])(?:{_GIVEN})"
-    rf"|(?<=\p{{Lu}}\p{{Ll}}{{1,11}}\.? )"
-    rf"(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) ){SHAPES['surname']})"
-    r")(?![\p{L}\d_])"
+    rf"|(?=[A-Z]{{2}}\d)(?:{SHAPES['iban']})"
 )
+_NAMES = (
+    rf"(?=\p{{Lu}}\p{{L}}{{1,12}}+ \p{{Lu}})(?:{_GIVEN}(?: {_NAME}){{1,3}}"
+    rf"|(?:{_GIVEN_IN_CAPITALS} ){{1,2}}{_NAME_IN_CAPITALS})"
+    rf"|(?=[\p{{Lu}}\p{{Lo}}])(?<=(?<!\p{{L}}){_TITLE}\.? )(?:{_NAME}(?: {_NAME}){{0,2}}"
+    rf"|{_NAME_IN_CAPITALS}|{_UNSPACED}{{1,4}}|{_CASELESS}(?: {_CASELESS})?)"
+)
+_ALONE = r"(?<![\p{{L}}\d_])(?:{})(?![\p{{L}}\d_])".format
+
+# Mentions in running text. Names and most secrets count only in their context.
+MENTION = _ALONE(f"{_ALL_BUT_NAMES}|{_NAMES}")
+_NAME_WORD = f"{_CAPITALISED}|{_IN_CAPITALS}|{_CASELESS}"
+
+
+def name_parts(name: Column) -> Column:
+    """The canonical words of a name, without its initials."""
+    words = F.regexp_extract_all(name, F.lit(f"{_NAME_WORD}|{_UNSPACED}+"), 0)
+    return F.transform(words, lambda word: F.lower(word))
+
+
+def wider_search(parts: Column) -> Column:
+    """An aggregate for what ``pattern`` needs to find all further uses of a text's name parts."""
+    unspaced = F.sort_array(F.collect_set(F.when(parts.rlike(f"^{_UNSPACED}"), parts)), asc=False)
+    return F.array_join(F.transform(unspaced, lambda part: F.concat(F.lit("|"), part)), "")
+
+
+def pattern(search: Column) -> Column:
+    """``MENTION``; or with a ``wider_search``, also every word that could be a part of a name."""
+    wider = F.concat(F.lit(_ALONE(f"{_ALL_BUT_NAMES}|{_NAME_WORD}")), search)
+    return F.coalesce(wider, F.lit(MENTION))
 
 
 def kind_of(mention: Column) -> Column:
@@ -105,10 +155,24 @@ def kind_of(mention: Column) -> Column:
     )
 
 
+def kind_of_name(part: Column) -> Column:
+    """Whether a canonical part of a name is a known 'given_name', or else a 'surname'."""
+    return F.when(part.isin(*map(str.lower, _KNOWN)), "given_name").otherwise("surname")
+
+
 def canonical(kind: Column, mention: Column) -> Column:
-    """What all mentions of one entity share: no capitals, and in numbers no separators."""
-    bare = F.regexp_replace(mention, r"[ .()\-]", "")
-    return F.lower(F.when(kind.isin("iban", "card", "ssn", "phone"), bare).otherwise(mention))
+    """What all mentions of one entity share: no capitals, and in numbers no separators.
+
+    Of a phone number, that is the national part.
+    """
+    own = F.substr(mention, F.length(dialled(kind, mention)) + 1)
+    bare = F.regexp_replace(own, r"[ .()+\-]", "")
+    return F.lower(F.when(kind.isin(*NUMBERS), bare).otherwise(mention))
+
+
+def dialled(kind: Column, mention: Column) -> Column:
+    """What stands before the national part of a phone number; nothing for another kind."""
+    return F.when(kind == "phone", F.regexp_extract(mention, DIALLING, 0)).otherwise("")
 
 
 def characters(text: Column) -> Column:

@@ -7,7 +7,6 @@ corpus gets one surrogate, drawn by a keyed hash, and each mention gets it in it
 import hashlib
 import hmac
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +34,10 @@ ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
-# The beginnings and endings that a surrogate keeps: a country, a card network, an address range, a
-# top-level domain, the kind of street, and those endings of surnames that tell the gender.
+# The beginnings and endings that a surrogate keeps: a country, a phone or card network, an address
+# range, a top-level domain, the kind of street, and those endings of surnames that tell the gender.
 KEPT_HEADS = {
-    "phone": r"^(\+[17]|\+\d\d|0)",
+    "phone": r"^\d",
     "card": r"^\d",
     "iban": "^..",
     "ipv6": "^[^:]+",
@@ -49,8 +48,12 @@ KEPT_TAILS = {
     "street": f" ({'|'.join(entities.STREET_WORDS).lower()})$",
     "surname": "(?<=..)([оеё]ва?|ина?|ск(ий|ая)|ος|ου|ης|sk[ia]|[oe]v[aá]?)$",
 }
-# After so many collisions, a format is taken to be full, and each further try is a bit longer.
+# After so many collisions, a format is taken to be crowded, and a wider one of its kind is tried.
 PATIENCE = 12
+# The kinds that stay valid with more characters. An IP address may instead take any four octets.
+GROWING = ("surname", "email", "secret", "street")
+# After so many, more than nine in ten values of a fixed format must be in use.
+LAST_ATTEMPT = 200
 ENTITY = ["kind", "value"]
 
 
@@ -58,28 +61,33 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite each ``text`` with surrogates, and add ``entity_kinds``: those replaced, in order.
 
     See ``entities`` for what is found. A surrogate has the length, separators, capitals and script
-    of the mention, a valid checksum where there is one, and for names the same gender.
+    of the mention, a valid checksum where there is one, and for names the same gender. The length
+    differs only for given names, and where a format is so crowded that ``PATIENCE`` runs out. A
+    fixed format with no room left raises a ValueError.
+
+    Once a name is found in a document, each part of it is replaced wherever it stands there with a
+    capital, or in a script that has none. Initials stay.
 
     All mentions of an entity, in any document, get the same surrogate, and different entities get
     different ones. No surrogate is a value found in the corpus, except that given names are
     exchanged among themselves. Another corpus gets the same surrogates from the same key, except
     where they collide. The key can be read from Spark's plans and logs, so guard those as well.
 
-    A text without entities, or null or empty, is returned as it is. For odd ids, repeated rows,
+    A text without entities, or null or empty, is returned as it is. A very long text is searched
+    whole in one task, and a secret of any length is replaced whole. For odd ids, repeated rows,
     other columns and empty tables, see ``documents``.
     """
     corpus = Documents.of(docs)
     with temporary_tables(docs.sparkSession) as stage:
-        mentions = stage(find_mentions(corpus.texts))
+        mentions, searches = find_mentions(corpus.texts, stage)
         table = assign_surrogates(mentions.select(*ENTITY).dropna(), key, stage)
         written = F.coalesce(_dressed(F.col("surrogate"), F.col("mention")), "mention")
         edit = F.struct("position", "kind", written.alias("written"))
         edits = Lookup.of_stored(table).join_to(mentions, ENTITY).select(*KEY, edit.alias("edit"))
-        rows = corpus.joined(
-            edits.groupBy(*KEY).agg(F.sort_array(F.collect_list("edit")).alias("edits"))
-        )
+        listed = edits.groupBy(*KEY).agg(F.sort_array(F.collect_list("edit")).alias("edits"))
+        rows = corpus.joined(listed.join(searches, KEY, "left"))
 
-    between = F.split("text", entities.MENTION)
+    between = F.split("text", entities.pattern(F.col("search")))
     parts = F.zip_with(between, "edits.written", lambda kept, new: F.concat_ws("", kept, new))
     return corpus.result(
         rows,
@@ -88,9 +96,33 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     )
 
 
-def find_mentions(texts: DataFrame) -> DataFrame:
-    """Each ``mention`` in keyed texts: its ``position`` among them, ``kind`` and ``value``."""
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(entities.MENTION), 0))
+def find_mentions(texts: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each ``mention`` in keyed texts: its ``position`` among them, ``kind`` and ``value``.
+
+    The texts in which a name is found are searched again, for all words that could be a part of it.
+    Those that are none have no kind. The second table holds the ``search`` of each such text.
+    """
+    first = stage(_search(texts, F.lit(entities.MENTION)))
+    parts = F.explode(entities.name_parts(F.col("mention"))).alias("value")
+    names = first.where("kind = 'name'").select(*KEY, parts).distinct()
+    searches = stage(names.groupBy(*KEY).agg(entities.wider_search(F.col("value")).alias("search")))
+    if searches.isEmpty():
+        return first, searches
+
+    named = Lookup.of_stored(searches)
+    known_parts = names.withColumn("part", entities.kind_of_name(F.col("value")))
+    kind = F.when(F.col("kind") == "name", F.col("part")).otherwise(F.col("kind"))
+    second = (
+        _search(named.join_to(texts, KEY, "inner"), entities.pattern(F.col("search")))
+        .join(known_parts, [*KEY, "value"], "left")
+        .withColumn("kind", kind)
+        .drop("part")
+    )
+    return named.join_to(first, KEY, "left_anti").unionByName(stage(second)), searches
+
+
+def _search(texts: DataFrame, pattern: Column) -> DataFrame:
+    found = F.posexplode(F.regexp_extract_all("text", pattern, 0))
     return (
         texts.select(*KEY, found.alias("position", "mention"))
         .distinct()
@@ -108,7 +140,7 @@ def assign_surrogates(found: DataFrame, key: bytes, stage: Stage) -> DataFrame:
     waiting = stage(found.distinct())
     taken = waiting.where("kind != 'given_name'").withColumnRenamed("value", "surrogate")
     settled = []
-    for attempt in count():
+    for attempt in range(LAST_ATTEMPT + 1):
         message = F.concat_ws(":", "kind", F.lit(attempt), "value")
         proposals = _proposed(waiting.withColumn("seed", keyed_hash(key, message)), key, attempt)
         winners = stage(
@@ -123,6 +155,7 @@ def assign_surrogates(found: DataFrame, key: bytes, stage: Stage) -> DataFrame:
             return reduce(DataFrame.union, settled)
         waiting = stage(waiting.join(winners, ENTITY, "left_anti"))
         taken = taken.union(winners.select("kind", "surrogate"))
+    raise ValueError(f"too few values of the kind {waiting.first().kind!r} are left for surrogates")
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
@@ -138,18 +171,20 @@ def _proposed(seeded: DataFrame, key: bytes, attempt: int) -> DataFrame:
     kind, value, drawn = F.col("kind"), F.col("value"), F.col("drawn")
     head, tail = _kept(KEPT_HEADS), _kept(KEPT_TAILS)
     body = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
-    growth = F.repeat(F.when(kind == "surname", "a").otherwise("0"), max(attempt - PATIENCE, 0))
+    last_letter = F.when(kind.isin(*GROWING), F.right(entities.characters(body), F.lit(1)))
+    growth = F.repeat(last_letter.otherwise(""), max(attempt - PATIENCE, 0))
     redrawn = F.concat(head, _redrawn(F.concat(body, growth)), tail)
 
     digits = F.left(drawn, F.length(drawn) - 1)
     check_digit = F.pmod(-entities.luhn_sum(F.concat(digits, F.lit("0"))), 10)
     check_digits = 98 - entities.iban_remainder(F.overlay(drawn, F.lit("00"), 3))
-    address = F.array_join(F.transform(F.split(value, r"\."), _redrawn_octet), ".")
+    octet = _redrawn_octet if attempt <= PATIENCE else _any_octet
+    address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
     surrogate = (
         F.when(kind == "given_name", _name_exchange(key)[value])
         .when(kind == "card", F.concat(digits, check_digit.cast("string")))
         .when(kind == "iban", F.overlay(drawn, F.lpad(check_digits.cast("string"), 2, "0"), 3))
-        .when(kind == "ip", F.concat(address, _redrawn(growth)))
+        .when(kind == "ip", address)
         .when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
         .otherwise(drawn)
     )
@@ -172,15 +207,20 @@ def _redrawn(text: Column) -> Column:
     """Each letter and digit replaced by one of its class; hexadecimal values stay hexadecimal."""
     is_hex = F.col("kind").isin("secret", "ipv6", "mac") & F.col("value").rlike(r"^[\da-f:\-]+$")
 
-    def redraw(character: Column, position: Column) -> Column:
-        alphabet = F.coalesce(
-            F.when(character.between("a", "f") & is_hex, "abcdef"),
-            *(F.when(character.rlike(members), letters) for members, letters in ALPHABETS.items()),
-            character,
-        )
-        return F.substr(alphabet, _draw(position, F.length(alphabet)) + 1, F.lit(1))
+    def from_alphabets(alphabets: dict[str, str]) -> Column:
+        def redraw(character: Column, position: Column) -> Column:
+            own = (F.when(character.rlike(members), signs) for members, signs in alphabets.items())
+            alphabet = F.coalesce(*own, character)
+            return F.substr(alphabet, _draw(position, F.length(alphabet)) + 1, F.lit(1))
+
+        return F.array_join(F.transform(F.split(text, ""), redraw), "")
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("."), 0), redraw), "")
+    hexadecimal = from_alphabets({r"\d": DIGITS, "[a-f]": "abcdef"})
+    return F.when(is_hex, hexadecimal).otherwise(from_alphabets(ALPHABETS))
+
+
+def _any_octet(_: Column, position: Column) -> Column:
+    return _draw(position, F.lit(256)).cast("string")
 
 
 def _redrawn_octet(octet: Column, position: Column) -> Column:
@@ -200,21 +240,24 @@ def _name_exchange(key: bytes) -> Column:
 
 
 def _dressed(surrogate: Column, mention: Column) -> Column:
-    """The surrogate with the capitals and separators of the mention, if it is as long."""
-    letters = entities.characters(surrogate)
+    """The surrogate with the separators and the capitals of the mention."""
+
+    def cased(new: Column, old: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    is_number = F.col("kind").isin(*entities.NUMBERS)
+    spaced = F.when(is_number, _spaced(surrogate, mention)).otherwise(surrogate)
+    letterwise = F.array_join(F.zip_with(F.split(spaced, ""), F.split(mention, ""), cased), "")
+    return F.when(mention == F.upper(mention), F.upper(spaced)).otherwise(letterwise)
+
 
-    def dress(character: Column, position: Column) -> Column:
+def _spaced(number: Column, mention: Column) -> Column:
+    """A bare number, which has a few dozen characters at most, laid out as the mention is."""
+    signs = F.concat(entities.characters(entities.dialled(F.col("kind"), mention)), number)
+
+    def place(character: Column, position: Column) -> Column:
         so_far = F.length(entities.characters(F.left(mention, position + 1)))
-        letter = F.substr(letters, so_far, F.lit(1))
-        return (
-            F.when(entities.characters(character) == "", character)
-            .when(character != F.lower(character), F.upper(letter))
-            .otherwise(letter)
-        )
+        is_separator = entities.characters(character) == ""
+        return F.when(is_separator, character).otherwise(F.substr(signs, so_far, F.lit(1)))
 
-    fits = F.length(letters) == F.length(entities.characters(mention))
-    return (
-        F.when(fits, F.array_join(F.transform(F.split(mention, ""), dress), ""))
-        .when(F.col("kind").isin("given_name", "surname"), F.initcap(surrogate))
-        .otherwise(surrogate)
-    )
+    return F.array_join(F.transform(F.split(mention, ""), place), "")
