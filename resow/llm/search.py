@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from resow.llm.arrays import group_bounds, list_lengths, ranges
 
 SHARD_ROWS = 1 << 15
-BLOCK_ROWS = 1 << 10
+# A shard is copied for each block of queries, so blocks are large and are searched in parts.
+BLOCK_ROWS = 1 << 16
+QUERIES_AT_ONCE = 1 << 10
 # A shard is searched in windows of candidates, between which the thresholds rise.
 FIRST_WINDOW, WIDEST_WINDOW = 32, 512
 LONG = np.iinfo(np.int64)
@@ -56,7 +58,9 @@ def top_k(
     offered = candidates.distinct().withColumn("shard", _one_of(shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard.sort_by("vec_id"), k)
+        in_order, starts = shard.sort_by("vec_id"), range(0, max(len(block), 1), QUERIES_AT_ONCE)
+        parts = (block.slice(start, QUERIES_AT_ONCE) for start in starts)
+        return pa.concat_tables(_search(part, in_order, k) for part in parts)
 
     hits = (
         asking.withColumn("shard", _each_of(shards))
@@ -79,22 +83,23 @@ def competitive(
     terms = np.argsort(bounds, axis=1)
     # reach[q, n] is the most that the n weakest terms of query q can add to any score.
     reach = np.insert(np.take_along_axis(bounds, terms, 1), 0, 0, axis=1).cumsum(axis=1)
-    non_essential = reach[:, 1:] <= thresholds[:, None]
-    essential = np.empty_like(non_essential)
-    np.put_along_axis(essential, terms, ~non_essential, 1)
+    each, left = np.arange(len(queries)), (reach[:, 1:] <= thresholds[:, None]).sum(axis=1)
 
-    # The essential postings are traversed in full, for all queries in one product.
-    each, left = np.arange(len(queries)), non_essential.sum(axis=1)
-    partial = (queries * essential) @ postings
+    # Only the postings of a query's essential terms, all but its ``left`` weakest, are traversed.
+    partial = np.zeros((len(queries), postings.shape[1]), queries.dtype)
+    for scores, weights, ordered, weakest in zip(partial, queries, terms, left, strict=True):
+        essential = ordered[weakest:]
+        scores[:] = weights[essential] @ postings.take(essential, axis=0)
     query, candidate = np.nonzero(partial > (thresholds - reach[each, left])[:, None])
     score = partial[query, candidate]
 
     # The others are probed, strongest first, for the pairs that can still make it.
     while len(query) and left.any():
         term = terms[each, left - 1]
-        weight = queries[each, term] * (left > 0)
-        left = np.maximum(left - 1, 0)
-        score += weight[query] * postings.take((term * postings.shape[1])[query] + candidate)
+        probed = np.flatnonzero(left[query])
+        asking, left = query[probed], np.maximum(left - 1, 0)
+        places = (term * postings.shape[1])[asking] + candidate[probed]
+        score[probed] += queries[each, term][asking] * postings.take(places)
         alive = np.flatnonzero(score > (thresholds - reach[each, left])[query])
         query, candidate, score = query[alive], candidate[alive], score[alive]
     return query, candidate, score

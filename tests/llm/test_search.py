@@ -49,6 +49,26 @@ def test_only_pairs_above_the_threshold_are_competitive():
     assert np.array_equal(score, scores[query, candidate])
 
 
+def test_non_essential_postings_are_read_only_for_competitive_candidates():
+    read = []
+
+    class Watched(np.ndarray):
+        __rmatmul__ = None
+
+        def take(self, *places, **axis):
+            read.append(np.asarray(self).take(*places, **axis))
+            return read[-1]
+
+    dice = np.random.default_rng(5)
+    asking = np.floor(dice.random((30, 32)) ** 8 * 100)
+    postings = dice.integers(0, 50, (32, 400)) * 1.0
+    scores = asking @ postings
+    thresholds = np.sort(scores)[:, -6]
+    query, candidate, _ = search.competitive(asking, postings.view(Watched), thresholds)
+    assert np.array_equal([query, candidate], np.nonzero(scores > thresholds[:, None]))
+    assert 0 < sum(part.size for part in read) < len(asking) * postings.size / 4
+
+
 def test_uneven_huge_null_and_repeated_vectors(spark):
     rows = [(1, [2**31, 1]), (2, [2**31 - 1, 5, 7]), (3, [2**31 - 1, 6]), (4, []), (5, [-3])]
     vectors = small_table(spark, [*rows, rows[0], rows[1], (None, [1]), (6, None)], SCHEMA)
