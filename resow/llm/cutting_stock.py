@@ -5,10 +5,13 @@ often to use each pattern, and a knapsack over its dual prices finds the pattern
 The work depends on the number of sizes alone, however many items there are.
 """
 
+import warnings
+
 import numpy as np
 
 # The program stops when it is proven to be within this share of the optimum.
 GAP = 5e-4
+# After so many pricings it stops anyway, and warns with the gap that it has proven.
 PRICINGS = 2000
 PIVOTS_PER_PRICING = 24
 EPSILON = 1e-9
@@ -70,6 +73,9 @@ def relaxed_plan(
             uses = (uses - step * direction).clip(0)
             basis[leaving], inverse[leaving], uses[leaving] = pattern, row, step
             prices = prices - gain * row
+    else:
+        gap = uses.sum() / at_least - 1
+        warnings.warn(f"the packing plan is proven only within {gap:.2%} of the best", stacklevel=2)
     return basis, uses
 
 
