@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from resow.llm import jaccard_join, line_dedup, queries, surrogates, toxicity
 from resow.llm.documents import Documents, whole_text
 from resow.session import start_session
-from resow.storage.scratch import staged
+from resow.storage.scratch import staged, temporary_tables
+
+# A document that loses this share of its characters as repeated lines was a near copy.
+COPIED_SHARE = 0.8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that this leaves blank."""
+    """Remove lines that nearly repeat an earlier one, and documents of which only scraps are left.
+
+    Of a near copy, only the changed lines would stay. They are like nothing else, so the next stage
+    could no longer tell that it was one.
+    """
     corpus = Documents.of(docs)
-    shortened = line_dedup.remove_similar_lines(corpus.rows)
-    has_content = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
+    shortened = line_dedup.remove_similar_lines(corpus.rows.withColumn("before", F.length("text")))
+    is_copy = F.col("before") - F.length("text") >= COPIED_SHARE * F.col("before")
+    has_content = (F.size("removed_lines") == 0) | (F.col("text").rlike(r"\S") & ~is_copy)
     return _recounted(corpus, shortened.where(has_content))
 
 
@@ -58,11 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each is written as Parquet and read again."""
+    """Apply the stages to the folder's documents; each is written as Parquet and read again.
+
+    The corpora between the stages still hold real personal data, so they do not outlast the run.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_tables(spark) as written:
+        for _, stage in earlier:
+            docs = written(stage(spark, docs, sf_dir))
+        return staged(last(spark, docs, sf_dir))
 
 
 def _recounted(corpus: Documents, rows: DataFrame) -> DataFrame:
@@ -76,7 +89,10 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("to", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(start_session(), arguments.tables).write.parquet(arguments.to)
+    spark = start_session()
+    if not spark.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING}, or surrogates can be traced by guessing")
+    run(spark, arguments.tables).write.parquet(arguments.to)
 
 
 if __name__ == "__main__":
