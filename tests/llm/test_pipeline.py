@@ -60,5 +60,22 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
 
 
+def test_no_scrap_of_a_near_copy_outlives_its_lines(spark):
+    dice = random.Random(13)
+    lines, own = [prose(dice, 30) for _ in range(40)], prose(dice, 30)
+    rewritten = [*lines[:20], prose(dice, 30), *lines[21:]]
+    docs = table(spark, enumerate(map("\n".join, [lines, rewritten, [own, lines[0]]])))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert sorted(kept.collect()) == [(0, "\n".join(lines)), (2, own)]
+
+
+def test_the_command_line_needs_a_secret(spark, monkeypatch, capsys):
+    spark.conf.set(queries.KEY_SETTING, "")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "tables", "packed"])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert queries.KEY_SETTING in capsys.readouterr().err
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
