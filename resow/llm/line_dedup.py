@@ -28,13 +28,14 @@ from resow.llm.line_sieve import (
     Bounds,
     plain,
     postings_of,
+    with_partner,
 )
 from resow.scaling.lookup import Lookup
 from resow.storage.scratch import Stage, temporary_tables
 
 THRESHOLD = 0.8
 RARITY_BITS = 18
-# Tokens that occur more often are kept out of the join of all prefixes, where they could be hot.
+# Tokens in more prefixes than this are kept out of the join of all prefixes, where they are hot.
 COMMON_COUNT = 1 << 12
 # The lines of a token that has more are first tried against a few leaders among them.
 CROWD = 16
@@ -57,7 +58,8 @@ def remove_similar_lines(
     earlier documents, whether or not they are removed themselves.
 
     Lines without words always stay. A null or empty text has no lines and is returned as it is.
-    For odd ids, repeated rows, other columns and empty tables, see ``documents``.
+    A very long text or line is compared whole. For odd ids, repeated rows, other columns and empty
+    tables, see ``documents``.
 
     Words are counted in ``2**rarity_bits`` hash slots, and every task gets a number per slot.
     More slots order a large vocabulary better, which saves comparisons but changes no result.
@@ -97,12 +99,22 @@ def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFra
 
 
 def _suspects(sets: DataFrame, sieve: ModuleType, bounds: Bounds, stage: Stage) -> DataFrame:
-    """The sets that the sieve pairs, and those whose prefix has a token too common for it."""
+    """The sets that have a possible partner, and those whose prefix has a token too hot to tell.
+
+    A full slot does not make its words hot, and in a large corpus every slot is full. The tokens
+    of such slots are therefore counted one by one, and only in the prefixes.
+    """
     first_common = math.floor(LEVELS_PER_DOUBLING * math.log2(COMMON_COUNT)) << HASH_BITS
-    paired = sieve.paired_sets(sets, bounds, first_common).distinct()
-    paired = paired.withColumn("paired", F.lit(True))
-    judged = Lookup.of_stored(stage(paired)).join_to(sets, ["set_hash"])
-    suspects = judged.where(F.col("paired") | (F.col("last_token") >= first_common))
+    reaching = postings_of(sets.where(F.col("last_token") >= first_common), "set_hash")
+    doubtful = stage(reaching.where(F.col("token") >= first_common))
+    counts = doubtful.groupBy("token").count()
+    hot = Lookup.of_stored(stage(counts.where(F.col("count") > COMMON_COUNT).select("token")))
+    paired = (
+        sieve.paired_sets(sets, bounds, first_common)
+        .union(with_partner(hot.join_to(doubtful, ["token"], "left_anti"), bounds))
+        .union(hot.join_to(doubtful, ["token"], "left_semi").select("set_hash"))
+    )
+    suspects = Lookup.of_stored(stage(paired.distinct())).join_to(sets, ["set_hash"], "left_semi")
     return stage(suspects.select("place", "prefix", "last_token", *SKETCH).distinct())
 
 

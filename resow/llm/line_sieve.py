@@ -121,11 +121,13 @@ def postings_of(sets: DataFrame, *columns: str) -> DataFrame:
 
 
 def paired_sets(sets: DataFrame, bounds: Bounds, first_common: int) -> DataFrame:
-    """The ``set_hash`` of each set to which an uncommon token gives a possible partner.
+    """The ``set_hash`` of each set to which an uncommon token gives a possible partner."""
+    postings = postings_of(sets, "set_hash")
+    return with_partner(postings.where(F.col("token") < first_common), bounds)
 
-    This is the only join of all prefixes. It stops at a posting's first possible partner.
-    """
-    postings = postings_of(sets, "set_hash").where(F.col("token") < first_common)
+
+def with_partner(postings: DataFrame, bounds: Bounds) -> DataFrame:
+    """The ``set_hash`` of each posting with a possible partner. The join stops at the first one."""
     partners = F.expr("x.token = y.token AND x.set_hash != y.set_hash")
     possible = bounds.by_position() & bounds.by_sketch() & partners
     paired = postings.alias("x").join(postings.alias("y").hint("merge"), possible, "left_semi")

@@ -82,3 +82,19 @@ def test_the_table_of_rarities_is_not_copied_into_the_rows(spark):
     texts = Documents.of(table(spark, [(1, "a b")])).texts
     plan = plan_of(line_sieve.sketched_lines(texts, line_sieve.Bounds(Fraction(4, 5)), 4))
     assert "Subquery" in plan and "AS masks" not in plan
+
+
+def test_the_sieve_still_sifts_when_every_slot_is_full(spark, monkeypatch):
+    dice, fetch, suspects = random.Random(3), line_dedup._with_lines, []
+    lines = [" ".join(f"w{dice.randrange(9000)}" for _ in range(20)) for _ in range(1600)]
+    rows = list(enumerate([*lines, *(f"{line} more" for line in lines[:10])]))
+
+    def counting(sets, texts, stage):
+        suspects.append(sets.count())
+        return fetch(sets, texts, stage)
+
+    monkeypatch.setattr(line_dedup, "_with_lines", counting)
+    # Each of the four slots holds some 8,000 words.
+    found = remove_similar_lines(table(spark, rows), rarity_bits=2)
+    assert unordered(found.where("text = ''").select("doc_id")) == [(n,) for n in range(1600, 1610)]
+    assert suspects == [20]
