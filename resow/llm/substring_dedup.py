@@ -6,13 +6,16 @@ corpus fifty times. So they are first dealt into buckets by their minimizer: the
 short string inside them (Roberts et al., 2004). Equal windows have the same minimizer, and
 neighbours mostly do too, so they travel together as one stretch of text. Each bucket is then
 radix sorted on the bytes themselves; no hash ever decides that two windows are equal.
+
+No task deals into more than ``fan_out`` buckets, which keeps parcels large and the list of hot
+minimizers short. A larger corpus takes further rounds, which deal each bucket into smaller ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +43,13 @@ WINDOW_BYTES = 50
 MINIMIZER_BYTES = 12
 BUCKET_WINDOWS = 1 << 20
 WAVES = 2
+FAN_OUT = 1024
 TAGS = 1 << 24
 # A task deals out so many windows together, and hashes so many at once, which suits a CPU's cache.
 WINDOWS_AT_ONCE = 8 << 20
 HASHES_AT_ONCE = 1 << 16
+PARCEL_SCHEMA = "bucket long, places binary, text binary"
+HEAVY_SCHEMA = "minimizer long, windows_sum long"
 SPAN_SCHEMA = "id long, variant long, start long, end long"
 
 
@@ -52,6 +58,7 @@ def remove_repeats(
     length: int = WINDOW_BYTES,
     bucket_windows: int = BUCKET_WINDOWS,
     waves: int = WAVES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte within ``length`` bytes that a document of smaller id also holds.
 
@@ -60,32 +67,36 @@ def remove_repeats(
     All is judged on the input, and matches never cross documents.
 
     Repeats within a document stay, as do those between documents of the same id. A null or empty
-    text keeps no bytes, and one shorter than ``length`` keeps all. For null ids, repeated rows,
-    other columns and empty tables, see ``documents``.
+    text keeps no bytes, and one shorter than ``length`` keeps all. The windows of a very long text
+    are spread over the buckets like any others. For null ids, repeated rows, other columns and
+    empty tables, see ``documents``.
 
-    A task sorts about ``bucket_windows`` windows at a time. The buckets are shuffled in ``waves``,
-    one after another: more waves need less disk and more scans. Neither changes the result.
+    A task sorts about ``bucket_windows`` windows at a time, and deals into ``fan_out`` buckets at
+    most. The buckets are shuffled in ``waves``, one after another: more waves need less disk and
+    more scans. None of the three changes the result.
     """
     corpus = Documents.of(docs)
     n_bytes, ids_are_unique = corpus.texts.agg(
         F.sum(F.octet_length("text")), F.count("*") == F.count_distinct("id")
     ).first()
     corpus = corpus.keyed_by_id() if ids_are_unique else corpus
-    buckets = math.ceil((n_bytes or 1) / bucket_windows)
-    hot = _hot_minimizers(corpus.texts, length, buckets, bucket_windows)
+    buckets, rounds = _rounds(math.ceil((n_bytes or 1) / bucket_windows), fan_out)
+    # The windows of a bucket after each round.
+    sizes = [bucket_windows * buckets**left for left in reversed(range(rounds))]
+    hot = _hot_minimizers(corpus.texts, length, buckets, sizes[0])
+    texts, found = corpus.texts.withColumn("offset", F.lit(0)), []
 
     with temporary_tables(docs.sparkSession) as stage:
-        found = [
-            stage(
-                corpus.texts.mapInArrow(
-                    _Dealer(length, buckets, hot, wave, waves).parcels,
-                    "bucket long, places binary, text binary",
+        for wave in range(min(waves, buckets)):
+            dealer = _Dealer(length, buckets, hot, wave, waves)
+            parcels = texts.mapInArrow(dealer.parcels, PARCEL_SCHEMA)
+            with temporary_tables(docs.sparkSession) as hold:
+                for seed, size in enumerate(sizes[1:], start=1):
+                    parcels = _dealt_again(hold(parcels), length, buckets, size, seed)
+                spans = parcels.groupBy("bucket").applyInArrow(
+                    lambda bucket: _repeated_spans(bucket, length), SPAN_SCHEMA
                 )
-                .groupBy("bucket")
-                .applyInArrow(lambda parcels: _repeated_spans(parcels, length), SPAN_SCHEMA)
-            )
-            for wave in range(min(waves, buckets))
-        ]
+                found.append(stage(spans))
         rows = corpus.joined(_maximal_spans(reduce(DataFrame.union, found)))
 
     raw, spans = whole_text().cast("binary"), F.coalesce("spans", F.array())
@@ -97,9 +108,17 @@ def remove_repeats(
     return corpus.result(rows, spans=spans, kept=F.concat_ws("", gaps).cast("binary"))
 
 
+def _rounds(buckets: int, fan_out: int) -> tuple[int, int]:
+    """Into how many parts each round deals, and the fewest rounds that give so many buckets."""
+    if fan_out < 2:
+        raise ValueError("a round must deal into at least two buckets")
+    rounds = next(n for n in count(1) if fan_out**n >= buckets)
+    return next(n for n in count(1) if n**rounds >= buckets), rounds
+
+
 @dataclass(frozen=True)
 class _Dealer:
-    """Turns texts into parcels for the buckets of one wave.
+    """Turns texts, each at an ``offset`` in its document, into parcels for one wave's buckets.
 
     A parcel holds stretches of text, and their places: a row each for the document's id and
     variant, the offset in it, the number of windows, and a tag that equal windows have in common.
@@ -109,10 +128,13 @@ class _Dealer:
     length: int
     buckets: int
     hot: np.ndarray
-    wave: int
-    waves: int
+    wave: int = 0
+    waves: int = 1
+    # Each round needs its own, or it would send all of a bucket the same way again.
+    seed: int = 0
+    first_bucket: int = 0
 
-    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_without_repeated_rows, batches):
             data, bounds = flat_bytes(batch["text"])
             deal = partial(self._deal, batch, data, bounds)
@@ -136,14 +158,15 @@ class _Dealer:
         counts: np.ndarray,
         hashes: np.ndarray,
     ) -> Iterator[pa.RecordBatch]:
-        tags, buckets = np.divmod((scrambled(hashes) >> 1).view(np.int64), self.buckets)
+        tags, buckets = np.divmod((scrambled(hashes + self.seed) >> 1).view(np.int64), self.buckets)
         due = buckets % self.waves == self.wave
         if not due.any():
             return
-        starts, counts, buckets = starts[due], counts[due], buckets[due]
+        starts, counts, buckets = starts[due], counts[due], buckets[due] + self.first_bucket
         owner = np.searchsorted(bounds, starts, side="right") - 1
-        ids, variants = (batch[name].to_numpy()[owner] for name in KEY)
-        places = np.stack([ids, variants, starts - bounds[owner], counts, tags[due] % TAGS])
+        ids, variants, offsets = (batch[name].to_numpy()[owner] for name in (*KEY, "offset"))
+        offsets = offsets + starts - bounds[owner]
+        places = np.stack([ids, variants, offsets, counts, tags[due] % TAGS])
         texts = _gathered(data, starts, counts + self.length - 1)
 
         # Of equal stretches here, only those of the first document need to be sorted at all.
@@ -165,18 +188,62 @@ class _Dealer:
         yield pa.record_batch({name: pa.array(values) for name, values in columns})
 
 
-def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:
-    """Sort one bucket, and return the stretches of windows that an earlier document has too."""
-    expand = zstandard.ZstdDecompressor().decompress
+def _dealt_again(
+    parcels: DataFrame, length: int, parts: int, part_windows: int, seed: int
+) -> DataFrame:
+    """Deal each bucket's stretches into ``parts`` buckets, as if they were a corpus of their own.
+
+    A bucket is worked on in lots of bounded size. Its hot minimizers stay in a table, from which
+    each lot gets only those of its own bucket.
+    """
+
+    def stretches(lot: pa.Table) -> pa.RecordBatch:
+        ids, variants, offsets, counts, _ = _places_in(lot)
+        text = binaries(_bytes_in(lot), bounds_of(counts + length - 1))
+        return pa.record_batch({"id": ids, "variant": variants, "offset": offsets, "text": text})
+
+    def heavy(lot: pa.Table) -> pa.Table:
+        found = pa.concat_tables(_heavy_minimizers(stretches(lot), length, parts))
+        return found.append_column("bucket", pa.repeat(lot["bucket"][0], len(found)))
+
+    def deal(lot: pa.Table, hot: pa.Table) -> pa.Table:
+        if not len(lot):
+            return lot.drop_columns("lot")
+        minimizers, first = hot["minimizer"].to_numpy().view(np.uint64), lot["bucket"][0].as_py()
+        dealer = _Dealer(length, parts, minimizers, seed=seed, first_bucket=first * parts)
+        return pa.Table.from_batches(dealer.parcels([stretches(lot)]))
+
+    n_lots = math.ceil(parts * part_windows / WINDOWS_AT_ONCE)
+    lots = parcels.dropna().withColumn("lot", F.pmod(F.xxhash64("places"), n_lots))
+    hot = (
+        lots.groupBy("bucket", "lot")
+        .applyInArrow(heavy, f"{HEAVY_SCHEMA}, bucket long")
+        .groupBy("bucket", "minimizer")
+        .agg(F.sum("windows_sum").alias("windows"))
+        .where(F.col("windows") > part_windows / 2)
+        .withColumn("lot", F.expr(f"explode(sequence(0L, {n_lots - 1}L))"))
+    )
+    with_hot = lots.groupBy("bucket", "lot").cogroup(hot.groupBy("bucket", "lot"))
+    any_part = F.col("bucket") * parts + F.pmod(F.xxhash64("places"), parts)
+    known = parcels.where("text IS NULL").withColumn("bucket", any_part)
+    return with_hot.applyInArrow(deal, PARCEL_SCHEMA).union(known)
+
 
-    def places_in(table: pa.Table) -> np.ndarray:
-        parts = [b"", *map(expand, table["places"].to_pylist())]
-        return np.hstack([np.frombuffer(part, np.int64).reshape(5, -1) for part in parts])
+def _places_in(parcels: pa.Table) -> np.ndarray:
+    parts = [b"", *map(zstandard.ZstdDecompressor().decompress, parcels["places"].to_pylist())]
+    return np.hstack([np.frombuffer(part, np.int64).reshape(5, -1) for part in parts])
 
-    known, parcels = places_in(parcels.filter(parcels["text"].is_null())), parcels.drop_null()
-    ids, variants, offsets, counts, tags = places_in(parcels)
-    data = np.frombuffer(b"".join(map(expand, parcels["text"].to_pylist())), np.uint8)
-    bounds = bounds_of(counts + length - 1)
+
+def _bytes_in(parcels: pa.Table) -> np.ndarray:
+    parts = map(zstandard.ZstdDecompressor().decompress, parcels["text"].to_pylist())
+    return np.frombuffer(b"".join(parts), np.uint8)
+
+
+def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:
+    """Sort one bucket, and return the stretches of windows that an earlier document has too."""
+    known, parcels = _places_in(parcels.filter(parcels["text"].is_null())), parcels.drop_null()
+    ids, variants, offsets, counts, tags = _places_in(parcels)
+    data, bounds = _bytes_in(parcels), bounds_of(counts + length - 1)
     owner = np.repeat(np.arange(len(counts), dtype=np.int32), np.diff(bounds))
 
     # Only windows with the same tag can be equal, and it takes two documents to make a repeat.
@@ -216,26 +283,30 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
 
 
 def _hot_minimizers(texts: DataFrame, length: int, buckets: int, bucket_windows: int) -> np.ndarray:
-    """The minimizers that would fill much of a bucket alone; there are under two per bucket.
-
-    Tasks report only those that have a quarter of a bucket's share of the text at hand. What goes
-    unreported of any one minimizer thus adds up to less than a quarter of a bucket.
-    """
+    """The minimizers that would fill much of a bucket alone; there are under twice ``fan_out``."""
 
     def heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, counts, minimizers in _stretches(*flat_bytes(batch["text"]), length):
-                seen = pa.table({"minimizer": minimizers.view(np.int64), "windows": counts})
-                sums = seen.group_by("minimizer", use_threads=False).aggregate([("windows", "sum")])
-                large = sums["windows_sum"].to_numpy() * 4 * buckets >= counts.sum()
-                yield from sums.filter(large).to_batches()
+            for found in _heavy_minimizers(batch, length, buckets):
+                yield from found.to_batches()
 
-    reported = texts.select("text").mapInArrow(heavy, "minimizer long, windows_sum long")
+    reported = texts.select("text").mapInArrow(heavy, HEAVY_SCHEMA)
     totals = reported.groupBy("minimizer").agg(F.sum("windows_sum").alias("windows"))
     hot = totals.where(F.col("windows") > bucket_windows / 2).toArrow()
     return hot["minimizer"].to_numpy().view(np.uint64)
 
 
+def _heavy_minimizers(batch: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa.Table]:
+    """The minimizers with a quarter of a bucket's share of the text at hand, and their windows.
+
+    What goes unreported of any one minimizer thus adds up to less than a quarter of a bucket.
+    """
+    for _, counts, minimizers in _stretches(*flat_bytes(batch["text"]), length):
+        seen = pa.table({"minimizer": minimizers.view(np.int64), "windows": counts})
+        sums = seen.group_by("minimizer", use_threads=False).aggregate([("windows", "sum")])
+        yield sums.filter(sums["windows_sum"].to_numpy() * 4 * buckets >= counts.sum())
+
+
 def _stretches(
     data: np.ndarray, bounds: np.ndarray, length: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -285,6 +356,6 @@ def _gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
 
 
 def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys = np.stack([batch[name].to_numpy() for name in KEY])
+    keys = np.stack([batch[name].to_numpy() for name in (*KEY, "offset")])
     firsts = np.unique(keys, axis=1, return_index=True)[1]
     return batch if len(firsts) == len(batch) else batch.take(firsts)

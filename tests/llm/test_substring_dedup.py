@@ -52,10 +52,19 @@ def test_groups_are_the_repeated_windows_in_order(raw, length):
 
 
 @pytest.mark.parametrize(
-    ("length", "bucket_windows", "waves"),
-    [(50, 1 << 20, 2), (50, 1500, 3), (13, 9000, 1), (5, 9000, 2)]
+    ("length", "bucket_windows", "waves", "fan_out"),
+    [
+        (50, 1 << 20, 2, 1024),
+        (50, 1500, 3, 1024),
+        (13, 9000, 1, 1024),
+        (5, 9000, 2, 1024),
+        (50, 1500, 1, 5),
+        (13, 9000, 2, 4),
+    ],
 )
-def test_spans_are_exact_however_the_work_is_cut(spark, monkeypatch, length, bucket_windows, waves):
+def test_spans_are_exact_however_the_work_is_cut(
+    spark, monkeypatch, length, bucket_windows, waves, fan_out
+):
     monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 20_000)
     monkeypatch.setattr(substring_dedup, "HASHES_AT_ONCE", 3000)
     dice = random.Random(9)
@@ -63,10 +72,17 @@ def test_spans_are_exact_however_the_work_is_cut(spark, monkeypatch, length, buc
     texts = [f"{prose(dice, 20)} {edited(dice, passage, n % 3)}{prose(dice, 9)}" for n in range(90)]
     texts += ["ab" * 2000, "ba" * 60, "x" * 50, "x" * 49, prose(dice, 10_000) + passage]
     rows = with_odd_rows(texts)
-    found = remove_repeats(table(spark, rows), length, bucket_windows, waves)
+    found = remove_repeats(table(spark, rows), length, bucket_windows, waves, fan_out)
     assert plain(found) == every_window(rows, length)
 
 
+@pytest.mark.parametrize(
+    ("buckets", "plan"), [(1, (1, 1)), (1024, (1024, 1)), (1025, (33, 2)), (10**8, (465, 3))]
+)
+def test_a_larger_corpus_takes_more_rounds_and_no_more_buckets_in_each(buckets, plan):
+    assert substring_dedup._rounds(buckets, 1024) == plan
+
+
 def test_worked_example(spark):
     rows = [(1, "abcd abcd"), (2, "xab"), (3, "cdy"), (4, "abcdyz"), (5, "zzé"), (6, "zzzéè")]
     rows += [(7, "zzzè")]
