@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from resow.sources.tables import small_table
@@ -67,6 +68,18 @@ def unordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def spark_hash(*parts: bytes | None) -> int:
+    """Spark's ``xxhash64`` of values that are given as their bytes."""
+    state = 42
+    for part in parts:
+        state = state if part is None else xxhash.xxh64_intdigest(part, state)
+    return state - (state >> 63 << 64)
+
+
+def packed(number: int | None, width: int) -> bytes | None:
+    return None if number is None else number.to_bytes(width, "little", signed=True)
+
+
 def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write every corpus table; those that are not given stay empty."""
     for name, columns in SCHEMAS.items():

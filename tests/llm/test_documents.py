@@ -36,6 +36,7 @@ def scored(docs: DataFrame) -> DataFrame:
 OPERATORS = {
     "decoded": encoded_and_decoded,
     "removed_lines": lambda docs: remove_similar_lines(docs, rarity_bits=4),
+    "n_lines": lambda docs: remove_similar_lines(docs, rarity_bits=8, vectorized=True),
     "entity_kinds": lambda docs: replace_personal_data(docs, b"key"),
     "score": scored,
     "slot": lambda docs: shuffle_into_shards(docs, 2),

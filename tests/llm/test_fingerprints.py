@@ -1,12 +1,27 @@
 """Fingerprints ignore order, count repeats, and follow edits by arithmetic alone."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from resow.llm import fingerprints, queries
 from resow.llm.fingerprints import deleted, fingerprint, from_hex, inserted, likeness, to_hex
 from resow.sources.tables import small_table
-from tests.llm.corpus import with_odd_rows, write_corpus
+from tests.llm.corpus import packed, spark_hash, table, unordered, with_odd_rows, write_corpus
+
+
+def test_lanes_are_those_of_plain_python(spark):
+    def lanes(text: str | None) -> list[int]:
+        digests = [sha256(line.encode()).digest() for line in (text or "").split("\n") if line]
+        return [
+            sum(spark_hash(packed(lane, 4), digest) >> 48 for digest in digests)
+            for lane in range(fingerprints.LANES)
+        ]
+
+    rows = with_odd_rows(["a\nb", "b\n\na\n", "a\nb\nb", "é", "a\n" * 500])
+    found = fingerprints.with_fingerprints(table(spark, rows))
+    assert unordered(found) == unordered((*row, lanes(row[1])) for row in rows)
 
 
 def test_equal_fingerprints_are_equal_multisets_of_paragraphs(spark, tmp_path):

@@ -4,23 +4,32 @@ import random
 
 import pytest
 
+from resow.llm import queries
 from resow.llm.sharding import shuffle_into_shards
-from resow.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import prose, table, unordered, with_odd_rows
-from tests.llm.test_documents import encoded_and_decoded
+from tests.llm.test_documents import OPERATORS
 from tests.test_recovery import lose_executors
 
+SHUFFLING = {
+    "encoding": OPERATORS["decoded"],
+    "lines": OPERATORS["removed_lines"],
+    "surrogates": OPERATORS["entity_kinds"],
+    "passages": OPERATORS["kept"],
+    "near_duplicates": OPERATORS["n_links"],
+    "shards": lambda docs: shuffle_into_shards(docs, 3, bucket_bytes=4000),
+    "packing": queries.placed_pieces,
+}
 
-def sharded(docs):
-    return shuffle_into_shards(docs, 3, bucket_bytes=4000)
 
-
-@pytest.mark.parametrize("operator", [sharded, encoded_and_decoded, remove_repeats])
+@pytest.mark.parametrize("operator", SHUFFLING)
 def test_a_result_needs_neither_lost_shuffles_nor_temporary_tables(
     spark, without_broadcasts, operator
 ):
     dice = random.Random(12)
-    result = operator(table(spark, with_odd_rows([prose(dice, 30) for _ in range(40)] * 2)))
+    # The addresses are made up.
+    texts = [f"{prose(dice, 30)} reader{n}@mail.example" for n in range(40)]
+    near_copies = [f"{text} too" for text in texts[:5]]
+    result = SHUFFLING[operator](table(spark, with_odd_rows(texts * 2 + near_copies)))
     before = unordered(result)
     lose_executors(spark)
     assert unordered(result) == before

@@ -1,5 +1,6 @@
 """The external shuffle keeps every row, balances the shards and mixes fairly."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 from resow.llm import queries, sharding
 from resow.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.llm.corpus import table, unordered, with_odd_rows, write_corpus
+from tests.llm.corpus import packed, spark_hash, table, unordered, with_odd_rows, write_corpus
 
 ROWS = with_odd_rows([f"text {n}" for n in range(400)]) + [(7, "a hot row")] * 200
 
@@ -45,6 +46,24 @@ def test_the_seed_alone_decides_a_well_mixed_order(spark, monkeypatch, without_b
     assert abs(np.corrcoef(ids, range(len(ids)))[0, 1]) < 0.15
 
 
+def test_the_order_is_that_of_both_passes_in_one_process(spark):
+    seed, bucket_bytes = 5, 9000
+    size = sum(len((text or "").encode()) + sharding.ROW_OVERHEAD for _, text in ROWS)
+    buckets = [[] for _ in range(math.ceil(size / bucket_bytes))]
+    for (doc_id, text), copies in Counter(ROWS).items():
+        cells = [packed(doc_id, 8), None if text is None else text.encode()]
+        parts = [part for cell in cells for part in (packed(cell is None, 4), cell)]
+        digests = [spark_hash(name.encode(), *parts) for name in sharding.DIGEST]
+        for copy in range(copies):
+            lot = spark_hash(packed(seed, 4), *(packed(number, 8) for number in (*digests, copy)))
+            buckets[lot % len(buckets)].append((copy, *reversed(digests), doc_id, text))
+    for number, bucket in enumerate(buckets):
+        bucket.sort()
+        fisher_yates(bucket, np.random.default_rng([seed, number]))
+    expected = [record[-2:] for bucket in buckets for record in bucket]
+    assert in_order(shuffle_into_shards(table(spark, ROWS), 8, seed, bucket_bytes)) == expected
+
+
 def test_all_orders_are_equally_likely():
     dice, seen = np.random.default_rng(0), Counter()
     for _ in range(6000):
