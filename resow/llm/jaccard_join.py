@@ -8,12 +8,13 @@ This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
    probability that it reaches the threshold falls below a tolerance.
 4. The pairs that are left are verified on their shingles.
 
-A pair is never a row. Large buckets are compared in cells, and texts are verified in tiles, both
-of bounded size, so a huge group of near copies is spread over many tasks.
+Pairs exist only inside tasks. Large buckets are pruned in cells, which name the texts that must
+meet; those are pruned again and verified in tiles. Both have a bounded size, so a huge group of
+near copies is spread over many tasks. Only each text's degree and spanning edges are written.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,15 +45,16 @@ CHUNK_TEXTS = 256
 CELL_ROWS_AT_ONCE = 4096
 # Texts are put into blocks of about this weight, and a tile verifies the pairs of two blocks.
 BLOCK_BYTES = 1 << 20
-LEAST_WEIGHT = 2048
+LEAST_WEIGHT = BLOCK_BYTES // CHUNK_TEXTS
 
 CELL = ["bucket", "band", "low", "high"]
 TILE = ["first_block", "second_block"]
-CANDIDATE_SCHEMA = "first_block long, second_block long, left array<long>, right array<long>"
-LINK_SCHEMA = (
-    "id long, variant long, root_id long, root_variant long, linked long,"
-    " later array<struct<id: long, jaccard: double>>"
-)
+CANDIDATE_SCHEMA = "first_block long, second_block long, nodes array<long>"
+DEGREE_SCHEMA = "id long, variant long, root_id long, root_variant long, linked long"
+LINK_SCHEMA = "doc_id long, other_id long, jaccard double"
+
+# Makes rows of a tile's texts and its links: their earlier and later ends, and their similarities.
+Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,21 @@ class Similarity:
     band_values: int = 5
     tolerance: float = 1e-6
 
+    def schedule(self) -> dict[int, int]:
+        """By the number of values compared, how many must agree for a pair to stay."""
+        return pruning_schedule(self.bands * self.band_values, self.threshold, self.tolerance)
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """The result of ``find_near_duplicates``."""
 
     corpus: Documents
+    rule: Similarity
+    # The distinct texts that share a band with another, without the texts themselves.
+    members: DataFrame
     # By digest, the class and the links of the texts that have any.
     linked_texts: DataFrame
-    adjacency: DataFrame
 
     def classes(self) -> DataFrame:
         """All rows, with ``class_id`` and ``n_links``.
@@ -90,9 +98,11 @@ class NearDuplicates:
         return self.corpus.result(self._rows(), class_id=class_id, n_links=links)
 
     def links(self) -> DataFrame:
-        """Each pair of similar but different texts, by their first documents, with ``jaccard``."""
-        pairs = self.adjacency.select("id", F.explode("later").alias("other"))
-        return pairs.selectExpr("id AS doc_id", "other.id AS other_id", "other.jaccard")
+        """Each pair of similar but different texts, by their first documents, with ``jaccard``.
+
+        They grow with the square of a group, so they are not kept but found again on this call.
+        """
+        return _verified(self.members, self.corpus.texts, self.rule, _links, LINK_SCHEMA)
 
     def survivors(self) -> DataFrame:
         """One row of each class: its first document."""
@@ -112,22 +122,19 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Ne
     Words are as in ``words``, so case and punctuation play no part. A text with too few words has
     one shingle. One without words is linked only to equal texts, and a null text is equal to an
     empty one. A pair exactly at the threshold is linked, and so are repeated rows. The class id is
-    null if all its ids are. For other columns and empty tables, see ``documents``.
+    null if all its ids are. A very long text is signed and verified on all its shingles. For other
+    columns and empty tables, see ``documents``.
     """
     corpus = Documents.of(docs)
     texts = corpus.texts.withColumn("digest", _digest())
     with temporary_tables(docs.sparkSession) as stage:
         distinct = stage(_signed(texts, rule))
-        members = stage(_bucket_members(distinct, rule, stage))
-        candidates = stage(_candidates(members, rule))
-        adjacency = staged(_verified(candidates, _with_texts(members, texts), rule))
-
-        own = F.struct(*KEY).alias("node")
-        root = F.expr("struct(root_id AS id, root_variant AS variant) AS root")
-        roots = smallest_members(adjacency.select(own, root).where("node != root"), stage)
-        degrees = adjacency.groupBy(own).agg(F.sum("linked").alias("linked"))
+        members = staged(_bucket_members(distinct, rule, stage))
+        edges = stage(_spanning(_verified(members, corpus.texts, rule, _degrees, DEGREE_SCHEMA)))
+        roots = smallest_members(edges.select("node", "root").where("node != root"), stage)
+        degrees = edges.groupBy("node").agg(F.sum("linked").alias("linked"))
         linked_texts = staged(
-            distinct.select(own, "digest", "copies")
+            distinct.select(F.struct(*KEY).alias("node"), "digest", "copies")
             .join(degrees.join(roots, "node", "left"), "node", "left")
             .selectExpr(
                 "digest",
@@ -137,7 +144,7 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Ne
             )
             .where("n_links > 0")
         )
-    return NearDuplicates(corpus, linked_texts, adjacency)
+    return NearDuplicates(corpus, rule, members, linked_texts)
 
 
 def _digest() -> Column:
@@ -192,11 +199,12 @@ def _bucket_members(distinct: DataFrame, rule: Similarity, stage: Stage) -> Data
 
 
 def _share(parts: Column) -> Column:
-    return F.pmod(F.col("variant"), parts)
+    """Which of so many ranges holds the text's hash. A chunk thus overlaps only a few blocks."""
+    return F.shiftright(F.shiftrightunsigned("variant", 32) * parts, 32)
 
 
 def _candidates(members: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs that survive pruning, as lists ``left`` and ``right`` for each tile."""
+    """The ``nodes`` of the pairs that survive pruning, by the tile in which they must meet."""
     chunks = F.ceil(F.col("texts") / CHUNK_TEXTS)
     seats = members.select("node", "variant", "block", "signature", F.inline("buckets"))
     lots = math.ceil((seats.agg(F.sum(chunks)).first()[0] or 1) / CELL_ROWS_AT_ONCE)
@@ -206,7 +214,7 @@ def _candidates(members: DataFrame, rule: Similarity) -> DataFrame:
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .select(*CELL, "chunk", "node", "block", "signature")
     )
-    schedule = pruning_schedule(rule.bands * rule.band_values, rule.threshold, rule.tolerance)
+    schedule = rule.schedule()
     return (
         cells.withColumn("lot", F.pmod(F.xxhash64(*CELL), lots))
         .groupBy("lot")
@@ -230,7 +238,8 @@ def _prune_cells(rows: pa.Table, rule: Similarity, schedule: dict[int, int]) ->
         for bounds in (group_bounds(bucket, band, low, high, *more) for more in ([], [chunk]))
     )
     first_partner = np.where(low == high, np.arange(len(rows)) + 1, chunk_ends)
-    partners, survivors = cell_ends - first_partner, []
+    partners, meetings = cell_ends - first_partner, []
+    blocks, block_of = np.unique(block, return_inverse=True)
     for part in portions(partners, PAIRS_AT_ONCE):
         left = np.repeat(np.arange(len(rows))[part], partners[part])
         right = ranges(first_partner[part], partners[part])
@@ -238,45 +247,58 @@ def _prune_cells(rows: pa.Table, rule: Similarity, schedule: dict[int, int]) ->
         for number, keys in enumerate(bands):
             fresh = (keys[left] != keys[right]) | (band[left] <= number)
             left, right = left[fresh], right[fresh]
-        survivors.append(plausible(values, left, right, schedule))
+        # Of a surviving pair, each end notes only the block of the other.
+        ends = np.stack(plausible(values, left, right, schedule))
+        meetings.append(np.unique(ends * len(blocks) + block_of[ends[::-1]]))
 
-    left, right = np.hstack(survivors)
-    first, second = np.minimum(block[left], block[right]), np.maximum(block[left], block[right])
+    own, other = np.divmod(np.unique(np.concatenate(meetings)), len(blocks))
+    first, second = np.minimum(block[own], blocks[other]), np.maximum(block[own], blocks[other])
     order = np.lexsort((second, first))
     bounds = group_bounds(first[order], second[order])
     tiles = [first[order[bounds[:-1]]], second[order[bounds[:-1]]]]
-    ends = [lists(node[end[order]], bounds) for end in (left, right)]
-    return pa.table([*tiles, *ends], names=[*TILE, "left", "right"])
+    return pa.table([*tiles, lists(node[own[order]], bounds)], names=[*TILE, "nodes"])
 
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(
+    members: DataFrame, texts: DataFrame, rule: Similarity, report: Report, schema: str
+) -> DataFrame:
+    """Bring the candidates' texts together in their tiles, and report on the links of each."""
     wanted = Lookup.of_stored(members.select(*KEY, "node", "copies"))
-    return wanted.join_to(texts.drop("digest"), KEY, "inner").distinct()
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """For each text in each tile: its links there, and the first text that they lead to."""
-    named = candidates.select(*TILE, F.array_union("left", "right").alias("nodes"))
+    fetched = wanted.join_to(texts, KEY, "inner").distinct()
+    described = fetched.join(members.select("node", "block", "signature"), "node")
     nodes = F.explode(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("node")
-    needed = named.groupBy(*TILE).agg(nodes).toDF(*TILE, "node").join(texts, "node")
+    seats = _candidates(members, rule).groupBy(*TILE).agg(nodes).toDF(*TILE, "node")
+    schedule = rule.schedule()
     return (
-        candidates.groupBy(*TILE)
-        .cogroup(needed.groupBy(*TILE))
-        .applyInArrow(lambda pairs, tile: _verify_tile(pairs, tile, rule), LINK_SCHEMA)
+        seats.join(described, "node")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: report(*_similar_pairs(tile, rule, schedule)), schema)
     )
 
 
-def _verify_tile(pairs: pa.Table, tile: pa.Table, rule: Similarity) -> pa.Table:
+def _similar_pairs(
+    tile: pa.Table, rule: Similarity, schedule: dict[int, int]
+) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The tile in the order of its documents, and the links between its two blocks."""
     tile = tile.sort_by([(name, "ascending") for name in KEY])
-    ids, variants, nodes, copies = (tile[name].to_numpy() for name in (*KEY, "node", "copies"))
-    by_node = np.argsort(nodes)
-    ends = [pairs[end].combine_chunks().flatten().to_numpy() for end in ("left", "right")]
-    ends = by_node[np.searchsorted(nodes[by_node], ends)]
-    earlier, later = np.divmod(np.sort(ends.min(axis=0) * len(tile) + ends.max(axis=0)), len(tile))
+    in_first, in_second = (tile["block"].to_numpy() == tile[end][0].as_py() for end in TILE)
+    meets = np.outer(in_first, in_second)
+    values = flat_bytes(tile["signature"].combine_chunks())[0].view(np.uint16)
+    pairs = np.nonzero(np.triu(meets | meets.T, 1))
+    earlier, later = plausible(values.reshape(len(tile), -1), *pairs, schedule)
     scores = jaccard(tile["text"].to_pylist(), earlier, later, rule.shingle_words)
     similar = scores >= rule.threshold
-    earlier, later, scores = earlier[similar], later[similar], scores[similar]
+    return tile, earlier[similar], later[similar], scores[similar]
+
+
+def _links(tile: pa.Table, earlier: np.ndarray, later: np.ndarray, scores: np.ndarray) -> pa.Table:
+    ids = tile["id"].to_numpy()
+    return pa.table({"doc_id": ids[earlier], "other_id": ids[later], "jaccard": scores})
 
+
+def _degrees(tile: pa.Table, earlier: np.ndarray, later: np.ndarray, _: np.ndarray) -> pa.Table:
+    """For each text of a tile: its links there, and the first text that they lead to."""
+    ids, variants, copies = (tile[name].to_numpy() for name in (*KEY, "copies"))
     linked, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     np.add.at(linked, earlier, copies[later])
     np.add.at(linked, later, copies[earlier])
@@ -285,13 +307,23 @@ def _verify_tile(pairs: pa.Table, tile: pa.Table, rule: Similarity) -> pa.Table:
         np.minimum.at(roots, earlier, roots[later])
         roots = roots[roots]
 
-    others = pa.StructArray.from_arrays([ids[later], scores], ["id", "jaccard"])
-    columns = {
-        "id": ids,
-        "variant": variants,
-        "root_id": ids[roots],
-        "root_variant": variants[roots],
-        "linked": linked,
-        "later": lists(others, bounds_of(np.bincount(earlier, minlength=len(tile)))),
-    }
-    return pa.table(columns).filter(linked > 0)
+    columns = [ids, variants, ids[roots], variants[roots], linked]
+    return pa.table(columns, names=[*KEY, "root_id", "root_variant", "linked"]).filter(linked > 0)
+
+
+def _spanning(degrees: DataFrame) -> DataFrame:
+    """About one edge per text, however many tiles it was in, with the same components.
+
+    A text and its roots in all its tiles are linked to the least of those roots.
+    """
+    ends = degrees.selectExpr(
+        "struct(id, variant) AS node",
+        "struct(root_id AS id, root_variant AS variant) AS root",
+        "linked",
+    )
+    return (
+        ends.selectExpr("*", "min(root) OVER (PARTITION BY node) AS least")
+        .selectExpr("stack(2, node, linked, root, 0L) AS (node, linked)", "least AS root")
+        .groupBy("node", "root")
+        .agg(F.sum("linked").alias("linked"))
+    )

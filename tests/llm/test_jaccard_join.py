@@ -10,7 +10,9 @@ import pytest
 from resow.llm import jaccard_join, minhash, queries
 from resow.llm.components import smallest_members
 from resow.llm.jaccard_join import find_near_duplicates
+from resow.scaling.lookup import Lookup
 from resow.sources.tables import small_table
+from resow.storage import scratch
 from resow.storage.scratch import temporary_tables
 from tests.llm.corpus import edited, prose, stored, table, unordered
 
@@ -123,3 +125,20 @@ def test_a_long_chain_becomes_one_component(spark):
 def test_classes_of_the_sample_documents(spark, small_dir):
     expected = every_pair(stored(small_dir))[0]
     assert unordered(queries.near_duplicate_classes(spark, small_dir)) == expected
+
+
+def test_what_is_written_grows_only_in_proportion_to_a_group(spark, monkeypatch):
+    base, write, sizes = prose(random.Random(4), 80), scratch._written, []
+
+    def measuring(rows, path):
+        stored_rows = write(rows, path)
+        sizes[-1] += Lookup.of_stored(stored_rows).size
+        return stored_rows
+
+    monkeypatch.setattr(scratch, "_written", measuring)
+    for size in (300, 1200):
+        sizes.append(0)
+        group = table(spark, [(n, f"{base} w{n}") for n in range(size)])
+        classes = find_near_duplicates(group).classes().select("class_id", "n_links")
+        assert classes.distinct().collect() == [(0, size - 1)]
+    assert sizes[1] < 4.2 * sizes[0]
