@@ -6,6 +6,7 @@ merging is done once for each distinct word of the corpus.
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,7 @@ from resow.llm.arrays import (
 from resow.llm.byte_level import WORD_START, split_before_spaces
 from resow.llm.documents import KEY, Documents, whole_text
 from resow.llm.vocabulary import Vocabulary, bytes_by_symbol
+from resow.session import changed_setting
 from resow.sources.tables import small_table
 from resow.storage.scratch import staged, temporary_tables
 
@@ -54,13 +56,13 @@ def encode(
 
     The most frequent words, up to ``frequent_bytes``, are joined from a broadcast, so no common
     word skews a shuffle. All others are joined by a shuffle and put back by their position. The
-    bound changes no result. Unless the session sets a size for Arrow batches, it gets a small one.
+    bound changes no result. Write the result within ``small_batches`` if memory is scarce.
 
-    A null or empty text has no ids. The text of a special token gives that token. For odd ids,
-    repeated rows, other columns and empty tables, see ``documents``.
+    A null or empty text has no ids, and a very long one is encoded whole. The text of a special
+    token gives that token. For odd ids, repeated rows, other columns and empty tables, see
+    ``documents``.
     """
     corpus, spark = Documents.of(docs), docs.sparkSession
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
     text, keeps_spaces = _spaced(vocabulary), vocabulary.keeps_spaces
 
     def looked_up(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
@@ -92,7 +94,7 @@ def encode(
             for part in portions(list_lengths(rows), WORDS_AT_ONCE):
                 yield _interleaved(rows[part], frequent_ids, rare_ids[part])
 
-    with temporary_tables(spark) as stage:
+    with small_batches(spark), temporary_tables(spark) as stage:
         table = stage(word_table(docs, vocabulary))
         is_frequent = _frequency_level() > _highest_rare_level(table, frequent_bytes)
         by_count = [("count", "descending"), ("word", "ascending")]
@@ -112,6 +114,11 @@ def encode(
     return corpus.result(joined, ids=ids_in_order("rows", "rare"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which tasks get small batches, since ids take several times a text's memory."""
+    return changed_setting(spark, BATCH_SETTING, str(BATCH_BYTES))
+
+
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``.
 

@@ -22,7 +22,7 @@ from resow.llm import (
 )
 from resow.llm.documents import whole_text
 from resow.llm.vocabulary import Vocabulary
-from resow.storage.scratch import new_scratch_dir
+from resow.storage.scratch import new_scratch_dir, staged, temporary_tables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -38,12 +38,14 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = Vocabulary.load(WORD_VOCABULARY, tokenizer_dir)
     encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    digests = bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    with bpe.small_batches(spark), temporary_tables(spark):
+        return staged(digests)
 
 
 def nearest_embeddings(

@@ -13,7 +13,6 @@ from resow.llm import bpe, queries
 from resow.llm.byte_level import ByteLevelEncoder
 from resow.llm.vocabulary import Vocabulary
 from resow.sources.tables import small_table
-from tests.compare import plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, prose, stored, table, unordered, with_odd_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", "'s", "'", "a", "é", "7", ".", "<|endoftext|>", "я"]
@@ -65,16 +64,17 @@ def test_decoding_skips_what_is_no_id(spark):
     assert sorted(row.decoded for row in decoded.collect()) == ["", "", '! "']
 
 
-def test_digests_of_the_sample_documents(spark, small_dir):
+def test_digests_of_the_sample_documents(spark, small_dir, staged_plans):
     tokenizer = Tokenizer.from_str(Vocabulary.load(queries.WORD_VOCABULARY).definition)
     expected = []
     for doc_id, text in stored(small_dir):
         ids, decoded = round_trip(tokenizer, text)
         digests = (sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), decoded))
         expected.append((doc_id, len(ids), *digests))
-    found = queries.bpe_digests(spark, small_dir)
-    assert unordered(found) == unordered(expected)
-    assert "AS pieces" not in plan_of(found)
+    batch_size = spark.conf.get(bpe.BATCH_SETTING)
+    assert unordered(queries.bpe_digests(spark, small_dir)) == unordered(expected)
+    assert "decoded_sha256" in staged_plans[-1] and "AS pieces" not in staged_plans[-1]
+    assert spark.conf.get(bpe.BATCH_SETTING) == batch_size != str(bpe.BATCH_BYTES)
 
 
 @settings(max_examples=300)
