@@ -19,7 +19,8 @@ LANE_DIGITS = 8
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add each text's ``fingerprint``, replacing any column of that name.
 
-    Every row is handled by itself, so ids, repeated rows and other columns play no part.
+    Every row is handled by itself, so ids, repeated rows and other columns play no part. All
+    paragraphs of a very long text count.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 

@@ -34,7 +34,8 @@ def shuffle_into_shards(
 
     Every row is kept, whatever is null or empty in it. Rows that are equal in all columns are
     scattered like any others, and each gets a slot. With fewer rows than shards, the last shards
-    are empty. For other columns and empty tables, see ``documents``.
+    are empty. A very long text stays whole, and may make its bucket larger than ``bucket_bytes``.
+    For other columns and empty tables, see ``documents``.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

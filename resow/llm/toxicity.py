@@ -120,7 +120,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span has the ``start`` and ``end``, in code points, of a run of words that are more likely
     toxic than not. A null or empty text has no spans and the score of a text without evidence.
-    Every row is scored by itself; for other columns and empty tables, see ``documents``.
+    A very long text is tagged as one chain. Every row is scored by itself; for other columns and
+    empty tables, see ``documents``.
     """
 
     @F.arrow_udf("score double, spans array<struct<start: int, end: int>>")

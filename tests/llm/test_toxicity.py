@@ -65,12 +65,29 @@ def test_words_hash_alike_wherever_they_stand():
 
 
 def test_spans_point_at_the_offending_words(spark, model):
-    text = f"😀 {prose(random.Random(0), 30_000)}, GRUBNOX snarfwit! ba de blatherkin grubnox"
+    text = f"😀 {prose(random.Random(0), 600_000)}, GRUBNOX snarfwit! ba de blatherkin grubnox"
     (row,) = toxicity.score_documents(table(spark, [(1, text)]), model).collect()
     found = [text[span.start : span.end] for span in row.spans]
     assert found == ["GRUBNOX snarfwit", "blatherkin grubnox"] and row.score > 0.5
 
 
+def test_scores_are_those_of_summing_over_all_taggings(spark, model):
+    def score(text: str) -> float:
+        words = Words([text])
+        features, size = toxicity._features(words), words.bounds[-1]
+        tags = np.array(list(product([0, 1], repeat=size))).reshape(2**size, size)
+        alone = model.tagger.weights[features].sum(axis=0) + model.tagger.bias
+        neighbours = (tags[:, 1:] * tags[:, :-1]).sum(axis=1)
+        chance = np.exp(tags @ alone + model.tagger.coupling * neighbours)
+        inside = chance @ tags / chance.sum()
+        evidence = [1, *np.log1p([inside.sum(), inside @ inside, size / 256])]
+        return 1 / (1 + np.exp(-model.coefficients @ evidence))
+
+    texts = ["", "ba", "grubnox", "ba de snarfwit grubnox fi", "go blatherkin hu ka grubnoxes le"]
+    scored = toxicity.score_documents(table(spark, enumerate(texts)), model)
+    assert [row[2] for row in unordered(scored)] == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
 def test_odd_texts_are_clean(spark, model):
     rows = [(None, text) for text in AWKWARD_TEXTS] * 2
     scored = toxicity.score_documents(table(spark, rows), model).collect()
