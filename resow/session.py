@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
@@ -54,6 +55,16 @@ def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Free the plans and broadcasts that no DataFrame refers to any more.
+
+    Spark drops a broadcast only after the driver's JVM has collected its handle, and by itself it
+    asks for that every half hour. A full collection also lets the driver's heap shrink again.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run steps that submit Spark jobs at the same time, and return their results in order.
 
