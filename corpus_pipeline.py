@@ -7,19 +7,36 @@ The operators in ``resow.llm`` say how they treat other odd rows. An empty table
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resow.llm import jaccard_join, line_dedup, queries, surrogates, toxicity
 from resow.llm.documents import Documents, whole_text
-from resow.session import start_session
+from resow.session import release_finished_work, start_session
 from resow.storage.scratch import staged, temporary_tables
 
 # A document that loses this share of its characters as repeated lines was a near copy.
 COPIED_SHARE = 0.8
 
+Step = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _tidy(step: Step) -> Step:
+    """A stage runs dozens of jobs, whose leftovers would otherwise pile up on Spark's driver."""
+
+    @wraps(step)
+    def tidied(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        result = step(spark, docs, sf_dir)
+        release_finished_work(spark)
+        return result
+
+    return tidied
+
+
+@_tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
     corpus = Documents.of(docs)
@@ -27,6 +44,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return corpus.result(scored.where((F.col("score") < queries.TOXIC_FROM) | (whole_text() == "")))
 
 
+@_tidy
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and documents of which only scraps are left.
 
@@ -40,17 +58,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _recounted(corpus, shortened.where(has_content))
 
 
+@_tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of copies and near copies."""
     return jaccard_join.find_near_duplicates(docs).survivors()
 
 
+@_tidy
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
     corpus, key = Documents.of(docs), queries.surrogate_key(spark)
     return _recounted(corpus, surrogates.replace_personal_data(corpus.rows, key))
 
 
+@_tidy
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack the documents, and return each piece's ids with their place."""
     return queries.placed_pieces(docs)
