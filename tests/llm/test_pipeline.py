@@ -79,3 +79,14 @@ def test_the_command_line_needs_a_secret(spark, monkeypatch, capsys):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_stage_frees_its_leftovers_and_its_result_stays_readable(spark, monkeypatch, tmp_path):
+    release, released = corpus_pipeline.release_finished_work, []
+    monkeypatch.setattr(
+        corpus_pipeline, "release_finished_work", lambda session: released.append(release(session))
+    )
+    docs = table(spark, [(1, "one text"), (2, "one text"), (3, "another")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert len(released) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
