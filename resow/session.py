@@ -1,6 +1,7 @@
 """Starting a Spark session, and running independent Spark jobs side by side in it."""
 
 import gc
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,9 @@ SESSION_OPTIONS = {
     # Recording the Python line of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TRIM_COMMAND = "systemTrimNativeHeap"
+
+log = logging.getLogger(__name__)
 
 
 def start_session(
@@ -63,6 +68,29 @@ def release_finished_work(spark: SparkSession) -> None:
     """
     gc.collect()
     spark._jvm.java.lang.System.gc()
+    trim_native_heap(spark)
+
+
+def trim_native_heap(spark: SparkSession) -> bool:
+    """Have the driver's JVM give back what it has freed outside its heap; False if it cannot.
+
+    The C library keeps the memory that the JIT compiler and the codecs are done with, and a
+    container's limit counts it. Only recent HotSpot JVMs have a command to return it.
+    """
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = new_array(jvm.java.lang.Object, 4)
+    arguments[0], arguments[1] = commands, TRIM_COMMAND
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # The class of `beans` is closed to Py4J, so the method is taken from its public interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(beans, arguments)
+    except Py4JJavaError as error:
+        log.debug("the JVM did not trim its native heap: %s", error)
+        return False
+    return True
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
