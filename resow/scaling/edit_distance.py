@@ -78,6 +78,7 @@ def _within(pairs: DataFrame, bound: str) -> DataFrame:
 
 
 def _least(pairs: DataFrame) -> DataFrame:
-    """Spark keeps only each task's own best pairs of a text before it shuffles them."""
-    rank = "rank() OVER (PARTITION BY kind, text ORDER BY distance)"
-    return pairs.withColumn("rank", F.expr(rank)).where("rank = 1").drop("rank").distinct()
+    """The pairs at each text's least distance, which is aggregated so that no pairs are sorted."""
+    least = Lookup.of(pairs.groupBy(*TEXT).agg(*named(distance="min(distance)")))
+    nearest = least.join_to(pairs, [*TEXT, "distance"], "left_semi")
+    return nearest.select(*TEXT, "match", "distance").distinct()
