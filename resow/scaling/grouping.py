@@ -1,5 +1,6 @@
 """Aggregations of several steps, and aggregates that Spark can only compute by sorting."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 from resow.functions.sql import named
 from resow.scaling.hot_keys import HotKeys
 
+# A row takes some tens of bytes in a shuffle, but over a kilobyte in the steps that summarize it.
+ROWS_PER_TASK = 250_000
+
 
 def summarize_by(
     rows: DataFrame,
@@ -23,8 +27,8 @@ def summarize_by(
     """
     hot = HotKeys.find(rows, [key]) if hot is None else hot
     if not hot:
-        return summarize(rows.repartition(key))
-    ordinary = summarize(rows.where(~hot.is_hot).repartition(key))
+        return summarize(_dealt(rows, key, hot.ordinary_rows))
+    ordinary = summarize(_dealt(rows.where(~hot.is_hot), key, hot.ordinary_rows))
     return ordinary.unionByName(summarize(rows.where(hot.is_hot)))
 
 
@@ -36,3 +40,11 @@ def sorted_aggregate(rows: DataFrame, by: Sequence[str], figures: Mapping[str, s
     """
     groups = rows.groupBy(*named(key_hash=f"hash({', '.join(by)})"), *by)
     return groups.agg(*named(figures)).drop("key_hash")
+
+
+def _dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Shuffle so many rows into tasks of bounded size; Spark would go by their compressed bytes."""
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(count / cores / ROWS_PER_TASK), key)

@@ -26,6 +26,8 @@ class HotKeys:
     bucket: Column
     # For each hot bucket, the number of tasks over which its rows must be spread.
     tasks_needed: dict[int, int]
+    # The rows of all other buckets.
+    ordinary_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> "HotKeys":
@@ -48,7 +50,8 @@ class HotKeys:
         sizes = dict(counts.collect())
         partitions = tasks or shuffle_partitions(counts.sparkSession)
         fair = max(HARMLESS_ROWS, sum(sizes.values()) / partitions / 2)
-        return cls(bucket, {b: math.ceil(size / fair) for b, size in sizes.items() if size > fair})
+        needed = {b: math.ceil(size / fair) for b, size in sizes.items() if size > fair}
+        return cls(bucket, needed, sum(size for size in sizes.values() if size <= fair))
 
     def __bool__(self) -> bool:
         return bool(self.tasks_needed)

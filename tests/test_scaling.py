@@ -126,3 +126,9 @@ def test_quantiles_equal_those_of_a_full_sort(spark, values):
 
 def test_no_values_have_no_quantiles(spark):
     assert exact_quantiles(spark.range(0), "id", [0.25, 0.75]) == [None, None]
+
+
+def test_more_rows_are_summarized_in_more_tasks_and_not_in_larger_ones(spark):
+    for count in (3_000_000, 6_000_000):
+        rows = spark.range(count).selectExpr("id DIV 10 AS key")
+        assert largest_partition(summarize_by(rows, "key", lambda rows: rows)) < 275_000
