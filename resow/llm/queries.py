@@ -58,7 +58,7 @@ def nearest_embeddings(
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line."""
-    return line_dedup.remove_similar_lines(_texts(spark, data_dir), rarity_bits=20, vectorized=True)
+    return line_dedup.remove_similar_lines(_texts(spark, data_dir), rarity_bits=20)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

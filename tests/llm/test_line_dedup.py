@@ -1,6 +1,7 @@
 """The filtered join removes exactly the lines that comparing all pairs removes."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -78,6 +79,11 @@ def test_lines_of_the_sample_documents(spark, small_dir):
     assert unordered(queries.deduplicated_lines(spark, small_dir)) == expected
 
 
+def test_the_ready_made_query_runs_no_python_on_the_executors(spark, small_dir, staged_plans):
+    result = queries.deduplicated_lines(spark, small_dir)
+    assert not re.search("Python|Pandas|Arrow", "\n".join([*staged_plans, plan_of(result)]))
+
+
 def test_the_table_of_rarities_is_not_copied_into_the_rows(spark):
     texts = Documents.of(table(spark, [(1, "a b")])).texts
     plan = plan_of(line_sieve.sketched_lines(texts, line_sieve.Bounds(Fraction(4, 5)), 4))
