@@ -31,7 +31,7 @@ from resow.llm.line_sieve import (
     with_partner,
 )
 from resow.scaling.lookup import Lookup
-from resow.storage.scratch import Stage, temporary_tables
+from resow.storage.scratch import Stage, temporary_caches, temporary_tables
 
 THRESHOLD = 0.8
 RARITY_BITS = 18
@@ -64,12 +64,12 @@ def remove_similar_lines(
     Words are counted in ``2**rarity_bits`` hash slots, and every task gets a number per slot.
     More slots order a large vocabulary better, which saves comparisons but changes no result.
     All is done in DataFrame operations, unless ``vectorized`` hands the work on single words to
-    NumPy. That gives the same result for about half the CPU time.
+    NumPy. That gives the same result for less CPU time.
     """
     sieve = line_sieve_vectorized if vectorized else line_sieve
     corpus, bounds = Documents.of(docs), Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_tables(docs.sparkSession) as stage:
-        lines = stage(sieve.sketched_lines(corpus.texts, bounds, rarity_bits)).where("size > 0")
+        lines = _sketches(corpus.texts, bounds, rarity_bits, vectorized, stage).where("size > 0")
         sets, copies = _sets_and_copies(lines, stage)
         suspects = stage(_with_lines(_suspects(sets, sieve, bounds, stage), corpus.texts, stage))
         places = copies.union(_matched(suspects, bounds, stage)).select("place.*")
@@ -86,6 +86,16 @@ def remove_similar_lines(
     )
 
 
+def _sketches(
+    texts: DataFrame, bounds: Bounds, bits: int, vectorized: bool, stage: Stage
+) -> DataFrame:
+    """Every line's sketch. The words' hashes are dropped before the joins need the disk."""
+    if vectorized:
+        return stage(line_sieve_vectorized.sketched_lines(texts, bounds, bits))
+    with temporary_caches() as cached:
+        return stage(line_sieve.sketched_lines(texts, bounds, bits, cached))
+
+
 def _sets_and_copies(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The first line with each set of words, and the ``place`` of all later ones."""
     repeated = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from resow.functions.sql import array_of
 from resow.llm.documents import KEY
+from resow.storage.scratch import Stage
 
 # A token is a word's hash, below a byte for its count on a logarithmic scale.
 HASH_BITS = 55
@@ -64,14 +65,19 @@ def plain(text: Column) -> Column:
     return F.lower(text)
 
 
-def _rarity_masks(texts: DataFrame, bits: int) -> Column:
-    """By the top bits of a word's hash, the mask that turns it into a token by exclusive or.
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The ``PLACE`` of every line, and the ``hashes`` of its distinct words."""
+    lines = texts.select(*KEY, F.posexplode(F.split(plain(F.col("text")), "\n")))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return lines.toDF(*PLACE, "line").select(*PLACE, distinct.alias("hashes"))
 
-    Words are counted as they are written, which ranks their lower-case forms well enough.
-    """
-    word = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")
-    slot = F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("slot")
-    counts = texts.select(word).select(slot).union(texts.sparkSession.range(1 << bits))
+
+def _rarity_masks(lines: DataFrame, bits: int) -> Column:
+    """By the top bits of a word's hash, the mask that turns it into a token by exclusive or."""
+    word = F.explode("hashes").alias("word")
+    slot = F.shiftrightunsigned("word", 64 - bits).alias("slot")
+    counts = lines.select(word).select(slot).union(lines.sparkSession.range(1 << bits))
     level = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
     top_bits = F.shiftrightunsigned(F.shiftleft("slot", 64 - bits), HASH_BITS)
     entries = F.sort_array(F.collect_list(F.shiftleft("slot", 32) + level.bitwiseXOR(top_bits)))
@@ -79,9 +85,12 @@ def _rarity_masks(texts: DataFrame, bits: int) -> Column:
     return counts.groupBy("slot").count().agg(masks).scalar()
 
 
-def sketched_lines(texts: DataFrame, bounds: Bounds, bits: int) -> DataFrame:
+def sketched_lines(
+    texts: DataFrame, bounds: Bounds, bits: int, keep: Stage = lambda rows: rows
+) -> DataFrame:
     """The place, identity, sketch and prefix of every line.
 
+    The words' hashes are read twice, to count and to order them; ``keep`` may hold them in between.
     Spark interprets functions over arrays, so those that run for each word are kept very short.
     ``masks`` must be named only once, or Spark copies the whole array into every row.
     """
@@ -94,16 +103,12 @@ def sketched_lines(texts: DataFrame, bounds: Bounds, bits: int) -> DataFrame:
         flips = array_of(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flips}[token & 127])")
 
-    lines = texts.select(
-        *KEY, F.posexplode(F.split(plain(F.col("text")), "\n")).alias("number", "line")
-    ).withColumn("masks", _rarity_masks(texts, bits))
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    ordered = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    distinct = F.expr("filter(tokens, (token, n) -> NOT token <=> get(tokens, n - 1))")
+    lines = keep(_hashed_lines(texts))
+    ordered = F.sort_array(F.transform("hashes", token))
     length = bounds.prefix_length(F.size("tokens"))
     return (
-        lines.select(F.struct(*PLACE).alias("place"), ordered.alias("tokens"))
-        .withColumn("tokens", distinct)
+        lines.withColumn("masks", _rarity_masks(lines, bits))
+        .select(F.struct(*PLACE).alias("place"), ordered.alias("tokens"))
         .select(
             "place",
             F.xxhash64("tokens").alias("set_hash"),

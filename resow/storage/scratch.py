@@ -4,11 +4,11 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from itertools import count
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from resow.session import changed_setting
@@ -66,6 +66,22 @@ def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _written(rows, (folder / str(next(numbers))).path)
 
 
+@contextmanager
+def temporary_caches() -> Iterator[Stage]:
+    """A function that keeps rows on the executors' disks, from their first use to the block's end.
+
+    Arrays are copied as blocks of bytes, where Parquet would encode every element. What a lost
+    executor held is computed again.
+    """
+    with ExitStack() as releases:
+
+        def cached(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist, blocking=True)
+            return rows.persist(StorageLevel.DISK_ONLY)
+
+        yield cached
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -104,3 +104,16 @@ def test_the_sieve_still_sifts_when_every_slot_is_full(spark, monkeypatch):
     found = remove_similar_lines(table(spark, rows), rarity_bits=2)
     assert unordered(found.where("text = ''").select("doc_id")) == [(n,) for n in range(1600, 1610)]
     assert suspects == [20]
+
+
+def test_words_are_hashed_once_and_not_kept_beyond_the_sketches(spark, staged_plans):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    remove_similar_lines(table(spark, [(1, "a b\nB a")]), rarity_bits=4)
+    assert [n for n, plan in enumerate(staged_plans) if "InMemoryTableScan" in plan] == [0]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_a_word_is_common_however_it_is_written(spark):
+    texts = Documents.of(table(spark, [(n, f"THE\tw{n}") for n in range(40)])).texts
+    lines = line_sieve.sketched_lines(texts, line_sieve.Bounds(Fraction(4, 5)), 16)
+    assert lines.select("prefix").distinct().count() == 40
