@@ -14,7 +14,7 @@ from resow.config import DEFAULTS, Settings
 from resow.model.classifier import RetentionModel, TrainingSet
 from resow.operators.campaigns import campaign_fact
 from resow.operators.contacts import monthly_activity
-from resow.operators.datasets import Shares, scoring_dataset, training_dataset
+from resow.operators.datasets import Shares, customer_histories, scoring_dataset, training_dataset
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
 from resow.session import side_by_side
@@ -39,19 +39,23 @@ class Inputs(Protocol):
     shares: Shares
 
 
-def train(inputs: Inputs, store: Store, settings: Settings) -> None:
+def train(
+    inputs: Inputs, store: Store, settings: Settings, histories: DataFrame | None = None
+) -> None:
     """Store the run season's reduced feature table and a model fitted on the seasons before it."""
-    dataset = training_dataset(inputs.orders, inputs.contacts, settings, inputs.shares)
+    dataset = training_dataset(inputs.orders, inputs.contacts, settings, inputs.shares, histories)
     fit_and_store(staged(dataset), store, settings)
 
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store, under the next season, whether each current customer will buy in it."""
+    orders, contacts = inputs.orders, inputs.contacts
     as_trained = _scoring_settings(store, settings)
+    histories = histories_if_untrained(inputs, store, settings)
     model, customers = side_by_side(
         store.spark,
-        lambda: trained_model(inputs, store, settings),
-        lambda: scoring_dataset(inputs.orders, inputs.contacts, as_trained, inputs.shares),
+        lambda: trained_model(inputs, store, settings, histories),
+        lambda: scoring_dataset(orders, contacts, as_trained, inputs.shares, histories),
     )
     store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
 
@@ -123,11 +127,20 @@ def store_sheet(reduced: DataFrame, store: Store, run_season: int) -> str:
     return store.write(SHEET, run_season, reduced, csv=True)
 
 
-def train_if_missing(inputs: Inputs, store: Store, settings: Settings) -> None:
+def histories_if_untrained(inputs: Inputs, store: Store, settings: Settings) -> DataFrame | None:
+    """The customers' histories for both training and scoring; None if only scoring is left."""
+    if settings.run_season in store.seasons(MODEL):
+        return None
+    return customer_histories(inputs.orders, inputs.contacts, settings, inputs.shares)
+
+
+def train_if_missing(
+    inputs: Inputs, store: Store, settings: Settings, histories: DataFrame | None = None
+) -> None:
     """Run the training job unless the run season has a stored model, or gets one meanwhile."""
     while settings.run_season not in store.seasons(MODEL):
         with suppress(StaleWriter):
-            train(inputs, store, settings)
+            train(inputs, store, settings, histories)
 
 
 def model_store(tables: Tables, settings: Settings, store_dir: str | None) -> Store:
@@ -138,9 +151,11 @@ def model_store(tables: Tables, settings: Settings, store_dir: str | None) -> St
     return Store(tables.spark, store_dir)
 
 
-def trained_model(inputs: Inputs, store: Store, settings: Settings) -> RetentionModel:
+def trained_model(
+    inputs: Inputs, store: Store, settings: Settings, histories: DataFrame | None = None
+) -> RetentionModel:
     """The run season's stored model, which is trained first if there is none."""
-    train_if_missing(inputs, store, settings)
+    train_if_missing(inputs, store, settings, histories)
     return read_model(store, settings.run_season)
 
 

@@ -4,7 +4,8 @@ A row is a customer in a season: their own features, and those of their favourit
 (``product_``), their favourite retailer (``ret_``) and the company (``kpi_``), plus contact flags.
 No value is null: a missing number is 0 and a missing text '0'. If no contacts are given, all lists
 of flags are empty. If the same orders and contacts are also given as ``shares`` of bucketed tables,
-the customers' histories and flags are built from those without a shuffle.
+the customers' histories and flags are built from those without a shuffle. Whoever needs both tables
+can build the ``customer_histories`` once, and give them to each as ``histories``.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -51,20 +52,40 @@ CONTEXT_BLOCKS = ("ret", "product", "kpi")
 Shares = Sequence[Share] | None
 
 
-def training_dataset(
+def customer_histories(
     orders: DataFrame, contacts: DataFrame | None, settings: Settings, shares: Shares = None
+) -> DataFrame:
+    """Each customer's history with their flags of the judged seasons and the next, computed now."""
+    seasons = range(settings.judged_seasons.start, settings.next_season + 1)
+    if shares:
+        return materialize(shared_histories(shares, seasons, settings, contacts is not None))
+    history = full_history(orders, CUSTOMER, settings)
+    return materialize(_with_flags(history, contacts, seasons, settings))
+
+
+def training_dataset(
+    orders: DataFrame,
+    contacts: DataFrame | None,
+    settings: Settings,
+    shares: Shares = None,
+    histories: DataFrame | None = None,
 ) -> DataFrame:
     """A labelled row for each customer and season that follows one of their purchases."""
-    context = _everyone(orders, settings)
-    return _assemble(orders, contacts, shares, settings.judged_seasons, context, settings)
+    context, seasons = _everyone(orders, settings), settings.judged_seasons
+    return _assemble(orders, contacts, shares, histories, seasons, context, settings)
 
 
 def scoring_dataset(
-    orders: DataFrame, contacts: DataFrame | None, settings: Settings, shares: Shares = None
+    orders: DataFrame,
+    contacts: DataFrame | None,
+    settings: Settings,
+    shares: Shares = None,
+    histories: DataFrame | None = None,
 ) -> DataFrame:
     """A row for the next season for each customer who bought in the run season."""
     context = (_everyone if settings.score_in_full_context else _current_only)(orders, settings)
-    return _assemble(orders, contacts, shares, _upcoming(settings), context, settings).drop(LABEL)
+    seasons = _upcoming(settings)
+    return _assemble(orders, contacts, shares, histories, seasons, context, settings).drop(LABEL)
 
 
 def scoring_contexts(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -161,6 +182,7 @@ def _assemble(
     orders: DataFrame,
     contacts: DataFrame | None,
     shares: Shares,
+    histories: DataFrame | None,
     seasons: range,
     context: _Context,
     settings: Settings,
@@ -168,13 +190,17 @@ def _assemble(
     spark = orders.sparkSession
 
     def flagged_histories() -> DataFrame:
+        if histories is not None:
+            return context.narrow(histories)
         if shares:
             return context.narrow(shared_histories(shares, seasons, settings, contacts is not None))
         history = full_history(orders, CUSTOMER, settings, hot=context.hot_customers)
         return _with_flags(context.narrow(history), contacts, seasons, settings)
 
     def customers_and_company() -> list[DataFrame]:
-        history = materialize(flagged_histories())
+        history = flagged_histories()
+        if history is not histories:
+            history = materialize(history)
         return side_by_side(
             spark,
             lambda: _customer_block(history, seasons, settings),
