@@ -80,7 +80,14 @@ class Encoding:
 
         The rows may be packed or not, and may hold more measures than were learned.
         """
-        encoded = _encoded(rows, keep, self.codes, self.ranges)
+        return self.assembled(self.encoded(rows, keep), keep)
+
+    def encoded(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The first half of ``vectors``: codes and scaled measures, with the flags still a list."""
+        return _encoded(rows, keep, self.codes, self.ranges)
+
+    def assembled(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The second half of ``vectors``."""
         numbers = array_to_vector(F.expr(f"concat({doubles(CODE_COLUMNS.values())}, {MEASURES})"))
         if not self.flags.count:
             return encoded.select(*keep, numbers.alias(VECTOR))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from resow.model.classifier import PROBABILITY, RetentionModel
+from resow.model.classifier import PROBABILITY, RetentionModel, with_probability
 from resow.model.flags import KnownFlags
 from resow.operators.packing import FLAGS, KEYS, LABEL, pick_measures, unpacked
 from resow.sources.schemas import CHANNELS
@@ -38,20 +38,23 @@ def rank_campaigns(
 ) -> DataFrame:
     """Score each customer as they are, and with the flag of each campaign that they have not had.
 
-    A customer's trials are made and scored where the row lies, and only the scores are shuffled.
+    A customer is encoded once. Their trials are made and scored where that row lies, and only the
+    scores are shuffled.
     """
     nothing = F.lit(None).cast("string")
     trials = [F.struct(nothing.alias("campaign"), nothing.alias("flag"))]
     for campaign, flag in flags.items():
         trial = F.struct(F.lit(campaign).alias("campaign"), F.lit(flag).alias("flag"))
         trials.append(F.when(~F.arrays_overlap(FLAGS, F.lit(_flags_of(campaign))), trial))
-    tried = customers.select(
-        "*",
-        F.expr(f"{pick_measures(customers, ['qty_lag1'])}[0] AS qty"),
-        F.inline(F.array_compact(F.array(*trials))),
-    ).withColumn(FLAGS, F.array_compact(F.array_append(FLAGS, F.col("flag"))))
+    sized = customers.withColumn("qty", F.expr(f"{pick_measures(customers, ['qty_lag1'])}[0]"))
+    tried = (
+        model.encoding.encoded(sized, ["customer_id", "qty"])
+        .select("*", F.inline(F.array_compact(F.array(*trials))))
+        .withColumn(FLAGS, F.array_compact(F.array_append(FLAGS, F.col("flag"))))
+    )
     shown = ["customer_id", "campaign", "flag", "qty"]
-    scored = model.score(tried, shown).withColumnRenamed(PROBABILITY, "campaign_probability")
+    scored = with_probability(model.encoding.assembled(tried, shown), model.trees)
+    scored = scored.withColumnRenamed(PROBABILITY, "campaign_probability")
 
     own, probability = Window.partitionBy("customer_id"), F.col("campaign_probability")
     untouched = F.max(F.when(F.isnull("campaign"), probability)).over(own)

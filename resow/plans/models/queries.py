@@ -203,8 +203,12 @@ def next_best_campaign(
     ``expected_gain`` the volume that this adds. The model has learned who was visited and stayed,
     not what a visit causes, so take the gains as leads for a trial.
     """
-    model, rows = _model_and_rows(spark, data_dir, settings, store_dir)
-    customers = _next_season(spark, data_dir, model, settings)
+    tables = Tables(spark, data_dir)
+    store = jobs.model_store(tables, settings, store_dir)
+    histories = jobs.histories_if_untrained(tables, store, settings)
+    jobs.train_if_missing(tables, store, settings, histories)
+    model, rows = jobs.read_model_with_rows(store, settings.run_season)
+    customers = _next_season(spark, data_dir, model, settings, histories)
     return scoring.rank_campaigns(customers, scoring.usual_flags(rows, settings.campaigns), model)
 
 
@@ -387,11 +391,17 @@ def _unflagged(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 
 
 def _next_season(
-    spark: SparkSession, data_dir: str, model: RetentionModel, settings: Settings
+    spark: SparkSession,
+    data_dir: str,
+    model: RetentionModel,
+    settings: Settings,
+    histories: DataFrame | None = None,
 ) -> DataFrame:
     """The current customers' rows, built as the prediction job builds them."""
     tables, as_trained = Tables(spark, data_dir), settings.for_scoring(model.settings)
-    return scoring_dataset(tables.orders, tables.contacts, as_trained, tables.shares)
+    # Another run may have stored a model with other settings since the histories were built.
+    fitting = histories if as_trained == settings else None
+    return scoring_dataset(tables.orders, tables.contacts, as_trained, tables.shares, fitting)
 
 
 def _model_and_rows(

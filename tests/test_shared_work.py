@@ -1,5 +1,7 @@
 """Work that several steps of a query need is done once, and gives the same rows."""
 
+import re
+
 import pytest
 
 from resow import Boosting, Settings
@@ -8,7 +10,7 @@ from resow.operators.history import CUSTOMER
 from resow.operators.packing import KEYS
 from resow.plans.models import queries
 from resow.sources.tables import Tables
-from tests.compare import by_key
+from tests.compare import by_key, plan_of
 from tests.rows import orders_from
 
 ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
@@ -18,6 +20,7 @@ ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
     "name",
     [
         "churn_call_list",
+        "next_best_campaign",
     ],
 )
 def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, monkeypatch, name):
@@ -39,3 +42,8 @@ def test_histories_built_beforehand_change_no_row(spark, odd_dir):
     histories = datasets.customer_histories(*inputs)
     for build in (datasets.training_dataset, datasets.scoring_dataset):
         assert by_key(build(*inputs, histories=histories), *KEYS) == by_key(build(*inputs), *KEYS)
+
+
+def test_a_customer_is_encoded_before_being_copied_for_each_campaign(spark, small_dir):
+    plan = plan_of(queries.next_best_campaign(spark, small_dir, ONE_TREE))
+    assert re.findall(r"^\(\d+\) (Generate|\w+Join)", plan, re.MULTILINE)[-1] == "Generate"
