@@ -44,16 +44,35 @@ def contributions(leaves: Sequence[Leaf], inputs: Sequence[int], rows: np.ndarra
     totals = np.zeros_like(columns)
     # So many points integrate every polynomial here exactly.
     longest = max(len(leaf.conditions) for leaf in leaves)
-    points, weights = np.polynomial.legendre.leggauss(max((longest + 1) // 2, 1))
+    rule = np.polynomial.legendre.leggauss(max((longest + 1) // 2, 1))
     for leaf in leaves:
         places = [place_of[number] for number in leaf.conditions]
-        above, up_to, share = np.reshape(list(leaf.conditions.values()), (-1, 3)).T[:, :, None]
-        values = columns[places]
-        # What knowing an input changes about its factor.
-        change = ((values > above) & (values <= up_to)) - share
-        others = np.zeros_like(change)
-        for known, weight in zip((points + 1) / 2, weights / 2, strict=True):
-            factors = share + known * change
-            others += leaf.value * weight * factors.prod(axis=0) / factors
-        totals[places] += change * others
+        met = np.empty((len(places), len(rows)), bool)
+        for own, place, (above, up_to, _) in zip(met, places, leaf.conditions.values()):
+            np.logical_and(columns[place] > above, columns[place] <= up_to, out=own)
+        cases, case_of = _cases(met)
+        for place, by_case in zip(places, _integrated(leaf, cases, *rule), strict=True):
+            totals[place] += by_case.take(case_of)
     return totals.T
+
+
+def _cases(met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ways to meet some conditions or not, and each row's way. Few rows are their own cases."""
+    conditions, rows = met.shape
+    if 1 << conditions > rows:
+        return met, np.arange(rows)
+    bits = np.arange(conditions, dtype=np.min_scalar_type((1 << conditions) - 1))[:, None]
+    case_of = np.bitwise_or.reduce(met << bits).astype(np.intp)
+    return np.arange(1 << conditions) >> bits & 1, case_of
+
+
+def _integrated(leaf: Leaf, met: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What a leaf gives each of its inputs, which depends only on the conditions that are met."""
+    share = np.array([condition.share for condition in leaf.conditions.values()])[:, None]
+    # What knowing an input changes about its factor.
+    change = met - share
+    others = np.zeros_like(change)
+    for known, weight in zip((points + 1) / 2, weights / 2, strict=True):
+        factors = share + known * change
+        others += leaf.value * weight * factors.prod(axis=0) / factors
+    return change * others

@@ -171,13 +171,14 @@ def explain_predictions(
     """
     tables = Tables(spark, data_dir)
     store = jobs.model_store(tables, settings, store_dir)
-    jobs.train_if_missing(tables, store, settings)
+    histories = jobs.histories_if_untrained(tables, store, settings)
+    jobs.train_if_missing(tables, store, settings, histories)
     folder = store.folder(jobs.MODEL, settings.run_season)
     model = RetentionModel.load(folder)
     leaves, customers = side_by_side(
         spark,
         lambda: explanations.read_leaves(model, folder),
-        lambda: _next_season(spark, data_dir, model, settings),
+        lambda: _next_season(spark, data_dir, model, settings, histories),
     )
     return explanations.explain(customers, model, leaves, ["customer_id", "size_tier"])
 

@@ -2,9 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from resow import Boosting, Settings
+from resow.model import shapley
 from resow.operators import datasets
 from resow.operators.history import CUSTOMER
 from resow.operators.packing import KEYS
@@ -21,6 +23,7 @@ ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
     [
         "churn_call_list",
         "next_best_campaign",
+        "explain_predictions",
     ],
 )
 def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, monkeypatch, name):
@@ -47,3 +50,19 @@ def test_histories_built_beforehand_change_no_row(spark, odd_dir):
 def test_a_customer_is_encoded_before_being_copied_for_each_campaign(spark, small_dir):
     plan = plan_of(queries.next_best_campaign(spark, small_dir, ONE_TREE))
     assert re.findall(r"^\(\d+\) (Generate|\w+Join)", plan, re.MULTILINE)[-1] == "Generate"
+
+
+def test_a_leaf_is_integrated_once_for_all_rows_that_meet_it_alike(monkeypatch):
+    dice, inputs = np.random.default_rng(4), range(9)
+    paths = [{n: shapley.Condition(0.2, 0.7, dice.random()) for n in inputs[:k]} for k in (0, 3, 9)]
+    leaves, rows = [shapley.Leaf(1.5, path) for path in paths], dice.random((600, 9))
+    singly = np.vstack([shapley.contributions(leaves, inputs, row[None]) for row in rows])
+    cases, integrate = [], shapley._integrated
+
+    def noting(leaf, met, *rule):
+        cases.append(met.shape[1])
+        return integrate(leaf, met, *rule)
+
+    monkeypatch.setattr(shapley, "_integrated", noting)
+    assert shapley.contributions(leaves, inputs, rows) == pytest.approx(singly, abs=1e-14)
+    assert cases == [1, 8, 512]
