@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from resow import Boosting, Settings
-from resow.model import shapley
+from resow.model import selection, shapley
 from resow.operators import datasets
 from resow.operators.history import CUSTOMER
 from resow.operators.packing import KEYS
@@ -66,3 +66,10 @@ def test_a_leaf_is_integrated_once_for_all_rows_that_meet_it_alike(monkeypatch):
     monkeypatch.setattr(shapley, "_integrated", noting)
     assert shapley.contributions(leaves, inputs, rows) == pytest.approx(singly, abs=1e-14)
     assert cases == [1, 8, 512]
+
+
+def test_features_are_ranked_once_for_all_encodings(spark, small_dir, monkeypatch):
+    ranked, rank = [], selection.feature_statistics
+    monkeypatch.setattr(selection, "feature_statistics", lambda t: ranked.append(t) or rank(t))
+    assert queries.encoding_comparison(spark, small_dir, ONE_TREE).count() == 3
+    assert len(ranked) == 1
