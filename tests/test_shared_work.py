@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from resow import Boosting, Settings
-from resow.model import selection, shapley
+from resow.model import correlation, selection, shapley
 from resow.operators import datasets
 from resow.operators.history import CUSTOMER
-from resow.operators.packing import KEYS
+from resow.operators.packing import KEYS, LABEL, packed
 from resow.plans.models import queries
 from resow.sources.tables import Tables
 from tests.compare import by_key, plan_of
@@ -73,3 +73,28 @@ def test_features_are_ranked_once_for_all_encodings(spark, small_dir, monkeypatc
     monkeypatch.setattr(selection, "feature_statistics", lambda t: ranked.append(t) or rank(t))
     assert queries.encoding_comparison(spark, small_dir, ONE_TREE).count() == 3
     assert len(ranked) == 1
+
+
+def test_correlations_unfold_a_row_per_class_and_equal_those_of_pandas(spark, monkeypatch):
+    table = spark.range(500, numPartitions=3).selectExpr(
+        "2018 AS season",
+        f"int(id % 7 < 2) AS {LABEL}",
+        "0 AS size_tier",
+        "id % 12 AS fav_month",
+        "-0.1D * (id % 7) AS negative",
+        "1e6D + id % 14 AS far",
+        "1e-12D * (id % 21) AS tiny",
+    )
+    unfolded, unfold = [], correlation.per_measure
+
+    def noting(rows, **figures):
+        unfolded.append(rows.count())
+        return unfold(rows, **figures)
+
+    monkeypatch.setattr(correlation, "per_measure", noting)
+    found, frame = correlation.feature_statistics(packed(table)).collect(), table.toPandas()
+    assert unfolded == [2] and len(found) == len(table.columns)
+    for feature, low, high, pearson in found:
+        values = frame[feature]
+        assert (low, high) == (values.min(), values.max())
+        assert pearson == pytest.approx(values.corr(frame[LABEL]) if low < high else None, abs=1e-9)
