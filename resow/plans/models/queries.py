@@ -27,7 +27,12 @@ from resow.model import (
 from resow.model.classifier import PROBABILITY, RetentionModel
 from resow.operators import targeting
 from resow.operators.contacts import activity_flags
-from resow.operators.datasets import scoring_contexts, scoring_dataset, training_dataset
+from resow.operators.datasets import (
+    customer_histories,
+    scoring_contexts,
+    scoring_dataset,
+    training_dataset,
+)
 from resow.operators.packing import CATEGORIES, KEYS, LABEL
 from resow.session import map_side_by_side, side_by_side
 from resow.sources.tables import Tables
@@ -360,10 +365,12 @@ def early_orders_by_risk(
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each feature of the rows to be scored has moved from the training rows."""
+    tables = Tables(spark, data_dir)
+    histories = customer_histories(tables.orders, None, settings, tables.shares)
     training, scoring = side_by_side(
         spark,
-        lambda: _unflagged(spark, data_dir, settings),
-        lambda: scoring_dataset(Tables(spark, data_dir).orders, None, settings),
+        lambda: training_dataset(tables.orders, None, settings, histories=histories),
+        lambda: scoring_dataset(tables.orders, None, settings, histories=histories),
     )
     return monitoring.feature_drift(training, scoring, settings)
 
