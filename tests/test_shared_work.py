@@ -25,6 +25,7 @@ ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
         "next_best_campaign",
         "explain_predictions",
         "feature_drift",
+        "forecast_replay",
     ],
 )
 def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, monkeypatch, name):
