@@ -26,6 +26,7 @@ ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
         "explain_predictions",
         "feature_drift",
         "forecast_replay",
+        "volume_at_risk",
     ],
 )
 def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, monkeypatch, name):
