@@ -10,10 +10,10 @@ from resow.model import correlation, selection, shapley
 from resow.operators import datasets
 from resow.operators.history import CUSTOMER
 from resow.operators.packing import KEYS, LABEL, packed
+from resow.plans.catalog import takes
 from resow.plans.models import queries
 from resow.sources.tables import Tables
 from tests.compare import by_key, plan_of
-from tests.rows import orders_from
 
 ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
 
@@ -30,7 +30,9 @@ ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
         "predict_next_season",
     ],
 )
-def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, monkeypatch, name):
+def test_customers_are_summarized_once_for_training_and_scoring(
+    spark, small_dir, tmp_path, monkeypatch, name
+):
     traders, build = [], datasets.full_history
 
     def noting(orders, trader, *args, **options):
@@ -38,8 +40,8 @@ def test_customers_are_summarized_once_for_training_and_scoring(spark, tables, m
         return build(orders, trader, *args, **options)
 
     monkeypatch.setattr(datasets, "full_history", noting)
-    data_dir = tables(order_lines=orders_from({"NE1": [1] * 7, "NE2": [2, 0, 1, 0, 3, 0, 1]}))
-    assert getattr(queries, name)(spark, data_dir, ONE_TREE).collect()
+    untrained = {"store_dir": str(tmp_path)} if takes(name, "store_dir") else {}
+    assert getattr(queries, name)(spark, small_dir, ONE_TREE, **untrained).collect()
     assert traders.count(CUSTOMER) == 1
 
 
