@@ -1,15 +1,11 @@
 """Aggregations of several steps, and aggregates that Spark can only compute by sorting."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from resow.functions.sql import named
-from resow.scaling.hot_keys import HotKeys
-
-# A row takes some tens of bytes in a shuffle, but over a kilobyte in the steps that summarize it.
-ROWS_PER_TASK = 250_000
+from resow.scaling.hot_keys import ROWS_PER_TASK, HotKeys, tasks_for
 
 
 def summarize_by(
@@ -46,5 +42,4 @@ def _dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Shuffle so many rows into tasks of bounded size; Spark would go by their compressed bytes."""
     if count <= ROWS_PER_TASK:
         return rows.repartition(key)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores * math.ceil(count / cores / ROWS_PER_TASK), key)
+    return rows.repartition(tasks_for(rows.sparkSession, count), key)

@@ -17,17 +17,24 @@ BUCKETS_PER_PARTITION = 8
 MIN_BUCKETS = 1024
 # No task is held up by this many rows, whatever share of a small table they are.
 HARMLESS_ROWS = 1000
+# A row may take some tens of bytes in a shuffle, but a kilobyte while it is sorted or summarized.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The buckets of a key that would each fill more than half of an average shuffle partition."""
+    """The buckets of a key that would each fill more than half of an average shuffle partition.
+
+    However large the partitions are, a bucket is also hot if it exceeds an even share of the rows
+    by ``ROWS_PER_TASK``.
+    """
 
     bucket: Column
     # For each hot bucket, the number of tasks over which its rows must be spread.
     tasks_needed: dict[int, int]
     # The rows of all other buckets.
     ordinary_rows: int
+    all_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> "HotKeys":
@@ -49,9 +56,10 @@ class HotKeys:
         """The hot ones among buckets that come with their number of rows."""
         sizes = dict(counts.collect())
         partitions = tasks or shuffle_partitions(counts.sparkSession)
-        fair = max(HARMLESS_ROWS, sum(sizes.values()) / partitions / 2)
+        total = sum(sizes.values())
+        fair = max(HARMLESS_ROWS, min(total / partitions / 2, total / MIN_BUCKETS + ROWS_PER_TASK))
         needed = {b: math.ceil(size / fair) for b, size in sizes.items() if size > fair}
-        return cls(bucket, needed, sum(size for size in sizes.values() if size <= fair))
+        return cls(bucket, needed, sum(size for size in sizes.values() if size <= fair), total)
 
     def __bool__(self) -> bool:
         return bool(self.tasks_needed)
@@ -67,6 +75,12 @@ class HotKeys:
         return F.when(self.is_hot, needed[self.bucket]).otherwise(1)
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks keep so many rows to ``ROWS_PER_TASK`` each, and every core equally busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(count / cores / ROWS_PER_TASK)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
-from resow.scaling.hot_keys import HotKeys
+from resow.scaling.hot_keys import ROWS_PER_TASK, HotKeys, shuffle_partitions, tasks_for
 from resow.storage.files import file_size
 from resow.storage.scratch import materialize
 
@@ -47,7 +47,7 @@ class Lookup:
 
         A small table is broadcast, so the rows stay where they are. A larger one is joined by a
         shuffle in which the rows of each hot key are spread over several partitions. Those keys
-        are counted first, unless they are given.
+        are counted first, unless they are given. More rows make more partitions, not larger ones.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
@@ -98,9 +98,19 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:
     if not hot:
-        return rows.join(table.hint("merge"), list(on), how)
+        return _merge_join(rows, table, on, how, hot.all_rows)
     # A row's salt follows from its input partition: it is the same when a lost task is run again,
     # and it can part rows that are equal in every column.
     salted = rows.withColumn("salt", F.spark_partition_id() % hot.spread)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.spread - 1)))
-    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
+    return _merge_join(salted, copied, [*on, "salt"], how, hot.all_rows).drop("salt")
+
+
+def _merge_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, count: int
+) -> DataFrame:
+    """Join so many rows, in more than the session's partitions if those would be too large."""
+    spark = rows.sparkSession
+    if count > ROWS_PER_TASK * shuffle_partitions(spark):
+        rows, table = (side.repartition(tasks_for(spark, count), *on) for side in (rows, table))
+    return rows.join(table.hint("merge"), list(on), how)

@@ -15,6 +15,7 @@ from resow.scaling.hot_keys import HotKeys
 from resow.scaling.lookup import Lookup, broadcast_if_small
 from resow.scaling.ordering import numbered, running_totals
 from resow.scaling.quantiles import exact_quantiles
+from resow.session import changed_setting
 from resow.sources.tables import Tables, small_table
 from tests.compare import assert_same_rows, plan_of
 
@@ -132,3 +133,20 @@ def test_more_rows_are_summarized_in_more_tasks_and_not_in_larger_ones(spark):
     for count in (3_000_000, 6_000_000):
         rows = spark.range(count).selectExpr("id DIV 10 AS key")
         assert largest_partition(summarize_by(rows, "key", lambda rows: rows)) < 275_000
+
+
+@pytest.mark.parametrize("key, most", [("id", 275_000), ("IF(id % 5 = 0, 0, id)", 750_000)])
+def test_many_rows_are_joined_in_more_tasks_than_the_session_has_partitions(
+    spark, without_broadcasts, key, most
+):
+    rows = spark.range(3_000_000, numPartitions=12).selectExpr(f"{key} % 50000 AS key")
+    names = spark.range(50_000).selectExpr("id AS key", "string(id) AS name")
+    with changed_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        joined = Lookup.of(names).join_to(rows, ["key"], "inner")
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 3_000_000 and max(sizes) < most
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark):
+    sizes = spark.range(1024).selectExpr("int(id)", "IF(id = 7, 600000, 100000)")
+    assert HotKeys.from_counts(F.col("bucket"), sizes).tasks_needed == {7: 2}
