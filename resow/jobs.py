@@ -17,7 +17,7 @@ from resow.operators.contacts import monthly_activity
 from resow.operators.datasets import Shares, customer_histories, scoring_dataset, training_dataset
 from resow.operators.report import campaign_report, fact_totals
 from resow.operators.territories import market_size
-from resow.session import side_by_side
+from resow.session import compilable_code, side_by_side
 from resow.sources.tables import Tables, small_table
 from resow.storage.files import Folder
 from resow.storage.scratch import materialize, scratch_dir, staged
@@ -43,21 +43,24 @@ def train(
     inputs: Inputs, store: Store, settings: Settings, histories: DataFrame | None = None
 ) -> None:
     """Store the run season's reduced feature table and a model fitted on the seasons before it."""
-    dataset = training_dataset(inputs.orders, inputs.contacts, settings, inputs.shares, histories)
-    fit_and_store(staged(dataset), store, settings)
+    orders, contacts = inputs.orders, inputs.contacts
+    with compilable_code(store.spark):
+        dataset = training_dataset(orders, contacts, settings, inputs.shares, histories)
+        fit_and_store(staged(dataset), store, settings)
 
 
 def predict(inputs: Inputs, store: Store, settings: Settings) -> None:
     """Store, under the next season, whether each current customer will buy in it."""
     orders, contacts = inputs.orders, inputs.contacts
     as_trained = _scoring_settings(store, settings)
-    histories = histories_if_untrained(inputs, store, settings)
-    model, customers = side_by_side(
-        store.spark,
-        lambda: trained_model(inputs, store, settings, histories),
-        lambda: scoring_dataset(orders, contacts, as_trained, inputs.shares, histories),
-    )
-    store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
+    with compilable_code(store.spark):
+        histories = histories_if_untrained(inputs, store, settings)
+        model, customers = side_by_side(
+            store.spark,
+            lambda: trained_model(inputs, store, settings, histories),
+            lambda: scoring_dataset(orders, contacts, as_trained, inputs.shares, histories),
+        )
+        store.write(PREDICTIONS, settings.next_season, model.predict(customers), csv=True)
 
 
 def campaigns(inputs: Inputs, store: Store, settings: Settings) -> None:

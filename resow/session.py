@@ -5,7 +5,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import Any
 
@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +30,7 @@ SESSION_OPTIONS = {
     # One feature table takes more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods, so Spark should then split the code up instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     # With one session per application, executors need not ask it for classes as they compile.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every column expression slows the building of wide plans.
@@ -60,6 +61,14 @@ def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated methods short enough for the JVM to compile, until the block ends.
+
+    In a session that ``start_session`` did not make, wide feature plans would else be interpreted.
+    """
+    return changed_setting(spark, METHOD_LIMIT_SETTING, SESSION_OPTIONS[METHOD_LIMIT_SETTING])
+
+
 def release_finished_work(spark: SparkSession) -> None:
     """Free the plans and broadcasts that no DataFrame refers to any more.
 

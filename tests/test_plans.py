@@ -4,16 +4,19 @@ import re
 
 import pytest
 
-from resow import DEFAULTS
+from resow import DEFAULTS, Boosting, Settings
+from resow.model.encoding import Encoding
 from resow.operators.history import CUSTOMER, full_history
 from resow.plans.catalog import QUERIES, takes
 from resow.plans.statements import has_statement
+from resow.session import changed_setting
 from resow.sources.tables import Tables
 from tests.compare import plan_of
 
 # The queries whose result is a plan over the tables, not something read back from a store.
 PLANNED = [name for name in QUERIES if has_statement(name) and not takes(name, "store_dir")]
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "Limit")
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def shuffles(plan: str) -> int:
@@ -41,3 +44,20 @@ def test_all_of_a_customers_history_takes_one_shuffle_and_no_join(spark, small_d
     plan = plan_of(full_history(Tables(spark, small_dir).orders, CUSTOMER, DEFAULTS))
     assert shuffles(plan) == 1 and "Join" not in plan
     assert "order_assignment" not in plan
+
+
+def test_training_and_scoring_run_as_compilable_code_in_any_session(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    limits, vectors = [], Encoding.vectors
+
+    def noting(*args):
+        limits.append(spark.conf.get(METHOD_LIMIT))
+        return vectors(*args)
+
+    monkeypatch.setattr(Encoding, "vectors", noting)
+    one_tree = Settings(boosting=Boosting(trees=1, max_depth=1))
+    with changed_setting(spark, METHOD_LIMIT, "65535"):
+        assert QUERIES["predict_next_season"](spark, small_dir, one_tree, str(tmp_path)).collect()
+        assert spark.conf.get(METHOD_LIMIT) == "65535"
+    assert limits == ["8000", "8000"]
