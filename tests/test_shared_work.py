@@ -13,7 +13,9 @@ from resow.operators.packing import KEYS, LABEL, packed
 from resow.plans.catalog import takes
 from resow.plans.models import queries
 from resow.sources.tables import Tables
+from resow.streaming.queries import stream_contact_rescoring
 from tests.compare import by_key, plan_of
+from tests.rows import contact, order
 
 ONE_TREE = Settings(boosting=Boosting(trees=1, max_depth=1))
 
@@ -104,3 +106,24 @@ def test_correlations_unfold_a_row_per_class_and_equal_those_of_pandas(spark, mo
         values = frame[feature]
         assert (low, high) == (values.min(), values.max())
         assert pearson == pytest.approx(values.corr(frame[LABEL]) if low < high else None, abs=1e-9)
+
+
+def test_rescoring_starts_from_the_histories_of_training(spark, small_dir, tmp_path, monkeypatch):
+    traders, build = [], datasets.full_history
+
+    def noting(orders, trader, *args, **options):
+        traders.append(trader)
+        return build(orders, trader, *args, **options)
+
+    monkeypatch.setattr(datasets, "full_history", noting)
+    assert stream_contact_rescoring(spark, small_dir, ONE_TREE, str(tmp_path)).collect()
+    assert traders.count(CUSTOMER) == 1
+
+
+def test_without_contacts_the_flags_of_given_histories_are_left_out(spark, tables):
+    visit = contact("NE1", "15.10.2019", visit="Farm Visit")
+    books = Tables(spark, tables(order_lines=[order("NE1", 2019)], crm_contacts=[visit]))
+    histories = datasets.customer_histories(books.orders, books.contacts, ONE_TREE)
+    for contacts, flags in [(books.contacts, ["visit_Farm_Visit"]), (None, [])]:
+        rows = datasets.scoring_dataset(books.orders, contacts, ONE_TREE, histories=histories)
+        assert [row.flags for row in rows.select("flags").collect()] == [flags]
