@@ -103,7 +103,7 @@ def scoring_contexts(orders: DataFrame, settings: Settings) -> DataFrame:
     def blocks(context: _Context) -> list:
         return side_by_side(
             spark,
-            lambda: Lookup.of(_retailer_block(context.narrow(orders), seasons, settings)),
+            lambda: Lookup.of(_retailer_block(orders, context, seasons, settings)),
             lambda: Lookup.of(_product_block(context.product_sales, settings)),
             lambda: materialize(_company_block(context.narrow(history), settings)),
         )
@@ -212,7 +212,7 @@ def _assemble(
     (rows, company), retailers, products = side_by_side(
         spark,
         customers_and_company,
-        lambda: Lookup.of(_retailer_block(context.narrow(orders), seasons, settings)),
+        lambda: Lookup.of(_retailer_block(orders, context, seasons, settings)),
         lambda: Lookup.of(_product_block(context.product_sales, settings)),
     )
     rows = _with_context(rows, retailers, products, company)
@@ -261,8 +261,12 @@ def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> D
     return table.select(*descriptive, *named({FLAGS: flags}), own)
 
 
-def _retailer_block(orders: DataFrame, seasons: range, settings: Settings) -> DataFrame:
-    history = full_history(orders, RETAILER, settings)
+def _retailer_block(
+    orders: DataFrame, context: _Context, seasons: range, settings: Settings
+) -> DataFrame:
+    # Counting everyone's lines can only overstate a retailer, and needs no join to the customers.
+    hot = HotKeys.find(_counted_lines(orders, settings).where(having(RETAILER.key)), [RETAILER.key])
+    history = full_history(context.narrow(orders), RETAILER, settings, hot=hot)
     table = features.trader_features(history, RETAILER, seasons, settings)
     return table.select(
         "season",

@@ -53,7 +53,7 @@ RETAILER = Trader(
     favourites=(),
     presence_lag=3,
     labelled=False,
-    mostly_small=False,
+    mostly_small=True,
 )
 
 

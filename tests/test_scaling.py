@@ -10,6 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resow import DEFAULTS
+from resow.operators.history import RETAILER, full_history
+from resow.scaling import grouping, hot_keys
 from resow.scaling.grouping import sorted_aggregate, summarize_by
 from resow.scaling.hot_keys import HotKeys
 from resow.scaling.lookup import Lookup, broadcast_if_small
@@ -18,6 +21,7 @@ from resow.scaling.quantiles import exact_quantiles
 from resow.session import changed_setting
 from resow.sources.tables import Tables, small_table
 from tests.compare import assert_same_rows, plan_of
+from tests.rows import order
 
 ROWS = 60_000
 
@@ -150,3 +154,13 @@ def test_many_rows_are_joined_in_more_tasks_than_the_session_has_partitions(
 def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark):
     sizes = spark.range(1024).selectExpr("int(id)", "IF(id = 7, 600000, 100000)")
     assert HotKeys.from_counts(F.col("bucket"), sizes).tasks_needed == {7: 2}
+
+
+def test_retailers_are_summarized_in_as_many_tasks_as_their_lines_need(spark, tables, monkeypatch):
+    lines = [order(f"NE{n}", 2018, retailer_id=str(n % 300)) for n in range(900)]
+    orders = Tables(spark, tables(order_lines=lines)).orders
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 30)
+    history = full_history(orders, RETAILER, DEFAULTS)
+    assert history.where("history[2018].customers = 3").count() == 300
+    assert largest_partition(history) < 30
