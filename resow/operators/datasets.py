@@ -40,6 +40,7 @@ from resow.operators.packing import (
 )
 from resow.operators.products import product_lifecycle
 from resow.operators.status import company_kpis
+from resow.scaling.grouping import dealt
 from resow.scaling.hot_keys import HotKeys
 from resow.scaling.lookup import Lookup
 from resow.session import map_side_by_side, side_by_side
@@ -59,8 +60,9 @@ def customer_histories(
     seasons = range(settings.judged_seasons.start, settings.next_season + 1)
     if shares:
         return materialize(shared_histories(shares, seasons, settings, contacts is not None))
-    history = full_history(orders, CUSTOMER, settings)
-    return materialize(_with_flags(history, contacts, seasons, settings))
+    hot = HotKeys.find(_counted_lines(orders, settings).where(having(CUSTOMER.key)), [CUSTOMER.key])
+    history = full_history(orders, CUSTOMER, settings, hot=hot)
+    return materialize(_with_flags(history, contacts, seasons, settings, hot))
 
 
 def training_dataset(
@@ -194,8 +196,9 @@ def _assemble(
             return context.narrow(histories)
         if shares:
             return context.narrow(shared_histories(shares, seasons, settings, contacts is not None))
-        history = full_history(orders, CUSTOMER, settings, hot=context.hot_customers)
-        return _with_flags(context.narrow(history), contacts, seasons, settings)
+        hot = context.hot_customers
+        history = full_history(orders, CUSTOMER, settings, hot=hot)
+        return _with_flags(context.narrow(history), contacts, seasons, settings, hot)
 
     def customers_and_company() -> list[DataFrame]:
         history = flagged_histories()
@@ -240,17 +243,26 @@ def _with_context(
 
 
 def _with_flags(
-    history: DataFrame, contacts: DataFrame | None, seasons: range, settings: Settings
+    history: DataFrame,
+    contacts: DataFrame | None,
+    seasons: range,
+    settings: Settings,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``flags``, the customer's distinct pairs of season and flag."""
+    """Add ``flags``, the customer's distinct pairs of season and flag.
+
+    Given the ``hot`` customers by which the history was built, the flags are dealt to its tasks.
+    """
     if contacts is None:
         return history.withColumn(FLAGS, F.lit(None).cast("array<struct<season int, flag string>>"))
     dated = customer_contacts(contacts, settings)
     shifted = dated.withColumn("season", dated.season + settings.activity_lag)
     pairs = F.collect_set(F.struct("season", *named(flag=FLAG))).alias(FLAGS)
     flags = per_mention(shifted.where(in_seasons(seasons))).groupBy("customer_id").agg(pairs)
-    # Both sides are grouped by customer, so only after a hot key does the join need a shuffle.
-    return history.join(flags, "customer_id", "left")
+    if hot is not None:
+        flags = dealt(flags, CUSTOMER.key, hot.ordinary_rows)
+    # Spark judges the flags by the contacts' compressed files, and would broadcast far too many.
+    return history.join(flags.hint("merge"), "customer_id", "left")
 
 
 def _customer_block(history: DataFrame, seasons: range, settings: Settings) -> DataFrame:

@@ -23,8 +23,8 @@ def summarize_by(
     """
     hot = HotKeys.find(rows, [key]) if hot is None else hot
     if not hot:
-        return summarize(_dealt(rows, key, hot.ordinary_rows))
-    ordinary = summarize(_dealt(rows.where(~hot.is_hot), key, hot.ordinary_rows))
+        return summarize(dealt(rows, key, hot.ordinary_rows))
+    ordinary = summarize(dealt(rows.where(~hot.is_hot), key, hot.ordinary_rows))
     return ordinary.unionByName(summarize(rows.where(hot.is_hot)))
 
 
@@ -38,7 +38,7 @@ def sorted_aggregate(rows: DataFrame, by: Sequence[str], figures: Mapping[str, s
     return groups.agg(*named(figures)).drop("key_hash")
 
 
-def _dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
+def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Shuffle so many rows into tasks of bounded size; Spark would go by their compressed bytes."""
     if count <= ROWS_PER_TASK:
         return rows.repartition(key)

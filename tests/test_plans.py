@@ -6,6 +6,7 @@ import pytest
 
 from resow import DEFAULTS, Boosting, Settings
 from resow.model.encoding import Encoding
+from resow.operators import datasets
 from resow.operators.history import CUSTOMER, full_history
 from resow.plans.catalog import QUERIES, takes
 from resow.plans.statements import has_statement
@@ -61,3 +62,10 @@ def test_training_and_scoring_run_as_compilable_code_in_any_session(
         assert QUERIES["predict_next_season"](spark, small_dir, one_tree, str(tmp_path)).collect()
         assert spark.conf.get(METHOD_LIMIT) == "65535"
     assert limits == ["8000", "8000"]
+
+
+def test_no_task_is_sent_the_flags_of_all_customers(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(datasets, "materialize", lambda rows: rows)
+    tables = Tables(spark, small_dir)
+    plan = plan_of(datasets.customer_histories(tables.orders, tables.contacts, DEFAULTS))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
