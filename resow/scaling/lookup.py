@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
-from resow.scaling.hot_keys import ROWS_PER_TASK, HotKeys, shuffle_partitions, tasks_for
+from resow.scaling.hot_keys import ROWS_PER_TASK, HotKeys, tasks_for
 from resow.storage.files import file_size
 from resow.storage.scratch import materialize
 
@@ -109,8 +109,8 @@ def _salted_join(
 def _merge_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, count: int
 ) -> DataFrame:
-    """Join so many rows, in more than the session's partitions if those would be too large."""
+    """Join so many rows in tasks of bounded size; Spark would merge them by compressed bytes."""
     spark = rows.sparkSession
-    if count > ROWS_PER_TASK * shuffle_partitions(spark):
+    if count > ROWS_PER_TASK:
         rows, table = (side.repartition(tasks_for(spark, count), *on) for side in (rows, table))
     return rows.join(table.hint("merge"), list(on), how)

@@ -8,7 +8,7 @@ from resow.model import metrics
 from resow.model.classifier import PROBABILITY
 from resow.operators import datasets
 from resow.operators.packing import LABEL
-from resow.scaling import grouping, hot_keys, ordering
+from resow.scaling import grouping, hot_keys, lookup, ordering
 from resow.session import changed_setting
 from resow.sources.tables import Tables
 from tests.rows import contact, order
@@ -19,7 +19,7 @@ TASK_ROWS = 100
 @pytest.fixture
 def small_tasks(spark, monkeypatch):
     """A few hundred rows need several tasks, which the session's one partition does not give."""
-    for module in (grouping, hot_keys, ordering):
+    for module in (grouping, hot_keys, lookup, ordering):
         monkeypatch.setattr(module, "ROWS_PER_TASK", TASK_ROWS, raising=False)
     with changed_setting(spark, "spark.sql.shuffle.partitions", "1"):
         yield
@@ -66,3 +66,14 @@ def test_flags_are_gathered_in_small_tasks(spark, tables, small_tasks, monkeypat
     assert [row.flags for row in histories.collect()] == [[(2019, "visit_Farm_Visit")]] * 800
     (((flags, *_), _),) = calls
     assert largest_task(flags) <= 1.5 * TASK_ROWS
+
+
+def test_rows_that_compress_well_are_still_joined_in_small_tasks(
+    spark, small_tasks, without_broadcasts
+):
+    rows = spark.range(800).selectExpr("id AS key", "array_repeat(0D, 200) AS zeros")
+    names = spark.range(800).selectExpr("id AS key", "string(id) AS name")
+    with changed_setting(spark, "spark.sql.shuffle.partitions", "16"):
+        joined = lookup.Lookup.of(names).join_to(rows, ["key"])
+        assert joined.where("name = string(key)").count() == 800
+        assert largest_task(joined) <= 1.5 * TASK_ROWS
