@@ -8,6 +8,7 @@ from resow.model import metrics
 from resow.model.classifier import PROBABILITY
 from resow.operators import datasets
 from resow.operators.packing import LABEL
+from resow.plans.models import queries
 from resow.scaling import grouping, hot_keys, lookup, ordering
 from resow.session import changed_setting
 from resow.sources.tables import Tables
@@ -77,3 +78,18 @@ def test_rows_that_compress_well_are_still_joined_in_small_tasks(
         joined = lookup.Lookup.of(names).join_to(rows, ["key"])
         assert joined.where("name = string(key)").count() == 800
         assert largest_task(joined) <= 1.5 * TASK_ROWS
+
+
+def test_features_are_correlated_with_the_label_in_small_tasks(
+    spark, tables, small_tasks, without_broadcasts, monkeypatch
+):
+    lines = [
+        order(f"NE{n}", 2018, n % 2 + 1, retailer_id=str(n), product=str(n)) for n in range(800)
+    ]
+    lines += [line | {"season": 2019} for line in lines if line["qty"] == 2]
+    calls = noted(monkeypatch, queries, "training_dataset")
+    with changed_setting(spark, "spark.sql.shuffle.partitions", "16"):
+        correlations = dict(queries.label_correlation(spark, tables(order_lines=lines)).collect())
+        ((_, dataset),) = calls
+        assert largest_task(dataset) <= 1.5 * TASK_ROWS
+    assert correlations["qty_lag1"] == pytest.approx(1)
