@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from resow.functions.sql import array_of, doubles, named, stack
 from resow.operators.packing import CATEGORIES, LABEL
-from resow.scaling.lookup import Lookup, total_bytes
+from resow.scaling.lookup import Lookup, broadcast_bound, total_bytes
 from resow.scaling.ordering import numbered
 from resow.storage.files import Folder
 from resow.storage.scratch import materialize
@@ -60,10 +60,12 @@ class ByCategory:
         """Add each feature's value under the name given for it; null for an unknown category."""
         keyed = self.table.selectExpr("feature", "feature || '=' || category AS key", "value")
         whole = Lookup(keyed.drop("feature"), sum(self.sizes.values()))
+        # Joins to the whole table are alike, so Spark broadcasts it once for all of them. Each of
+        # them counts it towards the task's memory, though, so together they must keep the bound.
+        shared = whole.size * len(columns) <= broadcast_bound(rows.sparkSession)
         for name, column in columns.items():
-            # Joins to the whole table are alike, so Spark broadcasts it once for all of them.
             own = keyed.where(f"feature = '{name}'").drop("feature")
-            chosen = whole if whole.is_small else Lookup(own, self.sizes.get(name, 0))
+            chosen = whole if shared else Lookup(own, self.sizes.get(name, 0))
             asking = rows.withColumn("key", F.expr(f"'{name}=' || string({name})"))
             rows = chosen.join_to(asking, ["key"]).drop("key").withColumnRenamed("value", column)
         return rows

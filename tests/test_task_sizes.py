@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 
 from resow import DEFAULTS
 from resow.model import metrics
+from resow.model.categories import Rates
 from resow.model.classifier import PROBABILITY
 from resow.operators import datasets
-from resow.operators.packing import LABEL
+from resow.operators.packing import CATEGORIES, LABEL
 from resow.plans.models import queries
 from resow.scaling import grouping, hot_keys, lookup, ordering
 from resow.session import changed_setting
 from resow.sources.tables import Tables
+from tests.compare import assert_same_rows
 from tests.rows import contact, order
 
 TASK_ROWS = 100
@@ -42,6 +44,17 @@ def largest_task(rows: DataFrame) -> int:
     return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
 
 
+def feature_rows(spark, count: int):
+    """Rows with a retailer each, and one value of every other category."""
+    categories = (f"{'id' if name == 'fav_retailer' else 0} AS {name}" for name in CATEGORIES)
+    return spark.range(count).selectExpr(
+        "string(id) AS customer_id",
+        "2018 AS season",
+        f"int(id % 2) AS {LABEL}",
+        *categories,
+    )
+
+
 def test_customers_are_ranked_for_their_deciles_in_small_tasks(spark, small_tasks, monkeypatch):
     scored = spark.range(1000).selectExpr(
         "string(id) AS customer_id",
@@ -93,3 +106,15 @@ def test_features_are_correlated_with_the_label_in_small_tasks(
         ((_, dataset),) = calls
         assert largest_task(dataset) <= 1.5 * TASK_ROWS
     assert correlations["qty_lag1"] == pytest.approx(1)
+
+
+def test_the_joins_to_category_rates_together_keep_the_broadcast_bound(spark, monkeypatch):
+    rows = feature_rows(spark, 300)
+    rates = Rates.fit(rows, 2019)
+    expected = rates.with_rates(rows)
+    bound = 2 * sum(rates.values.sizes.values())
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", bound)
+    calls = noted(monkeypatch, lookup.Lookup, "join_to")
+    assert_same_rows(rates.with_rates(rows), expected)
+    assert len(calls) == len(CATEGORIES)
+    assert sum(table.size for (table, *_), _ in calls) <= bound
