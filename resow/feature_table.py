@@ -22,6 +22,7 @@ from resow.operators.features import graded, size_quartiles, trader_features
 from resow.operators.history import CUSTOMER, full_history
 from resow.operators.lines import having, in_seasons
 from resow.operators.packing import DESCRIPTIVE, KEYS, LABEL, MEASURES, packed, pick_measures
+from resow.scaling.grouping import dealt
 from resow.scaling.key_sets import KeySet
 from resow.scaling.lookup import Lookup
 from resow.storage.commits import Commit
@@ -105,8 +106,8 @@ class FeatureTable:
         rebuilt = self._read([own])
         before = self._latest(earlier) if earlier else rebuilt.where("false")
         old = KeySet.of(rebuilt, CUSTOMER.key).keep(before)
-        marks = rebuilt.select(*KEYS, F.lit(1).alias("touched")).join(
-            old.select(*KEYS, F.struct(LABEL, "size").alias("old")), list(KEYS), "left"
+        marks = Lookup.of(old.select(*KEYS, F.struct(LABEL, "size").alias("old"))).join_to(
+            rebuilt.select(*KEYS, F.lit(1).alias("touched")), KEYS
         )
         rows = self.read(load)
         size = f"{pick_measures(rows, ['qty_lag1'])}[0]"
@@ -135,6 +136,7 @@ class FeatureTable:
         replaced = KeySet.of(later, CUSTOMER.key)
         if len(paths) > 2:
             age = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.desc("version")))
+            later = dealt(later, CUSTOMER.key, later.count())
             later = later.withColumn("age", age).where("age = 1")
         return replaced.drop(self._read(paths[:1])).unionByName(later.drop("version", "age"))
 

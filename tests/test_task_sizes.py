@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from resow import DEFAULTS
+from resow.feature_table import FeatureTable
 from resow.model import metrics
 from resow.model.categories import Rates
 from resow.model.classifier import PROBABILITY
@@ -13,6 +14,7 @@ from resow.plans.models import queries
 from resow.scaling import grouping, hot_keys, lookup, ordering
 from resow.session import changed_setting
 from resow.sources.tables import Tables
+from resow.storage.store import Store
 from tests.compare import assert_same_rows
 from tests.rows import contact, order
 
@@ -118,3 +120,18 @@ def test_the_joins_to_category_rates_together_keep_the_broadcast_bound(spark, mo
     assert_same_rows(rates.with_rates(rows), expected)
     assert len(calls) == len(CATEGORIES)
     assert sum(table.size for (table, *_), _ in calls) <= bound
+
+
+def test_a_load_is_compared_with_the_rows_before_it_in_small_tasks(
+    spark, tables, tmp_path, small_tasks, without_broadcasts, monkeypatch
+):
+    lines = [order(f"NE{n}", season) for n in range(800) for season in (2018, 2019)]
+    orders = Tables(spark, tables(order_lines=lines)).orders
+    table = FeatureTable(Store(spark, str(tmp_path)), DEFAULTS)
+    table.merge(orders.where("season = 2018"), "early")
+    table.merge(orders.where("season = 2019"), "late")
+    calls = noted(monkeypatch, lookup, "materialize")
+    turned = f"touched = 1 AND old_is_active = 0 AND {LABEL} = 1"
+    assert table.effect_of("late").where(turned).count() == 800
+    (marks,) = (rows for _, rows in calls if "touched" in rows.columns)
+    assert largest_task(marks) <= 1.5 * TASK_ROWS
