@@ -110,11 +110,13 @@ def scoring_contexts(orders: DataFrame, settings: Settings) -> DataFrame:
             lambda: materialize(_company_block(context.narrow(history), settings)),
         )
 
-    rows = (
-        features.trader_features(history, CUSTOMER, seasons, settings)
-        .groupBy("season", "fav_product", "fav_retailer")
-        .agg(*named(customers="count(*)"))
-    )
+    def alike(customers: DataFrame) -> DataFrame:
+        groups = customers.groupBy("season", "fav_product", "fav_retailer")
+        return groups.agg(*named(customers="count(*)"))
+
+    customers = features.trader_features(history, CUSTOMER, seasons, settings)
+    # A join to a large lookup counts its rows first, which must not group the customers again.
+    rows = materialize(summarize_by(customers, "fav_retailer", alike))
     forms = {"cohort": cohort, "everyone": everyone}
     for name, built in zip(forms, map_side_by_side(spark, blocks, forms.values()), strict=True):
         joined = _with_context(rows, *built)

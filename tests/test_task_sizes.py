@@ -135,3 +135,10 @@ def test_a_load_is_compared_with_the_rows_before_it_in_small_tasks(
     assert table.effect_of("late").where(turned).count() == 800
     (marks,) = (rows for _, rows in calls if "touched" in rows.columns)
     assert largest_task(marks) <= 1.5 * TASK_ROWS
+
+
+def test_customers_are_grouped_by_their_favourites_in_small_tasks(spark, tables, small_tasks):
+    lines = [order(f"NE{n}", 2019, retailer_id=str(n % 800)) for n in range(1000)]
+    contexts = datasets.scoring_contexts(Tables(spark, tables(order_lines=lines)).orders, DEFAULTS)
+    assert sorted(row.customers for row in contexts.collect()) == [1] * 600 + [2] * 200
+    assert largest_task(contexts) <= 1.5 * TASK_ROWS
